@@ -47,6 +47,11 @@ def share(part: Column, whole: Column) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
+def sigmoid(log_odds: Column) -> Column:
+    """The probability that has these log-odds."""
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def known_label(label: Column) -> Column:
     """The label if it is 0 or 1, else null."""
     return F.when(label.isin(0, 1), label)

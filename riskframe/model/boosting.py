@@ -1,74 +1,35 @@
 """Gradient boosting for log loss, with trees grown by MLlib and leaves fitted by aggregation.
 
 MLlib's `GBTClassifier` has no L2 penalty, cannot stop on AUC, and scans the data once per level of
-every tree. But MLlib grows a whole random forest in the scans that one tree takes, and a small
-learning rate changes the residuals slowly. So boosting goes in stages. Each stage grows a forest on
-the current residuals; each of its trees is one round, and adds the penalized Newton step
-`learning_rate * sum(gradient) / (sum(hessian) + l2)` to the log-odds of the rows in each leaf.
-With `trees_per_stage=1` this is textbook gradient boosting.
+every tree: 5,600 times at the default settings. But it grows a whole random forest in the scans that
+one tree takes, and with a small learning rate the best splits change only slowly from round to round.
+
+So boosting goes in stages. A stage grows one forest on the current residuals, and its rounds take
+that forest's trees in turn. Each round fits new values for its tree's leaves, the penalized Newton
+step `learning_rate * sum(gradient) / (sum(hessian) + l2)`, and adds them to the rows' log-odds.
+With one round and one tree per stage, this is textbook gradient boosting.
 """
 
-import json
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import batched
 
 import numpy as np
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.operators.metrics import evaluate
-from riskframe.operators.ranges import cut_points
+from riskframe.functions.numbers import sigmoid
+from riskframe.model.curves import auc_by_round, best_round
+from riskframe.model.settings import BoostingSettings
+from riskframe.model.stages import MARGIN, Stage, fit_leaves, grow_forest, with_leaves
 from riskframe.session import concurrently
 from riskframe.storage import materialize, read_json, write_json
 
-# Rounds share residuals only while their learning rates add up to no more than this, so that
-# together they cannot overshoot the Newton step.
-_MAX_SHARED_STEP = 0.75
-
-_STAGES_PER_CHECKPOINT = 5
-
 _MIN_ROWS_PER_TASK = 1_500
 _MAX_ROWS_PER_TASK = 1_000_000
 
 
-@dataclass(frozen=True)
-class BoostingSettings:
-    """How to boost. `min_leaf_share` is the least share of the training weight in one leaf."""
-
-    rounds: int = 700
-    learning_rate: float = 0.015
-    depth: int = 8
-    l2: float = 6.0
-    patience: int = 50
-    seed: int = 42
-    trees_per_stage: int = 50
-    min_leaf_share: float = 0.01
-
-    def __post_init__(self) -> None:
-        for name in ("rounds", "learning_rate", "depth", "patience", "trees_per_stage"):
-            if getattr(self, name) <= 0:
-                raise ValueError(f"{name} must be positive")
-        if self.l2 < 0:
-            raise ValueError("l2 must not be negative")
-
-
-@dataclass(frozen=True)
-class Stage:
-    """A forest and, per tree in use, the log-odds that each leaf adds and the loss that it saved."""
-
-    forest: RandomForestRegressionModel
-    leaf_values: list[list[float]]
-    gains: list[float]
-
-    def first(self, rounds: int) -> "Stage":
-        """The stage with only its first trees in use."""
-        return Stage(self.forest, self.leaf_values[:rounds], self.gains[:rounds])
-
-
 @dataclass(frozen=True)
 class Booster:
     """A fitted ensemble. `curve` is the validation AUC after each round, if there was validation."""
@@ -86,20 +47,21 @@ class Booster:
         With `validation` rows, boosting stops after `patience` rounds without a better AUC on them,
         and the ensemble is returned as of its best round.
         """
-        training = _compact(training)
-        base_margin = _log_odds(training)
+        rows = _compact(training, validation)
+        base_margin = _log_odds(rows.where("is_training"))
+        rows = rows.withColumn(MARGIN, F.lit(base_margin))
+        n_held_out = 0 if validation is None else rows.where("not is_training").count()
         stages, curve = [], []
-        with _Margins(training, base_margin) as fitted, _Margins(validation, base_margin) as held_out:
-            for rounds in batched(range(settings.rounds), settings.trees_per_stage):
-                forest = _grow_forest(fitted.rows, settings, len(rounds), len(stages))
-                stage = _fit_leaves(fitted.place(forest), forest, settings)
-                fitted.advance(stage)
-                stages.append(stage)
-                if validation is not None:
-                    curve += _auc_by_round(held_out.place(forest), stage)
-                    held_out.advance(stage)
-                    if len(curve) >= best_round(curve, settings.patience) + settings.patience:
-                        break
+        for rounds in batched(range(settings.rounds), settings.rounds_per_stage):
+            forest = grow_forest(rows.where("is_training"), settings, len(stages))
+            # Storing each stage's leaves and margins means that no tree is ever applied twice.
+            placed = materialize(with_leaves(rows, forest))
+            stages.append(fit_leaves(placed.where("is_training"), forest, len(rounds), settings))
+            rows = stages[-1].add_to_margins(placed)
+            if validation is not None:
+                curve += auc_by_round(placed.where("not is_training"), n_held_out, stages[-1])
+                if len(curve) >= best_round(curve, settings.patience) + settings.patience:
+                    break
         if validation is None:
             return cls(base_margin, stages, curve)
         best = best_round(curve, settings.patience)
@@ -107,8 +69,8 @@ class Booster:
 
     @property
     def n_rounds(self) -> int:
-        """The number of trees in use."""
-        return sum(len(stage.leaf_values) for stage in self.stages)
+        """The number of rounds in use."""
+        return sum(stage.n_rounds for stage in self.stages)
 
     def first(self, rounds: int) -> "Booster":
         """The ensemble as it was after so many rounds."""
@@ -116,15 +78,15 @@ class Booster:
         for stage in self.stages:
             if rounds > 0:
                 stages.append(stage.first(rounds))
-            rounds -= len(stage.leaf_values)
+            rounds -= stage.n_rounds
         return replace(self, stages=stages)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `prob`, the probability of label 1, to rows with `features`."""
-        rows = rows.withColumn("_margin", F.lit(self.base_margin))
+        rows = rows.withColumn(MARGIN, F.lit(self.base_margin))
         for stage in self.stages:
-            rows = _add_leaf_values(_with_leaves(rows, stage.forest), stage.leaf_values).drop("_leaves")
-        return rows.withColumn("prob", _sigmoid(F.col("_margin"))).drop("_margin")
+            rows = stage.add_to_margins(with_leaves(rows, stage.forest))
+        return rows.withColumn("prob", sigmoid(F.col(MARGIN))).drop(MARGIN)
 
     def gain_by_feature(self) -> np.ndarray:
         """The loss saved per feature: each stage's gain, divided as its forest's splits are."""
@@ -148,51 +110,15 @@ class Booster:
         return cls(state["base_margin"], stages, state["curve"])
 
 
-def best_round(curve: Sequence[float | None], patience: int) -> int:
-    """The last round, from 1, to beat all earlier ones before `patience` rounds in a row did not."""
-    best = 1
-    for number, auc in enumerate(curve, start=1):
-        if number > best + patience:
-            break
-        if auc is not None and auc > curve[best - 1]:
-            best = number
-    return best
-
-
-class _Margins:
-    """Rows with their log-odds so far, cached stage by stage so that no tree is applied twice."""
-
-    def __init__(self, rows: DataFrame | None, base_margin: float) -> None:
-        self.rows = rows and rows.withColumn("_margin", F.lit(base_margin))
-        self._cached: list[DataFrame] = []
-
-    def __enter__(self) -> "_Margins":
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        for rows in reversed(self._cached):
-            rows.unpersist()
-
-    def place(self, forest: RandomForestRegressionModel) -> DataFrame:
-        """The rows with their leaves in a new forest."""
-        if len(self._cached) > 1:
-            self._cached[-2].unpersist()
-        placed = _with_leaves(self.rows, forest)
-        cuts_lineage = (len(self._cached) + 1) % _STAGES_PER_CHECKPOINT == 0
-        self._cached.append(materialize(placed) if cuts_lineage else placed.persist())
-        return self._cached[-1]
-
-    def advance(self, stage: Stage) -> None:
-        """Add the fitted stage of the forest last placed."""
-        self.rows = _add_leaf_values(self._cached[-1], stage.leaf_values).drop("_leaves")
-
-
-def _compact(training: DataFrame) -> DataFrame:
-    """Merge equal rows into one heavier row, and lay the rows out by their content.
+def _compact(training: DataFrame, validation: DataFrame | None) -> DataFrame:
+    """Both sets in one table, with equal rows merged into one heavier row and laid out by content.
 
     Copies can then burden no task, and the model does not depend on how the input was partitioned.
     """
-    merged = training.groupBy("features", "label", "weight").count()
+    rows = training.select("features", "label", "weight", F.lit(True).alias("is_training"))
+    if validation is not None:
+        rows = rows.union(validation.select("features", "label", F.lit(1.0), F.lit(False)))
+    merged = rows.groupBy(rows.columns).count()
     merged = materialize(merged.withColumn("weight", F.col("weight") * F.col("count")).drop("count"))
     n_rows, cores = merged.count(), merged.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, n_rows // _MIN_ROWS_PER_TASK), n_rows // _MAX_ROWS_PER_TASK + 1)
@@ -204,92 +130,3 @@ def _log_odds(training: DataFrame) -> float:
     """The weighted log-odds of label 1. Half a row per class keeps them finite with one class."""
     weights = dict(training.groupBy("label").sum("weight").collect())
     return round(math.log((weights.get(1, 0.0) + 0.5) / (weights.get(0, 0.0) + 0.5)), 9)
-
-
-def _grow_forest(
-    rows: DataFrame, settings: BoostingSettings, n_trees: int, stage_number: int
-) -> RandomForestRegressionModel:
-    learner = RandomForestRegressor(
-        labelCol="_residual",
-        weightCol="weight",
-        leafCol="_leaves",
-        predictionCol="",
-        numTrees=n_trees,
-        maxDepth=settings.depth,
-        minWeightFractionPerNode=settings.min_leaf_share,
-        # Every tree sees all rows; the trees of a forest differ in the features offered to a split.
-        bootstrap=False,
-        featureSubsetStrategy="sqrt" if n_trees > 1 else "all",
-        cacheNodeIds=True,
-        checkpointInterval=-1,
-        seed=settings.seed + stage_number,
-    )
-    return learner.fit(rows.withColumn("_residual", F.col("label") - _sigmoid(F.col("_margin"))))
-
-
-def _fit_leaves(
-    placed: DataFrame, forest: RandomForestRegressionModel, settings: BoostingSettings
-) -> Stage:
-    """Give the forest's leaves their values. Only one row per leaf is collected."""
-    prob, weight = F.col("_prob"), F.col("weight")
-    leaf_values, gains = [], []
-    trees_per_step = max(1, int(_MAX_SHARED_STEP / settings.learning_rate))
-    for trees in batched(range(forest.getNumTrees), trees_per_step):
-        sums = (
-            _add_leaf_values(placed, leaf_values)
-            .withColumn("_prob", _sigmoid(F.col("_margin")))
-            .select(
-                (weight * (F.col("label") - prob)).alias("gradient"),
-                (weight * prob * (1 - prob)).alias("hessian"),
-                F.slice("_leaves", trees[0] + 1, len(trees)).alias("leaves"),
-            )
-            .select(F.posexplode("leaves").alias("tree", "leaf"), "gradient", "hessian")
-            .groupBy("tree", "leaf")
-            .sum("gradient", "hessian")
-        )
-        tree, leaf, gradient, hessian = (column.to_numpy() for column in sums.toArrow().columns)
-        step = settings.learning_rate * gradient / np.maximum(hessian + settings.l2, 1e-12)
-        values = np.zeros((len(trees), leaf.max() + 1))
-        # Rounding hides the order in which the sums were added, which keeps reruns identical.
-        values[tree, leaf] = step.round(9)
-        leaf_values += values.tolist()
-        gains += np.bincount(tree, step * gradient).tolist()
-    return Stage(forest, leaf_values, gains)
-
-
-def _auc_by_round(placed: DataFrame, stage: Stage) -> list[float | None]:
-    """The exact AUC of the placed rows after each of the stage's rounds."""
-    margins = F.aggregate(
-        _leaf_values(stage.leaf_values),
-        F.array("_margin").cast("array<double>"),
-        lambda so_far, value: F.array_append(so_far, F.element_at(so_far, -1) + value),
-    )
-    by_round = placed.select("label", F.posexplode(margins).alias("round", "margin"))
-    by_round = by_round.where("round > 0").withColumn("prob", _sigmoid(F.col("margin")))
-    last_round = _add_leaf_values(placed, stage.leaf_values)
-    cuts = cut_points(last_round.select(_sigmoid(F.col("_margin")).alias("prob")), "prob")
-    auc = dict(evaluate(by_round, ["round"], cuts).select("round", "auc").collect())
-    return [auc.get(number + 1) for number in range(len(stage.leaf_values))]
-
-
-def _with_leaves(rows: DataFrame, forest: RandomForestRegressionModel) -> DataFrame:
-    placed = forest.transform(rows)
-    return placed.withColumn("_leaves", vector_to_array("_leaves").cast("array<int>"))
-
-
-def _leaf_values(leaf_values: Sequence[Sequence[float]]) -> Column:
-    """The array of what each tree adds to a row's log-odds."""
-    # One JSON literal, folded by the optimizer, is far cheaper to build than thousands of numbers.
-    table = F.from_json(F.lit(json.dumps(leaf_values)), "array<array<double>>")
-    return F.transform(table, lambda values, tree: values[F.col("_leaves")[tree]])
-
-
-def _add_leaf_values(placed: DataFrame, leaf_values: Sequence[Sequence[float]]) -> DataFrame:
-    if not leaf_values:
-        return placed
-    margin = F.aggregate(_leaf_values(leaf_values), "_margin", lambda total, value: total + value)
-    return placed.withColumn("_margin", margin)
-
-
-def _sigmoid(margin: Column) -> Column:
-    return 1 / (1 + F.exp(-margin))

@@ -11,15 +11,14 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.decisions import likelier_class
 from riskframe.functions.numbers import finite
-from riskframe.model.boosting import Booster, BoostingSettings
+from riskframe.model.boosting import Booster
+from riskframe.model.settings import DEFAULT_SETTINGS, BoostingSettings
 from riskframe.operators.encoding import SMOOTHING_ROWS, CategoryEncoder
 from riskframe.operators.frames import small_table
 from riskframe.operators.sampling import with_class_weights
 from riskframe.schema import LABEL
 from riskframe.storage import read_json, write_json
 
-DEFAULT_SETTINGS = BoostingSettings()
-
 TOP_FEATURES = 15
 
 
@@ -46,13 +45,12 @@ class DefaultModel:
         """
         categorical = [name for name, kind in training.select(*features).dtypes if kind == "string"]
         encoder = CategoryEncoder.fit(training, categorical, LABEL, min_rows=SMOOTHING_ROWS)
-
-        def examples(rows: DataFrame) -> DataFrame:
-            labeled = _with_vector(rows.where(F.col(LABEL).isin(0, 1)), features, encoder)
-            return labeled.select("features", F.col(LABEL).alias("label"))
-
-        weighted = with_class_weights(examples(training), "label")
-        booster = Booster.fit(weighted, settings, validation and examples(validation))
+        labeled = with_class_weights(training, LABEL)
+        weighted = _with_vector(labeled, features, encoder).withColumnRenamed(LABEL, "label")
+        if validation is not None:
+            labeled = validation.where(F.col(LABEL).isin(0, 1))
+            validation = _with_vector(labeled, features, encoder).withColumnRenamed(LABEL, "label")
+        booster = Booster.fit(weighted, settings, validation)
         gains = booster.gain_by_feature()
         if not gains.any():
             gains = _equal_gains(weighted)

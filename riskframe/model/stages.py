@@ -1,0 +1,122 @@
+"""One stage of boosting: grow a forest on the residuals, then fit its leaves round by round."""
+
+import json
+from dataclasses import dataclass
+from itertools import batched
+
+import numpy as np
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from riskframe.functions.numbers import sigmoid
+from riskframe.model.settings import BoostingSettings
+
+# A row's log-odds so far, and the number of its leaf in each tree of the current forest.
+MARGIN = "_margin"
+LEAVES = "_leaves"
+
+
+@dataclass(frozen=True)
+class Stage:
+    """A forest and, for each round, what its tree's leaves add and the loss that this saved."""
+
+    forest: RandomForestRegressionModel
+    leaf_values: list[list[float]]
+    gains: list[float]
+
+    @property
+    def n_rounds(self) -> int:
+        """The number of fitted rounds."""
+        return len(self.leaf_values)
+
+    @property
+    def n_trees(self) -> int:
+        """The size of the forest; round `r`, from 0, uses tree `r % n_trees`."""
+        return self.forest.getNumTrees
+
+    def first(self, rounds: int) -> "Stage":
+        """The stage with only its first rounds."""
+        return Stage(self.forest, self.leaf_values[:rounds], self.gains[:rounds])
+
+    def margin_after(self) -> Column:
+        """The log-odds after all rounds, for rows `with_leaves` in the forest."""
+        terms, n_trees = [MARGIN], self.n_trees
+        for tree in range(min(n_trees, self.n_rounds)):
+            # JSON text, which the optimizer folds, is cheaper to hand over than many literals.
+            values = json.dumps(np.sum(self.leaf_values[tree::n_trees], axis=0).tolist())
+            terms.append(f"from_json('{values}', 'array<double>')[{LEAVES}[{tree}]]")
+        return F.expr(" + ".join(terms))
+
+    def add_to_margins(self, placed: DataFrame) -> DataFrame:
+        """Move rows `with_leaves` in the forest on to their `margin_after`."""
+        return placed.withColumn(MARGIN, self.margin_after()).drop(LEAVES)
+
+
+def grow_forest(
+    rows: DataFrame, settings: BoostingSettings, stage_number: int
+) -> RandomForestRegressionModel:
+    """Trees that separate the rows by their current residuals."""
+    must_differ = settings.trees_per_stage > 1
+    learner = _ForestLearner(
+        labelCol="_residual",
+        weightCol="weight",
+        leafCol=LEAVES,
+        predictionCol="",
+        numTrees=settings.trees_per_stage,
+        maxDepth=settings.depth,
+        minWeightFractionPerNode=settings.min_leaf_share,
+        bootstrap=must_differ,
+        featureSubsetStrategy="sqrt" if must_differ else "all",
+        cacheNodeIds=True,
+        checkpointInterval=-1,
+        seed=settings.seed + stage_number,
+    )
+    return learner.fit(rows.withColumn("_residual", F.col("label") - sigmoid(F.col(MARGIN))))
+
+
+def with_leaves(rows: DataFrame, forest: RandomForestRegressionModel) -> DataFrame:
+    """Add `LEAVES` to rows with `features`."""
+    return forest.transform(rows).withColumn(LEAVES, vector_to_array(LEAVES).cast("array<int>"))
+
+
+def fit_leaves(
+    placed: DataFrame, forest: RandomForestRegressionModel, n_rounds: int, settings: BoostingSettings
+) -> Stage:
+    """Fit the rounds of one stage on rows `with_leaves`. Only one row per leaf is collected.
+
+    One pass over the rows serves several rounds, as long as they use different trees and their
+    learning rates add up to at most 1, so that together they cannot overshoot the Newton step.
+    """
+    stage = Stage(forest, [], [])
+    prob, weight, n_trees = F.col("prob"), F.col("weight"), stage.n_trees
+    gradient = (weight * (F.col("label") - prob)).alias("gradient")
+    hessian = (weight * prob * (1 - prob)).alias("hessian")
+    rounds_per_pass = max(1, min(n_trees, int(1 / settings.learning_rate)))
+    for rounds in batched(range(n_rounds), rounds_per_pass):
+        in_turn = F.slice(F.concat(LEAVES, LEAVES), rounds[0] % n_trees + 1, len(rounds))
+        sums = (
+            placed.withColumn("prob", sigmoid(stage.margin_after()))
+            .select(F.posexplode(in_turn).alias("turn", "leaf"), gradient, hessian)
+            .groupBy("turn", "leaf")
+            .sum("gradient", "hessian")
+        )
+        turn, leaf, gradients, hessians = (column.to_numpy() for column in sums.toArrow().columns)
+        steps = settings.learning_rate * gradients / np.maximum(hessians + settings.l2, 1e-12)
+        values = np.zeros((len(rounds), leaf.max() + 1))
+        # Rounding hides the order in which the sums were added, which keeps reruns identical.
+        values[turn, leaf] = steps.round(9)
+        stage.leaf_values.extend(row[:size].tolist() for row, size in zip(values, np.bincount(turn)))
+        stage.gains.extend(np.bincount(turn, steps * gradients).tolist())
+    return stage
+
+
+class _ForestLearner(RandomForestRegressor):
+    """Spares PySpark from wrapping each fitted tree in Python, at thousands of calls per forest."""
+
+    class Forest(RandomForestRegressionModel):
+        trees = None
+
+    def _create_model(self, java_model: object) -> RandomForestRegressionModel:
+        return self.Forest(java_model)

@@ -4,20 +4,16 @@ A chain of full outer joins reshuffles its growing result at every link, and ada
 cannot split a hot key in a full outer join. So the sources are stacked and grouped by key instead.
 """
 
-import operator
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.operators.frames import union_all
-from riskframe.operators.lookups import join_null_safe, join_side, total_bytes
-from riskframe.storage import materialize
+from riskframe.operators.lookups import join_null_safe, join_side, store_and_measure
 
-# About the most rows that one group takes from its key's largest source, and from each other one.
-LARGEST_SOURCE_ROWS = 2048
-OTHER_SOURCE_ROWS = 16
+# A key whose join gives more rows than this is split into cells that each give about this many.
+CELL_ROWS = 4096
 
 
 def outer_join(
@@ -40,11 +36,17 @@ def outer_join(
     stacked = stacked.withColumn("_apart", F.when(kept_apart, F.col("_source")).otherwise(-1))
     group = [*keys, "_apart"]
 
-    cells = _split_hot_groups(stacked, group, len(sources)).groupBy(*group, "_cell", "_holders")
-    joined = cells.agg(*[F.collect_list(name).alias(name) for name in records])
+    # Repartitioning first skips the partial aggregate, which could not shrink anything here.
+    cells = (
+        _deal_into_cells(stacked, group, len(sources))
+        .repartition(*group, "_cell")
+        .groupBy(*group, "_cell", "_holders")
+        .agg(F.collect_list(F.struct("_source", *records)).alias("_rows"))
+    )
     # A cell that happened to get no row from a source that holds its key has nothing to emit.
-    holders = _count_true([F.size(name) > 0 for name in records])
-    joined = joined.where(F.col("_holders").isNull() | (F.col("_holders") == holders))
+    holders = F.size(F.array_distinct("_rows._source"))
+    joined = cells.where(F.col("_holders").isNull() | (F.col("_holders") == holders))
+    joined = joined.select(*keys, *[F.array_compact(f"_rows.{name}").alias(name) for name in records])
     for name in records:
         joined = joined.withColumn(name, F.explode_outer(name))
     return joined.select(*keys, *[f"{name}.*" for name in records])
@@ -67,7 +69,7 @@ def join_latest(sources: Sequence[DataFrame], keys: Sequence[str], time: str) ->
     sources = _suffix_clashes(sources, [*keys, time])
     time_first = [source.select(time, *source.drop(time).columns) for source in sources]
     latest = _stack(time_first, keys).groupBy(*keys).agg(*[F.max(r).alias(r) for r in records])
-    n_sources = _count_true([F.col(name).isNotNull() for name in records]).alias("n_sources")
+    n_sources = sum(F.isnotnull(name).cast("int") for name in records).alias("n_sources")
     return latest.select(*keys, *[f"{name}.*" for name in records], n_sources).drop(time)
 
 
@@ -76,6 +78,11 @@ def rows_per_key(sources: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame
     return _count_by_source(_stack(sources, keys), keys, len(sources))
 
 
+def fan_out(counts: Column) -> Column:
+    """How many rows an outer join makes of a key with these row counts."""
+    return F.aggregate(counts, F.lit(1).cast("bigint"), lambda rows, n: rows * F.greatest(n, F.lit(1)))
+
+
 def _record_columns(sources: Sequence[DataFrame]) -> list[str]:
     return [f"_record{index}" for index in range(len(sources))]
 
@@ -95,52 +102,48 @@ def _count_by_source(stacked: DataFrame, keys: Sequence[str], n_sources: int) ->
     return stacked.groupBy(*keys).agg(F.array(*counts).alias("counts"))
 
 
-def _split_hot_groups(stacked: DataFrame, group: Sequence[str], n_sources: int) -> DataFrame:
+def _deal_into_cells(stacked: DataFrame, group: Sequence[str], n_sources: int) -> DataFrame:
     """Add `_cell`, which cuts each hot group into a grid with one axis per source.
 
     A row takes one position on its own source's axis and is copied along the other axes, so every
     combination of rows meets in exactly one cell. `_holders` counts a hot group's sources.
     """
-    hot = materialize(_hot_grids(_count_by_source(stacked, group, n_sources), n_sources))
-    hot_bytes = hot.agg(total_bytes(hot)).first()[0]
-    if hot_bytes == 0:
+    grids, grid_bytes = store_and_measure(_hot_grids(_count_by_source(stacked, group, n_sources)))
+    if grid_bytes == 0:
         return stacked.withColumns({"_cell": F.lit(0), "_holders": F.lit(None).cast("int")})
 
-    source = F.col("_source")
-    axes = [F.coalesce(f"_axis{index}", F.lit(1)) for index in range(n_sources)]
-    *strides, n_cells = accumulate(axes, operator.mul, initial=F.lit(1))
-    # Dealing by position spreads even exact copies; sorting first makes a retried task deal alike.
-    dealt = (
-        join_null_safe(stacked, join_side(hot, hot_bytes), group, "left")
-        .select(
-            *stacked.columns,
-            "_holders",
-            F.array(*axes)[source].alias("_length"),
-            F.array(*strides)[source].alias("_stride"),
-            n_cells.alias("_cells"),
-        )
-        .sortWithinPartitions(F.xxhash64(*stacked.columns))
-        .withColumn("_position", F.monotonically_increasing_id() + F.spark_partition_id())
-        .withColumn("_copy", F.explode(F.expr("sequence(0, _cells div _length - 1)")))
+    is_hot = F.col("_holders").isNotNull()
+    # Cells are numbered like the digits of a number: one step along an axis adds its stride.
+    stride, span, n_cells = "_strides[_source]", "_strides[_source + 1]", f"_strides[{n_sources}]"
+    length = f"({span} div {stride})"
+    copies = f"sequence(0, {n_cells} div {length} - 1)"
+    cell = f"(_copy div {stride}) * {span} + pmod(_position, {length}) * {stride} + _copy % {stride}"
+    return (
+        join_null_safe(stacked, join_side(grids, grid_bytes), group, "left")
+        # Dealing by position spreads even exact copies; sorting makes a retried task deal alike.
+        .sortWithinPartitions(F.when(is_hot, F.xxhash64(F.to_json(F.struct(*stacked.columns)))))
+        .withColumn("_position", F.xxhash64(F.monotonically_increasing_id()))
+        .withColumn("_copy", F.explode_outer(F.expr(copies)))
+        .withColumn("_cell", F.expr(cell))
     )
-    cell = "((_copy div _stride) * _length + _position % _length) * _stride + _copy % _stride"
-    return dealt.withColumn("_cell", F.expr(cell))
 
 
-def _hot_grids(counted: DataFrame, n_sources: int) -> DataFrame:
-    """The groups that need more than one cell, with the length of each source's axis."""
-    counts = [F.col("counts")[index] for index in range(n_sources)]
-    largest = F.array_position("counts", F.array_max("counts")) - 1
-    axes = {}
-    for index, count in enumerate(counts):
-        per_cell = F.when(largest == index, LARGEST_SOURCE_ROWS).otherwise(OTHER_SOURCE_ROWS)
-        axes[f"_axis{index}"] = F.greatest(F.ceil(count / per_cell), F.lit(1))
-    grids = counted.withColumns({**axes, "_holders": _count_true([count > 0 for count in counts])})
-    return grids.where(F.array_max(F.array(*axes)) > 1).drop("counts")
-
-
-def _count_true(conditions: Sequence[Column]) -> Column:
-    return sum(condition.cast("int") for condition in conditions)
+def _hot_grids(counted: DataFrame) -> DataFrame:
+    """The groups that need more than one cell, with `_strides`: the running products of the axes."""
+    counts, one = F.col("counts"), F.lit(1).cast("bigint")
+    # Each source with repeats gets an equal factor of a cell; the largest also gets what is left.
+    even = F.floor(F.pow(float(CELL_ROWS), 1 / F.size(F.filter(counts, lambda n: n > 1))))
+    rest = even * CELL_ROWS / fan_out(F.transform(counts, lambda n: F.least(n, even)))
+    largest = F.array_position(counts, F.array_max(counts)) - 1
+    axes = F.transform(counts, lambda n, index: F.ceil(n / F.when(index == largest, rest).otherwise(even)))
+    strides = F.aggregate(
+        axes,
+        F.array(one),
+        lambda so_far, axis: F.array_append(so_far, F.element_at(so_far, -1) * F.greatest(axis, one)),
+    )
+    holders = F.size(F.filter(counts, lambda n: n > 0))
+    hot = counted.where((F.array_max(counts) > 1) & (fan_out(counts) > CELL_ROWS))
+    return hot.withColumns({"_strides": strides, "_holders": holders}).drop("counts")
 
 
 def _suffix_clashes(sources: Sequence[DataFrame], shared: Sequence[str]) -> list[DataFrame]:

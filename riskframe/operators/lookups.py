@@ -30,10 +30,15 @@ def join_side(table: DataFrame, measured_bytes: int) -> DataFrame:
     return F.broadcast(table) if measured_bytes <= MAX_BROADCAST_BYTES else table.hint("merge")
 
 
+def store_and_measure(table: DataFrame) -> tuple[DataFrame, int]:
+    """The materialized table and its `total_bytes`."""
+    stored = materialize(table)
+    return stored, stored.agg(total_bytes(stored)).first()[0]
+
+
 def lookup_table(table: DataFrame) -> DataFrame:
     """Store and measure `table`, and return it as a `join_side`."""
-    stored = materialize(table)
-    return join_side(stored, stored.agg(total_bytes(stored)).first()[0])
+    return join_side(*store_and_measure(table))
 
 
 def join_null_safe(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:

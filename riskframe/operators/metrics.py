@@ -38,40 +38,47 @@ def confusion(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return rows.groupBy(*by).agg(*cell_counts(F.col("label"), likelier_class(F.col("prob"))))
 
 
-def evaluate(
-    rows: DataFrame, by: Sequence[str] = (), cuts: Sequence[float] | None = None
-) -> DataFrame:
+def evaluate(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """`n_rows`, `n_defaults`, exact `auc`, `accuracy`, and `precision` and `recall` of defaults.
 
     The AUC is the share of (default, non-default) pairs in which the default has the higher `prob`,
     ties counting half; it is null with one class. Pairs are counted inside each range of `prob` and
-    then between ranges. Passing the `cut_points` of similar probabilities saves a pass over `rows`.
+    then between ranges. The rows are read twice.
     """
-    counts = with_range(_counts_per(rows, by, "prob"), "prob", cuts or cut_points(rows, "prob"))
-    defaults, others, lower = F.col("defaults"), F.col("others"), F.col("lower")
-    predicted = likelier_class(F.col("prob"))
+    counts = with_range(_counts_per(rows, by, "prob"), "prob", cut_points(rows, "prob"))
+    defaults, others, predicted = F.col("defaults"), F.col("others"), likelier_class(F.col("prob"))
+    in_range = Window.partitionBy(*by, RANGE).orderBy("prob")
     ranges = (
-        counts.withColumn("lower", sum_before("others", Window.partitionBy(*by, RANGE).orderBy("prob")))
+        counts.withColumn("lower", sum_before("others", in_range))
         .groupBy(*by, RANGE)
         .agg(
-            F.sum(defaults * (lower + others / 2)).alias("wins"),
+            F.sum(defaults * (F.col("lower") + others / 2)).alias("wins"),
             F.sum(defaults * predicted).alias("tp"),
             F.sum(others * predicted).alias("fp"),
             F.sum(defaults).alias("defaults"),
             F.sum(others).alias("others"),
         )
-        .withColumn("lower", sum_before("others", Window.partitionBy(*by).orderBy(RANGE)))
     )
-    wins = F.sum(F.col("wins") + defaults.cast("double") * lower)
     n_defaults, n_others, tp, fp = (F.sum(name) for name in ("defaults", "others", "tp", "fp"))
-    return ranges.groupBy(*by).agg(
+    measures = [
         (n_defaults + n_others).alias("n_rows"),
         n_defaults.alias("n_defaults"),
-        F.try_divide(wins, n_defaults.cast("double") * n_others).alias("auc"),
         ((tp + n_others - fp) / (n_defaults + n_others)).alias("accuracy"),
         share(tp, tp + fp).alias("precision"),
         share(tp, n_defaults).alias("recall"),
-    )
+    ]
+    groups = auc_across_ranges(ranges, by, *measures)
+    return groups.select(*by, "n_rows", "n_defaults", "auc", "accuracy", "precision", "recall")
+
+
+def auc_across_ranges(ranges: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
+    """`auc` and further aggregates, from each range's `defaults`, `others` and `wins` among them."""
+    lower = sum_before("others", Window.partitionBy(*by).orderBy(RANGE))
+    # Counts of pairs overflow a bigint long before counts of rows do.
+    defaults = F.col("defaults").cast("double")
+    wins = F.sum(F.col("wins") + defaults * F.col("lower"))
+    auc = F.try_divide(wins, F.sum(defaults) * F.sum("others")).alias("auc")
+    return ranges.withColumn("lower", lower).groupBy(*by).agg(auc, *aggregates)
 
 
 def bounded_auc(

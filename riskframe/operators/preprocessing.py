@@ -57,8 +57,9 @@ class Preprocessor:
         categorical = columns_of_type(candidates, StringType)
 
         cleaner = Cleaner.fit(wide, numeric, LABEL if labeled else None)
-        selection = Selection.fit(wide, cleaner, **thresholds)
-        selected = selection.drop_weak(selection.drop_collinear(cleaner.transform(candidates)))
+        cleaned = cleaner.transform(wide.drop(*excluded))
+        selection = Selection.fit(cleaned, cleaner, **thresholds)
+        selected = selection.drop_weak(selection.drop_collinear(cleaned))
         derived = derived_features(selected.columns)
         # Infinities can survive only in derived features and in columns without fences.
         unfenced = [name for name in present(selected, numeric) if name not in cleaner.fences]

@@ -54,9 +54,9 @@ class Selection:
         }
 
     @classmethod
-    def fit(cls, rows: DataFrame, cleaner: Cleaner, **thresholds: float) -> "Selection":
-        """Judge the cleaner's columns on the cleaned rows, against its label if it has one."""
-        matrix = correlations(_cleaned_sums(rows, cleaner)).collect()
+    def fit(cls, cleaned: DataFrame, cleaner: Cleaner, **thresholds: float) -> "Selection":
+        """Weigh the columns of rows that `cleaner` has cleaned, against its label if it has one."""
+        matrix = correlations(_sums(cleaned, cleaner)).collect()
         return cls(matrix, cleaner.columns, cleaner.label, **thresholds)
 
     def label_corr(self, feature: str) -> float | None:
@@ -98,14 +98,14 @@ class Selection:
 
 
 def selections_without_each_part(
-    rows: DataFrame, cleaner: Cleaner, part: Column, n_parts: int
+    cleaned: DataFrame, cleaner: Cleaner, part: Column, n_parts: int
 ) -> list[Selection]:
-    """Repeat the selection with each part, 0 to `n_parts - 1`, held out, in one pass over `rows`.
+    """Repeat `Selection.fit` with each part, 0 to `n_parts - 1`, held out, all in one pass.
 
     Rows whose `part` is null are never held out.
     """
     sums = (
-        _cleaned_sums(rows, cleaner, F.coalesce(part, F.lit(-1)))
+        _sums(cleaned, cleaner, F.coalesce(part, F.lit(-1)))
         .withColumn("held_out", F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1))))
         .where(F.col("part") != F.col("held_out"))
     )
@@ -116,6 +116,6 @@ def selections_without_each_part(
     ]
 
 
-def _cleaned_sums(rows: DataFrame, cleaner: Cleaner, part: Column | None = None) -> DataFrame:
+def _sums(cleaned: DataFrame, cleaner: Cleaner, part: Column | None = None) -> DataFrame:
     columns = [*cleaner.columns, cleaner.label] if cleaner.label else cleaner.columns
-    return pair_sums(cleaner.transform(rows), columns, cleaner.fills, part)
+    return pair_sums(cleaned, columns, centres=cleaner.fills, part=part)

@@ -1,4 +1,4 @@
-"""Jobs that judge the scorecards in the log of held-out predictions.
+"""Jobs that measure the scorecards in the log of held-out predictions.
 
 Except in `prediction_summary`, a logged row counts only if it has both an outcome and a probability.
 """

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.decisions import DEFAULT_THRESHOLD, default_flag, is_probability
-from riskframe.model.boosting import BoostingSettings
-from riskframe.model.classifier import DEFAULT_SETTINGS
 from riskframe.model.scorer import Scorer
+from riskframe.model.settings import DEFAULT_SETTINGS, BoostingSettings
 from riskframe.model.training import train
 from riskframe.operators.metrics import summarize_predictions
 from riskframe.plans.ingestion import load_records

@@ -24,7 +24,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cleaned numeric columns, excluded ones too, ranked by their correlation with default."""
-    selection = Selection.fit(*_fit_cleaner(spark, data_dir, NUMERIC_COLUMNS, TRAIN))
+    selection = Selection.fit(*_clean(spark, data_dir, NUMERIC_COLUMNS, TRAIN))
 
     def strongest_first(name: str) -> tuple[float, str]:
         strength = selection.label_corr(name)
@@ -45,7 +45,7 @@ def prune_collinear(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `Selection.drop_collinear` gives a table without the dropped ones.
     """
-    selection = Selection.fit(*_fit_cleaner(spark, data_dir, NUMERIC_FEATURES, TRAIN))
+    selection = Selection.fit(*_clean(spark, data_dir, NUMERIC_FEATURES, TRAIN))
     return small_table(
         spark,
         selection.collinear_pairs(),
@@ -56,15 +56,21 @@ def prune_collinear(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prune_collinear_unlabeled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearly duplicate features of the new batch. Without a label, the earlier one is dropped."""
-    selection = Selection.fit(*_fit_cleaner(spark, data_dir, NUMERIC_FEATURES, SCORE))
+    selection = Selection.fit(*_clean(spark, data_dir, NUMERIC_FEATURES, SCORE))
     pairs = [(pair.dropped, pair.col_b, pair.abs_corr) for pair in selection.collinear_pairs()]
     return small_table(spark, pairs, "dropped string, partner string, abs_corr double")
 
 
+def prune_weak_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned numeric training features, without those that say too little about default."""
+    cleaned, cleaner = _clean(spark, data_dir, NUMERIC_FEATURES, TRAIN)
+    return Selection.fit(cleaned, cleaner).drop_weak(cleaned)
+
+
 def selection_stability(spark: SparkSession, data_dir: str, n_parts: int = 5) -> DataFrame:
     """Each feature's fate with each share of the customers held out, to show the fragile choices."""
-    wide, cleaner = _fit_cleaner(spark, data_dir, NUMERIC_FEATURES, TRAIN)
-    selections = selections_without_each_part(wide, cleaner, F.pmod(KEY, n_parts), n_parts)
+    cleaned, cleaner = _clean(spark, data_dir, NUMERIC_FEATURES, TRAIN)
+    selections = selections_without_each_part(cleaned, cleaner, F.pmod(KEY, n_parts), n_parts)
     return small_table(
         spark,
         (
@@ -76,9 +82,10 @@ def selection_stability(spark: SparkSession, data_dir: str, n_parts: int = 5) ->
     )
 
 
-def _fit_cleaner(
+def _clean(
     spark: SparkSession, data_dir: str, columns: Sequence[str], bundle: str
 ) -> tuple[DataFrame, Cleaner]:
-    """A bundle's joined rows and their cleaner. Only the training bundle's label counts."""
+    """A bundle's cleaned joined rows and their cleaner. Only the training label counts."""
     wide = materialize(read_wide(spark, data_dir, [*columns, LABEL], bundle))
-    return wide, Cleaner.fit(wide, columns, LABEL if bundle == TRAIN else None)
+    cleaner = Cleaner.fit(wide, columns, LABEL if bundle == TRAIN else None)
+    return cleaner.transform(wide), cleaner

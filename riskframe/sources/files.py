@@ -56,15 +56,20 @@ def read_records(files: DataFrame, sources: Sequence[Source] = SOURCES) -> DataF
 
 
 def read_folder(spark: SparkSession, folder: str, sources: Sequence[Source] = SOURCES) -> DataFrame:
-    """The table of all source files in a folder and its subfolders; `file_id` is the path."""
-    return union_all(
-        spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=name).select(
-            F.col("path").alias("file_id"),
-            F.lit(name).alias("file_name"),
-            F.col("content").alias("file_bytes"),
-        )
-        for name in (source.file_name for source in sources)
-    )
+    """The table of all source files in a folder and its subfolders; `file_id` is the path.
+
+    A JSON Lines file comes as one row per line, so that many tasks can share a large one.
+    """
+    tables = []
+    for source in sources:
+        reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=source.file_name)
+        if source.file_format == "jsonl":
+            files, content = reader.text(folder, lineSep="\n"), F.concat("value", F.lit("\n"))
+        else:
+            files, content = reader.load(folder, "binaryFile"), F.col("content")
+        path, name = F.col("_metadata.file_path"), F.lit(source.file_name)
+        tables.append(files.select(path, name, content.cast("binary")))
+    return union_all(table.toDF("file_id", "file_name", "file_bytes") for table in tables)
 
 
 def store_records(records: DataFrame, folder: str) -> DataFrame:
@@ -116,7 +121,7 @@ def _json_records(files: DataFrame, fields: dict[str, list[str]]) -> DataFrame:
     )
     rows = rows.withColumn("_objects", F.explode(F.array(objects)))
     record = F.get("_objects", 0)
-    return _judge_lines(
+    return _classify_lines(
         rows,
         is_valid=(F.size("_objects") == 2) & record.isNotNull(),
         values=F.transform(_declared_names(fields), lambda name: record[name]),
@@ -132,7 +137,7 @@ def _csv_records(files: DataFrame, fields: dict[str, list[str]]) -> DataFrame:
     files = files.withColumns({"_positions": positions, "_width": F.size("_header")})
     rows = _one_row_per_line(files, F.slice("_lines", 2, F.size("_lines")))
     rows = rows.withColumn("_fields", F.explode(F.array(_csv_fields(F.col("_line")))))
-    return _judge_lines(
+    return _classify_lines(
         rows,
         is_valid=F.size("_fields") <= F.col("_width"),
         values=F.transform("_positions", lambda position: F.get("_fields", position.cast("int") - 1)),
@@ -172,7 +177,7 @@ def _one_row_per_line(files: DataFrame, lines: Column) -> DataFrame:
     return files.withColumn("_line", F.explode_outer(lines)).drop("file_bytes")
 
 
-def _judge_lines(rows: DataFrame, is_valid: Column, values: Column, reason: str) -> DataFrame:
+def _classify_lines(rows: DataFrame, is_valid: Column, values: Column, reason: str) -> DataFrame:
     is_empty, line = F.col("_is_empty"), F.col("_line")
     is_accepted = line.isNotNull() & F.coalesce(is_valid, F.lit(False))
     is_rejected = line.isNotNull() & ~is_accepted

@@ -37,18 +37,9 @@ def stream_ingest_deliveries(
     batches = Versions(spark, f"{folder}/batches")
 
     def append(files: DataFrame, batch_id: int) -> None:
-        if batch_id in batches.complete():
-            return
-        records = read_records(files).persist()
-        tables = {FILES: file_summaries(records), QUARANTINE: quarantine(records)}
-        for source in SOURCES:
-            rows = source_rows(records, source, ["file_id", BUNDLE])
-            tables[source.name] = rows.withColumnRenamed(source.key, KEY)
-        try:
+        if batch_id not in batches.complete():
             with batches.writing(batch_id) as path:
-                concurrently(spark, lambda name: tables[name].write.parquet(f"{path}/{name}"), tables)
-        finally:
-            records.unpersist()
+                _write_tables(read_records(files), path)
 
     catch_up(stream_table(spark, data_dir, DELIVERED_FILES).writeStream.foreachBatch(append), folder)
 
@@ -104,6 +95,23 @@ def stream_score_deliveries(
     return predictions.read().drop(VERSION)
 
 
+def _write_tables(records: DataFrame, folder: str) -> None:
+    tables = {QUARANTINE: quarantine(records)}
+    for source in SOURCES:
+        rows = source_rows(records, source, ["file_id", BUNDLE])
+        tables[source.name] = rows.withColumnRenamed(source.key, KEY)
+
+    def write(name: str) -> None:
+        tables[name].write.parquet(f"{folder}/{name}")
+
+    try:
+        # The first write decodes the files and fills the cache for the others.
+        file_summaries(records.persist()).write.parquet(f"{folder}/{FILES}")
+        concurrently(records.sparkSession, write, tables)
+    finally:
+        records.unpersist()
+
+
 def _records_of_touched_deliveries(batches: Versions, batch_id: int) -> DataFrame:
     """All records of the deliveries in one batch, read from only those batches that hold any."""
     read, folders = batches.spark.read, batches.complete()

@@ -30,5 +30,5 @@ def small_tables() -> str:
 
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
-    """Tables of about 8,000 applications, with enough defaults to judge a model."""
+    """Tables of about 8,000 applications, with enough defaults to measure a model."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
