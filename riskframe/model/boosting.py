@@ -1,8 +1,8 @@
 """Gradient boosting for log loss, with trees grown by MLlib and leaves fitted by aggregation.
 
 MLlib's `GBTClassifier` has no L2 penalty, cannot stop on AUC, and scans the data once per level of
-every tree: 5,600 times at the default settings. But it grows a whole random forest in the scans that
-one tree takes, and with a small learning rate the best splits change only slowly from round to round.
+every tree: 5,600 times at the default settings. But MLlib grows a whole random forest in the scans
+that one tree takes, and with a small learning rate the best splits change slowly between rounds.
 
 So boosting goes in stages. A stage grows one forest on the current residuals, and its rounds take
 that forest's trees in turn. Each round fits new values for its tree's leaves, the penalized Newton
@@ -10,6 +10,7 @@ step `learning_rate * sum(gradient) / (sum(hessian) + l2)`, and adds them to the
 With one round and one tree per stage, this is textbook gradient boosting.
 """
 
+import logging
 import math
 from dataclasses import dataclass, replace
 from itertools import batched
@@ -26,13 +27,15 @@ from riskframe.model.stages import MARGIN, Stage, fit_leaves, grow_forest, with_
 from riskframe.session import concurrently
 from riskframe.storage import materialize, read_json, write_json
 
+logger = logging.getLogger(__name__)
+
 _MIN_ROWS_PER_TASK = 1_500
 _MAX_ROWS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
 class Booster:
-    """A fitted ensemble. `curve` is the validation AUC after each round, if there was validation."""
+    """A fitted ensemble. `curve` holds the validation AUC after each round, if any."""
 
     base_margin: float
     stages: list[Stage]
@@ -48,12 +51,17 @@ class Booster:
         and the ensemble is returned as of its best round.
         """
         rows = _compact(training, validation)
-        base_margin = _log_odds(rows.where("is_training"))
+        weights = dict(rows.where("is_training").groupBy("label").sum("weight").collect())
+        if not weights:
+            logger.warning("There are no labeled rows to learn from; every probability will be 0.5")
+            return cls(0.0, [], [])
+        # Half a row per class keeps the starting log-odds finite when there is only one class.
+        base_margin = round(math.log((weights.get(1, 0) + 0.5) / (weights.get(0, 0) + 0.5)), 9)
         rows = rows.withColumn(MARGIN, F.lit(base_margin))
         n_held_out = 0 if validation is None else rows.where("not is_training").count()
-        stages, curve = [], []
+        total_weight, stages, curve = sum(weights.values()), [], []
         for rounds in batched(range(settings.rounds), settings.rounds_per_stage):
-            forest = grow_forest(rows.where("is_training"), settings, len(stages))
+            forest = grow_forest(rows.where("is_training"), total_weight, settings, len(stages))
             # Storing each stage's leaves and margins means that no tree is ever applied twice.
             placed = materialize(with_leaves(rows, forest))
             stages.append(fit_leaves(placed.where("is_training"), forest, len(rounds), settings))
@@ -90,7 +98,8 @@ class Booster:
 
     def gain_by_feature(self) -> np.ndarray:
         """The loss saved per feature: each stage's gain, divided as its forest's splits are."""
-        return sum(sum(s.gains) * s.forest.featureImportances.toArray() for s in self.stages)
+        gains = [sum(s.gains) * s.forest.featureImportances.toArray() for s in self.stages]
+        return np.sum(gains, axis=0)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the ensemble into a new folder: MLlib's forests, and the rest as JSON."""
@@ -118,15 +127,9 @@ def _compact(training: DataFrame, validation: DataFrame | None) -> DataFrame:
     rows = training.select("features", "label", "weight", F.lit(True).alias("is_training"))
     if validation is not None:
         rows = rows.union(validation.select("features", "label", F.lit(1.0), F.lit(False)))
-    merged = rows.groupBy(rows.columns).count()
-    merged = materialize(merged.withColumn("weight", F.col("weight") * F.col("count")).drop("count"))
+    copies = rows.groupBy(rows.columns).count()
+    merged = materialize(copies.withColumn("weight", F.expr("weight * count")).drop("count"))
     n_rows, cores = merged.count(), merged.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, n_rows // _MIN_ROWS_PER_TASK), n_rows // _MAX_ROWS_PER_TASK + 1)
     content = F.xxhash64("features", "label")
     return materialize(merged.repartition(tasks, content).sortWithinPartitions(content))
-
-
-def _log_odds(training: DataFrame) -> float:
-    """The weighted log-odds of label 1. Half a row per class keeps them finite with one class."""
-    weights = dict(training.groupBy("label").sum("weight").collect())
-    return round(math.log((weights.get(1, 0.0) + 0.5) / (weights.get(0, 0.0) + 0.5)), 9)

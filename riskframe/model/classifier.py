@@ -5,12 +5,10 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.decisions import likelier_class
-from riskframe.functions.numbers import finite
 from riskframe.model.boosting import Booster
 from riskframe.model.settings import DEFAULT_SETTINGS, BoostingSettings
 from riskframe.operators.encoding import SMOOTHING_ROWS, CategoryEncoder
@@ -24,7 +22,7 @@ TOP_FEATURES = 15
 
 @dataclass(frozen=True)
 class DefaultModel:
-    """A fitted classifier. `importance` lists its features in order, with shares that sum to 100."""
+    """A fitted classifier. `importance` lists its features in order, each with its percentage."""
 
     importance: dict[str, float]
     settings: BoostingSettings
@@ -53,7 +51,7 @@ class DefaultModel:
         booster = Booster.fit(weighted, settings, validation)
         gains = booster.gain_by_feature()
         if not gains.any():
-            gains = _equal_gains(weighted)
+            gains = _equal_gains(weighted, _feature_values(features, encoder))
         importance = dict(zip(features, (100 * gains / gains.sum()).tolist()))
         return cls(importance, settings, encoder, booster)
 
@@ -102,16 +100,18 @@ class DefaultModel:
         )
 
 
-def _with_vector(rows: DataFrame, features: Sequence[str], encoder: CategoryEncoder) -> DataFrame:
+def _feature_values(features: Sequence[str], encoder: CategoryEncoder) -> list[Column]:
     names = [f"{name}_encoding" if name in encoder.columns else name for name in features]
     # Preprocessing leaves gaps only in a column that had no values at all; no tree splits on it.
-    values = [F.coalesce(finite(F.col(name).cast("double")), F.lit(0.0)) for name in names]
-    return encoder.transform(rows).withColumn("features", array_to_vector(F.array(*values)))
+    return [F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in names]
+
+
+def _with_vector(rows: DataFrame, features: Sequence[str], encoder: CategoryEncoder) -> DataFrame:
+    vector = array_to_vector(F.array(*_feature_values(features, encoder)))
+    return encoder.transform(rows).withColumn("features", vector)
 
 
-def _equal_gains(examples: DataFrame) -> np.ndarray:
+def _equal_gains(encoded: DataFrame, values: Sequence[Column]) -> np.ndarray:
     """For a model without a single split: 1 for each feature that varies, or else for all."""
-    limits = examples.agg(Summarizer.min(F.col("features")), Summarizer.max(F.col("features")))
-    lowest, highest = limits.first()
-    varies = lowest.toArray() < highest.toArray()
-    return varies.astype(float) if varies.any() else np.ones(len(varies))
+    varies = encoded.agg(*[F.min(value) < F.max(value) for value in values]).first()
+    return np.array([bool(flag) or not any(varies) for flag in varies], dtype=float)

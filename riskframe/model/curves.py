@@ -1,8 +1,8 @@
 """The exact validation AUC after every boosting round, and the round at which to stop.
 
 This counts pairs by score range, as `metrics.evaluate` does. But a row has a score for each of a
-stage's rounds, and shuffling them as rows would cost more than the training. So they are shuffled as
-arrays: one per Arrow batch, round and range.
+stage's rounds, and shuffling them as rows would cost as much as the training. So they are shuffled
+as arrays: one per Arrow batch, round and range.
 """
 
 import math
@@ -50,7 +50,7 @@ def auc_by_round(placed: DataFrame, n_rows: int, stage: Stage) -> list[float | N
             label, copies = batch["label"].to_numpy(), batch["weight"].to_numpy()
             for number, scores in enumerate(scores_by_round(batch)):
                 distinct, index = np.unique(scores, return_inverse=True)
-                counts = np.bincount(index, copies * label), np.bincount(index, copies * (1 - label))
+                counts = [np.bincount(index, copies * (label == value)) for value in (1, 0)]
                 ends = np.r_[0, np.searchsorted(distinct, cuts[number]), len(distinct)]
                 lists = [pa.ListArray.from_arrays(ends, values) for values in (distinct, *counts)]
                 keys = [np.full(n_ranges, number), np.arange(n_ranges)]
@@ -76,7 +76,7 @@ def auc_by_round(placed: DataFrame, n_rows: int, stage: Stage) -> list[float | N
 
 
 def best_round(curve: Sequence[float | None], patience: int) -> int:
-    """The last round, from 1, to beat all earlier ones before `patience` rounds in a row did not."""
+    """The best round, from 1, at the time when `patience` rounds in a row brought no gain."""
     best = 1
     for number, auc in enumerate(curve, start=1):
         if number > best + patience:

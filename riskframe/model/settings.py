@@ -14,7 +14,7 @@ class BoostingSettings:
         l2: The penalty on leaf values, which shrinks those of light leaves.
         patience: How many rounds may pass without a better validation AUC.
         seed: Decides the folds and the random choices that make the trees differ.
-        min_leaf_share: The least share of the training weight that a leaf holds.
+        min_leaf_weight: The least total weight of a leaf's rows, so that none can be memorized.
         rounds_per_stage: How many rounds pass before new trees are grown.
         trees_per_stage: How many trees are then grown. More cost time in training and prediction.
     """
@@ -25,12 +25,12 @@ class BoostingSettings:
     l2: float = 6.0
     patience: int = 50
     seed: int = 42
-    min_leaf_share: float = 0.001
+    min_leaf_weight: float = 40.0
     rounds_per_stage: int = 100
     trees_per_stage: int = 25
 
     def __post_init__(self) -> None:
-        may_be_zero = ("l2", "seed", "min_leaf_share")
+        may_be_zero = ("l2", "seed", "min_leaf_weight")
         for field in fields(self):
             value = getattr(self, field.name)
             if value < 0 or (value == 0 and field.name not in may_be_zero):

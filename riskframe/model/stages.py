@@ -17,6 +17,12 @@ from riskframe.model.settings import BoostingSettings
 MARGIN = "_margin"
 LEAVES = "_leaves"
 
+# Keeps the Newton step finite in a leaf of certain predictions when there is no L2 penalty.
+_MIN_CURVATURE = 1e-12
+
+# However few the rows, a leaf need never hold more than this share of them.
+_MAX_LEAF_SHARE = 0.1
+
 
 @dataclass(frozen=True)
 class Stage:
@@ -55,7 +61,7 @@ class Stage:
 
 
 def grow_forest(
-    rows: DataFrame, settings: BoostingSettings, stage_number: int
+    rows: DataFrame, total_weight: float, settings: BoostingSettings, stage_number: int
 ) -> RandomForestRegressionModel:
     """Trees that separate the rows by their current residuals."""
     must_differ = settings.trees_per_stage > 1
@@ -66,7 +72,7 @@ def grow_forest(
         predictionCol="",
         numTrees=settings.trees_per_stage,
         maxDepth=settings.depth,
-        minWeightFractionPerNode=settings.min_leaf_share,
+        minWeightFractionPerNode=min(settings.min_leaf_weight / total_weight, _MAX_LEAF_SHARE),
         bootstrap=must_differ,
         featureSubsetStrategy="sqrt" if must_differ else "all",
         cacheNodeIds=True,
@@ -82,7 +88,10 @@ def with_leaves(rows: DataFrame, forest: RandomForestRegressionModel) -> DataFra
 
 
 def fit_leaves(
-    placed: DataFrame, forest: RandomForestRegressionModel, n_rounds: int, settings: BoostingSettings
+    placed: DataFrame,
+    forest: RandomForestRegressionModel,
+    n_rounds: int,
+    settings: BoostingSettings,
 ) -> Stage:
     """Fit the rounds of one stage on rows `with_leaves`. Only one row per leaf is collected.
 
@@ -100,15 +109,14 @@ def fit_leaves(
             placed.withColumn("prob", sigmoid(stage.margin_after()))
             .select(F.posexplode(in_turn).alias("turn", "leaf"), gradient, hessian)
             .groupBy("turn", "leaf")
-            .sum("gradient", "hessian")
+            .agg(F.sum("gradient").alias("gradient"), F.sum("hessian").alias("hessian"))
         )
-        turn, leaf, gradients, hessians = (column.to_numpy() for column in sums.toArrow().columns)
-        steps = settings.learning_rate * gradients / np.maximum(hessians + settings.l2, 1e-12)
-        values = np.zeros((len(rounds), leaf.max() + 1))
-        # Rounding hides the order in which the sums were added, which keeps reruns identical.
-        values[turn, leaf] = steps.round(9)
-        stage.leaf_values.extend(row[:size].tolist() for row, size in zip(values, np.bincount(turn)))
-        stage.gains.extend(np.bincount(turn, steps * gradients).tolist())
+        for _, leaves in sums.toArrow().to_pandas().sort_values("leaf").groupby("turn"):
+            curvature = (leaves.hessian + settings.l2).clip(lower=_MIN_CURVATURE)
+            values = settings.learning_rate * leaves.gradient / curvature
+            # Rounding hides the order in which the sums were added, which keeps reruns identical.
+            stage.leaf_values.append(values.round(9).tolist())
+            stage.gains.append(float(values @ leaves.gradient))
     return stage
 
 

@@ -115,10 +115,9 @@ class Cleaner:
         if label:
             rows = rows.withColumn(label, known_label(F.col(label)))
             measured.append(label)
-        # Clipping leaves the middle values alone, so one search gives the medians as well.
-        found = with_fences(exact_quantiles(rows, measured, QUARTILES)).collect() if measured else []
         fences, fills = {}, {}
-        for column in found:
+        # Clipping leaves the middle values alone, so one search gives the medians as well.
+        for column in with_fences(exact_quantiles(rows, measured, QUARTILES)).collect():
             name = column.column_name
             if column.median is not None:
                 fills[name] = math.floor(column.median) if name == label else column.median
@@ -131,8 +130,9 @@ class Cleaner:
     def clip(self, rows: DataFrame) -> DataFrame:
         """Limit the columns to their fences, as doubles. Null stays null."""
         values = {name: F.col(name).cast("double") for name in present(rows, self.columns)}
-        clipped = {name: clip(values[name], *self.fences[name]) for name in present(rows, self.fences)}
-        return rows.withColumns(values | clipped)
+        for name in present(rows, self.fences):
+            values[name] = clip(values[name], *self.fences[name])
+        return rows.withColumns(values)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Clip, then fill the gaps and the unknown labels."""
@@ -143,7 +143,9 @@ class Cleaner:
 
 def finite_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """The exact median of each column's finite values; None if it has none."""
-    found = exact_quantiles(keep_finite(rows, columns), columns, MEDIAN).collect() if columns else []
+    if not columns:
+        return {}
+    found = exact_quantiles(keep_finite(rows, columns), columns, MEDIAN).collect()
     return dict.fromkeys(columns) | {column.column_name: column.median for column in found}
 
 

@@ -56,9 +56,8 @@ class CategoryEncoder:
         )
         features = sizes.collect()
         prior = features[0].prior if features else None
-        smoothed = F.try_divide(
-            F.col("n_defaults") + smoothing * F.lit(prior).cast("double"), F.col("n_rows") + smoothing
-        )
+        defaults = F.col("n_defaults") + smoothing * F.lit(prior).cast("double")
+        smoothed = F.try_divide(defaults, F.col("n_rows") + smoothing)
         table = counts.where(F.col("n_rows") >= min_rows).withColumn("encoding", smoothed)
         return cls(table, prior, dict.fromkeys(columns, 0) | {f.feature: f.bytes for f in features})
 
@@ -82,15 +81,16 @@ class CategoryEncoder:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "CategoryEncoder":
         """Read the encoder that `save` wrote."""
-        return cls(spark.read.parquet(f"{folder}/table"), **read_json(spark, f"{folder}/encoder.json"))
+        state = read_json(spark, f"{folder}/encoder.json")
+        return cls(spark.read.parquet(f"{folder}/table"), **state)
 
 
 def encode_by_history(
     rows: DataFrame, columns: Sequence[str], label: str, time: str, prior: float = STARTING_RATE
 ) -> DataFrame:
-    """Add `<column>_encoding` from the category's strictly earlier rows, so none sees its own label.
+    """Add `<column>_encoding` from the strictly earlier rows of the same category.
 
-    `time` is a timestamp without a zone. The rows are read twice.
+    No row sees its own label. `time` is a timestamp without a zone. The rows are read twice.
     """
     since_epoch = F.col(time) - F.lit("1970-01-01").cast("timestamp_ntz")
     history = running_totals(

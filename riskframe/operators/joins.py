@@ -26,27 +26,26 @@ def outer_join(
 
     Repeated keys multiply. A row with a null key stays as a row of its own, unless
     `match_null_keys` is set. Data columns with the same name get the suffixes `_x` and `_y`.
-    The keys are counted first, and those with many rows are split over many groups.
+
+    The keys are counted first and the hot ones split, so no group is much larger than `CELL_ROWS`.
     """
     keys = [*within, key]
-    records = _record_columns(sources)
-    stacked = _stack(_suffix_clashes(sources, keys), keys)
     # Giving each source its own group for null keys keeps those rows from meeting.
-    kept_apart = F.col(key).isNull() & F.lit(not match_null_keys)
-    stacked = stacked.withColumn("_apart", F.when(kept_apart, F.col("_source")).otherwise(-1))
-    group = [*keys, "_apart"]
-
-    # Repartitioning first skips the partial aggregate, which could not shrink anything here.
-    cells = (
-        _deal_into_cells(stacked, group, len(sources))
-        .repartition(*group, "_cell")
-        .groupBy(*group, "_cell", "_holders")
-        .agg(F.collect_list(F.struct("_source", *records)).alias("_rows"))
-    )
-    # A cell that happened to get no row from a source that holds its key has nothing to emit.
-    holders = F.size(F.array_distinct("_rows._source"))
-    joined = cells.where(F.col("_holders").isNull() | (F.col("_holders") == holders))
-    joined = joined.select(*keys, *[F.array_compact(f"_rows.{name}").alias(name) for name in records])
+    apart = F.when(F.isnull(key) & F.lit(not match_null_keys), F.col("_source")).otherwise(-1)
+    stacked = _stack(_suffix_clashes(sources, keys), keys).withColumn("_apart", apart)
+    group, records = [*keys, "_apart"], _record_columns(sources)
+
+    grids, size = store_and_measure(_hot_grids(_count_by_source(stacked, group, len(sources))))
+    if size == 0:
+        joined = _gather(stacked, group, records)
+    else:
+        dealt = _deal_into_cells(join_null_safe(stacked, join_side(grids, size), group, "left"))
+        cells = _gather(dealt, [*group, "_cell", "_holders"], records)
+        # A cell that happened to get no row from a source that holds its key has nothing to emit.
+        holders = F.size(F.array_distinct("_rows._source"))
+        joined = cells.where(F.isnull("_holders") | (F.col("_holders") == holders))
+
+    joined = joined.select(*keys, *[F.array_compact(f"_rows.{r}").alias(r) for r in records])
     for name in records:
         joined = joined.withColumn(name, F.explode_outer(name))
     return joined.select(*keys, *[f"{name}.*" for name in records])
@@ -58,7 +57,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame
     On a tie the greatest values win, compared in column order with null lowest. This is an
     aggregate rather than a window, so a hot key shrinks to one row per task before the shuffle.
     """
-    others = [name for name in rows.columns if name not in (*keys, time)]
+    others = rows.drop(*keys, time).columns
     latest = rows.groupBy(*keys).agg(F.max(F.struct(time, *others)).alias("_latest"))
     return latest.select(*keys, "_latest.*").select(rows.columns)
 
@@ -80,7 +79,8 @@ def rows_per_key(sources: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame
 
 def fan_out(counts: Column) -> Column:
     """How many rows an outer join makes of a key with these row counts."""
-    return F.aggregate(counts, F.lit(1).cast("bigint"), lambda rows, n: rows * F.greatest(n, F.lit(1)))
+    one = F.lit(1).cast("bigint")
+    return F.aggregate(counts, one, lambda rows, count: rows * F.greatest(count, one))
 
 
 def _record_columns(sources: Sequence[DataFrame]) -> list[str]:
@@ -102,48 +102,55 @@ def _count_by_source(stacked: DataFrame, keys: Sequence[str], n_sources: int) ->
     return stacked.groupBy(*keys).agg(F.array(*counts).alias("counts"))
 
 
-def _deal_into_cells(stacked: DataFrame, group: Sequence[str], n_sources: int) -> DataFrame:
-    """Add `_cell`, which cuts each hot group into a grid with one axis per source.
-
-    A row takes one position on its own source's axis and is copied along the other axes, so every
-    combination of rows meets in exactly one cell. `_holders` counts a hot group's sources.
-    """
-    grids, grid_bytes = store_and_measure(_hot_grids(_count_by_source(stacked, group, n_sources)))
-    if grid_bytes == 0:
-        return stacked.withColumns({"_cell": F.lit(0), "_holders": F.lit(None).cast("int")})
-
-    is_hot = F.col("_holders").isNotNull()
-    # Cells are numbered like the digits of a number: one step along an axis adds its stride.
-    stride, span, n_cells = "_strides[_source]", "_strides[_source + 1]", f"_strides[{n_sources}]"
-    length = f"({span} div {stride})"
-    copies = f"sequence(0, {n_cells} div {length} - 1)"
-    cell = f"(_copy div {stride}) * {span} + pmod(_position, {length}) * {stride} + _copy % {stride}"
-    return (
-        join_null_safe(stacked, join_side(grids, grid_bytes), group, "left")
-        # Dealing by position spreads even exact copies; sorting makes a retried task deal alike.
-        .sortWithinPartitions(F.when(is_hot, F.xxhash64(F.to_json(F.struct(*stacked.columns)))))
-        .withColumn("_position", F.xxhash64(F.monotonically_increasing_id()))
-        .withColumn("_copy", F.explode_outer(F.expr(copies)))
-        .withColumn("_cell", F.expr(cell))
-    )
+def _gather(stacked: DataFrame, bounded_group: Sequence[str], records: Sequence[str]) -> DataFrame:
+    # Repartitioning first moves the partial aggregate, which shrinks nothing, behind the shuffle.
+    groups = stacked.repartition(*bounded_group).groupBy(*bounded_group)
+    return groups.agg(F.collect_list(F.struct("_source", *records)).alias("_rows"))
 
 
 def _hot_grids(counted: DataFrame) -> DataFrame:
-    """The groups that need more than one cell, with `_strides`: the running products of the axes."""
-    counts, one = F.col("counts"), F.lit(1).cast("bigint")
-    # Each source with repeats gets an equal factor of a cell; the largest also gets what is left.
-    even = F.floor(F.pow(float(CELL_ROWS), 1 / F.size(F.filter(counts, lambda n: n > 1))))
-    rest = even * CELL_ROWS / fan_out(F.transform(counts, lambda n: F.least(n, even)))
+    """For each hot group, a grid of cells with one axis per source.
+
+    `_axes` holds the lengths of the axes, and `_holders` counts the sources that have rows.
+    """
+    counts = F.col("counts")
+    # The sources with repeats share a cell's rows evenly; the largest gets what the others leave.
+    even_share = F.floor(F.pow(float(CELL_ROWS), 1 / F.size(F.filter(counts, lambda n: n > 1))))
+    used = fan_out(F.transform(counts, lambda count: F.least(count, even_share)))
     largest = F.array_position(counts, F.array_max(counts)) - 1
-    axes = F.transform(counts, lambda n, index: F.ceil(n / F.when(index == largest, rest).otherwise(even)))
-    strides = F.aggregate(
-        axes,
-        F.array(one),
-        lambda so_far, axis: F.array_append(so_far, F.element_at(so_far, -1) * F.greatest(axis, one)),
+
+    def axis_length(count: Column, source: Column) -> Column:
+        per_cell = F.when(source == largest, even_share * CELL_ROWS / used).otherwise(even_share)
+        return F.greatest(F.ceil(count / per_cell), F.lit(1))
+
+    grid = {
+        "_axes": F.transform(counts, axis_length),
+        "_holders": F.size(F.filter(counts, lambda count: count > 0)),
+    }
+    is_hot = (F.array_max(counts) > 1) & (fan_out(counts) > CELL_ROWS)
+    return counted.where(is_hot).withColumns(grid).drop("counts")
+
+
+def _deal_into_cells(rows: DataFrame) -> DataFrame:
+    """Add `_cell`, which is null outside the hot groups.
+
+    A row of a hot group takes one position on its own source's axis and is copied along all other
+    axes, so every combination of rows meets in exactly one cell.
+    """
+    source, copy, stride, length = map(F.col, ("_source", "_copy", "_stride", "_length"))
+    axes = F.col("_axes")
+    # Cells are numbered like digits: a step along an axis adds the product of the earlier axes.
+    cell = (copy - copy % stride) * length + F.col("_position") * stride + copy % stride
+    # Dealing by row number spreads even exact copies; sorting makes a retried task deal alike.
+    content = F.when(axes.isNotNull(), F.xxhash64(F.to_json(F.struct(*rows.columns))))
+    return (
+        rows.sortWithinPartitions(content)
+        .withColumns({"_length": axes[source], "_stride": fan_out(F.slice(axes, 1, source))})
+        .withColumn("_position", F.pmod(F.xxhash64(F.monotonically_increasing_id()), length))
+        .withColumn("_copies", (fan_out(axes) / length).cast("bigint"))
+        .withColumn("_copy", F.explode_outer(F.sequence(F.lit(0), F.col("_copies") - 1)))
+        .withColumn("_cell", cell)
     )
-    holders = F.size(F.filter(counts, lambda n: n > 0))
-    hot = counted.where((F.array_max(counts) > 1) & (fan_out(counts) > CELL_ROWS))
-    return hot.withColumns({"_strides": strides, "_holders": holders}).drop("counts")
 
 
 def _suffix_clashes(sources: Sequence[DataFrame], shared: Sequence[str]) -> list[DataFrame]:

@@ -15,9 +15,10 @@ _BYTES_PER_FIELD = 16
 
 
 def total_bytes(table: DataFrame) -> Column:
-    """An aggregate for the memory that the rows of a flat table take."""
-    text = [F.coalesce(F.octet_length(name), F.lit(0)) for name in columns_of_type(table, StringType)]
-    row = sum(text, F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("bigint"))
+    """An aggregate for about how much memory the rows take; only text may vary in length."""
+    row = F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("bigint")
+    for name in columns_of_type(table, StringType):
+        row += F.coalesce(F.octet_length(name), F.lit(0))
     return F.coalesce(F.sum(row), F.lit(0))
 
 

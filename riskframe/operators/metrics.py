@@ -30,7 +30,10 @@ _COUNT_OF_LABEL = {0: "others", 1: "defaults"}
 
 def cell_counts(label: Column, predicted: Column) -> list[Column]:
     """Aggregates for `tn`, `fp`, `fn` and `tp`. Rows with any other label are in no cell."""
-    return [F.count_if((label == y) & (predicted == p)).alias(cell) for cell, (y, p) in CELLS.items()]
+    return [
+        F.count_if((label == its_label) & (predicted == its_prediction)).alias(cell)
+        for cell, (its_label, its_prediction) in CELLS.items()
+    ]
 
 
 def confusion(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -72,7 +75,7 @@ def evaluate(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def auc_across_ranges(ranges: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
-    """`auc` and further aggregates, from each range's `defaults`, `others` and `wins` among them."""
+    """`auc` and further aggregates, from the `defaults`, `others` and `wins` in each range."""
     lower = sum_before("others", Window.partitionBy(*by).orderBy(RANGE))
     # Counts of pairs overflow a bigint long before counts of rows do.
     defaults = F.col("defaults").cast("double")
@@ -172,12 +175,12 @@ def roc_points(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def deciles(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Predicted and observed default rates by decile, the riskiest first. Ties stay together."""
-    decile = F.expr("1 + 10 * (defaults_before + others_before) div (defaults_total + others_total)")
+    tenths = F.expr("10 * (defaults_before + others_before) div (defaults_total + others_total)")
     count = F.col("defaults") + F.col("others")
     caught = F.max(F.col("defaults_before") + F.col("defaults"))
     return (
         _riskiest_first(rows, by)
-        .groupBy(*by, decile.cast("int").alias("decile"))
+        .groupBy(*by, (tenths + 1).cast("int").alias("decile"))
         .agg(
             F.sum(count).alias("n_rows"),
             F.sum("defaults").alias("n_defaults"),
@@ -226,7 +229,10 @@ def summarize_predictions(
     )
 
 
-def _counts_per(rows: DataFrame, by: Sequence[str], level: Column | str, *more: Column) -> DataFrame:
+def _counts_per(
+    rows: DataFrame, by: Sequence[str], level: Column | str, *more: Column
+) -> DataFrame:
+    """The numbers of `defaults` and `others` per group and value of `level`."""
     counts = [F.count_if(F.col("label") == y).alias(name) for y, name in _COUNT_OF_LABEL.items()]
     return rows.groupBy(*by, level).agg(*counts, *more)
 

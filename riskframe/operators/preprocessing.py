@@ -86,7 +86,7 @@ class Preprocessor:
         return repair(rows.withColumns(derived_features(stored)), self.repairs)
 
     def align(self, prepared: DataFrame) -> DataFrame:
-        """Give rows prepared by another `Preprocessor` these features, with 0 for those they lack."""
+        """Give rows from another `Preprocessor` these features, with 0 for those they lack."""
         return align(prepared, self._schema(prepared, [KEY], self.features), filler=0)
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -102,7 +102,8 @@ class Preprocessor:
     def _schema(self, rows: DataFrame, keep: Sequence[str], features: Sequence[str]) -> StructType:
         fields = [rows.schema[name] for name in present(rows, keep)]
         for name in features:
-            fields.append(StructField(name, StringType() if name in self.categorical else DoubleType()))
+            kind = StringType() if name in self.categorical else DoubleType()
+            fields.append(StructField(name, kind))
         return StructType(fields)
 
 

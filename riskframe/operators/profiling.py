@@ -106,7 +106,7 @@ def profile_outliers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def audit_money(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per money column: null, finite, infinite and unparsable values, and the commonest bad text."""
+    """Per column: null, finite, infinite and unparsable values, and the commonest bad text."""
     text, amount, count = F.col("text"), F.col("amount"), F.col("count")
     outcome = (
         F.when(text.isNull(), "n_null")
@@ -117,7 +117,8 @@ def audit_money(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     tallies = (
         rows.unpivot([], list(columns), "column_name", "text")
         .withColumn("amount", parse_money(text))
-        .groupBy("column_name", outcome.alias("outcome"), F.when(amount.isNull(), text).alias("bad"))
+        .withColumns({"outcome": outcome, "bad": F.when(amount.isNull(), text)})
+        .groupBy("column_name", "outcome", "bad")
         .count()
     )
     outcomes = ("n_null", "n_finite", "n_infinite", "n_failed")

@@ -101,4 +101,5 @@ def _interpolate(position: Column) -> Column:
     lower = F.max(F.when(_covers(F.floor(position)), F.col("value")))
     upper = F.max(F.when(_covers(F.ceil(position)), F.col("value")))
     weight = position - F.floor(position)
-    return nan_to_null(F.when(lower == upper, lower).otherwise((1 - weight) * lower + weight * upper))
+    between = nan_to_null((1 - weight) * lower + weight * upper)
+    return F.when(lower == upper, lower).otherwise(between)

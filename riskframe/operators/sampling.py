@@ -1,6 +1,6 @@
 """Fold assignment and class weights."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.operators.ranges import (
@@ -16,7 +16,9 @@ N_FOLDS = 5
 SEED = 42
 
 
-def assign_folds(rows: DataFrame, label: str, n_folds: int = N_FOLDS, seed: int = SEED) -> DataFrame:
+def assign_folds(
+    rows: DataFrame, label: str, n_folds: int = N_FOLDS, seed: int = SEED
+) -> DataFrame:
     """Add `fold`, from 1, such that each label's folds differ in size by at most one row.
 
     Rows are dealt out in the order of a seeded hash of their content, so the result does not depend
@@ -37,8 +39,10 @@ def assign_folds(rows: DataFrame, label: str, n_folds: int = N_FOLDS, seed: int
         }
     )
     ranked = totals_across_parts(parts, [label], [RANGE, "_spread"], "_hash", ["_rows"])
-    fold = F.col("_rows_before") % n_folds + 1
-    return ranked.select(*rows.columns, fold.cast("int").alias("fold"))
+    # Defaults are dealt from the last fold down, so the classes' leftover rows do not pile up.
+    rank = F.col("_rows_before")
+    turn = F.when(F.col(label) == 1, -1 - rank).otherwise(rank)
+    return ranked.select(*rows.columns, (F.pmod(turn, n_folds) + 1).cast("int").alias("fold"))
 
 
 def fold_of_key(key: Column, n_folds: int = N_FOLDS) -> Column:
@@ -56,7 +60,8 @@ def with_class_weights(rows: DataFrame, label: str) -> DataFrame:
 
     The square root lifts the rare class without letting it dominate, as full balancing would.
     """
-    classes = rows.where(F.col(label).isin(0, 1)).groupBy(label).agg(F.count("*").alias("class_rows"))
-    largest = F.max("class_rows").over(Window.partitionBy())
-    two_rows = classes.withColumn("weight", F.sqrt(largest / F.col("class_rows")))
-    return rows.join(F.broadcast(two_rows), label).select(*rows.columns, "class_rows", "weight")
+    labeled = rows.where(F.col(label).isin(0, 1))
+    sizes = labeled.agg(*[F.count_if(F.col(label) == value) for value in (0, 1)]).first()
+    class_rows = F.when(F.col(label) == 0, sizes[0]).otherwise(sizes[1]).cast("bigint")
+    weight = F.sqrt(F.try_divide(F.lit(max(sizes)), class_rows))
+    return labeled.withColumns({"class_rows": class_rows, "weight": weight})

@@ -35,7 +35,8 @@ def clip_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credit records with missing delinquencies as 0 and other gaps as the bundle's median."""
-    rows = cleaning.fill_constants(_parsed(spark, data_dir, CREDIT_HISTORY), cleaning.CONSTANT_FILLS)
+    parsed = _parsed(spark, data_dir, CREDIT_HISTORY)
+    rows = cleaning.fill_constants(parsed, cleaning.CONSTANT_FILLS)
     others = [name for name in CREDIT_HISTORY.columns if name not in cleaning.CONSTANT_FILLS]
     return cleaning.fill_group_medians(rows, others, [BUNDLE])
 

@@ -1,6 +1,6 @@
 """Jobs that measure the scorecards in the log of held-out predictions.
 
-Except in `prediction_summary`, a logged row counts only if it has both an outcome and a probability.
+Except in `prediction_summary`, a logged row counts only if it has an outcome and a probability.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,7 +65,7 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precision, recall and F1 at every whole-percent cut-off, to choose a scorecard's threshold."""
+    """Precision, recall and F1 at every whole-percent cut-off, to choose a threshold."""
     return metrics.sweep_thresholds(_usable_scores(spark, data_dir), SCORECARD)
 
 
@@ -75,7 +75,7 @@ def risk_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metrics_by_loan_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each scorecard ranks and flags defaults, by the type of the customer's latest loan."""
+    """How well each scorecard ranks and flags defaults, by the customer's latest loan type."""
     loans = read_source(spark, data_dir, LOAN_DETAILS, TRAIN).select(KEY, EXTRACTED_AT, "loan_type")
     latest = lookup_table(latest_per_key(loans, [KEY], EXTRACTED_AT).drop(EXTRACTED_AT))
     scores = _usable_scores(spark, data_dir).join(latest, KEY, "left")

@@ -45,7 +45,10 @@ def preprocess_new_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def preprocess_with_saved_state(
     spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
-    """The new batch prepared with the state in `state_dir`, first fitted on training if none is there."""
+    """The new batch prepared with the training statistics that are saved in `state_dir`.
+
+    If none are there yet, they are first fitted on the training bundle and saved.
+    """
     saved = Versions(spark, state_dir or new_folder(spark, "preprocessing"))
     if not saved.complete():
         preprocessor, _ = preprocess(read_model_inputs(spark, data_dir, TRAIN))
@@ -74,7 +77,7 @@ def feature_selection_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alignment_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which trained features the new batch gets as zeros when it is prepared by its own statistics."""
+    """Which trained features the new batch gets as zeros if prepared by its own statistics."""
     (trained, _), (batch, _) = _preprocess_both_bundles(spark, data_dir)
     actions = dict.fromkeys(batch.features, "removed")
     actions |= {name: "kept" if name in actions else "zero_filled" for name in trained.features}
@@ -88,8 +91,11 @@ def alignment_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every category of both bundles with its smoothed default rate in the training data."""
-    wide = read_wide(spark, data_dir, [*TEXT_FEATURES, LABEL]).where(F.col(BUNDLE).isin(TRAIN, SCORE))
-    wide = wide.withColumn(LABEL, F.when(F.col(BUNDLE) == TRAIN, F.col(LABEL)))
+    wide = (
+        read_wide(spark, data_dir, [*TEXT_FEATURES, LABEL])
+        .where(F.col(BUNDLE).isin(TRAIN, SCORE))
+        .withColumn(LABEL, F.when(F.col(BUNDLE) == TRAIN, F.col(LABEL)))
+    )
     return CategoryEncoder.fit(normalize_categories(wide), TEXT_FEATURES, LABEL).table
 
 

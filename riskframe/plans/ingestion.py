@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe import schema
-from riskframe.schema import BUNDLE, SOURCES, Source
+from riskframe.schema import BUNDLE, SOURCES
 from riskframe.sources.files import (
     file_summaries,
     join_records,
     quarantine,
     read_records,
-    source_rows,
     store_records,
 )
-from riskframe.sources.tables import DELIVERED_FILES, read_table
+from riskframe.sources.tables import DELIVERED_FILES, read_delivered, read_table
 from riskframe.storage import Versions, new_folder
 
 logger = logging.getLogger(__name__)
@@ -23,36 +22,36 @@ logger = logging.getLogger(__name__)
 
 def scan_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the financial JSON Lines files, with money as amounts."""
-    return _scan(spark, data_dir, schema.FINANCIAL_RATIOS)
+    return read_delivered(spark, data_dir, schema.FINANCIAL_RATIOS)
 
 
 def scan_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the regional XML files, whose fields are elements or attributes."""
-    return _scan(spark, data_dir, schema.GEOGRAPHIC_DATA)
+    return read_delivered(spark, data_dir, schema.GEOGRAPHIC_DATA)
 
 
 def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the credit-history Parquet files in one schema, although their columns differ."""
-    return _scan(spark, data_dir, schema.CREDIT_HISTORY)
+    return read_delivered(spark, data_dir, schema.CREDIT_HISTORY)
 
 
 def scan_csv_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the demographics CSV files, each read by its own header."""
-    return _scan(spark, data_dir, schema.DEMOGRAPHICS)
+    return read_delivered(spark, data_dir, schema.DEMOGRAPHICS)
 
 
 def scan_csv_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the application CSV files; the label is null where a file has none."""
-    return _scan(spark, data_dir, schema.APPLICATION_METADATA)
+    return read_delivered(spark, data_dir, schema.APPLICATION_METADATA)
 
 
 def scan_xlsx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows on the first tab of every loan workbook."""
-    return _scan(spark, data_dir, schema.LOAN_DETAILS)
+    return read_delivered(spark, data_dir, schema.LOAN_DETAILS)
 
 
 def quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the scans set aside: each rejected line and unreadable file, to send back to its branch."""
+    """The rejected lines and unreadable files that the scans set aside, with their branches."""
     files = read_table(spark, data_dir, DELIVERED_FILES)
     columns = ["file_id", "delivery_id", "branch_id", "file_name"]
     set_aside = quarantine(read_records(files.select(*columns, "file_bytes")))
@@ -108,9 +107,3 @@ def load_records(files: DataFrame, quarantine_dir: str | None = None) -> DataFra
         quarantine(records).write.parquet(path)
     logger.info("Rejected records and unreadable files are listed in %s", path)
     return records
-
-
-def _scan(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
-    origin = ["file_id", BUNDLE]
-    files = read_table(spark, data_dir, DELIVERED_FILES).select(*origin, "file_name", "file_bytes")
-    return source_rows(read_records(files, [source]), source, origin)

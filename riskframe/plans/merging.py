@@ -11,8 +11,7 @@ from riskframe.operators.joins import join_latest, latest_per_key, outer_join
 from riskframe.operators.lookups import lookup_table
 from riskframe.operators.upserts import VERSION, UpsertTable
 from riskframe.schema import BUNDLE, CREDIT_HISTORY, EXTRACTED_AT, KEY
-from riskframe.sources.files import read_records, source_rows
-from riskframe.sources.tables import DELIVERED_FILES, read_source, read_sources, read_table
+from riskframe.sources.tables import read_delivered, read_source, read_sources
 from riskframe.storage import new_folder
 
 CUSTOMER = [BUNDLE, KEY]
@@ -21,7 +20,7 @@ FIRST_BUILD_BEFORE = "2024-12-01 00:00:00"
 
 
 def merge_sources(spark: SparkSession, data_dir: str, match_null_keys: bool = False) -> DataFrame:
-    """The wide table: the full outer join of the six sources within each bundle, values as stored."""
+    """The wide table: the six sources fully outer-joined within each bundle, values as stored."""
     sources = [drop_nans(source.drop(EXTRACTED_AT)) for source in read_sources(spark, data_dir)]
     return outer_join(sources, KEY, [BUNDLE], match_null_keys)
 
@@ -33,7 +32,10 @@ def merge_latest_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_wide_table(
-    spark: SparkSession, data_dir: str, since: str = FIRST_BUILD_BEFORE, table_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    since: str = FIRST_BUILD_BEFORE,
+    table_dir: str | None = None,
 ) -> DataFrame:
     """Apply the source rows extracted from `since` on to the wide table stored in `table_dir`.
 
@@ -63,17 +65,20 @@ def upsert_delivered_credit_history(
     table = UpsertTable(spark, table_dir or new_folder(spark, "credit-history"), CUSTOMER)
     if not table.versions.complete():
         extracts = drop_nans(read_source(spark, data_dir, CREDIT_HISTORY))
-        table.upsert(_current_credit(extracts, EXTRACTED_AT, False).withColumn("action", F.lit("kept")))
-
-    origin = [BUNDLE, "landed_at"]
-    files = read_table(spark, data_dir, DELIVERED_FILES).select(*origin, "file_name", "file_bytes")
-    records = source_rows(read_records(files, [CREDIT_HISTORY]), CREDIT_HISTORY, origin)
-    delivered = _current_credit(records.withColumnRenamed(CREDIT_HISTORY.key, KEY), "landed_at", True)
-
-    record, rival = F.struct(*delivered.drop(*CUSTOMER).columns), F.col("rival")
-    contests = delivered.join(table.read().select(*CUSTOMER, record.alias("rival")), CUSTOMER, "left")
-    action = F.when(rival.isNull(), "inserted").when(record > rival, "updated")
-    version = table.upsert(contests.withColumn("action", action).dropna(subset="action").drop("rival"))
+        current = _current_credit(extracts, EXTRACTED_AT, is_delivered=False)
+        table.upsert(current.withColumn("action", F.lit("kept")))
+
+    records = read_delivered(spark, data_dir, CREDIT_HISTORY, [BUNDLE, "landed_at"])
+    records = records.withColumnRenamed(CREDIT_HISTORY.key, KEY)
+    delivered = _current_credit(records, "landed_at", is_delivered=True)
+
+    record, stored = F.struct(*delivered.drop(*CUSTOMER).columns), F.col("stored")
+    winners = (
+        delivered.join(table.read().select(*CUSTOMER, record.alias("stored")), CUSTOMER, "left")
+        .where(stored.isNull() | (record > stored))
+        .withColumn("action", F.when(stored.isNull(), "inserted").otherwise("updated"))
+    )
+    version = table.upsert(winners.drop("stored"))
 
     action = F.when(F.col(VERSION) == version, F.col("action")).otherwise("kept")
     return table.read().select(*CUSTOMER, *CREDIT_HISTORY.columns, "as_of", action.alias("action"))
@@ -94,11 +99,12 @@ def _join_for_storage(sources: Sequence[DataFrame]) -> DataFrame:
     times = [f"keyless_at{index}" for index in range(len(sources))]
     keyless_at = F.when(F.isnull(KEY), F.col(EXTRACTED_AT))
     timed = [s.withColumn(name, keyless_at).drop(EXTRACTED_AT) for s, name in zip(sources, times)]
-    return outer_join(timed, KEY, [BUNDLE]).withColumn("keyless_at", F.coalesce(*times)).drop(*times)
+    wide = outer_join(timed, KEY, [BUNDLE])
+    return wide.withColumn("keyless_at", F.coalesce(*times)).drop(*times)
 
 
 def _current_credit(rows: DataFrame, time: str, is_delivered: bool) -> DataFrame:
-    """Each customer's latest credit record, with its columns in the order that decides a contest."""
+    """Each customer's latest credit record, its columns in the order in which they compare."""
     records = rows.dropna(subset=KEY).select(
         *CUSTOMER,
         F.col(time).alias("as_of"),

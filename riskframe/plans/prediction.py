@@ -61,7 +61,10 @@ def score_batch(
 
 
 def save_final_model(
-    spark: SparkSession, data_dir: str, model_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str,
+    settings: BoostingSettings = DEFAULT_SETTINGS,
 ) -> None:
     """Fit the preprocessing and the final model, and save both in `model_dir`."""
     Scorer.fit(read_model_inputs(spark, data_dir, TRAIN), settings).save(spark, model_dir)
@@ -83,7 +86,8 @@ def score_with_saved_model(
         model_dir = new_folder(spark, "model")
         save_final_model(spark, data_dir, model_dir)
     batch = read_model_inputs(spark, data_dir, SCORE)
-    scored = materialize(Scorer.load(spark, model_dir).score(batch, [KEY, "credit_score"], threshold))
+    scorer = Scorer.load(spark, model_dir)
+    scored = materialize(scorer.score(batch, [KEY, "credit_score"], threshold))
     _export(scored, output_dir, threshold)
     return scored
 

@@ -33,9 +33,10 @@ from riskframe.storage import materialize
 
 def source_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source and bundle: null keys, repeated keys, exact copies and the heaviest key."""
+    audits = [profiling.audit_keys(rows, KEY, [BUNDLE]) for rows in read_sources(spark, data_dir)]
     return union_all(
-        profiling.audit_keys(rows, KEY, [BUNDLE]).select(F.lit(source.name).alias("source_name"), "*")
-        for source, rows in zip(SOURCES, read_sources(spark, data_dir))
+        audit.select(F.lit(source.name).alias("source_name"), "*")
+        for source, audit in zip(SOURCES, audits)
     )
 
 
@@ -65,7 +66,7 @@ def currency_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact quartiles and outlier fences of the joined training data, and the values beyond them."""
+    """Exact quartiles and outlier fences of the joined training data, and the values beyond."""
     wide = materialize(read_wide(spark, data_dir, NUMERIC_COLUMNS, TRAIN))
     return profiling.profile_outliers(wide, NUMERIC_COLUMNS)
 
@@ -93,7 +94,7 @@ def approx_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_by_loan_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The default rate and the median debt burden of each loan type in the cleaned training data."""
+    """Each loan type's default rate and median debt burden in the cleaned training data."""
     inputs = DERIVED_FEATURES["debt_burden"].inputs
     wide = materialize(read_wide(spark, data_dir, [*inputs, "loan_type", LABEL], TRAIN))
     cleaned = normalize_categories(Cleaner.fit(wide, inputs).transform(wide))

@@ -55,7 +55,7 @@ def prune_collinear(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prune_collinear_unlabeled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nearly duplicate features of the new batch. Without a label, the earlier one is dropped."""
+    """The nearly duplicate features of the new batch; with no label, the earlier is dropped."""
     selection = Selection.fit(*_clean(spark, data_dir, NUMERIC_FEATURES, SCORE))
     pairs = [(pair.dropped, pair.col_b, pair.abs_corr) for pair in selection.collinear_pairs()]
     return small_table(spark, pairs, "dropped string, partner string, abs_corr double")
@@ -68,7 +68,7 @@ def prune_weak_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def selection_stability(spark: SparkSession, data_dir: str, n_parts: int = 5) -> DataFrame:
-    """Each feature's fate with each share of the customers held out, to show the fragile choices."""
+    """Each feature's fate with each share of the customers held out, to show fragile choices."""
     cleaned, cleaner = _clean(spark, data_dir, NUMERIC_FEATURES, TRAIN)
     selections = selections_without_each_part(cleaned, cleaner, F.pmod(KEY, n_parts), n_parts)
     return small_table(

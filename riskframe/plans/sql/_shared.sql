@@ -94,7 +94,7 @@ titles AS (
             .regexp_extract_all('\pL+|\PL+')
             .list_transform(lambda run: upper(run[1]) || lower(run[2:]))
             .array_to_string('') AS canonical
-    FROM (SELECT education AS stored FROM demographics UNION SELECT marital_status FROM demographics)
+    FROM (SELECT DISTINCT unnest([education, marital_status]) AS stored FROM demographics)
 ),
 wide_text AS (
     SELECT
@@ -196,10 +196,14 @@ features AS (
 samples AS MATERIALIZED (
     SELECT bundle, held_out::INT AS held_out, row_id, column_name, place, filled, label
     FROM cleaned_values JOIN features USING (column_name), range(-1, 5) AS parts (held_out)
-    WHERE held_out = -1 OR (bundle = 'train' AND held_out IS DISTINCT FROM (customer_id % 5 + 5) % 5)
+    WHERE held_out = -1
+        OR (bundle = 'train' AND held_out IS DISTINCT FROM (customer_id % 5 + 5) % 5)
 ),
 label_corr AS (
-    SELECT bundle, held_out, column_name, abs(nullif(corr(filled, label), 'NaN')) AS abs_corr
+    -- Rounded, so that identical columns tie.
+    SELECT
+        bundle, held_out, column_name,
+        round(abs(nullif(corr(filled, label), 'NaN')), 12) AS abs_corr
     FROM samples
     GROUP BY ALL
 ),
@@ -224,8 +228,9 @@ numeric_fates AS (
         label_corr.*,
         CASE WHEN lost THEN 'collinear' WHEN abs_corr < 0.05 THEN 'weak' ELSE 'kept' END AS fate
     FROM label_corr
-    LEFT JOIN (SELECT DISTINCT bundle, held_out, dropped AS column_name, true AS lost FROM collinear)
-        USING (bundle, held_out, column_name)
+    LEFT JOIN (
+        SELECT DISTINCT bundle, held_out, dropped AS column_name, true AS lost FROM collinear
+    ) USING (bundle, held_out, column_name)
 ),
 fates AS MATERIALIZED (
     SELECT bundle, column_name, fate FROM numeric_fates WHERE held_out = -1
@@ -272,7 +277,11 @@ feature_values AS (
             isfinite(value), value,
             median(value) FILTER (isfinite(value)) OVER (PARTITION BY bundle, column_name)
         ) AS value
-    FROM (FROM derived_values UNION ALL SELECT row_id, bundle, column_name, filled FROM cleaned_values)
+    FROM (
+        FROM derived_values
+        UNION ALL
+        SELECT row_id, bundle, column_name, filled FROM cleaned_values
+    )
     SEMI JOIN kept USING (bundle, column_name)
 ),
 

@@ -73,7 +73,7 @@ def read_folder(spark: SparkSession, folder: str, sources: Sequence[Source] = SO
 
 
 def store_records(records: DataFrame, folder: str) -> DataFrame:
-    """Write records to a new folder and read them back, so that each source is cheap to pick out."""
+    """Write records to a new folder and read them back, making each source cheap to pick out."""
     records.write.partitionBy("file_name").parquet(folder)
     return records.sparkSession.read.schema(records.schema).parquet(folder).select(records.columns)
 
@@ -119,12 +119,18 @@ def _json_records(files: DataFrame, fields: dict[str, list[str]]) -> DataFrame:
         "array<map<string,string>>",
         {"allowSingleQuotes": "false"},
     )
-    rows = rows.withColumn("_objects", F.explode(F.array(objects)))
+    rows = rows.withColumn("_objects", _evaluated_once(objects))
     record = F.get("_objects", 0)
+
+    def field(name: Column) -> Column:
+        # A bare Infinity comes back in quotes.
+        is_infinite = record[name].isin('"Infinity"', '"-Infinity"')
+        return F.when(is_infinite, F.replace(record[name], F.lit('"'))).otherwise(record[name])
+
     return _classify_lines(
         rows,
         is_valid=(F.size("_objects") == 2) & record.isNotNull(),
-        values=F.transform(_declared_names(fields), lambda name: record[name]),
+        values=F.transform(_declared_names(fields), field),
         reason="not one JSON object",
     ).drop("_objects")
 
@@ -136,11 +142,11 @@ def _csv_records(files: DataFrame, fields: dict[str, list[str]]) -> DataFrame:
     positions = F.transform(_declared_names(fields), lambda name: F.array_position("_header", name))
     files = files.withColumns({"_positions": positions, "_width": F.size("_header")})
     rows = _one_row_per_line(files, F.slice("_lines", 2, F.size("_lines")))
-    rows = rows.withColumn("_fields", F.explode(F.array(_csv_fields(F.col("_line")))))
+    rows = rows.withColumn("_fields", _evaluated_once(_csv_fields(F.col("_line"))))
     return _classify_lines(
         rows,
         is_valid=F.size("_fields") <= F.col("_width"),
-        values=F.transform("_positions", lambda position: F.get("_fields", position.cast("int") - 1)),
+        values=F.transform("_positions", lambda place: F.get("_fields", place.cast("int") - 1)),
         reason="more fields than the header",
     ).drop("_lines", "_header", "_positions", "_width", "_fields")
 
@@ -155,18 +161,25 @@ def _decoded_records(files: DataFrame, fields: dict[str, list[str]]) -> DataFram
     return rows.withColumnRenamed("damage", "reason")
 
 
+def _evaluated_once(value: Column) -> Column:
+    """Keep the optimizer from copying a costly expression into the filters that use it."""
+    return F.explode_outer(F.array(value))
+
+
 def _file_text() -> Column:
     return F.regexp_replace(F.col("file_bytes").cast("string"), r"\A\x{FEFF}", "")
 
 
 def _declared_names(fields: dict[str, list[str]]) -> Column:
-    return F.coalesce(*[F.when(F.col("file_name") == f, F.lit(names)) for f, names in fields.items()])
+    choices = [F.when(F.col("file_name") == file, F.lit(names)) for file, names in fields.items()]
+    return F.coalesce(*choices)
 
 
 def _csv_fields(line: Column) -> Column:
     def unquote(field: Column) -> Column:
-        inner = F.replace(F.regexp_replace(field, rf"\A{_CSV_QUOTED}", "$1"), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
+        inner = F.regexp_replace(field, rf"\A{_CSV_QUOTED}", "$1")
+        unescaped = F.replace(inner, F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), unescaped).otherwise(field)
 
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CSV_FIELD})"), 1)
     return F.transform(fields, unquote)
@@ -199,4 +212,6 @@ def _typed(text: Column, kind: str, file_format: str) -> Column:
         return parse_double(text)
     if kind != "string":
         return parse_whole(text, kind)
-    return F.when(~text.isin(*MISSING_TOKENS), text) if file_format in _FORMATS_WITH_TOKENS else text
+    if file_format in _FORMATS_WITH_TOKENS:
+        return F.when(~text.isin(*MISSING_TOKENS), text)
+    return text

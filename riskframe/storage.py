@@ -1,6 +1,7 @@
 """Shared storage: checkpoints, working folders, and outputs that appear whole or not at all."""
 
 import json
+import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -65,7 +66,8 @@ class Versions:
 
     def complete(self) -> dict[int, str]:
         """The folder of each complete version, by ascending number."""
-        file_system, markers = _locate(self.spark, f"{self.root}/v*/{_COMPLETE}")
+        literal_root = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.root)
+        file_system, markers = _locate(self.spark, f"{literal_root}/v*/{_COMPLETE}")
         folders = [marker.getPath().getParent() for marker in file_system.globStatus(markers)]
         numbered = {int(path.getName()[1:].partition("-")[0]): path.toString() for path in folders}
         return dict(sorted(numbered.items()))

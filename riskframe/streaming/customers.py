@@ -45,7 +45,9 @@ def stream_assemble_customers(
 ) -> DataFrame:
     """Track which sources each customer still lacks, and when all six had a row."""
     arrivals = union_all(
-        _stream_source(spark, data_dir, source).select(*CUSTOMER, F.col(EXTRACTED_AT).alias(source.name))
+        _stream_source(spark, data_dir, source).select(
+            *CUSTOMER, F.col(EXTRACTED_AT).alias(source.name)
+        )
         for source in SOURCES
     )
     first_at = {source.name: F.min(source.name) for source in SOURCES}

@@ -41,7 +41,8 @@ def stream_ingest_deliveries(
             with batches.writing(batch_id) as path:
                 _write_tables(read_records(files), path)
 
-    catch_up(stream_table(spark, data_dir, DELIVERED_FILES).writeStream.foreachBatch(append), folder)
+    arrivals = stream_table(spark, data_dir, DELIVERED_FILES)
+    catch_up(arrivals.writeStream.foreachBatch(append), folder)
 
     keys = union_all(read_ingested(spark, folder, s.name).select("file_id", KEY) for s in SOURCES)
     stored = keys.groupBy("file_id").agg(

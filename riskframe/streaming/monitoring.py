@@ -19,7 +19,7 @@ def stream_daily_metrics(
     work_dir: str | None = None,
     threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
-    """Each scorecard's daily flag rate and confusion counts. Repeats count once; late rows count."""
+    """Each scorecard's daily flag rate and confusion counts, with late rows but no repeats."""
     scores = stream_table(spark, data_dir, HOLDOUT_SCORES).where(is_probability(F.col("prob")))
     day, flag = ["scorecard", "score_date"], default_flag(F.col("prob"), threshold)
     n_scored, n_flagged = F.count("*"), F.count_if(flag == 1)

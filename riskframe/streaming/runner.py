@@ -1,4 +1,4 @@
-"""Run a stream until it has caught up. Schedule a job again, on the same folder, for later input."""
+"""Run a stream until it has caught up. For later input, run its job again on the same folder."""
 
 from collections.abc import Sequence
 
@@ -15,7 +15,7 @@ def catch_up(writer: DataStreamWriter, folder: str) -> None:
 
 
 def keep_current(aggregate: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
-    """Upsert the changed rows of a streaming aggregate into a table in `folder`, and read the table.
+    """Upsert a streaming aggregate's changed rows into a table in `folder`, and read the table.
 
     There is no watermark: a row counts however late it is, so Spark keeps the state of every key.
     """

@@ -6,7 +6,7 @@ cells AS MATERIALIZED (
 trained AS (
     SELECT
         name, median(value) AS median,
-        quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3
+        quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3, 3 * (q3 - q1) AS reach
     FROM cells
     WHERE bundle = 'train'
     GROUP BY name
@@ -19,8 +19,7 @@ cleaned AS (
     FROM (
         SELECT
             row_id, bundle, customer_id, name,
-            if(value IS NULL, median, least(greatest(value, q1 - 3 * (q3 - q1)), q3 + 3 * (q3 - q1)))
-                AS value
+            if(value IS NULL, median, least(greatest(value, q1 - reach), q3 + reach)) AS value
         FROM cells JOIN trained USING (name)
     ) PIVOT (
         first(value) FOR name IN (

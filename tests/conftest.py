@@ -4,7 +4,10 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from riskframe.plans.prediction import save_final_model
 from riskframe.session import session_builder
+from tests.helpers import ONE_STAGE
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,3 +35,19 @@ def small_tables() -> str:
 def medium_tables() -> str:
     """Tables of about 8,000 applications, with enough defaults to measure a model."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_tables(small_tables: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The small tables with a hot customer, copies, empty columns and out-of-range values."""
+    return write_odd_tables(small_tables, tmp_path_factory.mktemp("odd-tables"))
+
+
+@pytest.fixture(scope="session")
+def model_dir(
+    spark: SparkSession, medium_tables: str, tmp_path_factory: pytest.TempPathFactory
+) -> str:
+    """A folder with a small saved scorer."""
+    folder = str(tmp_path_factory.mktemp("model"))
+    save_final_model(spark, medium_tables, folder, ONE_STAGE)
+    return folder

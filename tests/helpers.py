@@ -1,17 +1,23 @@
 """Comparisons and brute-force versions that several test modules share."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.duckdb_sql import statements
+from riskframe.model.settings import BoostingSettings
 from riskframe.sources.tables import TABLE_SCHEMAS
 
+# For tests of laws that hold at any settings.
+ONE_STAGE = BoostingSettings(rounds=25, learning_rate=0.04, depth=4)
+
 
 def rows_of(table: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     """Any table's rows as tuples, in an order that does not depend on rounding error."""
@@ -47,7 +53,7 @@ def run_sql(job: str, data_dir: str) -> pa.Table:
         for name in TABLE_SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+                database.read_parquet(str(path)).to_view(name)
         return database.sql(statements()[job]).to_arrow_table()
 
 
@@ -60,6 +66,26 @@ def pairwise_auc(labels: Sequence[int], probs: Sequence[float]) -> float | None:
     return float((defaults > others).mean() + (defaults == others).mean() / 2)
 
 
+def assert_stratified(rows: pd.DataFrame) -> None:
+    """Each label's rows are spread over folds 1 to 5 as evenly as they can be."""
+    sizes = pd.crosstab(rows.fold, rows.label)
+    assert sizes.index.tolist() == [1, 2, 3, 4, 5]
+    assert (sizes.max() - sizes.min() <= 1).all()
+
+
+@contextmanager
+def spark_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The plan as it stands; after an action on `rows`, as adaptive execution ran it."""
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
