@@ -21,10 +21,12 @@ EMPLOYMENT_SPELLINGS = {
 
 MISSING_LOAN_TYPE = "nan"
 
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x10000))))
+
 
 def strip(text: Column) -> Column:
     """`text` without surrounding Unicode white space; `trim` leaves tabs and no-break spaces."""
-    return F.regexp_replace(text, r"(?U)\A\s++|(?<!\s)\s++\z", "")
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def title_case(text: Column) -> Column:

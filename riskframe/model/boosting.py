@@ -12,6 +12,7 @@ With one round and one tree per stage, this is textbook gradient boosting.
 
 import logging
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import batched
 
@@ -50,24 +51,23 @@ class Booster:
         With `validation` rows, boosting stops after `patience` rounds without a better AUC on them,
         and the ensemble is returned as of its best round.
         """
-        rows = _compact(training, validation)
-        weights = dict(rows.where("is_training").groupBy("label").sum("weight").collect())
+        rows = _merge_copies(training, validation)
+        classes = rows.groupBy("is_training", "label").agg(F.count("*"), F.sum("weight")).collect()
+        weights = {label: weight for is_training, label, _, weight in classes if is_training}
+        n_held_out = sum(count for is_training, _, count, _ in classes if not is_training)
         if not weights:
             logger.warning("There are no labeled rows to learn from; every probability will be 0.5")
             return cls(0.0, [], [])
         # Half a row per class keeps the starting log-odds finite when there is only one class.
         base_margin = round(math.log((weights.get(1, 0) + 0.5) / (weights.get(0, 0) + 0.5)), 9)
+        rows = _lay_out(rows, sum(count for _, _, count, _ in classes))
         rows = rows.withColumn(MARGIN, F.lit(base_margin))
-        n_held_out = 0 if validation is None else rows.where("not is_training").count()
-        total_weight, stages, curve = sum(weights.values()), [], []
-        for rounds in batched(range(settings.rounds), settings.rounds_per_stage):
-            forest = grow_forest(rows.where("is_training"), total_weight, settings, len(stages))
-            # Storing each stage's leaves and margins means that no tree is ever applied twice.
-            placed = materialize(with_leaves(rows, forest))
-            stages.append(fit_leaves(placed.where("is_training"), forest, len(rounds), settings))
-            rows = stages[-1].add_to_margins(placed)
+
+        stages, curve = [], []
+        for stage, placed in _boost(rows, sum(weights.values()), settings):
+            stages.append(stage)
             if validation is not None:
-                curve += auc_by_round(placed.where("not is_training"), n_held_out, stages[-1])
+                curve += auc_by_round(placed.where("not is_training"), n_held_out, stage)
                 if len(curve) >= best_round(curve, settings.patience) + settings.patience:
                     break
         if validation is None:
@@ -119,17 +119,31 @@ class Booster:
         return cls(state["base_margin"], stages, state["curve"])
 
 
-def _compact(training: DataFrame, validation: DataFrame | None) -> DataFrame:
-    """Both sets in one table, with equal rows merged into one heavier row and laid out by content.
-
-    Copies can then burden no task, and the model does not depend on how the input was partitioned.
-    """
+def _merge_copies(training: DataFrame, validation: DataFrame | None) -> DataFrame:
+    """Both sets in one table. Equal rows become one heavier row, so copies can burden no task."""
     rows = training.select("features", "label", "weight", F.lit(True).alias("is_training"))
     if validation is not None:
         rows = rows.union(validation.select("features", "label", F.lit(1.0), F.lit(False)))
     copies = rows.groupBy(rows.columns).count()
-    merged = materialize(copies.withColumn("weight", F.expr("weight * count")).drop("count"))
-    n_rows, cores = merged.count(), merged.sparkSession.sparkContext.defaultParallelism
+    return materialize(copies.withColumn("weight", F.expr("weight * count")).drop("count"))
+
+
+def _lay_out(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Partition and order the rows by content, so the trees do not depend on how they arrived."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, n_rows // _MIN_ROWS_PER_TASK), n_rows // _MAX_ROWS_PER_TASK + 1)
     content = F.xxhash64("features", "label")
-    return materialize(merged.repartition(tasks, content).sortWithinPartitions(content))
+    return materialize(rows.repartition(tasks, content).sortWithinPartitions(content))
+
+
+def _boost(
+    rows: DataFrame, training_weight: float, settings: BoostingSettings
+) -> Iterator[tuple[Stage, DataFrame]]:
+    """Each stage in turn, with all rows placed in its leaves and their margins before it."""
+    for number, rounds in enumerate(batched(range(settings.rounds), settings.rounds_per_stage)):
+        forest = grow_forest(rows.where("is_training"), training_weight, settings, number)
+        # Storing the leaves and margins cuts the lineage, and no tree is ever applied twice.
+        placed = materialize(with_leaves(rows, forest))
+        stage = fit_leaves(placed.where("is_training"), forest, len(rounds), settings)
+        yield stage, placed
+        rows = stage.add_to_margins(placed)

@@ -26,8 +26,8 @@ class BoostingSettings:
     patience: int = 50
     seed: int = 42
     min_leaf_weight: float = 40.0
-    rounds_per_stage: int = 100
-    trees_per_stage: int = 25
+    rounds_per_stage: int = 175
+    trees_per_stage: int = 35
 
     def __post_init__(self) -> None:
         may_be_zero = ("l2", "seed", "min_leaf_weight")

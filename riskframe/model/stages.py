@@ -64,13 +64,14 @@ def grow_forest(
     rows: DataFrame, total_weight: float, settings: BoostingSettings, stage_number: int
 ) -> RandomForestRegressionModel:
     """Trees that separate the rows by their current residuals."""
-    must_differ = settings.trees_per_stage > 1
+    n_trees = min(settings.trees_per_stage, settings.rounds_per_stage, settings.rounds)
+    must_differ = n_trees > 1
     learner = _ForestLearner(
         labelCol="_residual",
         weightCol="weight",
         leafCol=LEAVES,
         predictionCol="",
-        numTrees=settings.trees_per_stage,
+        numTrees=n_trees,
         maxDepth=settings.depth,
         minWeightFractionPerNode=min(settings.min_leaf_weight / total_weight, _MAX_LEAF_SHARE),
         bootstrap=must_differ,

@@ -50,15 +50,16 @@ class CategoryEncoder:
         category from handing a training row its own label.
         """
         counts = materialize(_label_counts(rows, columns, label))
+        is_kept = F.col("n_rows") >= min_rows
         sizes = counts.groupBy("feature").agg(
-            total_bytes(counts).alias("bytes"),
+            total_bytes(counts, is_kept).alias("bytes"),
             F.try_divide(F.sum("n_defaults"), F.sum("n_rows")).alias("prior"),
         )
         features = sizes.collect()
         prior = features[0].prior if features else None
         defaults = F.col("n_defaults") + smoothing * F.lit(prior).cast("double")
         smoothed = F.try_divide(defaults, F.col("n_rows") + smoothing)
-        table = counts.where(F.col("n_rows") >= min_rows).withColumn("encoding", smoothed)
+        table = counts.where(is_kept).withColumn("encoding", smoothed)
         return cls(table, prior, dict.fromkeys(columns, 0) | {f.feature: f.bytes for f in features})
 
     @property

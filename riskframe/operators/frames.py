@@ -6,7 +6,7 @@ from functools import partial, reduce
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, LongType, StructType
 
 
 def columns_of_type(rows: DataFrame, data_type: type[DataType]) -> list[str]:
@@ -41,3 +41,9 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     fields, rows = StructType.fromDDL(schema), list(rows)
     columns = {name: [row[index] for row in rows] for index, name in enumerate(fields.names)}
     return spark.createDataFrame(pa.table(columns), fields)
+
+
+def line_per_column(report: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A report by `column_name`, with a line of zero counts for each column that it lacks."""
+    names = small_table(report.sparkSession, zip(columns), "column_name string")
+    return names.join(report, "column_name", "left").fillna(0, columns_of_type(report, LongType))

@@ -14,12 +14,12 @@ MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 _BYTES_PER_FIELD = 16
 
 
-def total_bytes(table: DataFrame) -> Column:
+def total_bytes(table: DataFrame, where: Column | None = None) -> Column:
     """An aggregate for about how much memory the rows take; only text may vary in length."""
     row = F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("bigint")
     for name in columns_of_type(table, StringType):
         row += F.coalesce(F.octet_length(name), F.lit(0))
-    return F.coalesce(F.sum(row), F.lit(0))
+    return F.coalesce(F.sum(row if where is None else F.when(where, row)), F.lit(0))
 
 
 def join_side(table: DataFrame, measured_bytes: int) -> DataFrame:

@@ -46,7 +46,7 @@ def evaluate(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     The AUC is the share of (default, non-default) pairs in which the default has the higher `prob`,
     ties counting half; it is null with one class. Pairs are counted inside each range of `prob` and
-    then between ranges. The rows are read twice.
+    then between ranges. The rows are read three times.
     """
     counts = with_range(_counts_per(rows, by, "prob"), "prob", cut_points(rows, "prob"))
     defaults, others, predicted = F.col("defaults"), F.col("others"), likelier_class(F.col("prob"))

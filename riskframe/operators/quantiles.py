@@ -28,7 +28,7 @@ def exact_quantiles(
     Quantiles are linearly interpolated. Null and NaN are skipped; infinities sort at the ends.
 
     Spark's `percentile` gathers a column's values in one task. This counts the values per range
-    instead, then shuffles and sorts only the ranges in which a quantile lies. It reads `rows` three
+    instead, then shuffles and sorts only the ranges in which a quantile lies. It reads `rows` four
     times, so materialize them first if they are costly.
     """
     values = numeric_values(rows, columns, by).where(nan_to_null(F.col("value")).isNotNull())

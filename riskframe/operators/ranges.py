@@ -8,6 +8,7 @@ estimates, but they only balance the work: results are exact wherever they fall.
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ RANGE = "_range"
 
 MIN_RANGES = 128
 
+_SAMPLED_VALUES_PER_RANGE = 64
+_MAX_SAMPLED_SHARE = 0.2
+
 
 def range_count(rows: DataFrame) -> int:
     """How many ranges to cut, so that none is larger than an ordinary shuffle partition."""
@@ -28,11 +32,15 @@ def range_count(rows: DataFrame) -> int:
 def cut_points(rows: DataFrame, column: str) -> list[float]:
     """Ascending values that cut a numeric column into `range_count` ranges of similar size.
 
-    A value that fills a range by itself is among them.
+    Like Spark's own range partitioner, this draws them from a sample of bounded size. A value that
+    fills several ranges by itself is among them.
     """
     count = range_count(rows)
-    cuts = rows.approxQuantile(column, [index / count for index in range(1, count)], 0.25 / count)
-    return sorted({cut for cut in cuts if math.isfinite(cut)}) or [0.0]
+    share = min(_MAX_SAMPLED_SHARE, count * _SAMPLED_VALUES_PER_RANGE / max(1, rows.count()))
+    sample = rows.select(F.col(column).cast("double")).sample(share, seed=0).toArrow()
+    values = np.sort(sample.column(0).to_numpy())
+    cuts = np.unique(values[:: len(values) // count + 1])
+    return cuts[np.isfinite(cuts)].tolist() or [0.0]
 
 
 def with_range(rows: DataFrame, column: str, cuts: Sequence[float]) -> DataFrame:

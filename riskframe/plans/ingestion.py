@@ -1,53 +1,65 @@
-"""Jobs that read the raw files which branches deliver."""
+"""Jobs that read the raw files which branches deliver.
+
+Bad content fails none of them: rejected lines and unreadable files are listed, with their `file_id`
+and a reason, in the newest version of `quarantine_dir`.
+"""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe import schema
-from riskframe.schema import BUNDLE, SOURCES
+from riskframe.schema import BUNDLE, SOURCES, Source
 from riskframe.sources.files import (
     file_summaries,
     join_records,
     quarantine,
     read_records,
+    source_rows,
     store_records,
 )
-from riskframe.sources.tables import DELIVERED_FILES, read_delivered, read_table
+from riskframe.sources.tables import DELIVERED_FILES, read_table
 from riskframe.storage import Versions, new_folder
 
 logger = logging.getLogger(__name__)
 
 
-def scan_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_jsonl(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """The records of the financial JSON Lines files, with money as amounts."""
-    return read_delivered(spark, data_dir, schema.FINANCIAL_RATIOS)
+    return scan_source(spark, data_dir, schema.FINANCIAL_RATIOS, quarantine_dir)
 
 
-def scan_xml(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_xml(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """The records of the regional XML files, whose fields are elements or attributes."""
-    return read_delivered(spark, data_dir, schema.GEOGRAPHIC_DATA)
+    return scan_source(spark, data_dir, schema.GEOGRAPHIC_DATA, quarantine_dir)
 
 
-def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_parquet(
+    spark: SparkSession, data_dir: str, quarantine_dir: str | None = None
+) -> DataFrame:
     """The rows of the credit-history Parquet files in one schema, although their columns differ."""
-    return read_delivered(spark, data_dir, schema.CREDIT_HISTORY)
+    return scan_source(spark, data_dir, schema.CREDIT_HISTORY, quarantine_dir)
 
 
-def scan_csv_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_csv_demographics(
+    spark: SparkSession, data_dir: str, quarantine_dir: str | None = None
+) -> DataFrame:
     """The records of the demographics CSV files, each read by its own header."""
-    return read_delivered(spark, data_dir, schema.DEMOGRAPHICS)
+    return scan_source(spark, data_dir, schema.DEMOGRAPHICS, quarantine_dir)
 
 
-def scan_csv_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_csv_applications(
+    spark: SparkSession, data_dir: str, quarantine_dir: str | None = None
+) -> DataFrame:
     """The records of the application CSV files; the label is null where a file has none."""
-    return read_delivered(spark, data_dir, schema.APPLICATION_METADATA)
+    return scan_source(spark, data_dir, schema.APPLICATION_METADATA, quarantine_dir)
 
 
-def scan_xlsx(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_xlsx(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """The rows on the first tab of every loan workbook."""
-    return read_delivered(spark, data_dir, schema.LOAN_DETAILS)
+    return scan_source(spark, data_dir, schema.LOAN_DETAILS, quarantine_dir)
 
 
 def quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,11 +111,25 @@ def validate_deliveries(
     return expected.join(arrived, keys, "left").fillna(0).withColumn("status", status)
 
 
-def load_records(files: DataFrame, quarantine_dir: str | None = None) -> DataFrame:
+def load_records(
+    files: DataFrame, quarantine_dir: str | None = None, sources: Sequence[Source] = SOURCES
+) -> DataFrame:
     """Decode the files once and store their records; bad lines and files go to `quarantine_dir`."""
     spark = files.sparkSession
-    records = store_records(read_records(files), new_folder(spark, "records"))
+    records = store_records(read_records(files, sources), new_folder(spark, "records"))
     with Versions(spark, quarantine_dir or new_folder(spark, "quarantine")).writing() as path:
         quarantine(records).write.parquet(path)
     logger.info("Rejected records and unreadable files are listed in %s", path)
     return records
+
+
+def scan_source(
+    spark: SparkSession,
+    data_dir: str,
+    source: Source,
+    quarantine_dir: str | None = None,
+    origin: Sequence[str] = ("file_id", BUNDLE),
+) -> DataFrame:
+    """The typed records of a source's delivered files, after their file's columns `origin`."""
+    files = read_table(spark, data_dir, DELIVERED_FILES)
+    return source_rows(load_records(files, quarantine_dir, [source]), source, origin)

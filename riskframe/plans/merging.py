@@ -10,8 +10,9 @@ from riskframe.operators.frames import union_all
 from riskframe.operators.joins import join_latest, latest_per_key, outer_join
 from riskframe.operators.lookups import lookup_table
 from riskframe.operators.upserts import VERSION, UpsertTable
+from riskframe.plans.ingestion import scan_source
 from riskframe.schema import BUNDLE, CREDIT_HISTORY, EXTRACTED_AT, KEY
-from riskframe.sources.tables import read_delivered, read_source, read_sources
+from riskframe.sources.tables import read_source, read_sources
 from riskframe.storage import new_folder
 
 CUSTOMER = [BUNDLE, KEY]
@@ -68,7 +69,7 @@ def upsert_delivered_credit_history(
         current = _current_credit(extracts, EXTRACTED_AT, is_delivered=False)
         table.upsert(current.withColumn("action", F.lit("kept")))
 
-    records = read_delivered(spark, data_dir, CREDIT_HISTORY, [BUNDLE, "landed_at"])
+    records = scan_source(spark, data_dir, CREDIT_HISTORY, origin=[BUNDLE, "landed_at"])
     records = records.withColumnRenamed(CREDIT_HISTORY.key, KEY)
     delivered = _current_credit(records, "landed_at", is_delivered=True)
 

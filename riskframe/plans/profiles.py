@@ -7,7 +7,7 @@ from riskframe.functions.features import DERIVED_FEATURES, derived_features
 from riskframe.functions.numbers import finite, known_label
 from riskframe.operators import profiling
 from riskframe.operators.cleaning import Cleaner, normalize_categories
-from riskframe.operators.frames import present, union_all
+from riskframe.operators.frames import line_per_column, present, union_all
 from riskframe.operators.quantiles import (
     QUARTILES,
     approx_quantiles,
@@ -58,23 +58,25 @@ def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def currency_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per money column: the values that parsing silently loses, and the commonest bad text."""
-    return union_all(
+    audits = union_all(
         profiling.audit_money(source, columns)
         for source in read_sources(spark, data_dir)
         if (columns := present(source, MONEY_COLUMNS))
     )
+    return line_per_column(audits, MONEY_COLUMNS)
 
 
 def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles and outlier fences of the joined training data, and the values beyond."""
     wide = materialize(read_wide(spark, data_dir, NUMERIC_COLUMNS, TRAIN))
-    return profiling.profile_outliers(wide, NUMERIC_COLUMNS)
+    return line_per_column(profiling.profile_outliers(wide, NUMERIC_COLUMNS), NUMERIC_COLUMNS)
 
 
 def approx_fences_and_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, medians and fences of the joined training data, estimated in a single pass."""
     wide = read_wide(spark, data_dir, NUMERIC_COLUMNS, TRAIN)
-    return with_fences(approx_quantiles(wide, NUMERIC_COLUMNS, QUARTILES))
+    estimates = with_fences(approx_quantiles(wide, NUMERIC_COLUMNS, QUARTILES))
+    return line_per_column(estimates, NUMERIC_COLUMNS)
 
 
 def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,11 +88,12 @@ def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many categories each stored text column has, to size the encodings."""
-    return union_all(
+    estimates = union_all(
         profiling.estimate_categories(source, columns)
         for source in read_sources(spark, data_dir)
         if (columns := present(source, TEXT_COLUMNS))
     )
+    return line_per_column(estimates, TEXT_COLUMNS)
 
 
 def risk_by_loan_type(spark: SparkSession, data_dir: str) -> DataFrame:

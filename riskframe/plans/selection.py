@@ -1,6 +1,7 @@
 """Jobs that measure correlations and show which numeric features they rule out."""
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,9 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The absolute correlation of every pair of uncleaned numeric features and the label."""
     columns = [*NUMERIC_FEATURES, LABEL]
     wide = read_wide(spark, data_dir, columns, TRAIN).withColumn(LABEL, known_label(F.col(LABEL)))
-    return correlations(pair_sums(materialize(wide), columns))
+    pairs = small_table(spark, combinations(columns, 2), "col_a string, col_b string")
+    measured = correlations(pair_sums(materialize(wide), columns))
+    return pairs.join(measured, pairs.columns, "left").fillna(0, "n_rows")
 
 
 def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

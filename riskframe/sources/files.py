@@ -45,7 +45,7 @@ def read_records(files: DataFrame, sources: Sequence[Source] = SOURCES) -> DataF
     readers = {_json_records: ["jsonl"], _csv_records: ["csv"], _decoded_records: decoders.DECODERS}
     # A compact table of files scans as a few tasks, but decoding it is worth every core.
     cores = files.sparkSession.sparkContext.defaultParallelism
-    is_compact = files.rdd.getNumPartitions() < cores
+    is_compact = files.rdd.getNumPartitions() < cores / 2
     parts = []
     for reader, formats in readers.items():
         fields = {s.file_name: list(s.fields) for s in sources if s.file_format in formats}

@@ -9,7 +9,6 @@ from riskframe.operators.cleaning import parse_numbers
 from riskframe.operators.frames import present
 from riskframe.operators.joins import outer_join
 from riskframe.schema import BUNDLE, EXTRACTED_AT, FEATURES, KEY, LABEL, MONEY, SOURCES, Source
-from riskframe.sources.files import read_records, source_rows
 
 DELIVERED_FILES = "delivered_files"
 HOLDOUT_SCORES = "holdout_scores"
@@ -63,14 +62,6 @@ def read_sources(spark: SparkSession, data_dir: str, bundle: str | None = None)
     return [read_source(spark, data_dir, source, bundle) for source in SOURCES]
 
 
-def read_delivered(
-    spark: SparkSession, data_dir: str, source: Source, origin: Sequence[str] = ("file_id", BUNDLE)
-) -> DataFrame:
-    """The typed records of a source's delivered files, after their file's columns `origin`."""
-    files = read_table(spark, data_dir, DELIVERED_FILES).select(*origin, "file_name", "file_bytes")
-    return source_rows(read_records(files, [source]), source, origin)
-
-
 def read_wide(
     spark: SparkSession,
     data_dir: str,
