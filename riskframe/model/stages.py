@@ -17,8 +17,8 @@ from riskframe.model.settings import BoostingSettings
 MARGIN = "_margin"
 LEAVES = "_leaves"
 
-# Keeps the Newton step finite in a leaf of certain predictions when there is no L2 penalty.
-_MIN_CURVATURE = 1e-12
+# A split must gain more than this, and a Newton step is never divided by less.
+_ROUNDING_ERROR = 1e-12
 
 # However few the rows, a leaf need never hold more than this share of them.
 _MAX_LEAF_SHARE = 0.1
@@ -74,6 +74,7 @@ def grow_forest(
         numTrees=n_trees,
         maxDepth=settings.depth,
         minWeightFractionPerNode=min(settings.min_leaf_weight / total_weight, _MAX_LEAF_SHARE),
+        minInfoGain=_ROUNDING_ERROR,
         bootstrap=must_differ,
         featureSubsetStrategy="sqrt" if must_differ else "all",
         cacheNodeIds=True,
@@ -113,7 +114,7 @@ def fit_leaves(
             .agg(F.sum("gradient").alias("gradient"), F.sum("hessian").alias("hessian"))
         )
         for _, leaves in sums.toArrow().to_pandas().sort_values("leaf").groupby("turn"):
-            curvature = (leaves.hessian + settings.l2).clip(lower=_MIN_CURVATURE)
+            curvature = (leaves.hessian + settings.l2).clip(lower=_ROUNDING_ERROR)
             values = settings.learning_rate * leaves.gradient / curvature
             # Rounding hides the order in which the sums were added, which keeps reruns identical.
             stage.leaf_values.append(values.round(9).tolist())

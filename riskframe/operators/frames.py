@@ -26,14 +26,19 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def numeric_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per row and column: `keep`, `column_name` and `value` as a double."""
-    doubles = rows.select(*keep, *[F.col(name).cast("double") for name in columns])
-    return doubles.unpivot(list(keep), list(columns), "column_name", "value")
+    values = rows.unpivot(list(keep), list(columns), "column_name", "value")
+    return values.withColumn("value", F.col("value").cast("double"))
 
 
 def align(rows: DataFrame, schema: StructType, filler: int | None) -> DataFrame:
     """Exactly the columns of `schema`, in its order; those that `rows` lacks hold `filler`."""
-    values = {name: F.col(name) if name in rows.columns else F.lit(filler) for name in schema.names}
-    return rows.select([values[f.name].cast(f.dataType).alias(f.name) for f in schema])
+    changes = {}
+    for field in schema:
+        if field.name not in rows.columns:
+            changes[field.name] = F.lit(filler).cast(field.dataType)
+        elif rows.schema[field.name].dataType != field.dataType:
+            changes[field.name] = F.col(field.name).cast(field.dataType)
+    return rows.withColumns(changes).select(schema.names)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

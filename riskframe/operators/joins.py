@@ -6,7 +6,7 @@ cannot split a hot key in a full outer join. So the sources are stacked and grou
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.operators.frames import union_all
@@ -42,10 +42,9 @@ def outer_join(
         dealt = _deal_into_cells(join_null_safe(stacked, join_side(grids, size), group, "left"))
         cells = _gather(dealt, [*group, "_cell", "_holders"], records)
         # A cell that happened to get no row from a source that holds its key has nothing to emit.
-        holders = F.size(F.array_distinct("_rows._source"))
-        joined = cells.where(F.isnull("_holders") | (F.col("_holders") == holders))
+        joined = cells.where("_holders IS NULL OR _holders = size(array_distinct(_rows._source))")
 
-    joined = joined.select(*keys, *[F.array_compact(f"_rows.{r}").alias(r) for r in records])
+    joined = joined.withColumns({name: F.array_compact(f"_rows.{name}") for name in records})
     for name in records:
         joined = joined.withColumn(name, F.explode_outer(name))
     return joined.select(*keys, *[f"{name}.*" for name in records])
@@ -73,33 +72,32 @@ def join_latest(sources: Sequence[DataFrame], keys: Sequence[str], time: str) ->
 
 
 def rows_per_key(sources: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """One row per key, with `counts`: the array of its row counts in the sources."""
+    """Per key: its row `counts` in the sources, and `fan_out`, the rows a join makes of them."""
     return _count_by_source(_stack(sources, keys), keys, len(sources))
 
 
-def fan_out(counts: Column) -> Column:
-    """How many rows an outer join makes of a key with these row counts."""
-    one = F.lit(1).cast("bigint")
-    return F.aggregate(counts, one, lambda rows, count: rows * F.greatest(count, one))
-
-
 def _record_columns(sources: Sequence[DataFrame]) -> list[str]:
     return [f"_record{index}" for index in range(len(sources))]
 
 
 def _stack(sources: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """All sources' rows, each with its source's number and its data in that source's struct."""
-    return union_all(
-        source.select(
-            *keys, F.lit(index).alias("_source"), F.struct(*source.drop(*keys).columns).alias(name)
-        )
-        for index, (source, name) in enumerate(zip(sources, _record_columns(sources)))
-    )
+    tagged = []
+    for index, (source, name) in enumerate(zip(sources, _record_columns(sources))):
+        record = F.struct(*[column for column in source.columns if column not in keys])
+        tagged.append(source.select(*keys, F.lit(index).alias("_source"), record.alias(name)))
+    return union_all(tagged)
 
 
 def _count_by_source(stacked: DataFrame, keys: Sequence[str], n_sources: int) -> DataFrame:
-    counts = [F.count_if(F.col("_source") == index) for index in range(n_sources)]
-    return stacked.groupBy(*keys).agg(F.array(*counts).alias("counts"))
+    counts = ", ".join(f"count_if(_source = {index})" for index in range(n_sources))
+    counted = stacked.groupBy(*keys).agg(F.expr(f"array({counts}) AS counts"))
+    return counted.withColumn("fan_out", F.expr(_product("counts")))
+
+
+def _product(array: str) -> str:
+    """SQL for the product of the positive numbers in an array."""
+    return f"aggregate({array}, 1L, (product, factor) -> product * greatest(factor, 1))"
 
 
 def _gather(stacked: DataFrame, bounded_group: Sequence[str], records: Sequence[str]) -> DataFrame:
@@ -111,45 +109,43 @@ def _gather(stacked: DataFrame, bounded_group: Sequence[str], records: Sequence[
 def _hot_grids(counted: DataFrame) -> DataFrame:
     """For each hot group, a grid of cells with one axis per source.
 
-    `_axes` holds the lengths of the axes, and `_holders` counts the sources that have rows.
+    `_axes` holds the lengths of the axes. Cells are numbered like the digits of a number: a step
+    along an axis adds its entry in `_strides`. `_holders` counts the sources that have rows.
     """
-    counts = F.col("counts")
     # The sources with repeats share a cell's rows evenly; the largest gets what the others leave.
-    even_share = F.floor(F.pow(float(CELL_ROWS), 1 / F.size(F.filter(counts, lambda n: n > 1))))
-    used = fan_out(F.transform(counts, lambda count: F.least(count, even_share)))
-    largest = F.array_position(counts, F.array_max(counts)) - 1
-
-    def axis_length(count: Column, source: Column) -> Column:
-        per_cell = F.when(source == largest, even_share * CELL_ROWS / used).otherwise(even_share)
-        return F.greatest(F.ceil(count / per_cell), F.lit(1))
-
+    per_cell = {
+        "even": f"floor(pow({CELL_ROWS}, 1 / size(filter(counts, n -> n > 1))))",
+        "rest": f"even * {CELL_ROWS} / {_product('transform(counts, n -> least(n, even))')}",
+        "largest": "array_position(counts, array_max(counts)) - 1",
+    }
     grid = {
-        "_axes": F.transform(counts, axis_length),
-        "_holders": F.size(F.filter(counts, lambda count: count > 0)),
+        "_axes": "transform(counts, (n, i) -> greatest(ceil(n / if(i = largest, rest, even)), 1))",
+        "_strides": f"transform(_axes, (axis, i) -> {_product('slice(_axes, 1, i)')})",
+        "_cells": _product("_axes"),
+        "_holders": "size(filter(counts, n -> n > 0))",
     }
-    is_hot = (F.array_max(counts) > 1) & (fan_out(counts) > CELL_ROWS)
-    return counted.where(is_hot).withColumns(grid).drop("counts")
+    hot = counted.where(f"array_max(counts) > 1 AND fan_out > {CELL_ROWS}")
+    for name, sql in (per_cell | grid).items():
+        hot = hot.withColumn(name, F.expr(sql))
+    return hot.drop("counts", "fan_out", *per_cell)
 
 
 def _deal_into_cells(rows: DataFrame) -> DataFrame:
-    """Add `_cell`, which is null outside the hot groups.
+    """Add `_cell` to rows that have their group's grid; it is null outside the hot groups.
 
-    A row of a hot group takes one position on its own source's axis and is copied along all other
-    axes, so every combination of rows meets in exactly one cell.
+    A row takes one position on its own source's axis and is copied along all other axes, so every
+    combination of rows meets in exactly one cell.
     """
-    source, copy, stride, length = map(F.col, ("_source", "_copy", "_stride", "_length"))
-    axes = F.col("_axes")
-    # Cells are numbered like digits: a step along an axis adds the product of the earlier axes.
-    cell = (copy - copy % stride) * length + F.col("_position") * stride + copy % stride
+    length, stride = "_axes[_source]", "_strides[_source]"
     # Dealing by row number spreads even exact copies; sorting makes a retried task deal alike.
-    content = F.when(axes.isNotNull(), F.xxhash64(F.to_json(F.struct(*rows.columns))))
+    content = F.when(F.isnotnull("_cells"), F.xxhash64(F.to_json(F.struct(*rows.columns))))
+    position = f"pmod(xxhash64(monotonically_increasing_id()), {length})"
+    cell = f"(_copy div {stride} * {length} + _position) * {stride} + _copy % {stride}"
     return (
         rows.sortWithinPartitions(content)
-        .withColumns({"_length": axes[source], "_stride": fan_out(F.slice(axes, 1, source))})
-        .withColumn("_position", F.pmod(F.xxhash64(F.monotonically_increasing_id()), length))
-        .withColumn("_copies", (fan_out(axes) / length).cast("bigint"))
-        .withColumn("_copy", F.explode_outer(F.sequence(F.lit(0), F.col("_copies") - 1)))
-        .withColumn("_cell", cell)
+        .withColumn("_position", F.expr(position))
+        .withColumn("_copy", F.expr(f"explode_outer(sequence(0, _cells div {length} - 1))"))
+        .withColumn("_cell", F.expr(cell))
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.numbers import finite, known_label, parse_money
 from riskframe.operators.encoding import categories
 from riskframe.operators.frames import numeric_values
-from riskframe.operators.joins import fan_out, rows_per_key
+from riskframe.operators.joins import rows_per_key
 from riskframe.operators.metrics import CLASS_NAMES
 from riskframe.operators.quantiles import MEDIAN, QUARTILES, exact_quantiles, with_fences
 from riskframe.storage import materialize
@@ -47,11 +47,10 @@ def coverage(sources: Sequence[DataFrame], key: str, by: Sequence[str]) -> DataF
     """Keys per `pattern` of the sources that hold them, and the rows a join would make of them."""
     keys = rows_per_key(sources, [*by, key]).where(F.col(key).isNotNull())
     pattern = F.array_join(F.transform("counts", lambda n: F.when(n > 0, "1").otherwise("0")), "")
-    fanout = fan_out(F.col("counts"))
     return keys.groupBy(*by, pattern.alias("pattern")).agg(
         F.count("*").alias("n_customers"),
-        F.sum(fanout).alias("n_wide_rows"),
-        F.max(fanout).alias("max_fanout"),
+        F.sum("fan_out").alias("n_wide_rows"),
+        F.max("fan_out").alias("max_fanout"),
     )
 
 

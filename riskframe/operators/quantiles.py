@@ -40,8 +40,8 @@ def exact_quantiles(
     ranges = ranges.withColumns(
         {"rank": sum_before("count", whole.orderBy(RANGE)), "n_values": F.sum("count").over(whole)}
     )
-    ranks = [bound(_position(p)) for p in quantiles.values() for bound in (F.floor, F.ceil)]
-    wanted = ranges.where(F.array_contains(F.array(*map(_covers, ranks)), True)).drop("count")
+    is_wanted = F.greatest(*[held for p in quantiles.values() for held in _holds_neighbours(p)])
+    wanted = ranges.where(is_wanted).drop("count")
     # Without groups, there are at most two wanted ranges per column and quantile.
     wanted = lookup_table(wanted) if by else F.broadcast(wanted)
 
@@ -52,7 +52,7 @@ def exact_quantiles(
         .count()
         .withColumn("rank", F.col("rank") + sum_before("count", in_range))
         .groupBy(*group, "n_values")
-        .agg(*[_interpolate(_position(p)).alias(name) for name, p in quantiles.items()])
+        .agg(*[_interpolate(p).alias(name) for name, p in quantiles.items()])
     )
 
 
@@ -88,18 +88,15 @@ def with_fences(quartiles: DataFrame, width: float = FENCE_WIDTH) -> DataFrame:
     return quartiles.withColumns({name: F.when(usable, value) for name, value in columns.items()})
 
 
-def _position(probability: float) -> Column:
-    return probability * (F.col("n_values") - 1)
+def _holds_neighbours(probability: float) -> tuple[Column, Column]:
+    """Whether the `count` values from `rank` on hold the quantile's lower and upper neighbour."""
+    position = f"double({probability}) * (n_values - 1)"
+    in_span = "BETWEEN rank AND rank + count - 1"
+    return F.expr(f"floor({position}) {in_span}"), F.expr(f"ceil({position}) {in_span}")
 
 
-def _covers(rank: Column) -> Column:
-    """Whether the value of that rank is among the `count` values that start at column `rank`."""
-    return rank.between(F.col("rank"), F.col("rank") + F.col("count") - 1)
-
-
-def _interpolate(position: Column) -> Column:
-    lower = F.max(F.when(_covers(F.floor(position)), F.col("value")))
-    upper = F.max(F.when(_covers(F.ceil(position)), F.col("value")))
-    weight = position - F.floor(position)
+def _interpolate(probability: float) -> Column:
+    lower, upper = (F.max(F.when(held, F.col("value"))) for held in _holds_neighbours(probability))
+    weight = probability * (F.col("n_values") - 1) % 1
     between = nan_to_null((1 - weight) * lower + weight * upper)
     return F.when(lower == upper, lower).otherwise(between)
