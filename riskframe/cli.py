@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from riskframe.functions.decisions import DEFAULT_THRESHOLD
 from riskframe.model.settings import BoostingSettings
 from riskframe.plans import prediction, training
+from riskframe.schema import LABEL
 from riskframe.session import session_builder
 
 _REPORT_LINES = 100
@@ -24,9 +25,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    prediction.train_and_score_from_folders(
-        spark, arguments.train_dir, arguments.score_dir, arguments.output_dir, _settings(arguments)
-    )
+    folders = arguments.train_dir, arguments.score_dir, arguments.output_dir
+    prediction.train_and_score_from_folders(spark, *folders, _settings(arguments), arguments.label)
 
 
 def _train(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -60,6 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("train_dir", help="folder of labeled source files")
     run.add_argument("score_dir", help="folder of the source files to score")
     run.add_argument("output_dir", help="gets the predictions, report, model and quarantine")
+    run.add_argument("--label", default=LABEL, help="the label's name in the files: %(default)s")
     run.set_defaults(command=_run)
 
     train = commands.add_parser("train", parents=[boosting], help="evaluate and save a model")

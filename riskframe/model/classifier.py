@@ -40,6 +40,7 @@ class DefaultModel:
         """Fit on the rows of a feature table whose label is known; text features are categories.
 
         `validation` rows only decide when boosting stops. Without them, all rounds run.
+        The training rows are read three times, so materialize them first if they are costly.
         """
         categorical = [name for name, kind in training.select(*features).dtypes if kind == "string"]
         encoder = CategoryEncoder.fit(training, categorical, LABEL, min_rows=SMOOTHING_ROWS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators.lookups import join_null_safe, lookup_table
-from riskframe.storage import Versions
+from riskframe.storage import Versions, materialize
 
 VERSION = "version"
 
@@ -42,7 +42,7 @@ class UpsertTable:
             return version
         rows = rows.withColumn(VERSION, F.lit(version).cast("bigint"))
         if version > 0 and version % self.full_copy_every == 0:
-            rows = self._overlay(self.read(), rows)
+            rows = self._overlay(self.read(), materialize(rows))
         with self.versions.writing(version) as folder:
             rows.write.parquet(folder)
         return version

@@ -4,7 +4,6 @@ Bad content fails none of them: rejected lines and unreadable files are listed,
 and a reason, in the newest version of `quarantine_dir`.
 """
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +20,6 @@ from riskframe.sources.files import (
     store_records,
 )
 from riskframe.sources.tables import DELIVERED_FILES, read_table
-from riskframe.storage import Versions, new_folder
-
-logger = logging.getLogger(__name__)
 
 
 def scan_jsonl(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
@@ -80,7 +76,7 @@ def load_and_merge_files(
     files = read_table(spark, data_dir, DELIVERED_FILES)
     if bundle is not None:
         files = files.where(F.col(BUNDLE) == bundle)
-    return join_records(load_records(files, quarantine_dir), [BUNDLE])
+    return join_records(store_records(read_records(files), quarantine_dir), [BUNDLE])
 
 
 def validate_deliveries(
@@ -92,7 +88,7 @@ def validate_deliveries(
     names = F.explode(F.lit([source.file_name for source in SOURCES]))
     expected = files.select("delivery_id").distinct().withColumn("file_name", names)
     arrived = (
-        file_summaries(load_records(files, quarantine_dir))
+        file_summaries(store_records(read_records(files), quarantine_dir))
         .groupBy(keys)
         .agg(
             F.count("*").alias("n_files"),
@@ -111,18 +107,6 @@ def validate_deliveries(
     return expected.join(arrived, keys, "left").fillna(0).withColumn("status", status)
 
 
-def load_records(
-    files: DataFrame, quarantine_dir: str | None = None, sources: Sequence[Source] = SOURCES
-) -> DataFrame:
-    """Decode the files once and store their records; bad lines and files go to `quarantine_dir`."""
-    spark = files.sparkSession
-    records = store_records(read_records(files, sources), new_folder(spark, "records"))
-    with Versions(spark, quarantine_dir or new_folder(spark, "quarantine")).writing() as path:
-        quarantine(records).write.parquet(path)
-    logger.info("Rejected records and unreadable files are listed in %s", path)
-    return records
-
-
 def scan_source(
     spark: SparkSession,
     data_dir: str,
@@ -131,5 +115,5 @@ def scan_source(
     origin: Sequence[str] = ("file_id", BUNDLE),
 ) -> DataFrame:
     """The typed records of a source's delivered files, after their file's columns `origin`."""
-    files = read_table(spark, data_dir, DELIVERED_FILES)
-    return source_rows(load_records(files, quarantine_dir, [source]), source, origin)
+    records = read_records(read_table(spark, data_dir, DELIVERED_FILES), [source])
+    return source_rows(store_records(records, quarantine_dir), source, origin)

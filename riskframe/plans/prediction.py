@@ -10,9 +10,9 @@ from riskframe.model.scorer import Scorer
 from riskframe.model.settings import DEFAULT_SETTINGS, BoostingSettings
 from riskframe.model.training import train
 from riskframe.operators.metrics import summarize_predictions
-from riskframe.plans.ingestion import load_records
-from riskframe.schema import BUNDLE, KEY, SCORE, TRAIN
-from riskframe.sources.files import join_records, read_folder
+from riskframe.schema import BUNDLE, KEY, LABEL, SCORE, SOURCES, TRAIN
+from riskframe.sources.files import join_records, read_records, store_records
+from riskframe.sources.folders import read_folder
 from riskframe.sources.predictions import read_predictions, write_predictions
 from riskframe.sources.tables import DELIVERED_FILES, HOLDOUT_SCORES, read_model_inputs, read_table
 from riskframe.storage import Versions, materialize, new_folder
@@ -26,12 +26,15 @@ def train_and_score_from_folders(
     score_dir: str,
     output_dir: str,
     settings: BoostingSettings = DEFAULT_SETTINGS,
+    label_field: str = LABEL,
 ) -> DataFrame:
     """The whole run on two folders of raw files: load, evaluate, fit, score and export.
 
-    `output_dir` gets the subfolders `predictions`, `report`, `model` and `quarantine`.
+    `label_field` is what the training files call the label. `output_dir` gets the subfolders
+    `predictions`, `report`, `model` and `quarantine`.
     """
-    training = read_folder(spark, train_dir).withColumn(BUNDLE, F.lit(TRAIN))
+    labeled_sources = [source.renamed(LABEL, label_field) for source in SOURCES]
+    training = read_folder(spark, train_dir, labeled_sources).withColumn(BUNDLE, F.lit(TRAIN))
     batch = read_folder(spark, score_dir).withColumn(BUNDLE, F.lit(SCORE))
     return _train_and_score(training.unionByName(batch), output_dir, settings)
 
@@ -43,8 +46,8 @@ def train_and_score_from_files(
     output_dir: str | None = None,
 ) -> DataFrame:
     """`train_and_score_from_folders` on the two bundles of the delivered files."""
-    files = read_table(spark, data_dir, DELIVERED_FILES)
-    return _train_and_score(files, output_dir or new_folder(spark, "run"), settings)
+    records = read_records(read_table(spark, data_dir, DELIVERED_FILES))
+    return _train_and_score(records, output_dir or new_folder(spark, "run"), settings)
 
 
 def score_batch(
@@ -107,9 +110,9 @@ def export_predictions_csv(
     return read_predictions(spark, folder, "scorecard")
 
 
-def _train_and_score(files: DataFrame, output_dir: str, settings: BoostingSettings) -> DataFrame:
-    spark = files.sparkSession
-    records = load_records(files, f"{output_dir}/quarantine")
+def _train_and_score(records: DataFrame, output_dir: str, settings: BoostingSettings) -> DataFrame:
+    spark = records.sparkSession
+    records = store_records(records, f"{output_dir}/quarantine")
     scorer, report = train(join_records(records.where(F.col(BUNDLE) == TRAIN)), settings)
     scorer.save(spark, f"{output_dir}/model")
     with Versions(spark, f"{output_dir}/report").writing() as path:

@@ -1,6 +1,6 @@
 """The six sources of a loan application, their columns, and the role of each column."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 KEY = "customer_id"
 LABEL = "defaulted"
@@ -33,6 +33,17 @@ class Source:
         """The key and the data columns, with their types."""
         return {self.key: "bigint", **self.columns}
 
+    @property
+    def stored_schema(self) -> str:
+        """The fields as a Spark schema, with money as text."""
+        types = {name: "string" if kind == MONEY else kind for name, kind in self.fields.items()}
+        return ", ".join(f"{name} {kind}" for name, kind in types.items())
+
+    def renamed(self, old: str, new: str) -> "Source":
+        """The source as it is declared for files that call one column by another name."""
+        columns = {new if name == old else name: kind for name, kind in self.columns.items()}
+        return replace(self, columns=columns)
+
 
 FINANCIAL_RATIOS = Source(
     name="financial_ratios",

@@ -9,11 +9,12 @@ The input is a table of whole files with `file_name` and `file_bytes`. Its other
 - `reason` and `raw`: why a line or file was set aside, and the line itself.
 """
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.numbers import parse_double, parse_money, parse_whole
@@ -21,6 +22,9 @@ from riskframe.operators.frames import union_all
 from riskframe.operators.joins import outer_join
 from riskframe.schema import KEY, MONEY, SOURCES, Source
 from riskframe.sources import decoders
+from riskframe.storage import Versions, new_folder
+
+logger = logging.getLogger(__name__)
 
 # The decoders travel with their tasks, so the executors need not have this package installed.
 cloudpickle.register_pickle_by_value(decoders)
@@ -55,27 +59,16 @@ def read_records(files: DataFrame, sources: Sequence[Source] = SOURCES) -> DataF
     return union_all(parts)
 
 
-def read_folder(spark: SparkSession, folder: str, sources: Sequence[Source] = SOURCES) -> DataFrame:
-    """The table of all source files in a folder and its subfolders; `file_id` is the path.
-
-    A JSON Lines file comes as one row per line, so that many tasks can share a large one.
-    """
-    tables = []
-    for source in sources:
-        reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=source.file_name)
-        if source.file_format == "jsonl":
-            files, content = reader.text(folder, lineSep="\n"), F.concat("value", F.lit("\n"))
-        else:
-            files, content = reader.load(folder, "binaryFile"), F.col("content")
-        path, name = F.col("_metadata.file_path"), F.lit(source.file_name)
-        tables.append(files.select(path, name, content.cast("binary")))
-    return union_all(table.toDF("file_id", "file_name", "file_bytes") for table in tables)
-
-
-def store_records(records: DataFrame, folder: str) -> DataFrame:
-    """Write records to a new folder and read them back, making each source cheap to pick out."""
+def store_records(records: DataFrame, quarantine_dir: str | None = None) -> DataFrame:
+    """The records, decoded once and stored by source; `quarantine_dir` lists the bad ones."""
+    spark = records.sparkSession
+    folder = new_folder(spark, "records")
     records.write.partitionBy("file_name").parquet(folder)
-    return records.sparkSession.read.schema(records.schema).parquet(folder).select(records.columns)
+    stored = spark.read.schema(records.schema).parquet(folder).select(records.columns)
+    with Versions(spark, quarantine_dir or new_folder(spark, "quarantine")).writing() as path:
+        quarantine(stored).write.parquet(path)
+    logger.info("Rejected records and unreadable files are listed in %s", path)
+    return stored
 
 
 def source_rows(records: DataFrame, source: Source, keep: Sequence[str] = ()) -> DataFrame:

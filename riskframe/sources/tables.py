@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskframe.operators.cleaning import parse_numbers
 from riskframe.operators.frames import present
 from riskframe.operators.joins import outer_join
-from riskframe.schema import BUNDLE, EXTRACTED_AT, FEATURES, KEY, LABEL, MONEY, SOURCES, Source
+from riskframe.schema import BUNDLE, EXTRACTED_AT, FEATURES, KEY, LABEL, SOURCES, Source
 
 DELIVERED_FILES = "delivered_files"
 HOLDOUT_SCORES = "holdout_scores"
@@ -16,15 +16,11 @@ HOLDOUT_SCORES = "holdout_scores"
 # A stream takes about this much of a backlog per micro-batch, so a stop loses little work.
 STREAM_BATCH_BYTES = 64 * 1024**3
 
-
-def _stored_schema(source: Source) -> str:
-    types = {name: "string" if kind == MONEY else kind for name, kind in source.fields.items()}
-    types |= {BUNDLE: "string", EXTRACTED_AT: "timestamp_ntz"}
-    return ", ".join(f"{name} {kind}" for name, kind in types.items())
-
-
 TABLE_SCHEMAS = {
-    **{source.name: _stored_schema(source) for source in SOURCES},
+    **{
+        source.name: f"{source.stored_schema}, {BUNDLE} string, {EXTRACTED_AT} timestamp_ntz"
+        for source in SOURCES
+    },
     DELIVERED_FILES: (
         "file_id bigint, delivery_id bigint, branch_id bigint, bundle string, file_name string, "
         "landed_at timestamp_ntz, file_bytes binary"

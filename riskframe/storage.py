@@ -39,6 +39,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob pattern, on any Hadoop file system."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Write a small value, such as fitted state, to a new file on any Hadoop file system."""
     file_system, location = _locate(spark, path)
@@ -67,10 +73,9 @@ class Versions:
     def complete(self) -> dict[int, str]:
         """The folder of each complete version, by ascending number."""
         literal_root = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.root)
-        file_system, markers = _locate(self.spark, f"{literal_root}/v*/{_COMPLETE}")
-        folders = [marker.getPath().getParent() for marker in file_system.globStatus(markers)]
-        numbered = {int(path.getName()[1:].partition("-")[0]): path.toString() for path in folders}
-        return dict(sorted(numbered.items()))
+        markers = matching_paths(self.spark, f"{literal_root}/v*/{_COMPLETE}")
+        folders = [re.fullmatch(rf"(.*/v(\d+)-\w+)/{_COMPLETE}", marker) for marker in markers]
+        return dict(sorted((int(folder[2]), folder[1]) for folder in folders if folder))
 
     def latest(self) -> str:
         """The folder of the newest complete version."""

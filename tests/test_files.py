@@ -9,7 +9,7 @@ import pytest
 from riskframe import schema
 from riskframe.operators.frames import small_table
 from riskframe.plans import ingestion
-from riskframe.sources import files
+from riskframe.sources import files, folders
 from riskframe.storage import Versions
 from tests.helpers import assert_same_rows, rows_of
 from tests.raw_files import parquet_file, read_deliveries, workbook_file
@@ -143,18 +143,34 @@ def test_workbook(spark):
     assert unreadable_files(records) == [1, 2, 3]
 
 
-def test_a_folder_is_read_with_its_subfolders_and_without_other_files(spark, tmp_path):
-    (tmp_path / "north").mkdir()
-    (tmp_path / "north/financial_ratios.jsonl").write_text(f'{BOM}{{"cust_num": 1}}\r\n\nbroken\n')
-    (tmp_path / "demographics.csv").write_text("cust_id,age\n1,30\n2,40\n")
-    (tmp_path / "notes.csv").write_text("cust_id\n3\n")
-    records = files.read_records(files.read_folder(spark, str(tmp_path)))
+@pytest.mark.parametrize("max_whole_bytes", [folders.MAX_WHOLE_PARQUET_BYTES, 100])
+def test_a_folder_holds_files_or_parts(spark, tmp_path, monkeypatch, max_whole_bytes):
+    monkeypatch.setattr(folders, "MAX_WHOLE_PARQUET_BYTES", max_whole_bytes)
+    contents = {
+        "financial_ratios.jsonl": f'{BOM}{{"cust_num": 1}}\r\n\nbroken\n'.encode(),
+        "credit_history.parquet/one": parquet_file(credit_score=[1e-7], customer_number=[1]),
+        "credit_history.parquet/two": b"PAR1",
+        "demographics.csv": b"cust_id,age\n1,30\n2,40\n",
+        "notes.csv": b"cust_id\n3\n",
+        "next batch/demographics.csv": b"cust_id\n4\n",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    records = files.store_records(folders.read_folder(spark, str(tmp_path)))
+    wide = files.join_records(records).select("customer_id", "credit_score", "age")
+    assert_same_rows(wide, [(1, 1e-7, 30), (2, None, 40)])
     assert_same_rows(
-        files.file_summaries(records).drop("file_id"),
-        [("financial_ratios.jsonl", True, 1, 1, 0), ("demographics.csv", True, 2, 0, 0)],
+        files.quarantine(records).select("file_name", "raw"),
+        [("financial_ratios.jsonl", "broken"), ("credit_history.parquet", None)],
     )
 
 
+def test_a_folder_without_any_source_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        folders.read_folder(spark, str(tmp_path))
+
+
 @pytest.fixture(scope="module")
 def deliveries(medium_tables):
     return read_deliveries(medium_tables)

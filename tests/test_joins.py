@@ -68,6 +68,26 @@ def test_a_third_of_all_rows_as_copies_is_spread_over_the_tasks(spark, hot_key):
     assert max(sizes) < 0.2 * sum(sizes)
 
 
+def test_a_retried_task_sends_hot_rows_to_the_same_places(spark, monkeypatch):
+    monkeypatch.setattr(joins, "CELL_ROWS", 8)
+    rows = [(0, number % 50) for number in range(300)]
+
+    def places(rows):
+        hot, partner = tables(spark, [rows, [(0, 1)]])
+        return joins.outer_join([hot.coalesce(1), partner], "k").select("*", F.spark_partition_id())
+
+    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_same_rows(places(rows), places(rows[::-1]))
+
+
+def test_repeats_in_every_source_multiply_across_the_tasks(spark):
+    sources = tables(spark, [[(0, number) for number in range(12)]] * 6)
+    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        joined = joins.outer_join(sources, "k")
+        sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 12**6 and max(sizes) < 0.25 * sum(sizes)
+
+
 def test_six_sources_are_joined_with_one_shuffle(spark):
     joined = joins.outer_join(tables(spark, [[(1, n), (2, n)] for n in range(6)]), "k")
     assert physical_plan(joined).count("Exchange") == 1

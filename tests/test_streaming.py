@@ -7,9 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from riskframe.model.scorer import Scorer
-from riskframe.plans.ingestion import load_records, quarantined_records, scan_xlsx
+from riskframe.plans.ingestion import quarantined_records, scan_xlsx
 from riskframe.schema import KEY, SOURCES
-from riskframe.sources.files import join_records
+from riskframe.sources.files import join_records, read_records, store_records
 from riskframe.sources.tables import read_table
 from riskframe.streaming import customers, deliveries, monitoring
 from tests.helpers import assert_matches_sql, assert_same_rows
@@ -80,6 +80,6 @@ def test_late_files_end_in_the_batch_scores(spark, medium_tables, model_dir, tmp
 
     streamed = run_in_three_drops(run, medium_tables, ["delivered_files"], tmp_path)
     files = read_table(spark, medium_tables, "delivered_files").where("bundle = 'score'")
-    wide = join_records(load_records(files), ["delivery_id"])
+    wide = join_records(store_records(read_records(files)), ["delivery_id"])
     scorer = Scorer.load(spark, model_dir)
     assert_same_rows(streamed, scorer.score(wide, ["delivery_id", KEY, "credit_score"]))

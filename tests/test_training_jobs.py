@@ -204,9 +204,10 @@ def test_the_run_on_folders_equals_the_run_on_delivered_files(spark, small_table
     for file in pq.read_table(f"{small_tables}/delivered_files.parquet").to_pylist():
         folder = Path(tmp_path, file["bundle"], str(file["file_id"]))
         folder.mkdir(parents=True)
-        (folder / file["file_name"]).write_bytes(file["file_bytes"])
-    options = ["--rounds=25", "--learning-rate=0.04", "--depth=4"]
-    cli.main(["run", f"{tmp_path}/train", f"{tmp_path}/score", f"{tmp_path}/out", *options])
+        content = file["file_bytes"].replace(b"defaulted", b"default")
+        (folder / file["file_name"]).write_bytes(content)
+    options = ["--rounds=25", "--learning-rate=0.04", "--depth=4", "--label=default"]
+    cli.main(["run", f"{tmp_path}/train/*", f"{tmp_path}/score/*", f"{tmp_path}/out", *options])
 
     exported = read_predictions(spark, f"{tmp_path}/out/predictions")
     from_table = prediction.train_and_score_from_files(spark, small_tables, ONE_STAGE)
