@@ -1 +1,8 @@
 """Prepare loan applications, train a default model and score new batches on Spark."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Task-side helpers travel with their tasks, so the executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -6,7 +6,8 @@ as arrays: one per Arrow batch, round and range.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,12 @@ from riskframe.operators.ranges import RANGE
 ROWS_PER_RANGE = 2_000_000
 
 _SAMPLED_ROWS_PER_RANGE = 32
-_TALLY = ("scores", "defaults", "others")
+
+_KEYS = f"round bigint, {RANGE} bigint"
+_TALLIES = f"{_KEYS}, scores array<double>, defaults array<double>, others array<double>"
+_PAIRS = f"{_KEYS}, wins double, defaults double, others double"
+
+Scores = Callable[[pa.RecordBatch], Iterator[np.ndarray]]
 
 
 def auc_by_round(placed: DataFrame, n_rows: int, stage: Stage) -> list[float | None]:
@@ -27,49 +33,13 @@ def auc_by_round(placed: DataFrame, n_rows: int, stage: Stage) -> list[float | N
 
     A row's `weight` is the number of copies that it stands for.
     """
-    leaf_values, n_trees = [np.array(values) for values in stage.leaf_values], stage.n_trees
     placed = placed.select("label", "weight", MARGIN, LEAVES)
-    n_ranges = max(1, math.ceil(n_rows / ROWS_PER_RANGE))
-
-    def scores_by_round(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        leaves = batch[LEAVES].flatten().to_numpy().reshape(-1, n_trees)
-        scores = batch[MARGIN].to_numpy()
-        for number, values in enumerate(leaf_values):
-            scores = scores + values[leaves[:, number % n_trees]]
-            yield scores
-
-    cuts = np.zeros((stage.n_rounds, n_ranges - 1))
-    if n_ranges > 1:
-        sample = placed.sample(min(1.0, _SAMPLED_ROWS_PER_RANGE / ROWS_PER_RANGE), seed=0).toArrow()
-        for batch in sample.combine_chunks().to_batches():
-            levels = np.arange(1, n_ranges) / n_ranges
-            cuts = np.array([np.quantile(scores, levels) for scores in scores_by_round(batch)])
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            label, copies = batch["label"].to_numpy(), batch["weight"].to_numpy()
-            for number, scores in enumerate(scores_by_round(batch)):
-                distinct, index = np.unique(scores, return_inverse=True)
-                counts = [np.bincount(index, copies * (label == value)) for value in (1, 0)]
-                ends = np.r_[0, np.searchsorted(distinct, cuts[number]), len(distinct)]
-                lists = [pa.ListArray.from_arrays(ends, values) for values in (distinct, *counts)]
-                keys = [np.full(n_ranges, number), np.arange(n_ranges)]
-                yield pa.record_batch([*keys, *lists], ["round", RANGE, *_TALLY])
-
-    def count_pairs(tallies: pa.Table) -> pa.Table:
-        scores, *counts = (tallies[name].combine_chunks().flatten().to_numpy() for name in _TALLY)
-        index = np.unique(scores, return_inverse=True)[1]
-        defaults, others = (np.bincount(index, count) for count in counts)
-        wins = defaults @ (others.cumsum() - others / 2)
-        sums = {"wins": wins, "defaults": defaults.sum(), "others": others.sum()}
-        key = tallies.select(["round", RANGE]).slice(0, 1).to_pydict()
-        return pa.table(key | {name: [float(total)] for name, total in sums.items()})
-
-    key_fields = f"round bigint, {RANGE} bigint"
+    scores = partial(_scores_by_round, leaf_values=stage.leaf_values, n_trees=stage.n_trees)
+    cuts = _cuts_by_round(placed, n_rows, scores) or [np.empty(0)] * stage.n_rounds
     ranges = (
-        placed.mapInArrow(tally, ", ".join([key_fields, *[f"{n} array<double>" for n in _TALLY]]))
+        placed.mapInArrow(partial(_tally, scores_by_round=scores, cuts_by_round=cuts), _TALLIES)
         .groupBy("round", RANGE)
-        .applyInArrow(count_pairs, f"{key_fields}, wins double, defaults double, others double")
+        .applyInArrow(_count_pairs, _PAIRS)
     )
     auc = dict(auc_across_ranges(ranges, ["round"]).collect())
     return [auc.get(number) for number in range(stage.n_rounds)]
@@ -84,3 +54,64 @@ def best_round(curve: Sequence[float | None], patience: int) -> int:
         if auc is not None and auc > curve[best - 1]:
             best = number
     return best
+
+
+def _scores_by_round(
+    batch: pa.RecordBatch, leaf_values: Sequence[Sequence[float]], n_trees: int
+) -> Iterator[np.ndarray]:
+    leaves = batch[LEAVES].flatten().to_numpy().reshape(-1, n_trees)
+    scores = batch[MARGIN].to_numpy()
+    for number, values in enumerate(leaf_values):
+        scores = scores + np.take(values, leaves[:, number % n_trees])
+        yield scores
+
+
+def _cuts_by_round(placed: DataFrame, n_rows: int, scores_by_round: Scores) -> list[np.ndarray]:
+    """Where to cut each round's scores into ranges of `ROWS_PER_RANGE`; empty if one will do."""
+    n_ranges = math.ceil(n_rows / ROWS_PER_RANGE)
+    if n_ranges <= 1:
+        return []
+    sample = placed.sample(min(1.0, _SAMPLED_ROWS_PER_RANGE / ROWS_PER_RANGE), seed=0).toArrow()
+    (batch,) = sample.combine_chunks().to_batches()
+    levels = np.arange(1, n_ranges) / n_ranges
+    return [np.quantile(scores, levels) for scores in scores_by_round(batch)]
+
+
+def _tally(
+    batches: Iterator[pa.RecordBatch], scores_by_round: Scores, cuts_by_round: Sequence[np.ndarray]
+) -> Iterator[pa.RecordBatch]:
+    """Per batch, round and range: the distinct scores, and the defaults and others at each."""
+    for batch in batches:
+        label, copies = batch["label"].to_numpy(), batch["weight"].to_numpy()
+        for number, (scores, cuts) in enumerate(zip(scores_by_round(batch), cuts_by_round)):
+            distinct, index = np.unique(scores, return_inverse=True)
+            ends = np.r_[0, np.searchsorted(distinct, cuts), len(distinct)]
+            by_range = partial(pa.ListArray.from_arrays, ends)
+            yield pa.record_batch(
+                {
+                    "round": np.full(len(cuts) + 1, number),
+                    RANGE: np.arange(len(cuts) + 1),
+                    "scores": by_range(distinct),
+                    "defaults": by_range(np.bincount(index, copies * label)),
+                    "others": by_range(np.bincount(index, copies * (1 - label))),
+                }
+            )
+
+
+def _count_pairs(tallies: pa.Table) -> pa.Table:
+    """In one round's range, the pairs in which the default scores higher; a tie counts half."""
+
+    def joined(column: str) -> np.ndarray:
+        return tallies[column].combine_chunks().flatten().to_numpy()
+
+    _, index = np.unique(joined("scores"), return_inverse=True)
+    defaults, others = np.bincount(index, joined("defaults")), np.bincount(index, joined("others"))
+    return pa.table(
+        {
+            "round": tallies["round"][:1],
+            RANGE: tallies[RANGE][:1],
+            "wins": [float(defaults @ (others.cumsum() - others / 2))],
+            "defaults": [float(defaults.sum())],
+            "others": [float(others.sum())],
+        }
+    )

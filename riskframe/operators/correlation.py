@@ -6,6 +6,7 @@ batch is therefore reduced to a few sums per pair with matrix products, and Spar
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -37,35 +38,12 @@ def pair_sums(
         centres = {name: median[0] for name, median in zip(columns, medians) if median}
     usable = {name: centre for name, centre in centres.items() if math.isfinite(centre)}
     shift = np.array([usable.get(name, 0.0) for name in columns])
-    names = np.array(columns, dtype=str)
-    first, second = np.triu_indices(len(columns), k=1)
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            table = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
-            for number in np.unique(table[:, 0]):
-                centred = table[table[:, 0] == number, 1:] - shift
-                seen = np.isfinite(centred).astype(float)
-                values = np.where(seen, centred, 0.0)
-                sums, squares = values.T @ seen, (values**2).T @ seen
-                yield pa.record_batch(
-                    {
-                        "part": np.full(len(first), number, dtype=np.int32),
-                        "col_a": names[first],
-                        "col_b": names[second],
-                        "n": (seen.T @ seen)[first, second],
-                        "a": sums[first, second],
-                        "b": sums[second, first],
-                        "aa": squares[first, second],
-                        "bb": squares[second, first],
-                        "ab": (values.T @ values)[first, second],
-                    }
-                )
 
     part = F.lit(0) if part is None else part
-    doubles = rows.select(part.alias("_part"), *[F.col(name).cast("double") for name in columns])
     sum_fields = ", ".join(f"{name} double" for name in _SUMS)
-    return doubles.mapInArrow(summarize, f"part int, col_a string, col_b string, {sum_fields}")
+    return rows.select(part.alias("_part"), *columns).mapInArrow(
+        partial(_sums_by_batch, shift=shift), f"part int, col_a string, col_b string, {sum_fields}"
+    )
 
 
 def correlations(sums: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -82,6 +60,35 @@ def correlations(sums: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _sums_by_batch(
+    batches: Iterator[pa.RecordBatch], shift: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """The sums of each pair over the rows that have both values. The first column is the part."""
+    a, b = np.triu_indices(len(shift), k=1)
+    for batch in batches:
+        parts, *columns = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+        names = np.array(batch.schema.names[1:])
+        centred = np.column_stack(columns).astype(float) - shift
+        for part in np.unique(parts):
+            in_part = centred[parts == part]
+            seen = np.isfinite(in_part).astype(float)
+            values = np.where(seen, in_part, 0.0)
+            sums, squares = values.T @ seen, (values**2).T @ seen
+            yield pa.record_batch(
+                {
+                    "part": np.full(len(a), part, dtype=np.int32),
+                    "col_a": names[a],
+                    "col_b": names[b],
+                    "n": (seen.T @ seen)[a, b],
+                    "a": sums[a, b],
+                    "b": sums[b, a],
+                    "aa": squares[a, b],
+                    "bb": squares[b, a],
+                    "ab": (values.T @ values)[a, b],
+                }
+            )
+
+
 def _spread(total: Column, squares: Column, n: Column) -> Column:
     deviations = squares - F.try_divide(total * total, n)
     return F.when(deviations > _ROUNDING_ERROR * squares, F.sqrt(deviations))

@@ -13,7 +13,6 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +25,6 @@ from riskframe.storage import Versions, new_folder
 
 logger = logging.getLogger(__name__)
 
-# The decoders travel with their tasks, so the executors need not have this package installed.
-cloudpickle.register_pickle_by_value(decoders)
-
 ACCEPTED = "accepted"
 REJECTED = "rejected"
 UNREADABLE = "unreadable"
@@ -39,6 +35,8 @@ _FORMATS_WITH_TOKENS = ("csv", "xml", "xlsx")
 
 _RECORD_COLUMNS = ("status", "values", "reason", "raw")
 
+# A field may open with a quoted part, which can span lines and which a cut-off file never closes.
+# A record starts a line that is not blank. Possessive repeats keep long values off the stack.
 _CSV_QUOTED = r'"((?:[^"]++|"")*+)"?'
 _CSV_FIELD = rf"(?:{_CSV_QUOTED})?+(?:[^,\r\n]++|\r(?!\n|\z))*+"
 _CSV_RECORD = rf"(?<![^\n])(?![ \t\r]*+(?:\n|\z)){_CSV_FIELD}(?:,{_CSV_FIELD})*+"
@@ -104,6 +102,7 @@ def file_summaries(records: DataFrame) -> DataFrame:
 
 
 def _json_records(files: DataFrame, fields: dict[str, list[str]]) -> DataFrame:
+    """Fields are read as text, so that one unfit value does not cost a line its other fields."""
     lines = F.filter(F.split(_file_text(), r"\r?\n"), lambda line: line.rlike(r"\S"))
     rows = _one_row_per_line(files, lines)
     # Spark ignores whatever follows a first object. Inside an array, that is an error.
