@@ -63,16 +63,14 @@ class Booster:
         rows = _lay_out(rows, sum(count for _, _, count, _ in classes))
         rows = rows.withColumn(MARGIN, F.lit(base_margin))
 
-        stages, curve = [], []
+        stages, curve, best = [], [], settings.rounds
         for stage, placed in _boost(rows, sum(weights.values()), settings):
             stages.append(stage)
             if validation is not None:
                 curve += auc_by_round(placed.where("not is_training"), n_held_out, stage)
-                if len(curve) >= best_round(curve, settings.patience) + settings.patience:
+                best = best_round(curve, settings.patience, settings.min_rounds)
+                if len(curve) >= best + settings.patience:
                     break
-        if validation is None:
-            return cls(base_margin, stages, curve)
-        best = best_round(curve, settings.patience)
         return cls(base_margin, stages, curve[: best + settings.patience]).first(best)
 
     @property

@@ -5,7 +5,7 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.decisions import likelier_class
@@ -52,7 +52,7 @@ class DefaultModel:
         booster = Booster.fit(weighted, settings, validation)
         gains = booster.gain_by_feature()
         if not gains.any():
-            gains = _equal_gains(weighted, _feature_values(features, encoder))
+            gains = _equal_gains(weighted, _numeric_columns(features, encoder))
         importance = dict(zip(features, (100 * gains / gains.sum()).tolist()))
         return cls(importance, settings, encoder, booster)
 
@@ -101,18 +101,18 @@ class DefaultModel:
         )
 
 
-def _feature_values(features: Sequence[str], encoder: CategoryEncoder) -> list[Column]:
-    names = [f"{name}_encoding" if name in encoder.columns else name for name in features]
-    # Preprocessing leaves gaps only in a column that had no values at all; no tree splits on it.
-    return [F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in names]
+def _numeric_columns(features: Sequence[str], encoder: CategoryEncoder) -> list[str]:
+    return [f"{name}_encoding" if name in encoder.columns else name for name in features]
 
 
 def _with_vector(rows: DataFrame, features: Sequence[str], encoder: CategoryEncoder) -> DataFrame:
-    vector = array_to_vector(F.array(*_feature_values(features, encoder)))
-    return encoder.transform(rows).withColumn("features", vector)
+    values = F.array(*_numeric_columns(features, encoder))
+    # Preprocessing leaves gaps only in a column that had no values at all; no tree splits on it.
+    filled = F.transform(values, lambda value: F.coalesce(value, F.lit(0.0)))
+    return encoder.transform(rows).withColumn("features", array_to_vector(filled))
 
 
-def _equal_gains(encoded: DataFrame, values: Sequence[Column]) -> np.ndarray:
+def _equal_gains(encoded: DataFrame, columns: Sequence[str]) -> np.ndarray:
     """For a model without a single split: 1 for each feature that varies, or else for all."""
-    varies = encoded.agg(*[F.min(value) < F.max(value) for value in values]).first()
+    varies = encoded.agg(*[F.min(name) < F.max(name) for name in columns]).first()
     return np.array([bool(flag) or not any(varies) for flag in varies], dtype=float)

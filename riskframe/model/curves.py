@@ -45,10 +45,10 @@ def auc_by_round(placed: DataFrame, n_rows: int, stage: Stage) -> list[float | N
     return [auc.get(number) for number in range(stage.n_rounds)]
 
 
-def best_round(curve: Sequence[float | None], patience: int) -> int:
-    """The best round, from 1, at the time when `patience` rounds in a row brought no gain."""
-    best = 1
-    for number, auc in enumerate(curve, start=1):
+def best_round(curve: Sequence[float | None], patience: int, min_rounds: int = 1) -> int:
+    """The best round from `min_rounds` on, once `patience` rounds in a row brought no gain."""
+    best = min(min_rounds, len(curve))
+    for number, auc in enumerate(curve[best:], start=best + 1):
         if number > best + patience:
             break
         if auc is not None and auc > curve[best - 1]:

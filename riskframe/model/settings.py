@@ -13,6 +13,7 @@ class BoostingSettings:
         depth: The most splits on the way to a leaf.
         l2: The penalty on leaf values, which shrinks those of light leaves.
         patience: How many rounds may pass without a better validation AUC.
+        min_rounds: The first round that can count as the best one.
         seed: Decides the folds and the random choices that make the trees differ.
         min_leaf_weight: The least total weight of a leaf's rows, so that none can be memorized.
         rounds_per_stage: How many rounds pass before new trees are grown.
@@ -24,6 +25,7 @@ class BoostingSettings:
     depth: int = 8
     l2: float = 6.0
     patience: int = 50
+    min_rounds: int = 1
     seed: int = 42
     min_leaf_weight: float = 40.0
     rounds_per_stage: int = 175

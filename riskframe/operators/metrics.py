@@ -76,6 +76,7 @@ def evaluate(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def auc_across_ranges(ranges: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
     """`auc` and further aggregates, from the `defaults`, `others` and `wins` in each range."""
+    # This window sees one row per range, however many predictions there are.
     lower = sum_before("others", Window.partitionBy(*by).orderBy(RANGE))
     # Counts of pairs overflow a bigint long before counts of rows do.
     defaults = F.col("defaults").cast("double")

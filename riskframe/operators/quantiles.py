@@ -32,7 +32,7 @@ def exact_quantiles(
     times, so materialize them first if they are costly.
     """
     values = numeric_values(rows, columns, by).where(nan_to_null(F.col("value")).isNotNull())
-    values = with_range(values, "value", cut_points(values, "value"))
+    values = with_range(values, "value", cut_points(rows, *columns))
     group = [*by, "column_name"]
 
     whole = Window.partitionBy(*group)

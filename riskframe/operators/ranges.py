@@ -29,16 +29,16 @@ def range_count(rows: DataFrame) -> int:
     return max(MIN_RANGES, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def cut_points(rows: DataFrame, column: str) -> list[float]:
-    """Ascending values that cut a numeric column into `range_count` ranges of similar size.
+def cut_points(rows: DataFrame, *columns: str) -> list[float]:
+    """Ascending cuts that divide the numeric columns' pooled values into ranges of similar size.
 
     Like Spark's own range partitioner, this draws them from a sample of bounded size. A value that
     fills several ranges by itself is among them.
     """
-    count = range_count(rows)
-    share = min(_MAX_SAMPLED_SHARE, count * _SAMPLED_VALUES_PER_RANGE / max(1, rows.count()))
-    sample = rows.select(F.col(column).cast("double")).sample(share, seed=0).toArrow()
-    values = np.sort(sample.column(0).to_numpy())
+    count, n_values = range_count(rows), rows.count() * len(columns)
+    share = min(_MAX_SAMPLED_SHARE, count * _SAMPLED_VALUES_PER_RANGE / max(1, n_values))
+    sample = rows.select(*columns).sample(share, seed=0).toArrow()
+    values = np.sort(np.concatenate([column.to_numpy() for column in sample.columns]).astype(float))
     cuts = np.unique(values[:: len(values) // count + 1])
     return cuts[np.isfinite(cuts)].tolist() or [0.0]
 

@@ -69,6 +69,11 @@ def test_the_best_round_is_the_last_gain_within_the_patience(curve, best):
     assert curves.best_round(curve, patience=2) == best
 
 
+def test_a_lucky_round_before_the_minimum_does_not_count():
+    assert curves.best_round([0.9, 0.5, 0.6, 0.7, 0.6], patience=1, min_rounds=3) == 4
+    assert curves.best_round([0.9, 0.5], patience=1, min_rounds=3) == 2
+
+
 def test_boosting_stops_when_patience_runs_out(spark):
     settings = BoostingSettings(10_000, depth=2, patience=3, rounds_per_stage=5, trees_per_stage=5)
     one_class = noisy_examples(spark, 6).where("label = 0")

@@ -1,5 +1,6 @@
 """Each stream gets its rows shuffled, in three drops, and loses a commit between two runs."""
 
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -7,11 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from riskframe.model.scorer import Scorer
+from riskframe.operators.upserts import UpsertTable
 from riskframe.plans.ingestion import quarantined_records, scan_xlsx
 from riskframe.schema import KEY, SOURCES
 from riskframe.sources.files import join_records, read_records, store_records
 from riskframe.sources.tables import read_table
-from riskframe.streaming import customers, deliveries, monitoring
+from riskframe.streaming import customers, deliveries, monitoring, runner
 from tests.helpers import assert_matches_sql, assert_same_rows
 from tests.raw_files import read_deliveries
 
@@ -47,17 +49,21 @@ def run_in_three_drops(run, data_dir, tables, folder, first_drop=None):
 def test_order_batches_and_restarts_change_nothing(
     spark, odd_tables, tmp_path, job, tables, first_drop
 ):
-    def run(landing_dir, work_dir):
-        return job(spark, landing_dir, work_dir)
-
-    result = run_in_three_drops(run, odd_tables, tables, tmp_path, first_drop)
+    result = run_in_three_drops(partial(job, spark), odd_tables, tables, tmp_path, first_drop)
     assert_matches_sql(result, job.__name__, odd_tables)
 
 
-def test_every_file_is_ingested_exactly_once(spark, medium_tables, tmp_path):
-    def run(landing_dir, work_dir):
-        return deliveries.stream_ingest_deliveries(spark, landing_dir, work_dir)
+def test_a_stream_survives_the_batch_that_writes_a_full_copy(
+    spark, small_tables, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(runner, "UpsertTable", partial(UpsertTable, full_copy_every=2))
+    run = partial(customers.stream_upsert_financials, spark)
+    result = run_in_three_drops(run, small_tables, ["financial_ratios"], tmp_path)
+    assert_matches_sql(result, "stream_upsert_financials", small_tables)
 
+
+def test_every_file_is_ingested_exactly_once(spark, medium_tables, tmp_path):
+    run = partial(deliveries.stream_ingest_deliveries, spark)
     report = run_in_three_drops(run, medium_tables, ["delivered_files"], tmp_path)
     expected = []
     for file in read_deliveries(medium_tables):
@@ -75,9 +81,7 @@ def test_every_file_is_ingested_exactly_once(spark, medium_tables, tmp_path):
 
 
 def test_late_files_end_in_the_batch_scores(spark, medium_tables, model_dir, tmp_path):
-    def run(landing_dir, work_dir):
-        return deliveries.stream_score_deliveries(spark, landing_dir, work_dir, model_dir)
-
+    run = partial(deliveries.stream_score_deliveries, spark, model_dir=model_dir)
     streamed = run_in_three_drops(run, medium_tables, ["delivered_files"], tmp_path)
     files = read_table(spark, medium_tables, "delivered_files").where("bundle = 'score'")
     wide = join_records(store_records(read_records(files)), ["delivery_id"])
