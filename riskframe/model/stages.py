@@ -48,12 +48,12 @@ class Stage:
 
     def margin_after(self) -> Column:
         """The log-odds after all rounds, for rows `with_leaves` in the forest."""
-        terms, n_trees = [MARGIN], self.n_trees
-        for tree in range(min(n_trees, self.n_rounds)):
-            # JSON text, which the optimizer folds, is cheaper to hand over than many literals.
-            values = json.dumps(np.sum(self.leaf_values[tree::n_trees], axis=0).tolist())
-            terms.append(f"from_json('{values}', 'array<double>')[{LEAVES}[{tree}]]")
-        return F.expr(" + ".join(terms))
+        n_trees = min(self.n_trees, self.n_rounds)
+        by_tree = [np.sum(self.leaf_values[tree::n_trees], 0).tolist() for tree in range(n_trees)]
+        # One JSON text, which the optimizer folds, is cheaper to hand over than many literals.
+        table = F.from_json(F.lit(json.dumps(by_tree)), "array<array<double>>")
+        added = F.zip_with(table, F.slice(LEAVES, 1, n_trees), lambda values, leaf: values[leaf])
+        return F.aggregate(added, MARGIN, lambda margin, value: margin + value)
 
     def add_to_margins(self, placed: DataFrame) -> DataFrame:
         """Move rows `with_leaves` in the forest on to their `margin_after`."""
@@ -101,27 +101,33 @@ def fit_leaves(
     learning rates add up to at most 1, so that together they cannot overshoot the Newton step.
     """
     stage = Stage(forest, [], [])
-    prob, weight, n_trees = F.col("prob"), F.col("weight"), stage.n_trees
-    gradient = (weight * (F.col("label") - prob)).alias("gradient")
-    hessian = (weight * prob * (1 - prob)).alias("hessian")
-    rounds_per_pass = max(1, min(n_trees, int(1 / settings.learning_rate)))
+    rounds_per_pass = max(1, min(stage.n_trees, int(1 / settings.learning_rate)))
     for rounds in batched(range(n_rounds), rounds_per_pass):
-        in_turn = F.slice(F.concat(LEAVES, LEAVES), rounds[0] % n_trees + 1, len(rounds))
-        sums = (
-            placed.withColumn("prob", sigmoid(stage.margin_after()))
-            .select(F.posexplode(in_turn).alias("turn", "leaf"), gradient, hessian)
-            .groupBy("turn", "leaf")
-            .agg(F.sum("gradient").alias("gradient"), F.sum("hessian").alias("hessian"))
-        )
-        for _, leaves in sums.toArrow().to_pandas().sort_values("leaf").groupby("turn"):
-            curvature = (leaves.hessian + settings.l2).clip(lower=_ROUNDING_ERROR)
-            values = settings.learning_rate * leaves.gradient / curvature
-            # Rounding hides the order in which the sums were added, which keeps reruns identical.
-            stage.leaf_values.append(values.round(9).tolist())
-            stage.gains.append(float(values @ leaves.gradient))
+        leaves = _leaf_sums(placed, stage, len(rounds)).toArrow().to_pandas().sort_values("leaf")
+        curvature = (leaves.hessian + settings.l2).clip(lower=_ROUNDING_ERROR)
+        steps = settings.learning_rate * leaves.gradient / curvature
+        # Rounding hides the order in which the sums were added, which keeps reruns identical.
+        values = steps.round(9).groupby(leaves.turn).agg(list)
+        gains = (steps * leaves.gradient).groupby(leaves.turn).sum()
+        stage = Stage(forest, [*stage.leaf_values, *values], [*stage.gains, *gains])
     return stage
 
 
+def _leaf_sums(placed: DataFrame, stage: Stage, n_turns: int) -> DataFrame:
+    """The log loss's `gradient` and `hessian` per `leaf` of the trees whose `turn` is next."""
+    prob, weight = F.col("prob"), F.col("weight")
+    next_leaves = F.slice(F.concat(LEAVES, LEAVES), stage.n_rounds % stage.n_trees + 1, n_turns)
+    return (
+        placed.withColumn("prob", sigmoid(stage.margin_after()))
+        .select("label", weight, prob, F.posexplode(next_leaves).alias("turn", "leaf"))
+        .groupBy("turn", "leaf")
+        .agg(
+            F.sum(weight * (F.col("label") - prob)).alias("gradient"),
+            F.sum(weight * prob * (1 - prob)).alias("hessian"),
+        )
+    )
+
+
 class _ForestLearner(RandomForestRegressor):
     """Spares PySpark from wrapping each fitted tree in Python, at thousands of calls per forest."""
 
