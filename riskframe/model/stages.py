@@ -66,6 +66,7 @@ def grow_forest(
     """Trees that separate the rows by their current residuals."""
     n_trees = min(settings.trees_per_stage, settings.rounds_per_stage, settings.rounds)
     must_differ = n_trees > 1
+    leaf_share = round(settings.min_leaf_weight / total_weight, 9)
     learner = _ForestLearner(
         labelCol="_residual",
         weightCol="weight",
@@ -73,7 +74,7 @@ def grow_forest(
         predictionCol="",
         numTrees=n_trees,
         maxDepth=settings.depth,
-        minWeightFractionPerNode=min(settings.min_leaf_weight / total_weight, _MAX_LEAF_SHARE),
+        minWeightFractionPerNode=min(leaf_share, _MAX_LEAF_SHARE),
         minInfoGain=_ROUNDING_ERROR,
         bootstrap=must_differ,
         featureSubsetStrategy="sqrt" if must_differ else "all",
@@ -81,7 +82,9 @@ def grow_forest(
         checkpointInterval=-1,
         seed=settings.seed + stage_number,
     )
-    return learner.fit(rows.withColumn("_residual", F.col("label") - sigmoid(F.col(MARGIN))))
+    residual = F.col("label") - sigmoid(F.col(MARGIN))
+    inputs = {"_residual": _on_binary_grid(residual), "weight": _on_binary_grid(F.col("weight"))}
+    return learner.fit(rows.withColumns(inputs))
 
 
 def with_leaves(rows: DataFrame, forest: RandomForestRegressionModel) -> DataFrame:
@@ -113,6 +116,11 @@ def fit_leaves(
     return stage
 
 
+def _on_binary_grid(value: Column) -> Column:
+    """The nearest multiple of 2**-10. Such numbers add up alike in whatever order tasks finish."""
+    return F.rint(value * 1024) / 1024
+
+
 def _leaf_sums(placed: DataFrame, stage: Stage, n_turns: int) -> DataFrame:
     """The log loss's `gradient` and `hessian` per `leaf` of the trees whose `turn` is next."""
     prob, weight = F.col("prob"), F.col("weight")

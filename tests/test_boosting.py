@@ -7,6 +7,7 @@ from riskframe.model import curves
 from riskframe.model.boosting import Booster
 from riskframe.model.classifier import DefaultModel
 from riskframe.model.settings import BoostingSettings
+from riskframe.model.stages import MARGIN, grow_forest
 from riskframe.operators.frames import small_table
 from tests.helpers import pairwise_auc, rows_of
 
@@ -88,6 +89,19 @@ def test_the_model_does_not_depend_on_the_partitioning(spark):
     assert first.predict(rows).collect() == second.predict(rows).collect()
 
 
+def test_rounding_error_in_sums_cannot_tip_a_leaf_of_exactly_the_least_weight(spark):
+    in_small_leaf = np.arange(640) < 40
+    settings = BoostingSettings(min_leaf_weight=40.0, trees_per_stage=1)
+
+    def n_nodes(error):
+        weights = np.where(in_small_leaf, 1 + error, 1.0)
+        rows = examples(spark, in_small_leaf[:, None].astype(float), in_small_leaf, weights)
+        forest = grow_forest(rows.withColumn(MARGIN, F.lit(0.0)), 640 * (1 + error), settings, 0)
+        return forest.totalNumNodes
+
+    assert n_nodes(-1e-13) == n_nodes(1e-13) == 3
+
+
 def test_settings_are_checked():
     with pytest.raises(ValueError, match="learning_rate"):
         BoostingSettings(learning_rate=0)
