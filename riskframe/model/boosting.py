@@ -10,7 +10,6 @@ step `learning_rate * sum(gradient) / (sum(hessian) + l2)`, and adds them to the
 With one round and one tree per stage, this is textbook gradient boosting.
 """
 
-import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -28,9 +27,9 @@ from riskframe.model.stages import MARGIN, Stage, fit_leaves, grow_forest, with_
 from riskframe.session import concurrently
 from riskframe.storage import materialize, read_json, write_json
 
-logger = logging.getLogger(__name__)
-
-_MIN_ROWS_PER_TASK = 1_500
+# Every task ships histograms of a fixed size, so tasks grow in both number and size with the data.
+_MIN_TASKS = 4
+_ROWS_PER_SQUARED_TASK = 1_200
 _MAX_ROWS_PER_TASK = 1_000_000
 
 
@@ -56,7 +55,6 @@ class Booster:
         weights = {label: weight for is_training, label, _, weight in classes if is_training}
         n_held_out = sum(count for is_training, _, count, _ in classes if not is_training)
         if not weights:
-            logger.warning("There are no labeled rows to learn from; every probability will be 0.5")
             return cls(0.0, [], [])
         # Half a row per class keeps the starting log-odds finite when there is only one class.
         base_margin = round(math.log((weights.get(1, 0) + 0.5) / (weights.get(0, 0) + 0.5)), 9)
@@ -127,9 +125,9 @@ def _merge_copies(training: DataFrame, validation: DataFrame | None) -> DataFram
 
 
 def _lay_out(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Partition and order the rows by content, so the trees do not depend on how they arrived."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, n_rows // _MIN_ROWS_PER_TASK), n_rows // _MAX_ROWS_PER_TASK + 1)
+    """Partition and order the rows by content alone, so that any cluster grows the same trees."""
+    balanced = math.isqrt(n_rows // _ROWS_PER_SQUARED_TASK)
+    tasks = max(_MIN_TASKS, balanced, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
     content = F.xxhash64("features", "label")
     return materialize(rows.repartition(tasks, content).sortWithinPartitions(content))
 

@@ -50,6 +50,8 @@ class DefaultModel:
             labeled = validation.where(F.col(LABEL).isin(0, 1))
             validation = _with_vector(labeled, features, encoder).withColumnRenamed(LABEL, "label")
         booster = Booster.fit(weighted, settings, validation)
+        if not booster.stages and not training.isEmpty():
+            raise ValueError(f"No training row has 0 or 1 in {LABEL}")
         gains = booster.gain_by_feature()
         if not gains.any():
             gains = _equal_gains(weighted, _numeric_columns(features, encoder))

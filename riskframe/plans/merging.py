@@ -11,12 +11,11 @@ from riskframe.operators.joins import join_latest, latest_per_key, outer_join
 from riskframe.operators.lookups import lookup_table
 from riskframe.operators.upserts import VERSION, UpsertTable
 from riskframe.plans.ingestion import scan_source
-from riskframe.schema import BUNDLE, CREDIT_HISTORY, EXTRACTED_AT, KEY
+from riskframe.schema import BUNDLE, CREDIT_HISTORY, CUSTOMER, EXTRACTED_AT, KEY
 from riskframe.sources.tables import read_source, read_sources
 from riskframe.storage import new_folder
 
-CUSTOMER = [BUNDLE, KEY]
-
+# Unless told otherwise, the first wide table holds the extracts before this time.
 FIRST_BUILD_BEFORE = "2024-12-01 00:00:00"
 
 

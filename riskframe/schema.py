@@ -7,6 +7,9 @@ LABEL = "defaulted"
 BUNDLE = "bundle"
 EXTRACTED_AT = "extracted_at"
 
+# The same customer can be in both bundles, and counts separately in each.
+CUSTOMER = [BUNDLE, KEY]
+
 TRAIN = "train"
 SCORE = "score"
 

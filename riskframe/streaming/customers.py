@@ -10,6 +10,7 @@ from riskframe.operators.cleaning import Cleaner, finite_medians, parse_numbers,
 from riskframe.operators.frames import union_all
 from riskframe.schema import (
     BUNDLE,
+    CUSTOMER,
     EXTRACTED_AT,
     FINANCIAL_RATIOS,
     KEY,
@@ -22,7 +23,6 @@ from riskframe.sources.tables import read_source, stream_table
 from riskframe.storage import Versions, materialize, new_folder, read_json, write_json
 from riskframe.streaming.runner import catch_up, keep_current
 
-CUSTOMER = [BUNDLE, KEY]
 FINANCIAL_COLUMNS = list(FINANCIAL_RATIOS.columns)
 
 

@@ -132,6 +132,12 @@ def test_a_telling_category_matters_and_a_constant_does_not(spark, tmp_path):
 def test_too_little_to_learn_from_still_gives_probabilities(spark, labels):
     rows = [(float(number), 1.0, label) for number, label in enumerate(labels)]
     table = small_table(spark, [*rows, (0.5, 1.0, None)], "x double, flat double, defaulted int")
-    model = DefaultModel.fit(table, ["x", "flat"], QUICK)
+    model = DefaultModel.fit(table if rows else table.limit(0), ["x", "flat"], QUICK)
     assert all(0 < row.prob < 1 for row in model.predict(table).collect())
     assert model.importance == ({"x": 100, "flat": 0} if len(rows) > 1 else {"x": 50, "flat": 50})
+
+
+def test_rows_without_any_known_label_are_refused(spark):
+    table = small_table(spark, [(1.0, None), (2.0, 7)], "x double, defaulted int")
+    with pytest.raises(ValueError, match="No training row"):
+        DefaultModel.fit(table, ["x"], QUICK)

@@ -200,6 +200,16 @@ def test_a_batch_is_scored_whole_by_its_own_statistics(spark, medium_tables):
     assert rows.prob[rows.credit_score < 620].mean() > 2 * rows.prob[rows.credit_score > 780].mean()
 
 
+def test_the_command_line_trains_and_later_scores(spark, small_tables, tmp_path, capsys):
+    cli.main(["train", small_tables, f"{tmp_path}/model", "--rounds=5", "--depth=2"])
+    assert "pooled" in capsys.readouterr().out
+    for threshold in ("1", "0"):
+        folders = [small_tables, f"{tmp_path}/model", f"{tmp_path}/out"]
+        cli.main(["score", *folders, "--threshold", threshold])
+    all_flagged = read_model_inputs(spark, small_tables, SCORE).select(KEY, F.lit(1))
+    assert_same_rows(read_predictions(spark, f"{tmp_path}/out").drop("prob"), all_flagged)
+
+
 def test_the_run_on_folders_equals_the_run_on_delivered_files(spark, small_tables, tmp_path):
     for file in pq.read_table(f"{small_tables}/delivered_files.parquet").to_pylist():
         folder = Path(tmp_path, file["bundle"], str(file["file_id"]))
