@@ -140,9 +140,11 @@ def test_importance_ranks_every_kept_feature(spark, medium_tables, kept_features
     assert ranked.importance["num_bankruptcies"] == 0 < ranked.importance["loan_type"]
 
 
-def test_the_curve_ends_fifty_rounds_after_its_best(spark, medium_tables):
-    curve = training.early_stopping(spark, medium_tables).toPandas().set_index("round_no")
+def test_the_curve_ends_fifty_rounds_after_its_best(spark, medium_tables, tmp_path):
+    rounds = training.early_stopping(spark, medium_tables, model_dir=str(tmp_path))
+    curve = rounds.toPandas().set_index("round_no")
     best = curve.auc.idxmax()
+    assert Scorer.load(spark, str(tmp_path)).model.booster.n_rounds == best
     assert curve.index.tolist() == list(range(1, min(best + 50, 700) + 1))
     assert curve.index[curve.is_best].tolist() == [best]
     assert curve.auc[best] > 0.75 and (curve.round_limit == 700).all()
