@@ -4,9 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BinaryType, DataType, StringType, StructType
 
-from riskframe.operators.frames import columns_of_type
 from riskframe.storage import materialize
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -15,10 +14,9 @@ _BYTES_PER_FIELD = 16
 
 
 def total_bytes(table: DataFrame, where: Column | None = None) -> Column:
-    """An aggregate for about how much memory the rows take; only text may vary in length."""
-    row = F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("bigint")
-    for name in columns_of_type(table, StringType):
-        row += F.coalesce(F.octet_length(name), F.lit(0))
+    """An aggregate for about how much memory the rows take. They may hold no arrays or maps."""
+    sizes = (_bytes(F.col(field.name), field.dataType) for field in table.schema)
+    row = sum(sizes, F.lit(0).cast("bigint"))
     return F.coalesce(F.sum(row if where is None else F.when(where, row)), F.lit(0))
 
 
@@ -47,3 +45,12 @@ def join_null_safe(rows: DataFrame, table: DataFrame, on: Sequence[str], how: st
     theirs = {name: f"_their_{name}" for name in on}
     matches = [F.col(name).eqNullSafe(F.col(other)) for name, other in theirs.items()]
     return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
+
+
+def _bytes(value: Column, data_type: DataType) -> Column:
+    size = F.lit(_BYTES_PER_FIELD)
+    if isinstance(data_type, StructType):
+        return sum((_bytes(value[field.name], field.dataType) for field in data_type), size)
+    if isinstance(data_type, StringType | BinaryType):
+        return size + F.coalesce(F.octet_length(value), F.lit(0))
+    return size

@@ -39,6 +39,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as compressed Parquet, of which readers take only what they need."""
+    folder = new_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern, on any Hadoop file system."""
     file_system, location = _locate(spark, pattern)
@@ -52,11 +59,16 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
         stream.write(json.dumps(value).encode())
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """Read a value written by `write_json`."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file on any Hadoop file system."""
     file_system, location = _locate(spark, path)
     with closing(file_system.open(location)) as stream:
-        return json.loads(stream.readAllBytes())
+        return bytes(stream.readAllBytes())
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read a value written by `write_json`."""
+    return json.loads(read_bytes(spark, path))
 
 
 @dataclass(frozen=True)
