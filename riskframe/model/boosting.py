@@ -1,36 +1,28 @@
-"""Gradient boosting for log loss, with trees grown by MLlib and leaves fitted by aggregation.
+"""Gradient boosting of symmetric trees for log loss, with an L2 penalty and stopping on AUC.
 
-MLlib's `GBTClassifier` has no L2 penalty, cannot stop on AUC, and scans the data once per level of
-every tree: 5,600 times at the default settings. But MLlib grows a whole random forest in the scans
-that one tree takes, and with a small learning rate the best splits change slowly between rounds.
-
-So boosting goes in stages. A stage grows one forest on the current residuals, and its rounds take
-that forest's trees in turn. Each round fits new values for its tree's leaves, the penalized Newton
-step `learning_rate * sum(gradient) / (sum(hessian) + l2)`, and adds them to the rows' log-odds.
-With one round and one tree per stage, this is textbook gradient boosting.
+MLlib's `GBTClassifier` has neither that penalty nor that stopping rule, and scans the data once per
+level of every tree. Here Spark keeps the rows in binned blocks and sums their gradients
+(`blocks`, `sums`), and those sums decide splits and leaves (`growth`). No row is collected, apart
+from a bounded sample that places the bins.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import batched
 
 import numpy as np
-from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.functions.numbers import sigmoid
+from riskframe.model.blocks import Blocks, feature_matrix
 from riskframe.model.curves import auc_by_round, best_round
+from riskframe.model.growth import grow_trees
 from riskframe.model.settings import BoostingSettings
-from riskframe.model.stages import MARGIN, Stage, fit_leaves, grow_forest, with_leaves
-from riskframe.session import concurrently
+from riskframe.model.trees import Tree, choose_borders, leaves_of, to_bins
 from riskframe.storage import materialize, read_json, write_json
 
-# Every task ships histograms of a fixed size, so tasks grow in both number and size with the data.
-_MIN_TASKS = 4
-_ROWS_PER_SQUARED_TASK = 1_200
-_MAX_ROWS_PER_TASK = 1_000_000
+# The borders between bins are quantiles of about this many distinct rows, or of all if fewer.
+BORDER_SAMPLE_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -38,14 +30,19 @@ class Booster:
     """A fitted ensemble. `curve` holds the validation AUC after each round, if any."""
 
     base_margin: float
-    stages: list[Stage]
+    borders: list[list[float]]
+    trees: list[Tree]
     curve: list[float | None]
 
     @classmethod
     def fit(
-        cls, training: DataFrame, settings: BoostingSettings, validation: DataFrame | None = None
+        cls,
+        training: DataFrame,
+        n_features: int,
+        settings: BoostingSettings,
+        validation: DataFrame | None = None,
     ) -> "Booster":
-        """Fit on rows of `features` (a vector), `label` and `weight`.
+        """Fit on rows of `features` (an array of doubles), `label` and `weight`.
 
         With `validation` rows, boosting stops after `patience` rounds without a better AUC on them,
         and the ensemble is returned as of its best round.
@@ -53,66 +50,88 @@ class Booster:
         rows = _merge_copies(training, validation)
         classes = rows.groupBy("is_training", "label").agg(F.count("*"), F.sum("weight")).collect()
         weights = {label: weight for is_training, label, _, weight in classes if is_training}
-        n_held_out = sum(count for is_training, _, count, _ in classes if not is_training)
         if not weights:
-            return cls(0.0, [], [])
+            return cls(0.0, [[]] * n_features, [], [])
         # Half a row per class keeps the starting log-odds finite when there is only one class.
         base_margin = round(math.log((weights.get(1, 0) + 0.5) / (weights.get(0, 0) + 0.5)), 9)
-        rows = _lay_out(rows, sum(count for _, _, count, _ in classes))
-        rows = rows.withColumn(MARGIN, F.lit(base_margin))
-
-        stages, curve, best = [], [], settings.rounds
-        for stage, placed in _boost(rows, sum(weights.values()), settings):
-            stages.append(stage)
-            if validation is not None:
-                curve += auc_by_round(placed.where("not is_training"), n_held_out, stage)
-                best = best_round(curve, settings.patience, settings.min_rounds)
+        n_held_out, n_training = (sum(c[2] for c in classes if c[0] == side) for side in (0, 1))
+        borders = _borders(rows.where("is_training"), n_training, settings.bins)
+        growth = grow_trees(
+            Blocks.of(rows.where("is_training"), n_training, borders, base_margin), settings
+        )
+        if validation is None:
+            *_, trees = growth
+            return cls(base_margin, borders, trees, [])
+
+        held_out = Blocks.of(rows.where("NOT is_training"), n_held_out, borders, base_margin)
+        curve, best = [], 1
+        for trees in growth:
+            if len(trees) >= min(settings.rounds, best + settings.patience):
+                curve += auc_by_round(held_out, trees, len(curve))
+                best = best_round(curve, settings.patience)
                 if len(curve) >= best + settings.patience:
                     break
-        return cls(base_margin, stages, curve[: best + settings.patience]).first(best)
+        return cls(base_margin, borders, trees[:best], curve[: best + settings.patience])
 
     @property
     def n_rounds(self) -> int:
         """The number of rounds in use."""
-        return sum(stage.n_rounds for stage in self.stages)
+        return len(self.trees)
 
     def first(self, rounds: int) -> "Booster":
         """The ensemble as it was after so many rounds."""
-        stages = []
-        for stage in self.stages:
-            if rounds > 0:
-                stages.append(stage.first(rounds))
-            rounds -= stage.n_rounds
-        return replace(self, stages=stages)
-
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add `prob`, the probability of label 1, to rows with `features`."""
-        rows = rows.withColumn(MARGIN, F.lit(self.base_margin))
-        for stage in self.stages:
-            rows = stage.add_to_margins(with_leaves(rows, stage.forest))
-        return rows.withColumn("prob", sigmoid(F.col(MARGIN))).drop(MARGIN)
+        return replace(self, trees=self.trees[:rounds])
+
+    def probability(self, features: Column | str) -> Column:
+        """The probability of label 1."""
+
+        def predict(rows: pa.Array) -> pa.Array:
+            bins = to_bins(feature_matrix(rows), self.borders)
+            margin = np.full(len(rows), self.base_margin)
+            for tree in self.trees:
+                margin += tree.values[leaves_of(tree.splits, bins)]
+            return pa.array(1 / (1 + np.exp(-margin)))
+
+        return F.arrow_udf(predict, "double")(features)
+
+    def effects(self, features: Column | str) -> Column:
+        """The mean log-odds, then what each feature adds to them; together the row's log-odds."""
+
+        def explain(rows: pa.Array) -> pa.Array:
+            bins = to_bins(feature_matrix(rows), self.borders)
+            sums = np.zeros((1 + len(bins), len(rows)))
+            sums[0] = self.base_margin
+            for tree in self.trees:
+                (mean, by_split), leaves = tree.effects(), leaves_of(tree.splits, bins)
+                sums[0] += mean
+                for (feature, _), by_leaf in zip(tree.splits, by_split):
+                    sums[1 + feature] += by_leaf[leaves]
+            return pa.ListArray.from_arrays(range(0, sums.size + 1, len(sums)), sums.T.ravel())
+
+        return F.arrow_udf(explain, "array<double>")(features)
 
     def gain_by_feature(self) -> np.ndarray:
-        """The loss saved per feature: each stage's gain, divided as its forest's splits are."""
-        gains = [sum(s.gains) * s.forest.featureImportances.toArray() for s in self.stages]
-        return np.sum(gains, axis=0)
+        """In proportion to the loss that each feature's splits saved, in the trees in use."""
+        gains = np.zeros(len(self.borders))
+        for tree in self.trees:
+            for (feature, _), by_leaf in zip(tree.splits, tree.effects()[1]):
+                gains[feature] += tree.cover @ by_leaf**2
+        return gains
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the ensemble into a new folder: MLlib's forests, and the rest as JSON."""
-        numbers = range(len(self.stages))
-        concurrently(spark, lambda n: self.stages[n].forest.save(f"{folder}/forest-{n}"), numbers)
-        stages = [{"leaf_values": s.leaf_values, "gains": s.gains} for s in self.stages]
-        state = {"base_margin": self.base_margin, "stages": stages, "curve": self.curve}
-        write_json(spark, f"{folder}/booster.json", state)
+        """Write the ensemble into a new folder, as one JSON file."""
+        trees = [(tree.splits, tree.values.tolist(), tree.cover.tolist()) for tree in self.trees]
+        write_json(spark, f"{folder}/booster.json", vars(self) | {"trees": trees})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Booster":
         """Read the ensemble that `save` wrote."""
         state = read_json(spark, f"{folder}/booster.json")
-        paths = [f"{folder}/forest-{number}" for number in range(len(state["stages"]))]
-        forests = concurrently(spark, RandomForestRegressionModel.load, paths)
-        stages = [Stage(forest, **fitted) for forest, fitted in zip(forests, state["stages"])]
-        return cls(state["base_margin"], stages, state["curve"])
+        trees = [
+            Tree(tuple(map(tuple, splits)), np.array(values), np.array(cover))
+            for splits, values, cover in state["trees"]
+        ]
+        return cls(**state | {"trees": trees})
 
 
 def _merge_copies(training: DataFrame, validation: DataFrame | None) -> DataFrame:
@@ -124,22 +143,7 @@ def _merge_copies(training: DataFrame, validation: DataFrame | None) -> DataFram
     return materialize(copies.withColumn("weight", F.expr("weight * count")).drop("count"))
 
 
-def _lay_out(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Partition and order the rows by content alone, so that any cluster grows the same trees."""
-    balanced = math.isqrt(n_rows // _ROWS_PER_SQUARED_TASK)
-    tasks = max(_MIN_TASKS, balanced, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
-    content = F.xxhash64("features", "label")
-    return materialize(rows.repartition(tasks, content).sortWithinPartitions(content))
-
-
-def _boost(
-    rows: DataFrame, training_weight: float, settings: BoostingSettings
-) -> Iterator[tuple[Stage, DataFrame]]:
-    """Each stage in turn, with all rows placed in its leaves and their margins before it."""
-    for number, rounds in enumerate(batched(range(settings.rounds), settings.rounds_per_stage)):
-        forest = grow_forest(rows.where("is_training"), training_weight, settings, number)
-        # Storing the leaves and margins cuts the lineage, and no tree is ever applied twice.
-        placed = materialize(with_leaves(rows, forest))
-        stage = fit_leaves(placed.where("is_training"), forest, len(rounds), settings)
-        yield stage, placed
-        rows = stage.add_to_margins(placed)
+def _borders(distinct_rows: DataFrame, n_rows: int, n_bins: int) -> list[list[float]]:
+    draw = F.xxhash64(F.lit("borders"), "features") / 2.0**64 + 0.5
+    sample = distinct_rows.where(draw <= BORDER_SAMPLE_ROWS / n_rows).select("features").toArrow()
+    return [choose_borders(v, n_bins) for v in feature_matrix(sample[0].combine_chunks()).T]

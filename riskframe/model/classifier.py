@@ -4,14 +4,14 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.decisions import likelier_class
+from riskframe.functions.numbers import sigmoid
 from riskframe.model.boosting import Booster
 from riskframe.model.settings import DEFAULT_SETTINGS, BoostingSettings
-from riskframe.operators.encoding import SMOOTHING_ROWS, CategoryEncoder
+from riskframe.operators.encoding import CategoryEncoder
 from riskframe.operators.frames import small_table
 from riskframe.operators.sampling import with_class_weights
 from riskframe.schema import LABEL
@@ -19,6 +19,11 @@ from riskframe.storage import read_json, write_json
 
 TOP_FEATURES = 15
 
+# Training rows are dealt into this many parts, and each is encoded from the others.
+ENCODING_PARTS = 5
+
+_WEIGHT = "_weight"
+
 
 @dataclass(frozen=True)
 class DefaultModel:
@@ -40,17 +45,20 @@ class DefaultModel:
         """Fit on the rows of a feature table whose label is known; text features are categories.
 
         `validation` rows only decide when boosting stops. Without them, all rounds run.
-        The training rows are read three times, so materialize them first if they are costly.
+        The training rows are read several times, so materialize them first if they are costly.
         """
         categorical = [name for name, kind in training.select(*features).dtypes if kind == "string"]
-        encoder = CategoryEncoder.fit(training, categorical, LABEL, min_rows=SMOOTHING_ROWS)
-        labeled = with_class_weights(training, LABEL)
-        weighted = _with_vector(labeled, features, encoder).withColumnRenamed(LABEL, "label")
+        encoder = CategoryEncoder.fit(training, categorical, LABEL)
+        labeled = with_class_weights(training.select(*features, LABEL), LABEL, _WEIGHT)
+        # A row's own label must not reach the trees through its categories' default rates.
+        part = F.pmod(F.xxhash64(F.lit(settings.seed), *features), ENCODING_PARTS)
+        weighted = encoder.transform_out_of_part(labeled, LABEL, part)
+        example = _vector(features, encoder).alias("features"), F.col(LABEL).alias("label")
         if validation is not None:
-            labeled = validation.where(F.col(LABEL).isin(0, 1))
-            validation = _with_vector(labeled, features, encoder).withColumnRenamed(LABEL, "label")
-        booster = Booster.fit(weighted, settings, validation)
-        if not booster.stages and not training.isEmpty():
+            validation = encoder.transform(validation.where(F.col(LABEL).isin(0, 1))).select(*example)
+        examples = weighted.select(*example, F.col(_WEIGHT).alias("weight"))
+        booster = Booster.fit(examples, len(features), settings, validation)
+        if not booster.trees and not training.isEmpty():
             raise ValueError(f"No training row has 0 or 1 in {LABEL}")
         gains = booster.gain_by_feature()
         if not gains.any():
@@ -65,8 +73,31 @@ class DefaultModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `prob`, the probability of default, and `pred`, the likelier class."""
-        scored = self.booster.predict(_with_vector(rows, self.features, self.encoder))
-        return scored.select(*rows.columns, "prob", likelier_class(F.col("prob")).alias("pred"))
+        prob = self.booster.probability(_vector(self.features, self.encoder))
+        scored = self.encoder.transform(rows).select(*rows.drop("prob").columns, prob.alias("prob"))
+        return scored.withColumn("pred", likelier_class(F.col("prob")))
+
+    def explain(self, rows: DataFrame) -> DataFrame:
+        """Add `base_log_odds`, `<feature>_effect` for each feature, and the `prob` of their sum.
+
+        An effect is how far the trees' splits on that feature move the row's expected log-odds.
+        `main_reason` names the greatest positive one, on a tie the first by name; null if none is.
+        """
+        effects = self.booster.effects(_vector(self.features, self.encoder))
+        explained = self.encoder.transform(rows).select(*rows.columns, effects.alias("_effects"))
+        base, *by_feature = (F.col("_effects")[n] for n in range(len(self.features) + 1))
+        against = [
+            F.when(effect > 0, F.struct((-effect).alias("rank"), F.lit(name).alias("name")))
+            for name, effect in zip(self.features, by_feature)
+        ]
+        return explained.withColumns(
+            {
+                "prob": sigmoid(sum(by_feature, base)),
+                "base_log_odds": base,
+                "main_reason": F.array_min(F.array(*against))["name"],
+                **{f"{name}_effect": effect for name, effect in zip(self.features, by_feature)},
+            }
+        ).drop("_effects")
 
     def ranked_features(self) -> list[str]:
         """The features from the most important to the least; on a tie, by name."""
@@ -107,11 +138,9 @@ def _numeric_columns(features: Sequence[str], encoder: CategoryEncoder) -> list[
     return [f"{name}_encoding" if name in encoder.columns else name for name in features]
 
 
-def _with_vector(rows: DataFrame, features: Sequence[str], encoder: CategoryEncoder) -> DataFrame:
-    values = F.array(*_numeric_columns(features, encoder))
+def _vector(features: Sequence[str], encoder: CategoryEncoder) -> Column:
     # Preprocessing leaves gaps only in a column that had no values at all; no tree splits on it.
-    filled = F.transform(values, lambda value: F.coalesce(value, F.lit(0.0)))
-    return encoder.transform(rows).withColumn("features", array_to_vector(filled))
+    return F.array(*[F.coalesce(name, F.lit(0.0)) for name in _numeric_columns(features, encoder)])
 
 
 def _equal_gains(encoded: DataFrame, columns: Sequence[str]) -> np.ndarray:

@@ -1,54 +1,53 @@
 """The exact validation AUC after every boosting round, and the round at which to stop.
 
-This counts pairs by score range, as `metrics.evaluate` does. But a row has a score for each of a
-stage's rounds, and shuffling them as rows would cost as much as the training. So they are shuffled
-as arrays: one per Arrow batch, round and range.
+This counts pairs by score range, as `metrics.evaluate` does. But a row has a score for every round,
+and shuffling them as rows would cost as much as the training. So they are shuffled as arrays: one
+per task, round, label and range that holds any.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from riskframe.model.stages import LEAVES, MARGIN, Stage
+from riskframe.model.blocks import Block, Blocks, read_blocks
+from riskframe.model.trees import Tree
 from riskframe.operators.metrics import auc_across_ranges
 from riskframe.operators.ranges import RANGE
 
 ROWS_PER_RANGE = 2_000_000
+MAX_RANGES = 10_000
 
 _SAMPLED_ROWS_PER_RANGE = 32
 
 _KEYS = f"round bigint, {RANGE} bigint"
-_TALLIES = f"{_KEYS}, scores array<double>, defaults array<double>, others array<double>"
+_TALLIES = f"{_KEYS}, label bigint, scores array<double>, counts array<bigint>"
 _PAIRS = f"{_KEYS}, wins double, defaults double, others double"
 
-Scores = Callable[[pa.RecordBatch], Iterator[np.ndarray]]
 
+def auc_by_round(held_out: Blocks, trees: Sequence[Tree], start: int) -> list[float | None]:
+    """The AUC after each tree from `start` on. A row's weight is the number of its copies."""
+    ranges = tallies(held_out, trees, start).groupBy("round", RANGE)
+    auc = dict(auc_across_ranges(ranges.applyInArrow(_count_pairs, _PAIRS), ["round"]).collect())
+    return [auc.get(number) for number in range(start, len(trees))]
 
-def auc_by_round(placed: DataFrame, n_rows: int, stage: Stage) -> list[float | None]:
-    """The AUC after each of the stage's rounds on `n_rows` rows `with_leaves` in its forest.
 
-    A row's `weight` is the number of copies that it stands for.
-    """
-    placed = placed.select("label", "weight", MARGIN, LEAVES)
-    scores = partial(_scores_by_round, leaf_values=stage.leaf_values, n_trees=stage.n_trees)
-    cuts = _cuts_by_round(placed, n_rows, scores) or [np.empty(0)] * stage.n_rounds
-    ranges = (
-        placed.mapInArrow(partial(_tally, scores_by_round=scores, cuts_by_round=cuts), _TALLIES)
-        .groupBy("round", RANGE)
-        .applyInArrow(_count_pairs, _PAIRS)
-    )
-    auc = dict(auc_across_ranges(ranges, ["round"]).collect())
-    return [auc.get(number) for number in range(stage.n_rounds)]
+def tallies(held_out: Blocks, trees: Sequence[Tree], start: int) -> DataFrame:
+    """Per task, round, label and range: the distinct `scores` and how many rows have each."""
+    cuts = _cuts_by_round(held_out, trees, start)
+    tally = partial(_tally, trees=trees, start=start, cuts=cuts)
+    return held_out.table.where("lane = 0").mapInArrow(tally, _TALLIES)
 
 
-def best_round(curve: Sequence[float | None], patience: int, min_rounds: int = 1) -> int:
-    """The best round from `min_rounds` on, once `patience` rounds in a row brought no gain."""
-    best = min(min_rounds, len(curve))
-    for number, auc in enumerate(curve[best:], start=best + 1):
+def best_round(curve: Sequence[float | None], patience: int) -> int:
+    """The best round, once `patience` rounds in a row brought no gain."""
+    best = 1
+    for number, auc in enumerate(curve[1:], start=2):
         if number > best + patience:
             break
         if auc is not None and auc > curve[best - 1]:
@@ -56,61 +55,69 @@ def best_round(curve: Sequence[float | None], patience: int, min_rounds: int = 1
     return best
 
 
-def _scores_by_round(
-    batch: pa.RecordBatch, leaf_values: Sequence[Sequence[float]], n_trees: int
-) -> Iterator[np.ndarray]:
-    leaves = batch[LEAVES].flatten().to_numpy().reshape(-1, n_trees)
-    scores = batch[MARGIN].to_numpy()
-    for number, values in enumerate(leaf_values):
-        scores = scores + np.take(values, leaves[:, number % n_trees])
-        yield scores
+def _after_each_round(
+    batches: Iterator[pa.RecordBatch], trees: Sequence[Tree], start: int
+) -> Iterator[tuple[int, Block]]:
+    if blocks := list(read_blocks(batches, trees[:start])):
+        rows = Block(*map(np.hstack, zip(*blocks)))
+        for number in range(start, len(trees)):
+            rows = rows.after([trees[number]])
+            yield number, rows
 
 
-def _cuts_by_round(placed: DataFrame, n_rows: int, scores_by_round: Scores) -> list[np.ndarray]:
+def _cuts_by_round(held_out: Blocks, trees: Sequence[Tree], start: int) -> dict[int, list[float]]:
     """Where to cut each round's scores into ranges of `ROWS_PER_RANGE`; empty if one will do."""
-    n_ranges = math.ceil(n_rows / ROWS_PER_RANGE)
+    n_ranges = min(MAX_RANGES, math.ceil(held_out.n_rows / ROWS_PER_RANGE))
     if n_ranges <= 1:
-        return []
-    sample = placed.sample(min(1.0, _SAMPLED_ROWS_PER_RANGE / ROWS_PER_RANGE), seed=0).toArrow()
-    (batch,) = sample.combine_chunks().to_batches()
-    levels = np.arange(1, n_ranges) / n_ranges
-    return [np.quantile(scores, levels) for scores in scores_by_round(batch)]
+        return {}
+    step = math.ceil(held_out.n_rows / (n_ranges * _SAMPLED_ROWS_PER_RANGE))
+    draw = partial(_sample_scores, trees=trees, start=start, step=step)
+    sample = held_out.table.where("lane = 0").mapInArrow(draw, "round bigint, score double")
+    levels = F.expr(f"array({', '.join(f'{n / n_ranges}D' for n in range(1, n_ranges))})")
+    return dict(sample.groupBy("round").agg(F.percentile("score", levels)).collect())
+
+
+def _sample_scores(
+    batches: Iterator[pa.RecordBatch], trees: Sequence[Tree], start: int, step: int
+) -> Iterator[pa.RecordBatch]:
+    for number, rows in _after_each_round(batches, trees, start):
+        scores = rows.margin[::step]
+        yield pa.record_batch({"round": np.full(len(scores), number), "score": scores})
 
 
 def _tally(
-    batches: Iterator[pa.RecordBatch], scores_by_round: Scores, cuts_by_round: Sequence[np.ndarray]
+    batches: Iterator[pa.RecordBatch], trees: Sequence[Tree], start: int, cuts: dict
 ) -> Iterator[pa.RecordBatch]:
-    """Per batch, round and range: the distinct scores, and the defaults and others at each."""
-    for batch in batches:
-        label, copies = batch["label"].to_numpy(), batch["weight"].to_numpy()
-        for number, (scores, cuts) in enumerate(zip(scores_by_round(batch), cuts_by_round)):
-            distinct, index = np.unique(scores, return_inverse=True)
-            ends = np.r_[0, np.searchsorted(distinct, cuts), len(distinct)]
-            by_range = partial(pa.ListArray.from_arrays, ends)
+    for number, rows in _after_each_round(batches, trees, start):
+        for label in np.unique(rows.label).tolist():
+            scores, index = np.unique(rows.margin[rows.label == label], return_inverse=True)
+            counts = np.bincount(index, rows.weight[rows.label == label]).astype(np.int64)
+            bounds = np.r_[0, np.searchsorted(scores, cuts.get(number, [])), len(scores)]
+            filled = np.flatnonzero(np.diff(bounds))
+            by_range = partial(pa.ListArray.from_arrays, np.r_[bounds[filled], len(scores)])
             yield pa.record_batch(
                 {
-                    "round": np.full(len(cuts) + 1, number),
-                    RANGE: np.arange(len(cuts) + 1),
-                    "scores": by_range(distinct),
-                    "defaults": by_range(np.bincount(index, copies * label)),
-                    "others": by_range(np.bincount(index, copies * (1 - label))),
+                    "round": np.full(len(filled), number),
+                    RANGE: filled,
+                    "label": np.full(len(filled), label),
+                    "scores": by_range(scores),
+                    "counts": by_range(counts),
                 }
             )
 
 
 def _count_pairs(tallies: pa.Table) -> pa.Table:
     """In one round's range, the pairs in which the default scores higher; a tie counts half."""
-
-    def joined(column: str) -> np.ndarray:
-        return tallies[column].combine_chunks().flatten().to_numpy()
-
-    _, index = np.unique(joined("scores"), return_inverse=True)
-    defaults, others = np.bincount(index, joined("defaults")), np.bincount(index, joined("others"))
+    scores, counts = (tallies[name].combine_chunks() for name in ("scores", "counts"))
+    is_default = tallies["label"].take(pc.list_parent_indices(scores)).to_numpy()
+    _, index = np.unique(scores.flatten().to_numpy(), return_inverse=True)
+    counts = counts.flatten().to_numpy()
+    defaults, others = (np.bincount(index, counts * (is_default == label)) for label in (1, 0))
     return pa.table(
         {
             "round": tallies["round"][:1],
             RANGE: tallies[RANGE][:1],
-            "wins": [float(defaults @ (others.cumsum() - others / 2))],
+            "wins": [float(np.sum(defaults * (others.cumsum() - others / 2)))],
             "defaults": [float(defaults.sum())],
             "others": [float(others.sum())],
         }

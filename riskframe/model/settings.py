@@ -2,22 +2,24 @@
 
 from dataclasses import dataclass, fields
 
+_UPPER_LIMITS = {"depth": 12, "bins": 256}
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
     """How to boost.
 
     Attributes:
-        rounds: The most boosting rounds to run.
+        rounds: The most boosting rounds to run. Each adds a tree of its own.
         learning_rate: The share of each round's Newton step that is taken.
         depth: The most splits on the way to a leaf.
         l2: The penalty on leaf values, which shrinks those of light leaves.
         patience: How many rounds may pass without a better validation AUC.
-        min_rounds: The first round that can count as the best one.
-        seed: Decides the folds and the random choices that make the trees differ.
-        min_leaf_weight: The least total weight of a leaf's rows, so that none can be memorized.
-        rounds_per_stage: How many rounds pass before new trees are grown.
-        trees_per_stage: How many trees are then grown. More cost time in training and prediction.
+        seed: Decides the folds and the noise that makes the trees differ.
+        bins: Into how many ranges each feature is cut; splits lie between them.
+        split_noise: The spread of the random factor, on a log scale, on each split's gain.
+        trees_per_batch: How many trees choose their splits side by side, on the same residuals.
+            More need fewer passes over the rows. Leaves are fitted round by round regardless.
     """
 
     rounds: int = 700
@@ -25,17 +27,17 @@ class BoostingSettings:
     depth: int = 8
     l2: float = 6.0
     patience: int = 50
-    min_rounds: int = 1
     seed: int = 42
-    min_leaf_weight: float = 40.0
-    rounds_per_stage: int = 175
-    trees_per_stage: int = 35
+    bins: int = 32
+    split_noise: float = 0.5
+    trees_per_batch: int = 14
 
     def __post_init__(self) -> None:
-        may_be_zero = ("l2", "seed", "min_leaf_weight")
+        may_be_zero = ("l2", "seed", "split_noise")
         for field in fields(self):
             value = getattr(self, field.name)
-            if value < 0 or (value == 0 and field.name not in may_be_zero):
+            too_small = value < 0 or (value == 0 and field.name not in may_be_zero)
+            if too_small or value > _UPPER_LIMITS.get(field.name, value):
                 raise ValueError(f"{field.name} cannot be {value}")
 
 

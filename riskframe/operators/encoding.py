@@ -6,7 +6,7 @@ Free text can have as many categories as there are rows, so encodings stay in Da
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.numbers import known_label
@@ -33,34 +33,27 @@ class CategoryEncoder:
 
     table: DataFrame
     prior: float | None
+    smoothing: float
     table_bytes: dict[str, int]
+    constant_columns: list[str]
 
     @classmethod
     def fit(
-        cls,
-        rows: DataFrame,
-        columns: Sequence[str],
-        label: str,
-        smoothing: float = SMOOTHING_ROWS,
-        min_rows: int = 0,
+        cls, rows: DataFrame, columns: Sequence[str], label: str, smoothing: float = SMOOTHING_ROWS
     ) -> "CategoryEncoder":
-        """Encode every category in `rows`, from the rows whose label is 0 or 1.
-
-        Categories with fewer than `min_rows` such rows are treated as unseen. That keeps a rare
-        category from handing a training row its own label.
-        """
+        """Encode every category in `rows`, from the rows whose label is 0 or 1."""
         counts = materialize(_label_counts(rows, columns, label))
-        is_kept = F.col("n_rows") >= min_rows
         sizes = counts.groupBy("feature").agg(
-            total_bytes(counts, is_kept).alias("bytes"),
+            total_bytes(counts).alias("bytes"),
             F.try_divide(F.sum("n_defaults"), F.sum("n_rows")).alias("prior"),
+            F.count_if(F.col("n_rows") > 0).alias("n_categories"),
         )
         features = sizes.collect()
         prior = features[0].prior if features else None
-        defaults = F.col("n_defaults") + smoothing * F.lit(prior).cast("double")
-        smoothed = F.try_divide(defaults, F.col("n_rows") + smoothing)
-        table = counts.where(is_kept).withColumn("encoding", smoothed)
-        return cls(table, prior, dict.fromkeys(columns, 0) | {f.feature: f.bytes for f in features})
+        table = counts.withColumn("encoding", _smoothed_rate(prior, smoothing))
+        table_bytes = dict.fromkeys(columns, 0) | {f.feature: f.bytes for f in features}
+        constant = sorted(f.feature for f in features if f.n_categories == 1)
+        return cls(table, prior, smoothing, table_bytes, constant)
 
     @property
     def columns(self) -> list[str]:
@@ -69,14 +62,29 @@ class CategoryEncoder:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add `<column>_encoding` for each encoded column. Unseen categories get the prior."""
-        encoded = _join_encodings(rows, self.table, self.table_bytes)
-        names = [f"{name}_encoding" for name in self.columns]
-        return encoded.withColumns({name: F.coalesce(name, F.lit(self.prior)) for name in names})
+        return self._fill_prior(_join_encodings(rows, self.table, self.table_bytes))
+
+    def transform_out_of_part(self, fitted_rows: DataFrame, label: str, part: Column) -> DataFrame:
+        """Like `transform` for the rows of `fit`, but each `part` is encoded from the other parts.
+
+        A column with a single category keeps a single value, which would otherwise tell the parts.
+        """
+        rows = fitted_rows.withColumn("_part", part)
+        category = Window.partitionBy("feature", "category")
+        elsewhere = {n: F.sum(n).over(category) - F.col(n) for n in ("n_rows", "n_defaults")}
+        table = materialize(
+            _label_counts(rows, self.columns, label, ["_part"])
+            .where(~F.col("feature").isin(self.constant_columns))
+            .withColumns(elsewhere)
+            .withColumn("encoding", _smoothed_rate(self.prior, self.smoothing))
+        )
+        encoded = _join_encodings(rows, table, _bytes_by_feature(table, self.columns), ["_part"])
+        return self._fill_prior(encoded.drop("_part"))
 
     def save(self, folder: str) -> None:
         """Write the encoder into a new folder."""
         self.table.write.parquet(f"{folder}/table")
-        state = {"prior": self.prior, "table_bytes": self.table_bytes}
+        state = {name: value for name, value in vars(self).items() if name != "table"}
         write_json(self.table.sparkSession, f"{folder}/encoder.json", state)
 
     @classmethod
@@ -85,6 +93,10 @@ class CategoryEncoder:
         state = read_json(spark, f"{folder}/encoder.json")
         return cls(spark.read.parquet(f"{folder}/table"), **state)
 
+    def _fill_prior(self, encoded: DataFrame) -> DataFrame:
+        names = [f"{name}_encoding" for name in self.columns]
+        return encoded.withColumns({name: F.coalesce(name, F.lit(self.prior)) for name in names})
+
 
 def encode_by_history(
     rows: DataFrame, columns: Sequence[str], label: str, time: str, prior: float = STARTING_RATE
@@ -102,8 +114,17 @@ def encode_by_history(
     )
     encoding = (F.col("n_defaults_before") + prior) / (F.col("n_rows_before") + 1)
     table = materialize(history.select("feature", "category", time, encoding.alias("encoding")))
-    sizes = dict(table.groupBy("feature").agg(total_bytes(table)).collect())
-    return _join_encodings(rows, table, dict.fromkeys(columns, 0) | sizes, [time])
+    return _join_encodings(rows, table, _bytes_by_feature(table, columns), [time])
+
+
+def _smoothed_rate(prior: float | None, smoothing: float) -> Column:
+    defaults = F.col("n_defaults") + smoothing * F.lit(prior).cast("double")
+    return F.try_divide(defaults, F.col("n_rows") + smoothing)
+
+
+def _bytes_by_feature(table: DataFrame, columns: Sequence[str]) -> dict[str, int]:
+    sizes = table.groupBy("feature").agg(total_bytes(table)).collect()
+    return dict.fromkeys(columns, 0) | dict(sizes)
 
 
 def _label_counts(

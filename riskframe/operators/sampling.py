@@ -55,8 +55,8 @@ def split_fold(folded: DataFrame, fold: int) -> tuple[DataFrame, DataFrame]:
     return folded.where(F.col("fold") != fold), folded.where(F.col("fold") == fold)
 
 
-def with_class_weights(rows: DataFrame, label: str) -> DataFrame:
-    """The rows labeled 0 or 1, with `class_rows` and `weight`: √(largest class / own class).
+def with_class_weights(rows: DataFrame, label: str, name: str = "weight") -> DataFrame:
+    """The rows labeled 0 or 1, with `class_rows` and the weight √(largest class / own class).
 
     The square root lifts the rare class without letting it dominate, as full balancing would.
     """
@@ -64,4 +64,4 @@ def with_class_weights(rows: DataFrame, label: str) -> DataFrame:
     sizes = labeled.agg(*[F.count_if(F.col(label) == value) for value in (0, 1)]).first()
     class_rows = F.when(F.col(label) == 0, sizes[0]).otherwise(sizes[1]).cast("bigint")
     weight = F.sqrt(F.try_divide(F.lit(max(sizes)), class_rows))
-    return labeled.withColumns({"class_rows": class_rows, "weight": weight})
+    return labeled.withColumns({"class_rows": class_rows, name: weight})

@@ -1,60 +1,111 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from riskframe.model import curves
+from riskframe.model import blocks, curves, sums
+from riskframe.model.blocks import Blocks
 from riskframe.model.boosting import Booster
 from riskframe.model.classifier import DefaultModel
-from riskframe.model.settings import BoostingSettings
-from riskframe.model.stages import MARGIN, grow_forest
+from riskframe.model.settings import DEFAULT_SETTINGS, BoostingSettings
+from riskframe.model.trees import Tree
 from riskframe.operators.frames import small_table
 from tests.helpers import pairwise_auc, rows_of
 
-QUICK = BoostingSettings(7, learning_rate=0.4, depth=3, rounds_per_stage=5, trees_per_stage=3)
+QUICK = BoostingSettings(7, learning_rate=0.4, depth=3, trees_per_batch=3)
 
 
 def examples(spark, features, labels, weights):
     rows = zip(features.tolist(), labels.astype(int).tolist(), weights.tolist())
-    table = small_table(spark, rows, "features array<double>, label int, weight double")
-    return table.withColumn("features", array_to_vector("features"))
+    return small_table(spark, rows, "features array<double>, label int, weight double")
 
 
-def noisy_examples(spark, seed):
+def noisy_arrays(seed, n_features=3):
     chance = np.random.default_rng(seed)
-    features = chance.normal(size=(900, 3)).round(1)
+    features = chance.normal(size=(900, n_features)).round(1)
     features[:300] = 0.0
-    return examples(spark, features, features[:, 0] + chance.normal(size=900) > 1, np.ones(900))
+    return features, features[:, 0] + chance.normal(size=900) > 1
+
+
+def noisy_examples(spark, seed):
+    return examples(spark, *noisy_arrays(seed), np.ones(900))
+
 
+def probabilities(booster, rows):
+    return np.array(rows.select(booster.probability("features")).toArrow()[0])
+
+
+def newton_step(leaves, labels, weights, margins, l2):
+    """The step of each leaf, and how much of the loss the steps save together."""
+    prob = 1 / (1 + np.exp(-margins))
+    gradients = np.bincount(leaves, weights * (labels - prob))
+    steps = gradients / (np.bincount(leaves, weights * prob * (1 - prob)) + l2)
+    return steps, steps @ gradients
+
+
+def test_by_default_each_rounds_leaves_are_fitted_on_all_earlier_residuals(spark):
+    features, labels = noisy_arrays(1, n_features=6)
+    weights = np.where(labels, 2.0, 1.0)
+    rows = examples(spark, features, labels, weights)
+    booster = Booster.fit(rows, 6, DEFAULT_SETTINGS)
+    assert booster.n_rounds == 700
 
-def test_one_tree_per_stage_is_newton_boosting_with_an_l2_penalty(spark):
+    margins = np.full(900, np.log((2 * labels.sum() + 0.5) / ((~labels).sum() + 0.5)))
+    for tree in booster.trees:
+        answers = [features[:, f] > booster.borders[f][cut] for f, cut in tree.splits]
+        leaves = sum(answer * 2**level for level, answer in enumerate(answers))
+        margins += 0.015 * newton_step(leaves, labels, weights, margins, 6.0)[0][leaves]
+    assert probabilities(booster, rows) == pytest.approx(1 / (1 + np.exp(-margins)))
+
+
+def test_one_telling_feature_gives_newton_boosting_with_an_l2_penalty(spark):
     group = np.repeat([0, 1], [30, 10])
     labels = np.r_[np.arange(30) < 3, np.arange(10) < 7]
     weights = np.where(labels, 2.0, 1.0)
-    settings = BoostingSettings(3, learning_rate=0.5, l2=6.0, rounds_per_stage=1, trees_per_stage=1)
     rows = examples(spark, group[:, None].astype(float), labels, weights)
-    booster = Booster.fit(rows, settings)
+    booster = Booster.fit(rows, 1, BoostingSettings(3, learning_rate=0.5, l2=6.0))
 
     margins = np.full(40, np.log(20.5 / 30.5))
     for _ in range(3):
-        prob = 1 / (1 + np.exp(-margins))
-        gradients = np.bincount(group, weights * (labels - prob))
-        hessians = np.bincount(group, weights * prob * (1 - prob))
-        margins += (0.5 * gradients / (hessians + 6.0))[group]
-    predicted = [row.prob for row in booster.predict(rows).collect()]
-    assert predicted == pytest.approx(1 / (1 + np.exp(-margins)))
+        margins += 0.5 * newton_step(group, labels, weights, margins, 6.0)[0][group]
+    assert probabilities(booster, rows) == pytest.approx(1 / (1 + np.exp(-margins)))
+
+
+def test_without_noise_each_level_takes_the_best_split_of_all_features(spark):
+    features, labels = noisy_arrays(5)
+    booster = Booster.fit(noisy_examples(spark, 5), 3, replace(QUICK, rounds=1, split_noise=0.0))
+    leaves, margins = np.zeros(900, int), np.full(900, booster.base_margin)
+    assert len(booster.trees[0].splits) == QUICK.depth
+    for split in booster.trees[0].splits:
+        options = {
+            (f, cut): 2 * leaves + (features[:, f] > border)
+            for f, borders in enumerate(booster.borders)
+            for cut, border in enumerate(borders)
+        }
+        assert split == max(options, key=lambda s: newton_step(options[s], labels, 1, margins, 6)[1])
+        leaves = options[split]
 
 
 @pytest.mark.parametrize("rows_per_range", [curves.ROWS_PER_RANGE, 50])
 def test_the_curve_is_the_exact_auc_of_each_shorter_model(spark, monkeypatch, rows_per_range):
     monkeypatch.setattr(curves, "ROWS_PER_RANGE", rows_per_range)
-    validation = noisy_examples(spark, 6)
-    booster = Booster.fit(noisy_examples(spark, 5), QUICK, validation)
+    validation, labels = noisy_examples(spark, 6), noisy_arrays(6)[1]
+    booster = Booster.fit(noisy_examples(spark, 5), 3, QUICK, validation)
     assert len(booster.curve) == QUICK.rounds
     assert booster.n_rounds == np.argmax(booster.curve) + 1 > 1
     for rounds in range(1, booster.n_rounds + 1):
-        scored = booster.first(rounds).predict(validation).select("label", "prob").toPandas()
-        assert booster.curve[rounds - 1] == pytest.approx(pairwise_auc(scored.label, scored.prob))
+        scores = probabilities(booster.first(rounds), validation)
+        assert booster.curve[rounds - 1] == pytest.approx(pairwise_auc(labels, scores))
+
+
+def test_the_curve_shuffles_no_empty_range(spark, monkeypatch):
+    monkeypatch.setattr(curves, "ROWS_PER_RANGE", 5)
+    held_out = Blocks.of(noisy_examples(spark, 6), 900, [[0.5], [], []], 0.0)
+    stump = Tree(((0, 0),), np.array([-1.0, 1.0]), np.ones(2))
+    rows = curves.tallies(held_out, [stump], 0).collect()
+    assert sorted((row.label, *row.scores) for row in rows) == [(0, -1), (0, 1), (1, -1), (1, 1)]
+    assert sum(row.counts[0] for row in rows) == 900
 
 
 @pytest.mark.parametrize(
@@ -70,36 +121,41 @@ def test_the_best_round_is_the_last_gain_within_the_patience(curve, best):
     assert curves.best_round(curve, patience=2) == best
 
 
-def test_a_lucky_round_before_the_minimum_does_not_count():
-    assert curves.best_round([0.9, 0.5, 0.6, 0.7, 0.6], patience=1, min_rounds=3) == 4
-    assert curves.best_round([0.9, 0.5], patience=1, min_rounds=3) == 2
-
-
 def test_boosting_stops_when_patience_runs_out(spark):
-    settings = BoostingSettings(10_000, depth=2, patience=3, rounds_per_stage=5, trees_per_stage=5)
+    settings = BoostingSettings(10_000, depth=2, patience=3)
     one_class = noisy_examples(spark, 6).where("label = 0")
-    booster = Booster.fit(noisy_examples(spark, 5), settings, one_class)
+    booster = Booster.fit(noisy_examples(spark, 5), 3, settings, one_class)
     assert (booster.curve, booster.n_rounds) == ([None] * 4, 1)
 
 
 def test_the_model_does_not_depend_on_the_partitioning(spark):
     rows = noisy_examples(spark, 5)
-    first, second = (Booster.fit(rows.repartition(tasks), QUICK) for tasks in (1, 7))
+    first, second = (Booster.fit(rows.repartition(tasks), 3, QUICK) for tasks in (1, 7))
     assert first.n_rounds == QUICK.rounds
-    assert first.predict(rows).collect() == second.predict(rows).collect()
+    assert probabilities(first, rows).tolist() == probabilities(second, rows).tolist()
 
 
-def test_rounding_error_in_sums_cannot_tip_a_leaf_of_exactly_the_least_weight(spark):
-    in_small_leaf = np.arange(640) < 40
-    settings = BoostingSettings(min_leaf_weight=40.0, trees_per_stage=1)
+def test_many_shards_and_blocks_give_the_model_of_one_block(spark, monkeypatch):
+    rows, validation = noisy_examples(spark, 5), noisy_examples(spark, 6)
+    whole = Booster.fit(rows, 3, QUICK, validation)
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(sums, "FAN_IN", 2)
+    sharded = Booster.fit(rows, 3, QUICK, validation)
+    assert sharded.curve == pytest.approx(whole.curve)
+    assert probabilities(sharded, rows) == pytest.approx(probabilities(whole, rows))
 
-    def n_nodes(error):
-        weights = np.where(in_small_leaf, 1 + error, 1.0)
-        rows = examples(spark, in_small_leaf[:, None].astype(float), in_small_leaf, weights)
-        forest = grow_forest(rows.withColumn(MARGIN, F.lit(0.0)), 640 * (1 + error), settings, 0)
-        return forest.totalNumNodes
 
-    assert n_nodes(-1e-13) == n_nodes(1e-13) == 3
+def test_a_telling_category_of_ten_rows_changes_the_probability(spark):
+    number = F.col("id")
+    table = spark.range(1010).select(
+        F.when(number >= 1000, "rare").when(number % 2 == 0, "even").otherwise("odd").alias("kind"),
+        (number % 97).alias("noise"),
+        ((number >= 1000) | (number % 20 < 2)).cast("int").alias("defaulted"),
+    )
+    model = DefaultModel.fit(table, ["kind", "noise"], QUICK)
+    batch = small_table(spark, [("rare", 5), ("never seen", 5)], "kind string, noise bigint")
+    prob = dict(model.predict(batch).select("kind", "prob").collect())
+    assert prob["rare"] > 2 * prob["never seen"]
 
 
 def test_settings_are_checked():
@@ -113,11 +169,11 @@ def test_a_telling_category_matters_and_a_constant_does_not(spark, tmp_path):
         F.when(number % 3 == 0, "a").when(number % 3 == 1, "b").alias("kind"),
         F.lit("same").alias("flat_text"),
         F.lit(None).cast("double").alias("empty"),
-        (number % 7).alias("noise"),
+        (number % 5).alias("lesser"),
         ((number % 3 == 2) & (number % 5 > 0)).cast("int").alias("defaulted"),
     )
     model = DefaultModel.fit(table, table.columns[:-1], QUICK)
-    assert model.ranked_features() == ["kind", "noise", "empty", "flat_text"]
+    assert model.ranked_features() == ["kind", "lesser", "empty", "flat_text"]
     assert model.importance["empty"] == model.importance["flat_text"] == 0
     assert sum(model.importance.values()) == pytest.approx(100)
 

@@ -31,10 +31,17 @@ def test_unseen_categories_get_the_prior(training, batch, monkeypatch, limit, jo
     assert join in physical_plan(encoded)
 
 
-def test_rare_categories_count_as_unseen_also_after_reloading(spark, training, batch, tmp_path):
-    CategoryEncoder.fit(training, ["kind"], "y", min_rows=2).save(str(tmp_path))
+def test_rare_categories_keep_their_encoding_after_reloading(spark, training, batch, tmp_path):
+    CategoryEncoder.fit(training, ["kind"], "y").save(str(tmp_path))
     encoded = CategoryEncoder.load(spark, str(tmp_path)).transform(batch)
-    assert_same_rows(encoded, [("a", 10 / 23), (None, 0.4), ("unlabeled", 0.4), ("new", 0.4)])
+    assert_same_rows(encoded, [("a", 10 / 23), (None, 8 / 21), ("unlabeled", 0.4), ("new", 0.4)])
+
+
+def test_training_rows_are_encoded_without_their_own_part(spark):
+    rows = [("a", 1, 0, 10 / 21), ("a", 1, 0, 10 / 21), ("a", 0, 1, 12 / 22), ("lone", 0, 1, 0.5)]
+    table = small_table(spark, [row[:3] for row in rows], "kind string, y int, part int")
+    encoder = CategoryEncoder.fit(table, ["kind"], "y")
+    assert_same_rows(encoder.transform_out_of_part(table, "y", table.part), rows)
 
 
 def test_rows_see_only_strictly_earlier_rows_of_their_category(spark):
