@@ -19,12 +19,16 @@ MONEY = "money"
 
 @dataclass(frozen=True)
 class Source:
-    """A source system: its file format, its name for the customer key, and its typed columns."""
+    """A source system: its file format, its name for the customer key, and its typed columns.
+
+    In XML, the root's children with the `row_tag` are the records; without a tag, all of them are.
+    """
 
     name: str
     file_format: str
     key: str
     columns: dict[str, str]
+    row_tag: str | None = None
 
     @property
     def file_name(self) -> str:
@@ -42,6 +46,10 @@ class Source:
         types = {name: "string" if kind == MONEY else kind for name, kind in self.fields.items()}
         return ", ".join(f"{name} {kind}" for name, kind in types.items())
 
+    def with_columns(self, columns: dict[str, str]) -> "Source":
+        """The source with more columns, each a `MONEY`, `double`, `int`, `bigint` or `string`."""
+        return replace(self, columns=self.columns | columns)
+
     def renamed(self, old: str, new: str) -> "Source":
         """The source as it is declared for files that call one column by another name."""
         columns = {new if name == old else name: kind for name, kind in self.columns.items()}
@@ -80,6 +88,7 @@ GEOGRAPHIC_DATA = Source(
         "previous_zip_code": "string",
         "province": "string",
     },
+    row_tag="record",
 )
 
 CREDIT_HISTORY = Source(

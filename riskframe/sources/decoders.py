@@ -1,67 +1,114 @@
 """Decoders for the formats that Spark cannot read, or cannot check, from a binary column.
 
-Each runs on the executors and yields one file's records as text by field name. Choosing and typing
-the fields is left to Spark.
+They run on the executors and stream one file's records as text. Typing is left to Spark.
 """
 
 import io
 import posixpath
 import re
 import zlib
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
+from itertools import batched
 from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
+from riskframe.schema import Source
+
 Record = dict[str, str | None]
 
-XML_RECORD_TAG = "record"
-
-# What the XML, ZIP and Parquet libraries raise on a damaged file.
-_DAMAGE = (
-    BadZipFile,
-    ElementTree.ParseError,
-    EOFError,
-    LookupError,
-    OSError,
-    RuntimeError,
-    ValueError,
-    zlib.error,
-)
-
-
-def xml_records(content: bytes) -> Iterator[Record]:
-    """The `record` children of the root, with their attributes and child elements as fields."""
-    depth = 0
-    for event, element in ElementTree.iterparse(io.BytesIO(content), ("start", "end")):
-        depth += 1 if event == "start" else -1
-        if event == "end" and depth == 1:
-            if _local_name(element.tag) == XML_RECORD_TAG:
-                fields = element.attrib | {child.tag: child.text for child in element}
-                yield {_local_name(name): text for name, text in fields.items()}
-            element.clear()
+_RECORDS_AT_ONCE = 10_000
+
 
+class DamagedFile(Exception):
+    """The content is not a whole file of its format. Any other error fails the job."""
+
+
+def decode_files(
+    batches: Iterator[pa.RecordBatch], sources: Mapping[str, Source], declared: bool
+) -> Iterator[pa.RecordBatch]:
+    """Replace each file's `file_bytes` with its `record_rows`, given the source per file name."""
 
-def parquet_records(content: bytes) -> Iterator[Record]:
-    """The rows of a Parquet file. Numbers become text that parses back to the same value."""
-    file = pq.ParquetFile(pa.BufferReader(content))
-    printable = [
-        field.name
-        for field in file.schema_arrow
-        if not (pa.types.is_nested(field.type) or pa.types.is_binary(field.type))
-    ]
-    for batch in file.iter_batches(columns=printable, use_threads=False):
-        yield from batch.cast(pa.schema(dict.fromkeys(printable, pa.string()))).to_pylist()
+    def all_or_nothing(file: pa.RecordBatch) -> Iterator[pa.Array]:
+        stream = pa.BufferReader(file["file_bytes"][0].as_py())
+        yield from list(decode(stream, sources[file["file_name"][0].as_py()], declared))
 
+    for file in single_rows(batches):
+        yield from record_rows(file.drop_columns("file_bytes"), all_or_nothing(file), declared)
 
-def workbook_records(content: bytes) -> Iterator[Record]:
+
+def decode(
+    stream: pa.NativeFile, source: Source, declared: bool, row_group: int | None = None
+) -> Iterator[pa.Array]:
+    """Batches of records: each the list of its `declared` fields, or else a map of all it has."""
+    names = list(source.fields) if declared else None
+    if source.file_format == "parquet":
+        yield from _parquet_values(stream, names, row_group)
+        return
+    is_xml = source.file_format == "xml"
+    records = xml_records(stream, source.row_tag) if is_xml else workbook_records(stream)
+    for some in batched(records, _RECORDS_AT_ONCE):
+        values = [[record.get(name) for name in names] for record in some] if declared else some
+        yield pa.array(values, _values_type(declared))
+
+
+def record_rows(
+    file: pa.RecordBatch, records: Iterable[pa.Array], declared: bool
+) -> Iterator[pa.RecordBatch]:
+    """The file's one row, repeated for each record with its `values`.
+
+    A last row with null `values` follows if there was no record, or if there is `damage` to report.
+    """
+
+    def rows(values: pa.Array, damage: str | None = None) -> pa.RecordBatch:
+        repeated = file.take(pa.repeat(0, len(values))).append_column("values", values)
+        return repeated.append_column("damage", pa.repeat(pa.scalar(damage, pa.string()), len(values)))
+
+    no_record, is_empty = pa.nulls(1, _values_type(declared)), True
+    try:
+        for values in records:
+            is_empty = False
+            yield rows(values)
+    except DamagedFile as damage:
+        yield rows(no_record, str(damage))
+    else:
+        if is_empty:
+            yield rows(no_record)
+
+
+def single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row as a batch of its own."""
+    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+
+
+def xml_records(stream: pa.NativeFile, row_tag: str | None) -> Iterator[Record]:
+    """The root's children with that tag, or with any; their attributes and children are the fields."""
+    open_elements = []
+    for event, element in _xml_events(stream, ("start", "end")):
+        if event == "start":
+            open_elements.append(element)
+            continue
+        open_elements.pop()
+        if len(open_elements) == 1:
+            if row_tag in (None, _local_name(element.tag)):
+                fields = element.attrib | {child.tag: child.text for child in element}
+                yield {_local_name(name): text for name, text in fields.items()}
+            open_elements[0].remove(element)
+
+
+def workbook_records(stream: pa.NativeFile) -> Iterator[Record]:
     """The rows below the header on a workbook's first tab."""
-    with ZipFile(io.BytesIO(content)) as archive:
-        sheet, shared_strings = _first_sheet(archive)
+    with _damage(BadZipFile, EOFError, zlib.error), _open_archive(stream) as archive:
+        with _damage(LookupError, ValueError, RuntimeError, ElementTree.ParseError):
+            sheet, shared_strings = _first_sheet(archive)
+            member = archive.open(sheet)
         header = None
-        for _, element in ElementTree.iterparse(archive.open(sheet)):
+        for _, element in _xml_events(member, ("end",)):
             if _local_name(element.tag) != "row":
                 continue
             cells = _cells(element, shared_strings)
@@ -72,32 +119,72 @@ def workbook_records(content: bytes) -> Iterator[Record]:
                 yield {name: cells.get(position) for position, name in header.items()}
 
 
-DECODERS = {"xml": xml_records, "parquet": parquet_records, "xlsx": workbook_records}
+def parquet_damage() -> AbstractContextManager[None]:
+    """Around calls of the Parquet reader, turns its complaints into `DamagedFile`."""
+    return _damage(pa.ArrowInvalid, pa.ArrowNotImplementedError, OSError, UnicodeError)
 
 
-def decode_files(
-    batches: Iterator[pa.RecordBatch], fields: Mapping[str, Sequence[str]]
-) -> Iterator[pa.RecordBatch]:
-    """Replace each file's `file_bytes` with one row per record, given the `fields` per file name.
+@contextmanager
+def _damage(*errors: type[Exception]) -> Iterator[None]:
+    try:
+        yield
+    except errors as error:
+        # An error number means that the storage failed, not the content.
+        if getattr(error, "errno", None):
+            raise
+        raise DamagedFile(f"{type(error).__name__}: {error}") from error
+
+
+def _values_type(declared: bool) -> pa.DataType:
+    return pa.list_(pa.string()) if declared else pa.map_(pa.string(), pa.string())
 
-    `values` holds the record's fields in that order. A file without records gives one row with null
-    `values`, and with the reason in `damage` if it could not be read to its end.
-    """
-    for batch in batches:
-        described = batch.drop_columns("file_bytes")
-        for index, file_name in enumerate(batch["file_name"].to_pylist()):
-            records = DECODERS[file_name.rpartition(".")[2]](batch["file_bytes"][index].as_py())
-            try:
-                values = [[record.get(name) for name in fields[file_name]] for record in records]
-                damage = None
-            except _DAMAGE as error:
-                values, damage = [], f"{type(error).__name__}: {error}"
-            column = pa.array(values or [None], pa.list_(pa.string()))
-            yield (
-                described.take(pa.repeat(index, len(column)))
-                .append_column("values", column)
-                .append_column("damage", pa.repeat(pa.scalar(damage, pa.string()), len(column)))
-            )
+
+def _xml_events(stream: pa.NativeFile, events: Sequence[str]) -> Iterator[tuple]:
+    # The parser raises the last two for encodings that it does not know.
+    with _damage(ElementTree.ParseError, LookupError, ValueError):
+        yield from ElementTree.iterparse(stream, events)
+
+
+def _open_archive(stream: pa.NativeFile) -> ZipFile:
+    with _damage(ValueError, NotImplementedError):
+        return ZipFile(io.BytesIO(stream.read()))
+
+
+def _parquet_batches(
+    stream: pa.NativeFile, names: Sequence[str] | None, row_group: int | None
+) -> Iterator[pa.RecordBatch]:
+    with parquet_damage():
+        file, groups = pq.ParquetFile(stream), None if row_group is None else [row_group]
+        columns = names and [name for name in names if name in file.schema_arrow.names]
+        yield from file.iter_batches(_RECORDS_AT_ONCE, groups, columns, use_threads=False)
+
+
+def _parquet_values(
+    stream: pa.NativeFile, names: Sequence[str] | None, row_group: int | None
+) -> Iterator[pa.Array]:
+    """Only the named columns are read, and they stay in Arrow from the file to Spark."""
+    for batch in _parquet_batches(stream, names, row_group):
+        texts = dict(zip(batch.column_names, map(_as_text, batch.columns)))
+        fields, gap = names or list(texts), pa.nulls(len(batch), pa.string())
+        cells = np.arange(len(fields) * len(batch)).reshape(len(fields), len(batch)).T.ravel()
+        values = pa.concat_arrays([gap[:0], *(texts.get(name, gap) for name in fields)]).take(cells)
+        offsets = np.arange(len(batch) + 1) * len(fields)
+        if names:
+            yield pa.ListArray.from_arrays(offsets, values)
+        else:
+            keys = pa.array(fields, pa.string()).take(cells // len(batch))
+            yield pa.MapArray.from_arrays(offsets, keys, values)
+
+
+def _as_text(column: pa.Array) -> pa.Array:
+    """Numbers become text that parses back to the same value, and NaN becomes null."""
+    if pa.types.is_floating(column.type):
+        column = column.cast(pa.float64())
+        column = pc.if_else(pc.is_nan(column), None, column)
+    try:
+        return column.cast(pa.string())
+    except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
+        return pa.array([None if v is None else str(v) for v in column.to_pylist()], pa.string())
 
 
 def _first_sheet(archive: ZipFile) -> tuple[str, list[str]]:
@@ -124,10 +211,17 @@ def _cells(row: ElementTree.Element, shared_strings: Sequence[str]) -> dict[int,
                 cells[position] = _text(content)
             elif tag == "v" and content.text and cell.get("t") != "e":
                 is_shared = cell.get("t") == "s"
-                cells[position] = shared_strings[int(content.text)] if is_shared else content.text
+                cells[position] = _shared(shared_strings, content.text) if is_shared else content.text
     return cells
 
 
+def _shared(strings: Sequence[str], number: str) -> str:
+    try:
+        return strings[int(number)]
+    except (IndexError, ValueError) as error:
+        raise DamagedFile(f"There is no shared string {number}") from error
+
+
 def _column_number(address: str) -> int:
     number = 0
     for letter in address.rstrip("0123456789"):

@@ -5,12 +5,13 @@ The input is a table of whole files with `file_name` and `file_bytes`. Its other
 
 - `status`: `ACCEPTED`, `REJECTED` (a bad line) or `UNREADABLE` (the one row of a bad file).
   A readable file without any record leaves one row with a null status.
-- `values`: an accepted record's fields as text, in the order that its source declares.
+- `key` and `values`: an accepted record's customer key, and its typed columns in the field of
+  `values` that is named after its source.
 - `reason` and `raw`: why a line or file was set aside, and the line itself.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -33,28 +34,74 @@ UNREADABLE = "unreadable"
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "#N/A")
 _FORMATS_WITH_TOKENS = ("csv", "xml", "xlsx")
 
-_RECORD_COLUMNS = ("status", "values", "reason", "raw")
+_RECORD_COLUMNS = ("status", "key", "values", "reason", "raw")
 
 # A field may open with a quoted part, which can span lines and which a cut-off file never closes.
 # A record starts a line that is not blank. Possessive repeats keep long values off the stack.
 _CSV_QUOTED = r'"((?:[^"]++|"")*+)"?'
-_CSV_FIELD = rf"(?:{_CSV_QUOTED})?+(?:[^,\r\n]++|\r(?!\n|\z))*+"
-_CSV_RECORD = rf"(?<![^\n])(?![ \t\r]*+(?:\n|\z)){_CSV_FIELD}(?:,{_CSV_FIELD})*+"
+_CSV_FIELD = rf"(?:{_CSV_QUOTED})?+(?:[^,\r\n]++|\r(?=[^\n]))*+"
+CSV_FIELDS = rf"{_CSV_FIELD}(?:,{_CSV_FIELD})*+"
+_CSV_RECORD = rf"(?<![^\n])(?![ \t\r]*+(?:\n|\z)){CSV_FIELDS}"
+
+_JSON_OPTIONS = {"allowSingleQuotes": "false"}
 
 
 def read_records(files: DataFrame, sources: Sequence[Source] = SOURCES) -> DataFrame:
     """The records of all files that are named after one of the sources."""
-    readers = {_json_records: ["jsonl"], _csv_records: ["csv"], _decoded_records: decoders.DECODERS}
-    # A compact table of files scans as a few tasks, but decoding it is worth every core.
+    return with_types(decode_records(spread(files), sources), sources)
+
+
+def spread(files: DataFrame) -> DataFrame:
+    """A compact table of files scans as a few tasks, but decoding it is worth every core."""
     cores = files.sparkSession.sparkContext.defaultParallelism
-    is_compact = files.rdd.getNumPartitions() < cores / 2
+    return files.repartition(cores) if files.rdd.getNumPartitions() < cores / 2 else files
+
+
+def decode_records(files: DataFrame, sources: Sequence[Source], declared: bool = True) -> DataFrame:
+    """Records without types or `key`. `values` lists the source's `declared` fields as text.
+
+    Otherwise it maps the name of every field that has a value to its text.
+    """
+    readers = {"jsonl": _json_records, "csv": _csv_records}
+    readers |= dict.fromkeys(["xml", "parquet", "xlsx"], _decoded_records)
     parts = []
-    for reader, formats in readers.items():
-        fields = {s.file_name: list(s.fields) for s in sources if s.file_format in formats}
-        if fields:
-            named = files.where(F.col("file_name").isin(*fields))
-            parts.append(reader(named.repartition(cores) if is_compact else named, fields))
-    return union_all(parts)
+    for reader in dict.fromkeys(readers[source.file_format] for source in sources):
+        own = {s.file_name: s for s in sources if readers[s.file_format] is reader}
+        parts.append(reader(files.where(F.col("file_name").isin(*own)), own, declared))
+    records = union_all(parts)
+    if declared:
+        return records
+    with_tokens = [s.file_name for s in sources if s.file_format in _FORMATS_WITH_TOKENS]
+
+    def is_value(_: Column, text: Column) -> Column:
+        return text.isNotNull() & ~(F.col("file_name").isin(with_tokens) & text.isin(*MISSING_TOKENS))
+
+    return records.withColumn("values", F.map_filter("values", is_value))
+
+
+def with_types(records: DataFrame, sources: Sequence[Source]) -> DataFrame:
+    """Give `decode_records` their declared types; a value that does not fit is null."""
+    text, by_source = F.col("values"), []
+    for source in sources:
+        columns = [
+            _typed(F.get(text, index), kind, source.file_format).alias(name)
+            for index, (name, kind) in enumerate(source.columns.items(), start=1)
+        ]
+        is_own = (F.col("file_name") == source.file_name) & text.isNotNull()
+        by_source.append(F.when(is_own, F.struct(columns)).alias(source.name))
+    key = parse_whole(F.get(text, 0), "bigint")
+    return records.withColumns({"key": key, "values": F.struct(by_source)})
+
+
+def run_decoder(files: DataFrame, decoder: Callable, consumed: str, declared: bool) -> DataFrame:
+    """`decode_records` by a function that replaces the column `consumed` with `record_rows`."""
+    kinds = {"values": "array<string>" if declared else "map<string,string>", "damage": "string"}
+    added = {name: F.lit(None).cast(kind) for name, kind in kinds.items()}
+    rows = files.mapInArrow(decoder, files.drop(consumed).withColumns(added).schema)
+    status = F.when(F.col("damage").isNotNull(), UNREADABLE)
+    status = status.when(F.col("values").isNotNull(), ACCEPTED)
+    rows = rows.withColumns({"status": status, "raw": F.lit(None).cast("string")})
+    return rows.withColumnRenamed("damage", "reason")
 
 
 def store_records(records: DataFrame, quarantine_dir: str | None = None) -> DataFrame:
@@ -70,87 +117,85 @@ def store_records(records: DataFrame, quarantine_dir: str | None = None) -> Data
 
 
 def source_rows(records: DataFrame, source: Source, keep: Sequence[str] = ()) -> DataFrame:
-    """A source's accepted records with their declared types; a value that does not fit is null."""
-    typed = []
-    for index, (name, kind) in enumerate(source.fields.items()):
-        typed.append(_typed(F.col("values")[index], kind, source.file_format).alias(name))
+    """A source's accepted records: the columns `keep`, its key and its declared columns."""
     accepted = (F.col("file_name") == source.file_name) & (F.col("status") == ACCEPTED)
-    return records.where(accepted).select(*keep, *typed)
+    key = F.col("key").alias(source.key)
+    return records.where(accepted).select(*keep, key, f"values.{source.name}.*")
 
 
-def join_records(records: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """The full outer join of the six sources' stored records on the customer key."""
-    sources = [source_rows(records, s, within).withColumnRenamed(s.key, KEY) for s in SOURCES]
-    return outer_join(sources, KEY, within)
+def join_records(
+    records: DataFrame, within: Sequence[str] = (), sources: Sequence[Source] = SOURCES
+) -> DataFrame:
+    """The full outer join of the sources' stored records on the customer key."""
+    tables = [source_rows(records, s, within).withColumnRenamed(s.key, KEY) for s in sources]
+    return outer_join(tables, KEY, within)
 
 
 def quarantine(records: DataFrame) -> DataFrame:
     """The rejected records and unreadable files, each with its file's columns and a reason."""
-    return records.where(F.col("status").isin(REJECTED, UNREADABLE)).drop("values")
+    return records.where(F.col("status").isin(REJECTED, UNREADABLE)).drop("key", "values")
 
 
 def file_summaries(records: DataFrame) -> DataFrame:
     """One row per file: `is_readable`, `n_records`, `n_rejected` and `n_null_keys`."""
     status = F.col("status")
-    lacks_key = parse_whole(F.col("values")[0], "bigint").isNull()
     return records.groupBy(*records.drop(*_RECORD_COLUMNS).columns).agg(
         (F.count_if(status == UNREADABLE) == 0).alias("is_readable"),
         F.count_if(status == ACCEPTED).alias("n_records"),
         F.count_if(status == REJECTED).alias("n_rejected"),
-        F.count_if((status == ACCEPTED) & lacks_key).alias("n_null_keys"),
+        F.count_if((status == ACCEPTED) & F.isnull("key")).alias("n_null_keys"),
     )
 
 
-def _json_records(files: DataFrame, fields: dict[str, list[str]]) -> DataFrame:
+def _json_records(files: DataFrame, sources: dict[str, Source], declared: bool) -> DataFrame:
     """Fields are read as text, so that one unfit value does not cost a line its other fields."""
     lines = F.filter(F.split(_file_text(), r"\r?\n"), lambda line: line.rlike(r"\S"))
     rows = _one_row_per_line(files, lines)
-    # Spark ignores whatever follows a first object. Inside an array, that is an error.
-    objects = F.from_json(
-        F.concat(F.lit("["), "_line", F.lit(",null]")),
-        "array<map<string,string>>",
-        {"allowSingleQuotes": "false"},
-    )
+    # Spark ignores whatever follows a first value. So the line is read inside an array, before a
+    # seal that it cannot hold itself: its own hash. Only a whole object lets the parser reach that.
+    seal = F.xxhash64("_line").cast("string")
+    wrapped = F.concat(F.lit("["), "_line", F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    objects = F.from_json(wrapped, "array<map<string,string>>", _JSON_OPTIONS)
     rows = rows.withColumn("_objects", _evaluated_once(objects))
     record = F.get("_objects", 0)
 
     def field(name: Column) -> Column:
-        # A bare Infinity comes back in quotes.
-        is_infinite = record[name].isin('"Infinity"', '"-Infinity"')
-        return F.when(is_infinite, F.replace(record[name], F.lit('"'))).otherwise(record[name])
+        # A bare NaN or Infinity comes back in quotes.
+        text = record[name]
+        number = F.when(text.isin('"Infinity"', '"-Infinity"'), F.replace(text, F.lit('"')))
+        return number.when(text != '"NaN"', text)
 
+    names = _declared_names(sources) if declared else F.array_distinct(F.map_keys(record))
+    values = F.transform(names, field)
     return _classify_lines(
         rows,
-        is_valid=(F.size("_objects") == 2) & record.isNotNull(),
-        values=F.transform(_declared_names(fields), field),
+        is_valid=record.isNotNull() & (F.get("_objects", 1)["seal"] == seal),
+        values=values if declared else F.map_from_arrays(names, values),
         reason="not one JSON object",
     ).drop("_objects")
 
 
-def _csv_records(files: DataFrame, fields: dict[str, list[str]]) -> DataFrame:
+def _csv_records(files: DataFrame, sources: dict[str, Source], declared: bool) -> DataFrame:
     """Spark's CSV reader binds fields by position, but here every file has its own header."""
     files = files.withColumn("_lines", F.regexp_extract_all(_file_text(), F.lit(_CSV_RECORD), 0))
     files = files.withColumn("_header", _csv_fields(F.get("_lines", 0)))
-    positions = F.transform(_declared_names(fields), lambda name: F.array_position("_header", name))
-    files = files.withColumns({"_positions": positions, "_width": F.size("_header")})
+    names = _declared_names(sources) if declared else F.array_distinct("_header")
+    positions = F.transform(names, lambda name: F.array_position("_header", name))
+    files = files.withColumns({"_names": names, "_positions": positions, "_width": F.size("_header")})
     rows = _one_row_per_line(files, F.slice("_lines", 2, F.size("_lines")))
     rows = rows.withColumn("_fields", _evaluated_once(_csv_fields(F.col("_line"))))
+    values = F.transform("_positions", lambda place: F.get("_fields", place.cast("int") - 1))
     return _classify_lines(
         rows,
         is_valid=F.size("_fields") <= F.col("_width"),
-        values=F.transform("_positions", lambda place: F.get("_fields", place.cast("int") - 1)),
+        values=values if declared else F.map_from_arrays("_names", values),
         reason="more fields than the header",
-    ).drop("_lines", "_header", "_positions", "_width", "_fields")
+    ).drop("_lines", "_header", "_names", "_positions", "_width", "_fields")
 
 
-def _decoded_records(files: DataFrame, fields: dict[str, list[str]]) -> DataFrame:
-    added = {"values": F.lit(None).cast("array<string>"), "damage": F.lit(None).cast("string")}
-    schema = files.drop("file_bytes").withColumns(added).schema
-    rows = files.mapInArrow(partial(decoders.decode_files, fields=fields), schema)
-    status = F.when(F.col("damage").isNotNull(), UNREADABLE)
-    status = status.when(F.col("values").isNotNull(), ACCEPTED)
-    rows = rows.withColumns({"status": status, "raw": F.lit(None).cast("string")})
-    return rows.withColumnRenamed("damage", "reason")
+def _decoded_records(files: DataFrame, sources: dict[str, Source], declared: bool) -> DataFrame:
+    decoder = partial(decoders.decode_files, sources=sources, declared=declared)
+    return run_decoder(files, decoder, "file_bytes", declared)
 
 
 def _evaluated_once(value: Column) -> Column:
@@ -162,8 +207,9 @@ def _file_text() -> Column:
     return F.regexp_replace(F.col("file_bytes").cast("string"), r"\A\x{FEFF}", "")
 
 
-def _declared_names(fields: dict[str, list[str]]) -> Column:
-    choices = [F.when(F.col("file_name") == file, F.lit(names)) for file, names in fields.items()]
+def _declared_names(sources: dict[str, Source]) -> Column:
+    file_name = F.col("file_name")
+    choices = [F.when(file_name == name, F.lit(list(s.fields))) for name, s in sources.items()]
     return F.coalesce(*choices)
 
 

@@ -3,13 +3,17 @@
 import itertools
 import math
 from collections import Counter, defaultdict
+from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from riskframe import schema
 from riskframe.operators.frames import small_table
 from riskframe.plans import ingestion
-from riskframe.sources import files, folders
+from riskframe.sources import decoders, files, folders
 from riskframe.storage import Versions
 from tests.helpers import assert_same_rows, rows_of
 from tests.raw_files import parquet_file, read_deliveries, workbook_file
@@ -39,7 +43,7 @@ def test_json_lines(spark):
         "{}",
     ]
     bad = ['{"cust_num": 3', '{"cust_num": 4} x', '{"cust_num": 5},{}']
-    bad += ["[{}]", "7", "null", "{'a': 1}"]
+    bad += ["[{}]", "7", "null", "{'a': 1}", '{"cust_num":1},null] junk', '{},{"seal":"0"}] x']
     content = BOM + "\n".join([*good[:2], "", " \t", *bad, *good[2:]])
     records = records_of(spark, schema.FINANCIAL_RATIOS, content, "", "\n")
     rows = files.source_rows(records, schema.FINANCIAL_RATIOS)
@@ -55,7 +59,7 @@ def test_json_lines(spark):
     )
     assert_same_rows(records.where("status = 'rejected'").select("raw"), [(line,) for line in bad])
     summaries = files.file_summaries(records).drop("file_name")
-    assert_same_rows(summaries, [(0, True, 5, 7, 2), (1, False, 0, 0, 0), (2, True, 0, 0, 0)])
+    assert_same_rows(summaries, [(0, True, 5, 9, 2), (1, False, 0, 0, 0), (2, True, 0, 0, 0)])
 
 
 def test_csv(spark):
@@ -112,6 +116,9 @@ def test_parquet(spark):
     content = parquet_file(
         nested=[[1]] * 4,
         blob=[b"\xff"] * 4,
+        fixed_id=pa.array([b"\xff" * 16] * 4, pa.binary(16)),
+        large_blob=pa.array([b"\xff"] * 4, pa.large_binary()),
+        num_accounts=[b"\xff"] * 4,
         credit_score=scores,
         customer_number=[2**62, 2, 3, None],
     )
@@ -143,9 +150,7 @@ def test_workbook(spark):
     assert unreadable_files(records) == [1, 2, 3]
 
 
-@pytest.mark.parametrize("max_whole_bytes", [folders.MAX_WHOLE_PARQUET_BYTES, 100])
-def test_a_folder_holds_files_or_parts(spark, tmp_path, monkeypatch, max_whole_bytes):
-    monkeypatch.setattr(folders, "MAX_WHOLE_PARQUET_BYTES", max_whole_bytes)
+def test_a_folder_holds_files_or_parts(spark, tmp_path):
     contents = {
         "financial_ratios.jsonl": f'{BOM}{{"cust_num": 1}}\r\n\nbroken\n'.encode(),
         "credit_history.parquet/one": parquet_file(credit_score=[1e-7], customer_number=[1]),
@@ -161,11 +166,67 @@ def test_a_folder_holds_files_or_parts(spark, tmp_path, monkeypatch, max_whole_b
     wide = files.join_records(records).select("customer_id", "credit_score", "age")
     assert_same_rows(wide, [(1, 1e-7, 30), (2, None, 40)])
     assert_same_rows(
-        files.quarantine(records).select("file_name", "raw"),
-        [("financial_ratios.jsonl", "broken"), ("credit_history.parquet", None)],
+        files.quarantine(records).selectExpr("file_name", "raw", "reason = 'absent'"),
+        [
+            ("financial_ratios.jsonl", "broken", False),
+            ("credit_history.parquet", None, False),
+            ("geographic_data.xml", None, True),
+            ("loan_details.xlsx", None, True),
+            ("application_metadata.csv", None, True),
+        ],
     )
 
 
+@pytest.mark.parametrize("padding_bytes", [1, 6 * 1024 * 1024], ids=["tiny", "18 MiB"])
+def test_parquet_files_read_alike_at_every_size(spark, tmp_path, padding_bytes):
+    folder = tmp_path / "with space" / "credit_history.parquet"
+    folder.mkdir(parents=True)
+    padding = [np.random.default_rng(n).bytes(padding_bytes) for n in range(3)]
+    for name, accounts in {"wide": [7, 2**40, None], "text": ["7", "many", None]}.items():
+        table = pa.table({"padding": padding, "customer_number": [1, 2, 3], "num_accounts": accounts})
+        pq.write_table(table, folder / name, row_group_size=1)
+    content = (folder / "wide").read_bytes()
+    (folder / "truncated").write_bytes(content[:-9])
+    page = pq.read_metadata(folder / "wide").row_group(2).column(1).data_page_offset
+    (folder / "bad last group").write_bytes(content[:page] + b"\xff" * 20 + content[page + 20 :])
+
+    records = folders.read_folder(spark, str(folder.parent), [schema.CREDIT_HISTORY])
+    rows = files.source_rows(records, schema.CREDIT_HISTORY).select("customer_number", "num_accounts")
+    assert_same_rows(rows, [(1, 7), (2, None), (3, None)] * 2)
+    names = [path.rpartition("/")[2] for path in unreadable_files(records)]
+    assert names == ["bad%20last%20group", "truncated"]
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 30])
+def test_a_csv_file_is_cut_only_between_records(spark, tmp_path, monkeypatch, piece_bytes):
+    monkeypatch.setattr(folders, "CSV_PIECE_BYTES", piece_bytes)
+    body = '"two\r\nlines, ""é""\n",1\r\n\r\n 5" wide ,2\nplain,3\ntoo,many,4\n"a"b"\n' * 5
+    content = f'{BOM}\n"education",cust_id\r\n{body}"cut\nsho'
+    (tmp_path / "demographics.csv").write_bytes(content.encode())
+    streamed = folders.read_folder(spark, str(tmp_path), [schema.DEMOGRAPHICS]).drop("file_id")
+    whole = records_of(spark, schema.DEMOGRAPHICS, content)
+    assert_same_rows(streamed.dropna(subset="status"), whole.select(streamed.columns))
+
+
+def test_xml_is_streamed_with_any_row_tag_and_late_damage_costs_only_its_file(spark, tmp_path):
+    folder, content = tmp_path / "geographic_data.xml", "<all>" + '<row id="1"/>' * 25_000
+    folder.mkdir()
+    (folder / "whole").write_text(f'{content}<other id="2"/></all>')
+    (folder / "cut").write_text(content)
+    for row_tag, counts in {"row": [(1, 25_000)], None: [(1, 25_000), (2, 1)]}.items():
+        source = replace(schema.GEOGRAPHIC_DATA, row_tag=row_tag)
+        records = folders.read_folder(spark, str(tmp_path), [source])
+        assert_same_rows(files.source_rows(records, source).groupBy("id").count(), counts)
+        assert len(unreadable_files(records)) == 1
+
+
+def test_a_fault_in_a_decoder_is_not_taken_for_damage(monkeypatch):
+    monkeypatch.setattr(decoders, "_as_text", lambda column: int("fault"))
+    stream = pa.BufferReader(parquet_file(customer_number=[1]))
+    with pytest.raises(ValueError, match="fault"):
+        list(decoders.decode(stream, schema.CREDIT_HISTORY, declared=True))
+
+
 def test_a_folder_without_any_source_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         folders.read_folder(spark, str(tmp_path))
