@@ -1,34 +1,70 @@
-"""Predictions as CSV files with the header `customer_id,prob,default`."""
+"""Predictions as CSV files with the header `customer_id,prob,default`.
+
+Each export is a new version in its folder. `CURRENT.json` in that folder always names the files of
+the newest one and repeats its summary, for readers that know nothing of versions.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskframe.schema import KEY
-from riskframe.storage import Versions
+from riskframe.storage import Versions, read_json, write_json
+
+CURRENT = "CURRENT.json"
 
 _SCHEMA = f"{KEY} bigint, prob double, default int"
+_SUMMARY = "_summary.json"
 
 
 def write_predictions(
     predictions: DataFrame, folder: str, split_by: str | None = None, single_file: bool = False
 ) -> str:
-    """Export predictions as the newest version in `folder`, and return where the files lie.
+    """Export predictions with their summary as the newest version in `folder`, and return its path.
 
-    The export replaces the last one for all readers at the moment when it is complete. `split_by`
-    names a text column whose values get a subfolder each. `single_file` writes one file in customer
-    order per (sub)folder; one task then writes it all, so ask for it only for small batches.
+    The export replaces the last one at the moment when it is complete. `split_by` names a text
+    column whose values get a subfolder each. `single_file` writes one file per (sub)folder, in
+    customer order with null keys last; one task then writes it all, so ask for it only for small
+    batches.
     """
-    split = [split_by] if split_by else []
-    rows = predictions.select(*split, KEY, "prob", "default")
+    spark, split = predictions.sparkSession, [split_by] if split_by else []
+    # In a folder's name Spark takes '' for null. So '', and what starts with _, get a _ in front.
+    marked = [F.regexp_replace(name, r"\A(?=_|\z)", "_").alias(name) for name in split]
+    rows = predictions.select(*marked, KEY, "prob", "default")
     if single_file:
-        rows = rows.repartition(*split or [1]).sortWithinPartitions(*split, KEY, "prob")
-    with Versions(rows.sparkSession, folder).writing() as path:
+        order = *split, F.asc_nulls_last(KEY), "prob"
+        rows = rows.repartition(*split or [1]).sortWithinPartitions(*order)
+    with Versions(spark, folder).writing() as path:
         rows.write.partitionBy(*split).csv(path, header=True)
+        summary = _summarize(_read(spark, path, split_by))
+        write_json(spark, f"{path}/{_SUMMARY}", summary)
+    files = "/".join([path.rpartition("/")[2], *[f"{name}=*" for name in split], "*.csv"])
+    write_json(spark, f"{folder}/{CURRENT}", {"files": files, **summary}, replace=True)
     return path
 
 
 def read_predictions(spark: SparkSession, folder: str, split_by: str | None = None) -> DataFrame:
     """The current export in `folder`."""
+    return _read(spark, Versions(spark, folder).latest(), split_by)
+
+
+def read_summary(spark: SparkSession, folder: str) -> dict[str, float | None]:
+    """The current export's `n_scored`, `n_predicted_defaults` and `pct_predicted_defaults`."""
+    return read_json(spark, f"{Versions(spark, folder).latest()}/{_SUMMARY}")
+
+
+def _read(spark: SparkSession, path: str, split_by: str | None) -> DataFrame:
     split = [split_by] if split_by else []
     schema = ", ".join([_SCHEMA, *[f"{name} string" for name in split]])
-    rows = spark.read.csv(Versions(spark, folder).latest(), schema, header=True, mode="FAILFAST")
-    return rows.select(*split, KEY, "prob", "default")
+    rows = spark.read.csv(path, schema, header=True, mode="FAILFAST")
+    unmarked = [F.regexp_replace(name, r"\A_", "").alias(name) for name in split]
+    return rows.select(*unmarked, KEY, "prob", "default")
+
+
+def _summarize(exported: DataFrame) -> dict[str, float | None]:
+    n_scored, n_flagged = F.count("*"), F.count_if(F.col("default") == 1)
+    summary = exported.agg(
+        n_scored.alias("n_scored"),
+        n_flagged.alias("n_predicted_defaults"),
+        F.try_divide(100 * n_flagged, n_scored).alias("pct_predicted_defaults"),
+    )
+    return summary.first().asDict()

@@ -1,7 +1,9 @@
 """Shared storage: checkpoints, working folders, and outputs that appear whole or not at all."""
 
+import atexit
 import json
 import re
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -17,14 +19,18 @@ _COMPLETE = "_COMPLETE"
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder, which goes
+    when Python ends.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if folder is None and context.master.partition("[")[0] != "local":
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="riskframe-"))
+        if folder is None:
+            folder = tempfile.mkdtemp(prefix="riskframe-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -52,10 +58,10 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
-def write_json(spark: SparkSession, path: str, value: Any) -> None:
-    """Write a small value, such as fitted state, to a new file on any Hadoop file system."""
+def write_json(spark: SparkSession, path: str, value: Any, replace: bool = False) -> None:
+    """Write a small value to a file on any Hadoop file system; a new one, unless told otherwise."""
     file_system, location = _locate(spark, path)
-    with closing(file_system.create(location, False)) as stream:
+    with closing(file_system.create(location, replace)) as stream:
         stream.write(json.dumps(value).encode())
 
 
@@ -84,10 +90,11 @@ class Versions:
 
     def complete(self) -> dict[int, str]:
         """The folder of each complete version, by ascending number."""
-        literal_root = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.root)
-        markers = matching_paths(self.spark, f"{literal_root}/v*/{_COMPLETE}")
-        folders = [re.fullmatch(rf"(.*/v(\d+)-\w+)/{_COMPLETE}", marker) for marker in markers]
-        return dict(sorted((int(folder[2]), folder[1]) for folder in folders if folder))
+        return self._find("*")
+
+    def has(self, number: int) -> bool:
+        """Whether that version is complete; this looks into no other."""
+        return bool(self._find(f"{number:08d}-*"))
 
     def latest(self) -> str:
         """The folder of the newest complete version."""
@@ -108,6 +115,12 @@ class Versions:
         yield folder
         write_json(self.spark, f"{folder}/{_COMPLETE}", {"version": number})
 
+    def _find(self, pattern: str) -> dict[int, str]:
+        literal_root = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.root)
+        markers = matching_paths(self.spark, f"{literal_root}/v{pattern}/{_COMPLETE}")
+        folders = [re.fullmatch(rf"(.*/v(\d+)-\w+)/{_COMPLETE}", marker) for marker in markers]
+        return dict(sorted((int(folder[2]), folder[1]) for folder in folders if folder))
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

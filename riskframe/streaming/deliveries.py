@@ -37,7 +37,7 @@ def stream_ingest_deliveries(
     batches = Versions(spark, f"{folder}/batches")
 
     def append(files: DataFrame, batch_id: int) -> None:
-        if batch_id not in batches.complete():
+        if not batches.has(batch_id):
             with batches.writing(batch_id) as path:
                 _write_tables(read_records(files), path)
 
@@ -81,12 +81,12 @@ def stream_score_deliveries(
     predictions = UpsertTable(spark, f"{folder}/predictions", ["delivery_id"])
 
     def rescore(files: DataFrame, batch_id: int) -> None:
-        if batch_id not in batches.complete():
+        if not batches.has(batch_id):
             with batches.writing(batch_id) as path:
                 read_records(files).write.parquet(f"{path}/records")
                 landed = files.select("delivery_id", F.lit(batch_id).alias("batch_id")).distinct()
                 landed.write.parquet(f"{path}/deliveries")
-        if batch_id not in predictions.versions.complete():
+        if not predictions.versions.has(batch_id):
             wide = join_records(_records_of_touched_deliveries(batches, batch_id), ["delivery_id"])
             scored = scorer.score(wide, ["delivery_id", KEY, "credit_score"], threshold)
             predictions.upsert(scored, batch_id)

@@ -1,13 +1,15 @@
+import json
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 
 from riskframe.operators.frames import small_table
 from riskframe.operators.upserts import UpsertTable
 from riskframe.plans.merging import refresh_wide_table, upsert_delivered_credit_history
-from riskframe.sources.predictions import read_predictions, write_predictions
+from riskframe.sources.predictions import CURRENT, read_predictions, read_summary, write_predictions
 from riskframe.sources.tables import TABLE_SCHEMAS
 from riskframe.storage import Versions, shared_folder
 from tests.helpers import assert_matches_sql, assert_same_rows
@@ -30,7 +32,7 @@ def test_a_version_that_fails_midway_never_counts(spark, tmp_path):
         Path(second).mkdir()
         raise InterruptedError
     assert versions.latest().endswith(Path(first).name)
-    assert versions.next_number() == 1
+    assert versions.next_number() == 1 and versions.has(0) and not versions.has(1)
 
 
 def test_upserts_replace_all_rows_of_their_keys_across_full_copies(spark, tmp_path):
@@ -54,6 +56,7 @@ def test_a_replayed_batch_is_skipped_and_a_gap_is_refused(spark, tmp_path):
 def test_an_export_replaces_the_last_one_and_keeps_every_digit(spark, tmp_path):
     schema = "scorecard string, customer_id bigint, prob double, default int"
     rows = [("007", 2**62 + 1, 0.1 + 0.2, 0), ("007", None, 5e-324, 0), ("a/b", 1, 1.0, 1)] * 2
+    rows += [(name, 2, 0.5, 1) for name in ("", None, "_", "__HIVE_DEFAULT_PARTITION__")]
     write_predictions(small_table(spark, [("old", 1, 0.5, 1)], schema), str(tmp_path), "scorecard")
     write_predictions(small_table(spark, rows, schema), str(tmp_path), "scorecard")
     assert_same_rows(read_predictions(spark, str(tmp_path), "scorecard"), rows)
@@ -63,11 +66,22 @@ def test_an_export_replaces_the_last_one_and_keeps_every_digit(spark, tmp_path):
 
 
 def test_a_single_file_is_in_customer_order(spark, tmp_path):
-    rows = [(3, 0.5, 1), (1, 0.25, 0), (2, 0.0, 0)]
+    rows = [(3, 0.5, 1), (None, 0.0, 0), (1, 0.25, 0), (2, 0.0, 0)]
     predictions = small_table(spark, rows, "customer_id bigint, prob double, default int")
     folder = write_predictions(predictions.repartition(3), str(tmp_path), single_file=True)
     (file,) = Path(folder).glob("*.csv")
-    assert file.read_text() == "customer_id,prob,default\n1,0.25,0\n2,0.0,0\n3,0.5,1\n"
+    assert file.read_text() == "customer_id,prob,default\n1,0.25,0\n2,0.0,0\n3,0.5,1\n,0.0,0\n"
+
+
+def test_one_fixed_file_names_the_current_export_and_its_summary(spark, tmp_path):
+    for rows in ([(9, 0.9, 1)], [(1, 0.5, 1), (2, 0.0, 0), (3, 0.0, 0), (4, 0.0, 0)]):
+        predictions = small_table(spark, rows, "customer_id bigint, prob double, default int")
+        write_predictions(predictions, str(tmp_path))
+    current = json.loads((tmp_path / CURRENT).read_text())
+    exported = pd.concat(map(pd.read_csv, tmp_path.glob(current.pop("files"))))
+    assert sorted(exported.customer_id) == [1, 2, 3, 4]
+    summary = {"n_scored": 4, "n_predicted_defaults": 1, "pct_predicted_defaults": 25.0}
+    assert current == read_summary(spark, str(tmp_path)) == summary
 
 
 def test_refreshing_the_wide_table_twice_changes_nothing(spark, odd_tables, tmp_path):
