@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.numbers import finite, nan_to_null
 from riskframe.operators.frames import numeric_values
 from riskframe.operators.lookups import join_null_safe, lookup_table
-from riskframe.operators.ranges import RANGE, cut_points, sum_before, with_range
+from riskframe.operators.ranges import RANGE, cut_points_by_column, sum_before, with_range_by_column
 
 MEDIAN = {"median": 0.5}
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -27,12 +27,12 @@ def exact_quantiles(
 
     Quantiles are linearly interpolated. Null and NaN are skipped; infinities sort at the ends.
 
-    Spark's `percentile` gathers a column's values in one task. This counts the values per range
-    instead, then shuffles and sorts only the ranges in which a quantile lies. It reads `rows` four
-    times, so materialize them first if they are costly.
+    Spark's `percentile` gathers a column's values in one task. This cuts each column into ranges
+    and counts their values instead, then shuffles and sorts only the ranges in which a quantile
+    lies. It reads `rows` four times, so store them first if they are costly.
     """
     values = numeric_values(rows, columns, by).where(nan_to_null(F.col("value")).isNotNull())
-    values = with_range(values, "value", cut_points(rows, *columns))
+    values = with_range_by_column(values, cut_points_by_column(rows, columns))
     group = [*by, "column_name"]
 
     whole = Window.partitionBy(*group)

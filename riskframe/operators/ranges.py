@@ -5,8 +5,9 @@ size; tasks sort only a range, and the few range totals carry the result across
 estimates, but they only balance the work: results are exact wherever they fall.
 """
 
+import json
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
@@ -18,9 +19,10 @@ from riskframe.storage import materialize
 
 RANGE = "_range"
 
-MIN_RANGES = 128
+MIN_RANGES = 160
 
 _SAMPLED_VALUES_PER_RANGE = 64
+_MAX_SAMPLED_VALUES = 8_000_000
 _MAX_SAMPLED_SHARE = 0.2
 
 
@@ -29,18 +31,26 @@ def range_count(rows: DataFrame) -> int:
     return max(MIN_RANGES, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def cut_points(rows: DataFrame, *columns: str) -> list[float]:
-    """Ascending cuts that divide the numeric columns' pooled values into ranges of similar size.
+def cut_points(rows: DataFrame, column: str) -> list[float]:
+    """Ascending cuts that divide a numeric column's values into ranges of similar size.
 
     Like Spark's own range partitioner, this draws them from a sample of bounded size. A value that
     fills several ranges by itself is among them.
     """
-    count, n_values = range_count(rows), rows.count() * len(columns)
-    share = min(_MAX_SAMPLED_SHARE, count * _SAMPLED_VALUES_PER_RANGE / max(1, n_values))
-    sample = rows.select(*columns).sample(share, seed=0).toArrow()
-    values = np.sort(np.concatenate([column.to_numpy() for column in sample.columns]).astype(float))
-    cuts = np.unique(values[:: len(values) // count + 1])
-    return cuts[np.isfinite(cuts)].tolist() or [0.0]
+    return cut_points_by_column(rows, [column])[column]
+
+
+def cut_points_by_column(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[float]]:
+    """The `cut_points` of each column, all from one sample."""
+    count = range_count(rows)
+    n_sampled = min(count * _SAMPLED_VALUES_PER_RANGE, _MAX_SAMPLED_VALUES // len(columns))
+    share = min(_MAX_SAMPLED_SHARE, n_sampled / max(1, rows.count()))
+    sample, cuts = rows.select(*columns).sample(share, seed=0).toArrow(), {}
+    for name, column in zip(columns, sample.columns):
+        values = column.to_numpy().astype(float)
+        values = np.sort(values[np.isfinite(values)])
+        cuts[name] = np.unique(values[:: len(values) // count + 1]).tolist() or [0.0]
+    return cuts
 
 
 def with_range(rows: DataFrame, column: str, cuts: Sequence[float]) -> DataFrame:
@@ -51,6 +61,25 @@ def with_range(rows: DataFrame, column: str, cuts: Sequence[float]) -> DataFrame
     return bucketizer.transform(rows).withColumn(RANGE, F.col(RANGE).cast("int"))
 
 
+def with_range_by_column(values: DataFrame, cuts: Mapping[str, Sequence[float]]) -> DataFrame:
+    """`with_range` for rows of `column_name` and `value`, each column by its own cuts.
+
+    The cuts lie in one array, padded with NaN, which exceeds every number. Each step of the binary
+    search in it is a projection, so that all of it is compiled.
+    """
+    steps = max(map(len, cuts.values())).bit_length()
+    padded = [cut for own in cuts.values() for cut in [*own, *[math.nan] * (2**steps - len(own))]]
+    # One JSON text, which the optimizer folds, is cheaper to hand over than many literals.
+    table = F.from_json(F.lit(json.dumps(padded)), "array<double>")
+    names = F.from_json(F.lit(json.dumps(list(cuts))), "array<string>")
+    first = (F.array_position(names, F.col("column_name")).cast("int") - 1) * 2**steps
+    values, place = values.withColumn(RANGE, first), F.col(RANGE)
+    for step in (2**n for n in reversed(range(steps))):
+        is_beyond = F.get(table, place + step - 1) <= F.col("value")
+        values = values.withColumn(RANGE, place + is_beyond.cast("int") * step)
+    return values.withColumn(RANGE, place % 2**steps)
+
+
 def sum_before(column: str, ordered: WindowSpec) -> Column:
     """The sum of `column` over the earlier rows of a window; 0 for the first row."""
     earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe.operators import quantiles, ranges
-from riskframe.operators.frames import small_table
+from riskframe.operators.frames import numeric_values, small_table
 from riskframe.plans.cleaning import approx_clip_and_fill
 from riskframe.plans.profiles import approx_fences_and_medians
 from riskframe.schema import NUMERIC_COLUMNS, TRAIN
@@ -54,6 +54,16 @@ def test_gaps_are_skipped_and_infinities_sort_at_the_ends(spark):
     )
 
 
+def test_columns_of_different_scales_each_get_small_ranges(spark):
+    columns = {f"x{n}": F.exp(F.randn(n)) * 3.0**n - n for n in range(36)}
+    rows = spark.range(60_000).withColumns(columns)
+    cuts = ranges.cut_points_by_column(rows, list(columns))
+    ranged = ranges.with_range_by_column(numeric_values(rows, columns), cuts)
+    assert ranged.groupBy("column_name", ranges.RANGE).count().agg(F.max("count")).first()[0] < 650
+    last = ranged.where("column_name = 'x35'").toPandas()
+    assert (last[ranges.RANGE] == np.searchsorted(cuts["x35"], last.value, "right")).all()
+
+
 def test_no_rows_give_no_quantiles(spark):
     empty = small_table(spark, [], "x int")
     assert quantiles.exact_quantiles(empty, ["x"], quantiles.MEDIAN).isEmpty()
