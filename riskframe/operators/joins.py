@@ -39,8 +39,11 @@ def outer_join(
     if size == 0:
         joined = _gather(stacked, group, records)
     else:
-        dealt = _deal_into_cells(join_null_safe(stacked, join_side(grids, size), group, "left"))
-        cells = _gather(dealt, [*group, "_cell", "_holders"], records)
+        grids = join_side(grids, size)
+        ordinary = join_null_safe(stacked, grids, group, "anti")
+        dealt = _deal_into_cells(join_null_safe(stacked, grids, group, "inner"))
+        dealt = dealt.select(*stacked.columns, "_cell", "_holders")
+        cells = _gather(union_all([ordinary, dealt]), [*group, "_cell", "_holders"], records)
         # A cell that happened to get no row from a source that holds its key has nothing to emit.
         joined = cells.where("_holders IS NULL OR _holders = size(array_distinct(_rows._source))")
 
@@ -131,20 +134,20 @@ def _hot_grids(counted: DataFrame) -> DataFrame:
 
 
 def _deal_into_cells(rows: DataFrame) -> DataFrame:
-    """Add `_cell` to rows that have their group's grid; it is null outside the hot groups.
+    """Add `_cell` to the rows of hot groups, which have their group's grid.
 
     A row takes one position on its own source's axis and is copied along all other axes, so every
     combination of rows meets in exactly one cell.
     """
     length, stride = "_axes[_source]", "_strides[_source]"
     # Dealing by row number spreads even exact copies; sorting makes a retried task deal alike.
-    content = F.when(F.isnotnull("_cells"), F.xxhash64(F.to_json(F.struct(*rows.columns))))
+    content = F.xxhash64(F.to_json(F.struct(*rows.columns)))
     position = f"pmod(xxhash64(monotonically_increasing_id()), {length})"
     cell = f"(_copy div {stride} * {length} + _position) * {stride} + _copy % {stride}"
     return (
         rows.sortWithinPartitions(content)
         .withColumn("_position", F.expr(position))
-        .withColumn("_copy", F.expr(f"explode_outer(sequence(0, _cells div {length} - 1))"))
+        .withColumn("_copy", F.expr(f"explode(sequence(0, _cells div {length} - 1))"))
         .withColumn("_cell", F.expr(cell))
     )
 

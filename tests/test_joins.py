@@ -93,6 +93,18 @@ def test_six_sources_are_joined_with_one_shuffle(spark):
     assert physical_plan(joined).count("Exchange") == 1
 
 
+def test_only_the_rows_of_hot_keys_are_sorted(spark):
+    keys = spark.range(30_000).selectExpr("if(id < 9000, -1, id) AS k", "id AS x")
+    joined = joins.outer_join([keys, keys.where("k > 0")], "k")
+    sorts, pending = [], [joined._jdf.queryExecution().optimizedPlan()]
+    while pending:
+        node = pending.pop()
+        pending += [node.children().apply(n) for n in range(node.children().size())]
+        if node.nodeName() == "Sort":
+            sorts.append(node.toString())
+    assert len(sorts) == 1 and "Join Inner" in sorts[0] and "Anti" not in sorts[0]
+
+
 def test_latest_row_is_taken_whole_and_ties_go_to_the_greatest_values(spark):
     rows = [(1, 5, None, "new"), (1, 4, 9, "old")]
     rows += [(2, 5, None, "z"), (2, 5, 0, "B"), (2, 5, 0, "a")]
