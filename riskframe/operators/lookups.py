@@ -40,11 +40,14 @@ def lookup_table(table: DataFrame) -> DataFrame:
     return join_side(*store_and_measure(table))
 
 
-def join_null_safe(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def join_null_safe(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, *conditions: Column
+) -> DataFrame:
     """An inner, left, semi or anti join on the columns `on`, in which null matches null."""
     theirs = {name: f"_their_{name}" for name in on}
     matches = [F.col(name).eqNullSafe(F.col(other)) for name, other in theirs.items()]
-    return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
+    joined = rows.join(table.withColumnsRenamed(theirs), [*matches, *conditions], how)
+    return joined.drop(*theirs.values())
 
 
 def _bytes(value: Column, data_type: DataType) -> Column:

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from riskframe.functions import text
 from riskframe.functions.decisions import DEFAULT_THRESHOLD, is_probability
 from riskframe.operators import metrics
+from riskframe.operators.calibration import calibrate, fit_isotonic
 from riskframe.operators.joins import latest_per_key
 from riskframe.operators.lookups import lookup_table
 from riskframe.schema import EXTRACTED_AT, KEY, LOAN_DETAILS, TRAIN
 from riskframe.sources.tables import HOLDOUT_SCORES, read_source, read_table
-from riskframe.storage import materialize
+from riskframe.storage import Versions, materialize, new_folder
 
 SCORECARD = ["scorecard"]
 
@@ -84,6 +85,21 @@ def metrics_by_loan_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.evaluate(scores, [*SCORECARD, "loan_type"]).drop("accuracy")
 
 
+def calibrate_probabilities(
+    spark: SparkSession, data_dir: str, mapping_dir: str | None = None
+) -> DataFrame:
+    """Every logged probability beside the default rate that its scorecard shows at that level.
+
+    The mapping never reverses an order. It becomes the newest version in `mapping_dir`, as a table
+    that `operators.calibration.calibrate` applies to new predictions.
+    """
+    scores = read_table(spark, data_dir, HOLDOUT_SCORES).where(is_probability(F.col("prob")))
+    scores = scores.select(*SCORECARD, KEY, "outcome", "prob")
+    with Versions(spark, mapping_dir or new_folder(spark, "calibration")).writing() as path:
+        fit_isotonic(scores, "outcome", SCORECARD).write.parquet(path)
+    return calibrate(scores, spark.read.parquet(path), SCORECARD)
+
+
 def _usable_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = read_table(spark, data_dir, HOLDOUT_SCORES).withColumnRenamed("outcome", "label")
     return scores.where(F.col("label").isin(0, 1) & is_probability(F.col("prob")))
