@@ -2,15 +2,18 @@
 
 import argparse
 import logging
+import re
 from collections.abc import Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 
 from pyspark.sql import SparkSession
 
 from riskframe.functions.decisions import DEFAULT_THRESHOLD
 from riskframe.model.settings import BoostingSettings
+from riskframe.operators.preprocessing import DEFAULT_RULES, FeatureRules
+from riskframe.operators.sampling import N_FOLDS
 from riskframe.plans import prediction, training
-from riskframe.schema import LABEL
+from riskframe.schema import LABEL, MONEY, SOURCES, Source
 from riskframe.session import session_builder
 
 _REPORT_LINES = 100
@@ -25,21 +28,36 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    folders = arguments.train_dir, arguments.score_dir, arguments.output_dir
-    prediction.train_and_score_from_folders(spark, *folders, _settings(arguments), arguments.label)
+    prediction.train_and_score_from_folders(
+        spark,
+        arguments.train_dir,
+        arguments.score_dir,
+        arguments.output_dir,
+        _settings(arguments),
+        label_field=arguments.label,
+        sources=_sources(arguments),
+        n_folds=arguments.folds,
+        rules=_rules(arguments),
+        threshold=arguments.threshold,
+        single_file=arguments.single_file,
+    )
 
 
 def _train(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    settings, rules = _settings(arguments), _rules(arguments)
     report = training.train_and_evaluate(
-        spark, arguments.data_dir, _settings(arguments), arguments.model_dir
+        spark, arguments.data_dir, settings, arguments.model_dir, arguments.folds, rules
     )
     report.orderBy("metric", "item").show(_REPORT_LINES, truncate=False)
 
 
 def _score(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    prediction.score_with_saved_model(
-        spark, arguments.data_dir, arguments.model_dir, arguments.output_dir, arguments.threshold
-    )
+    folders = arguments.data_dir, arguments.model_dir, arguments.output_dir
+    export = arguments.threshold, arguments.single_file
+    if arguments.raw:
+        prediction.score_folder(spark, *folders, *export, _sources(arguments))
+    else:
+        prediction.score_with_saved_model(spark, *folders, *export)
 
 
 def _settings(arguments: argparse.Namespace) -> BoostingSettings:
@@ -47,31 +65,66 @@ def _settings(arguments: argparse.Namespace) -> BoostingSettings:
     return BoostingSettings(**{name: getattr(arguments, name) for name in names})
 
 
+def _rules(arguments: argparse.Namespace) -> FeatureRules:
+    return FeatureRules(collinear_above=arguments.collinear_above, weak_below=arguments.weak_below)
+
+
+def _sources(arguments: argparse.Namespace) -> list[Source]:
+    sources = {source.name: replace(source, row_tag=arguments.row_tag) for source in SOURCES}
+    for source, name, kind in arguments.column:
+        sources[source] = sources[source].with_columns({name: kind})
+    return list(sources.values())
+
+
+def _column(declaration: str) -> tuple[str, str, str]:
+    sources, kinds = "|".join(source.name for source in SOURCES), f"{MONEY}|double|int|string"
+    match = re.fullmatch(rf"({sources})\.(\w+):({kinds})", declaration)
+    if match is None:
+        raise argparse.ArgumentTypeError(f"expected ({sources}).NAME:({kinds})")
+    return match.groups()
+
+
 def _parser() -> argparse.ArgumentParser:
-    boosting = argparse.ArgumentParser(add_help=False)
-    for field in fields(BoostingSettings):
-        option = f"--{field.name.replace('_', '-')}"
-        boosting.add_argument(option, type=field.type, default=field.default, help="%(default)s")
+    fitting, files, export = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    defaults = {field.name: field.default for field in fields(BoostingSettings)}
+    defaults |= {
+        "folds": N_FOLDS,
+        "collinear_above": DEFAULT_RULES.collinear_above,
+        "weak_below": DEFAULT_RULES.weak_below,
+    }
+    for name, default in defaults.items():
+        option = f"--{name.replace('_', '-')}"
+        fitting.add_argument(option, type=type(default), default=default, help="%(default)s")
+    files.add_argument("--row-tag", help="the tag of the XML records; by default any")
+    files.add_argument(
+        "--column",
+        type=_column,
+        action="append",
+        default=[],
+        help="one more column of a source, such as demographics.region:string",
+    )
+    export.add_argument("--threshold", type=float, default=DEFAULT_THRESHOLD, help="%(default)s")
+    export.add_argument("--single-file", action="store_true", help="one CSV in customer order")
 
     parser = argparse.ArgumentParser(prog="riskframe", description="Predict loan defaults.")
-    commands = parser.add_subparsers(required=True)
+    add_command = parser.add_subparsers(required=True).add_parser
 
-    run = commands.add_parser("run", parents=[boosting], help="train and score from raw files")
+    run = add_command("run", parents=[fitting, files, export], help="train and score from raw files")
     run.add_argument("train_dir", help="folder of labeled source files")
     run.add_argument("score_dir", help="folder of the source files to score")
     run.add_argument("output_dir", help="gets the predictions, report, model and quarantine")
     run.add_argument("--label", default=LABEL, help="the label's name in the files: %(default)s")
     run.set_defaults(command=_run)
 
-    train = commands.add_parser("train", parents=[boosting], help="evaluate and save a model")
+    train = add_command("train", parents=[fitting], help="evaluate and save a model")
     train.add_argument("data_dir", help="folder of the source tables")
     train.add_argument("model_dir", help="gets the model as its newest version")
     train.set_defaults(command=_train)
 
-    score = commands.add_parser("score", help="score the new batch with a saved model")
-    score.add_argument("data_dir", help="folder of the source tables")
+    score = add_command("score", parents=[files, export], help="score a batch with a saved model")
+    score.add_argument("data_dir", help="folder of the source tables, or with --raw of raw files")
     score.add_argument("model_dir", help="where the model was saved")
     score.add_argument("output_dir", help="gets the predictions as CSV")
-    score.add_argument("--threshold", type=float, default=DEFAULT_THRESHOLD, help="%(default)s")
+    score.add_argument("--raw", action="store_true", help="read raw files instead of tables")
     score.set_defaults(command=_score)
     return parser

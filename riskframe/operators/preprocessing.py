@@ -15,15 +15,27 @@ from riskframe.operators.cleaning import (
     repair,
 )
 from riskframe.operators.frames import align, columns_of_type, present
-from riskframe.operators.selection import KEPT, Selection
+from riskframe.operators.selection import COLLINEAR_ABOVE, KEPT, WEAK_BELOW, Selection
 from riskframe.schema import BUNDLE, EXCLUDED_COLUMNS, KEY, LABEL
-from riskframe.storage import materialize, read_json, write_json
+from riskframe.storage import read_json, store_table, write_json
 
 SKIPPED = "skipped"
 
 _STATE_FILE = "preprocessing.json"
 
 
+@dataclass(frozen=True)
+class FeatureRules:
+    """Which columns never become features, and the thresholds of `Selection` for the others."""
+
+    excluded: tuple[str, ...] = EXCLUDED_COLUMNS
+    collinear_above: float = COLLINEAR_ABOVE
+    weak_below: float = WEAK_BELOW
+
+
+DEFAULT_RULES = FeatureRules()
+
+
 @dataclass(frozen=True)
 class Preprocessor:
     """Everything learned from one table that is needed to prepare any other in the same way.
@@ -37,28 +49,27 @@ class Preprocessor:
     fates: dict[str, str]
     categorical: list[str]
     repairs: dict[str, float | None]
+    label_corr: dict[str, float | None]
+    rules: FeatureRules
 
     @classmethod
     def fit(
-        cls,
-        wide: DataFrame,
-        labeled: bool = True,
-        excluded: Sequence[str] = EXCLUDED_COLUMNS,
-        **thresholds: float,
+        cls, wide: DataFrame, labeled: bool = True, rules: FeatureRules = DEFAULT_RULES
     ) -> "Preprocessor":
         """Learn from the numeric and text columns of joined rows, which are read several times.
 
         If the rows are not `labeled`, any label is ignored and no feature is dropped as weak.
-        `thresholds` are those of `Selection`.
         """
         wide = parse_numbers(wide)
-        candidates = wide.drop(KEY, BUNDLE, LABEL, *excluded)
+        candidates = wide.drop(KEY, BUNDLE, LABEL, *rules.excluded)
         numeric = columns_of_type(candidates, NumericType)
         categorical = columns_of_type(candidates, StringType)
 
         cleaner = Cleaner.fit(wide, numeric, LABEL if labeled else None)
-        cleaned = cleaner.transform(wide.drop(*excluded))
-        selection = Selection.fit(cleaned, cleaner, **thresholds)
+        cleaned = cleaner.transform(wide.drop(*rules.excluded))
+        selection = Selection.fit(
+            cleaned, cleaner, collinear_above=rules.collinear_above, weak_below=rules.weak_below
+        )
         selected = selection.drop_weak(selection.drop_collinear(cleaned))
         derived = derived_features(selected.columns)
         # Infinities can survive only in derived features and in columns without fences.
@@ -68,7 +79,8 @@ class Preprocessor:
         fates = {name: KEPT for name in candidates.columns if name in (*numeric, *categorical)}
         fates |= selection.fates()
         fates |= {name: KEPT if name in derived else SKIPPED for name in DERIVED_FEATURES}
-        return cls(cleaner, fates, categorical, repairs)
+        label_corr = {name: selection.label_corr(name) for name in numeric}
+        return cls(cleaner, fates, categorical, repairs, label_corr, rules)
 
     @property
     def features(self) -> list[str]:
@@ -97,7 +109,8 @@ class Preprocessor:
     def load(cls, spark: SparkSession, folder: str) -> "Preprocessor":
         """Read the state that `save` wrote."""
         state = read_json(spark, f"{folder}/{_STATE_FILE}")
-        return cls(**state | {"cleaner": Cleaner(**state["cleaner"])})
+        rules = FeatureRules(**state["rules"] | {"excluded": tuple(state["rules"]["excluded"])})
+        return cls(**state | {"cleaner": Cleaner(**state["cleaner"]), "rules": rules})
 
     def _schema(self, rows: DataFrame, keep: Sequence[str], features: Sequence[str]) -> StructType:
         fields = [rows.schema[name] for name in present(rows, keep)]
@@ -107,8 +120,10 @@ class Preprocessor:
         return StructType(fields)
 
 
-def preprocess(wide: DataFrame, labeled: bool = True) -> tuple[Preprocessor, DataFrame]:
+def preprocess(
+    wide: DataFrame, labeled: bool = True, rules: FeatureRules = DEFAULT_RULES
+) -> tuple[Preprocessor, DataFrame]:
     """Fit a `Preprocessor` on joined rows and apply it to them, computing the rows only once."""
-    wide = materialize(parse_numbers(wide.drop(*EXCLUDED_COLUMNS)))
-    preprocessor = Preprocessor.fit(wide, labeled)
+    wide = store_table(parse_numbers(wide.drop(*rules.excluded)))
+    preprocessor = Preprocessor.fit(wide, labeled, rules)
     return preprocessor, preprocessor.transform(wide, [KEY, LABEL] if labeled else [KEY])

@@ -5,21 +5,28 @@ and a reason, in the newest version of `quarantine_dir`.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe import schema
 from riskframe.schema import BUNDLE, SOURCES, Source
+from riskframe.session import concurrently
 from riskframe.sources.files import (
+    decode_records,
     file_summaries,
     join_records,
     quarantine,
     read_records,
     source_rows,
+    spread,
     store_records,
 )
+from riskframe.sources.inference import describe_fields, typed_rows
 from riskframe.sources.tables import DELIVERED_FILES, read_table
+from riskframe.storage import Versions, materialize, new_folder
 
 
 def scan_jsonl(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
@@ -107,6 +114,34 @@ def validate_deliveries(
     return expected.join(arrived, keys, "left").fillna(0).withColumn("status", status)
 
 
+def infer_source_schemas(
+    spark: SparkSession,
+    data_dir: str,
+    tables_dir: str | None = None,
+    quarantine_dir: str | None = None,
+) -> DataFrame:
+    """Per bundle and file name: every field that the files hold, its counts and its kind.
+
+    Neither columns nor an XML row tag are assumed. The newest version in `tables_dir` gets a table
+    `<bundle>/<source>` with all these fields, each typed by its kind.
+    """
+    files = spread(read_table(spark, data_dir, DELIVERED_FILES))
+    sources = [replace(source, row_tag=None) for source in SOURCES]
+    records = store_records(decode_records(files, sources, declared=False), quarantine_dir)
+    described = materialize(describe_fields(records, [BUNDLE, "file_name"]))
+
+    def deliver(place: tuple[str, Source]) -> None:
+        bundle, source = place
+        is_own = (F.col(BUNDLE) == bundle) & (F.col("file_name") == source.file_name)
+        rows = typed_rows(records.where(is_own), described.where(is_own), source.key)
+        if rows.columns:
+            rows.write.parquet(f"{path}/{bundle}/{source.name}")
+
+    with Versions(spark, tables_dir or new_folder(spark, "inferred")).writing() as path:
+        concurrently(spark, deliver, product((schema.TRAIN, schema.SCORE), sources))
+    return described
+
+
 def scan_source(
     spark: SparkSession,
     data_dir: str,

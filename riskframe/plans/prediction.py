@@ -1,24 +1,30 @@
-"""Jobs that end in a CSV export of predictions, which they return as it reads back."""
+"""Jobs that score new applications. Those that export a CSV return it as it reads back."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.decisions import DEFAULT_THRESHOLD, default_flag, is_probability
+from riskframe.functions.features import DERIVED_FEATURES
 from riskframe.model.scorer import Scorer
 from riskframe.model.settings import DEFAULT_SETTINGS, BoostingSettings
 from riskframe.model.training import train
-from riskframe.operators.metrics import summarize_predictions
-from riskframe.schema import BUNDLE, KEY, LABEL, SCORE, SOURCES, TRAIN
+from riskframe.operators.preprocessing import DEFAULT_RULES, FeatureRules
+from riskframe.operators.sampling import N_FOLDS
+from riskframe.schema import BUNDLE, FEATURES, KEY, LABEL, SCORE, SOURCES, TRAIN, Source
 from riskframe.sources.files import join_records, read_records, store_records
 from riskframe.sources.folders import read_folder
-from riskframe.sources.predictions import read_predictions, write_predictions
+from riskframe.sources.predictions import read_predictions, read_summary, write_predictions
 from riskframe.sources.tables import DELIVERED_FILES, HOLDOUT_SCORES, read_model_inputs, read_table
 from riskframe.storage import Versions, materialize, new_folder
 
 logger = logging.getLogger(__name__)
 
+# Delivered files are screened with more caution than the default threshold has.
+DELIVERY_THRESHOLD = 0.3
+
 
 def train_and_score_from_folders(
     spark: SparkSession,
@@ -26,17 +32,63 @@ def train_and_score_from_folders(
     score_dir: str,
     output_dir: str,
     settings: BoostingSettings = DEFAULT_SETTINGS,
+    *,
     label_field: str = LABEL,
+    sources: Sequence[Source] = SOURCES,
+    n_folds: int = N_FOLDS,
+    rules: FeatureRules = DEFAULT_RULES,
+    threshold: float = DEFAULT_THRESHOLD,
+    single_file: bool = False,
 ) -> DataFrame:
     """The whole run on two folders of raw files: load, evaluate, fit, score and export.
 
-    `label_field` is what the training files call the label. `output_dir` gets the subfolders
-    `predictions`, `report`, `model` and `quarantine`.
+    `label_field` is what the training files call the label. Every column that `sources` declare and
+    `rules` do not exclude can become a feature. `output_dir` gets the subfolders `predictions`,
+    `report`, `model`, `quarantine/train` and `quarantine/score`.
+    """
+    labeled_sources = [source.renamed(LABEL, label_field) for source in sources]
+    training = _load_folder(spark, train_dir, labeled_sources, f"{output_dir}/quarantine/{TRAIN}")
+    batch = _load_folder(spark, score_dir, sources, f"{output_dir}/quarantine/{SCORE}")
+    scorer, report = train(training.withColumnRenamed(label_field, LABEL), settings, n_folds, rules)
+    _publish(scorer, report, output_dir)
+    predictions = scorer.score_by_own_statistics(batch, threshold)
+    return _export(predictions, f"{output_dir}/predictions", single_file)
+
+
+def score_folder(
+    spark: SparkSession,
+    score_dir: str,
+    model_dir: str,
+    output_dir: str,
+    threshold: float = DEFAULT_THRESHOLD,
+    single_file: bool = True,
+    sources: Sequence[Source] = SOURCES,
+) -> DataFrame:
+    """Score a folder of raw files with the scorer in `model_dir`, without any training.
+
+    `output_dir` gets the subfolders `predictions` and `quarantine`. Every row that is returned
+    carries the export's stored summary.
+    """
+    batch = _load_folder(spark, score_dir, sources, f"{output_dir}/quarantine")
+    return _score_and_summarize(batch, model_dir, output_dir, threshold, single_file)
+
+
+def score_files_with_saved_model(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    output_dir: str | None = None,
+    threshold: float = DELIVERY_THRESHOLD,
+) -> DataFrame:
+    """`score_folder` on the delivered files of the new batch, into one file in customer order.
+
+    Only without a `model_dir` is a scorer first trained on the tables and saved.
     """
-    labeled_sources = [source.renamed(LABEL, label_field) for source in SOURCES]
-    training = read_folder(spark, train_dir, labeled_sources).withColumn(BUNDLE, F.lit(TRAIN))
-    batch = read_folder(spark, score_dir).withColumn(BUNDLE, F.lit(SCORE))
-    return _train_and_score(training.unionByName(batch), output_dir, settings)
+    model_dir = model_dir or _new_saved_model(spark, data_dir)
+    output_dir = output_dir or new_folder(spark, "scoring")
+    files = read_table(spark, data_dir, DELIVERED_FILES).where(F.col(BUNDLE) == SCORE)
+    batch = join_records(store_records(read_records(files), f"{output_dir}/quarantine"))
+    return _score_and_summarize(batch, model_dir, output_dir, threshold, single_file=True)
 
 
 def train_and_score_from_files(
@@ -46,8 +98,13 @@ def train_and_score_from_files(
     output_dir: str | None = None,
 ) -> DataFrame:
     """`train_and_score_from_folders` on the two bundles of the delivered files."""
+    output_dir = output_dir or new_folder(spark, "run")
     records = read_records(read_table(spark, data_dir, DELIVERED_FILES))
-    return _train_and_score(records, output_dir or new_folder(spark, "run"), settings)
+    records = store_records(records, f"{output_dir}/quarantine")
+    training, batch = (join_records(records.where(F.col(BUNDLE) == b)) for b in (TRAIN, SCORE))
+    scorer, report = train(training, settings)
+    _publish(scorer, report, output_dir)
+    return _export(scorer.score_by_own_statistics(batch), f"{output_dir}/predictions")
 
 
 def score_batch(
@@ -60,7 +117,7 @@ def score_batch(
     """Fit the final model, and score the new batch as prepared by its own statistics."""
     scorer = Scorer.fit(read_model_inputs(spark, data_dir, TRAIN), settings)
     batch = read_model_inputs(spark, data_dir, SCORE)
-    return _export(scorer.score_by_own_statistics(batch, threshold), output_dir, threshold)
+    return _export(scorer.score_by_own_statistics(batch, threshold), output_dir)
 
 
 def save_final_model(
@@ -79,22 +136,35 @@ def score_with_saved_model(
     model_dir: str | None = None,
     output_dir: str | None = None,
     threshold: float = DEFAULT_THRESHOLD,
+    single_file: bool = False,
 ) -> DataFrame:
     """Score the new batch with the scorer in `model_dir`; also returns each raw `credit_score`.
 
     No customer's score depends on the rest of the batch, and the training data is not read. Only
     without a `model_dir` is a scorer first trained and saved.
     """
-    if model_dir is None:
-        model_dir = new_folder(spark, "model")
-        save_final_model(spark, data_dir, model_dir)
+    scorer = Scorer.load(spark, model_dir or _new_saved_model(spark, data_dir))
     batch = read_model_inputs(spark, data_dir, SCORE)
-    scorer = Scorer.load(spark, model_dir)
     scored = materialize(scorer.score(batch, [KEY, "credit_score"], threshold))
-    _export(scored, output_dir, threshold)
+    _export(scored, output_dir, single_file)
     return scored
 
 
+def explain_predictions(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """For each row of `score_with_saved_model`: what each feature adds to its log-odds.
+
+    `main_reason` names the feature that speaks most against the customer. The effect of a feature
+    that the model does not use is null.
+    """
+    scorer = Scorer.load(spark, model_dir or _new_saved_model(spark, data_dir))
+    explained = scorer.explain(read_model_inputs(spark, data_dir, SCORE), [KEY, "credit_score"])
+    effects = [f"{name}_effect" for name in (*FEATURES, *DERIVED_FEATURES)]
+    unused = {name: F.lit(None).cast("double") for name in effects if name not in explained.columns}
+    return explained.withColumns(unused).select(*explained.drop(*effects).columns, *effects)
+
+
 def export_predictions_csv(
     spark: SparkSession,
     data_dir: str,
@@ -110,24 +180,40 @@ def export_predictions_csv(
     return read_predictions(spark, folder, "scorecard")
 
 
-def _train_and_score(records: DataFrame, output_dir: str, settings: BoostingSettings) -> DataFrame:
-    spark = records.sparkSession
-    records = store_records(records, f"{output_dir}/quarantine")
-    scorer, report = train(join_records(records.where(F.col(BUNDLE) == TRAIN)), settings)
+def _new_saved_model(spark: SparkSession, data_dir: str) -> str:
+    model_dir = new_folder(spark, "model")
+    save_final_model(spark, data_dir, model_dir)
+    return model_dir
+
+
+def _load_folder(
+    spark: SparkSession, folder: str, sources: Sequence[Source], quarantine_dir: str
+) -> DataFrame:
+    records = store_records(read_folder(spark, folder, sources), quarantine_dir)
+    return join_records(records, sources=sources)
+
+
+def _publish(scorer: Scorer, report: DataFrame, output_dir: str) -> None:
+    spark = report.sparkSession
     scorer.save(spark, f"{output_dir}/model")
     with Versions(spark, f"{output_dir}/report").writing() as path:
         report.repartition(1).sortWithinPartitions("metric", "item").write.csv(path, header=True)
     logger.info("Features, class balance and cross-validation are reported in %s", path)
-    batch = join_records(records.where(F.col(BUNDLE) == SCORE))
-    predictions = scorer.score_by_own_statistics(batch)
-    return _export(predictions, f"{output_dir}/predictions", DEFAULT_THRESHOLD)
 
 
-def _export(predictions: DataFrame, output_dir: str | None, threshold: float) -> DataFrame:
+def _score_and_summarize(
+    batch: DataFrame, model_dir: str, output_dir: str, threshold: float, single_file: bool
+) -> DataFrame:
+    spark, folder = batch.sparkSession, f"{output_dir}/predictions"
+    predictions = Scorer.load(spark, model_dir).score(batch, threshold=threshold)
+    exported, summary = _export(predictions, folder, single_file), read_summary(spark, folder)
+    kinds = {"n_scored": "bigint", "n_predicted_defaults": "bigint", "pct_predicted_defaults": "double"}
+    return exported.withColumns({name: F.lit(summary[name]).cast(kinds[name]) for name in kinds})
+
+
+def _export(predictions: DataFrame, output_dir: str | None, single_file: bool = False) -> DataFrame:
     spark = predictions.sparkSession
     folder = output_dir or new_folder(spark, "predictions")
-    path = write_predictions(predictions, folder)
-    exported = read_predictions(spark, folder)
-    summary = summarize_predictions(exported, threshold=threshold).first()
-    logger.info("Exported to %s: %s", path, summary.asDict())
-    return exported
+    path = write_predictions(predictions, folder, single_file=single_file)
+    logger.info("Exported to %s: %s", path, read_summary(spark, folder))
+    return read_predictions(spark, folder)

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from riskframe.plans.prediction import save_final_model
 from riskframe.session import session_builder
-from tests.helpers import ONE_STAGE
+from tests.helpers import FEW_ROUNDS
 from tests.odd_tables import write_odd_tables
 
 
@@ -49,5 +49,5 @@ def model_dir(
 ) -> str:
     """A folder with a small saved scorer."""
     folder = str(tmp_path_factory.mktemp("model"))
-    save_final_model(spark, medium_tables, folder, ONE_STAGE)
+    save_final_model(spark, medium_tables, folder, FEW_ROUNDS)
     return folder

@@ -16,7 +16,7 @@ from riskframe.model.settings import BoostingSettings
 from riskframe.sources.tables import TABLE_SCHEMAS
 
 # For tests of laws that hold at any settings.
-ONE_STAGE = BoostingSettings(rounds=25, learning_rate=0.04, depth=4)
+FEW_ROUNDS = BoostingSettings(rounds=25, learning_rate=0.04, depth=4)
 
 
 def rows_of(table: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:

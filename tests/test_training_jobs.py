@@ -20,7 +20,7 @@ from riskframe.sources.predictions import read_predictions
 from riskframe.sources.tables import read_model_inputs
 from riskframe.storage import Versions
 from tests.helpers import (
-    ONE_STAGE,
+    FEW_ROUNDS,
     assert_same_rows,
     assert_stratified,
     pairwise_auc,
@@ -42,7 +42,16 @@ def kept_features(medium_tables):
 
 @pytest.fixture(scope="module")
 def out_of_fold(spark, medium_tables):
-    return training.cross_validate(spark, medium_tables, ONE_STAGE).toPandas()
+    return training.cross_validate(spark, medium_tables, FEW_ROUNDS).toPandas()
+
+
+def write_folders(data_dir, root):
+    """Each delivered file in a folder of its own, with the label under another name."""
+    for file in pq.read_table(f"{data_dir}/delivered_files.parquet").to_pylist():
+        folder = Path(root, file["bundle"], str(file["file_id"]))
+        folder.mkdir(parents=True)
+        content = file["file_bytes"].replace(b"defaulted", b"default")
+        (folder / file["file_name"]).write_bytes(content)
 
 
 def fold_quality(out_of_fold):
@@ -60,6 +69,7 @@ def test_cross_validation_at_the_default_settings(spark, medium_tables, labeled_
     assert rows.prob.between(0, 1).all() and (rows.pred == (rows.prob > 0.5)).all()
     assert 0.78 < pairwise_auc(rows.label, rows.prob) < 0.95
     assert all(auc > 0.75 for auc, _ in fold_quality(rows).values())
+    assert (rows[rows.label == 1].groupby("fold").pred.sum() > 5).all()
 
 
 def test_resuming_gives_the_result_of_an_uninterrupted_run(spark, medium_tables, out_of_fold):
@@ -68,24 +78,24 @@ def test_resuming_gives_the_result_of_an_uninterrupted_run(spark, medium_tables,
         (fold, 1 if fold <= 2 else 2, *sizes.loc[fold].tolist(), *quality)
         for fold, quality in fold_quality(out_of_fold).items()
     ]
-    assert_same_rows(training.resume_cross_validation(spark, medium_tables, ONE_STAGE), expected)
+    assert_same_rows(training.resume_cross_validation(spark, medium_tables, FEW_ROUNDS), expected)
 
 
 def test_a_half_written_fold_is_redone_and_other_settings_are_refused(spark, tmp_path):
     table = spark.range(60).selectExpr(f"id AS {KEY}", "id / 7 AS x", f"int(id > 40) AS {LABEL}")
 
-    def resume(settings=ONE_STAGE, **options):
+    def resume(settings=FEW_ROUNDS, **options):
         return validation.predict_resumably(table, ["x"], str(tmp_path), settings, 2, **options)
 
     first_sitting = resume(only_folds=[1])
     first_sitting.write.parquet(f"{tmp_path}/folds/v00000002-unfinished")
     assert rows_of(resume().groupBy("fold", "attempt").count()) == [(1, 1, 30), (2, 2, 30)]
     with pytest.raises(ValueError, match="other features or settings"):
-        resume(replace(ONE_STAGE, depth=2))
+        resume(replace(FEW_ROUNDS, depth=2))
 
 
 def test_flipping_a_folds_labels_changes_none_of_its_leak_free_scores(spark, medium_tables):
-    honest = training.cross_validate_leak_free(spark, medium_tables, ONE_STAGE)
+    honest = training.cross_validate_leak_free(spark, medium_tables, FEW_ROUNDS)
     rows = honest.toPandas()
     assert (rows.fold == rows.customer_id.fillna(0) % 5 + 1).all()
     assert 0.75 < pairwise_auc(rows.label, rows.prob) < 0.95
@@ -93,14 +103,14 @@ def test_flipping_a_folds_labels_changes_none_of_its_leak_free_scores(spark, med
     wide = read_model_inputs(spark, medium_tables, TRAIN)
     assert len(rows) == wide.where(F.col(LABEL).isin(0, 1)).count()
     flipped = F.when(fold_of_key(F.col(KEY)) == 2, 1 - F.col(LABEL)).otherwise(F.col(LABEL))
-    tampered = validation.predict_without_leaks(wide.withColumn(LABEL, flipped), ONE_STAGE)
+    tampered = validation.predict_without_leaks(wide.withColumn(LABEL, flipped), FEW_ROUNDS)
     assert_same_rows(*(run.where("fold = 2").select(KEY, "prob") for run in (honest, tampered)))
 
 
 def test_the_report_describes_the_out_of_fold_predictions(
     spark, medium_tables, out_of_fold, kept_features, tmp_path
 ):
-    lines = training.train_and_evaluate(spark, medium_tables, ONE_STAGE, str(tmp_path))
+    lines = training.train_and_evaluate(spark, medium_tables, FEW_ROUNDS, str(tmp_path))
     cells = pd.crosstab(out_of_fold.label, out_of_fold.pred).to_numpy()
     support = cells.sum(axis=1)
     precision, recall = cells.diagonal() / cells.sum(axis=0), cells.diagonal() / support
@@ -121,8 +131,12 @@ def test_the_report_describes_the_out_of_fold_predictions(
     assert_same_rows(lines, [(m, i, float(v)) for m in expected for i, v in expected[m].items()])
 
 
-def test_the_final_model_fits_all_rows_with_lifted_defaults(spark, medium_tables, labeled_keys):
-    fitted = training.fit_final_model(spark, medium_tables, ONE_STAGE)
+def test_the_final_model_fits_all_rows_with_700_distinct_trees(
+    spark, medium_tables, labeled_keys, tmp_path
+):
+    fitted = training.fit_final_model(spark, medium_tables, model_dir=str(tmp_path))
+    trees = Scorer.load(spark, str(tmp_path)).model.booster.trees
+    assert len({tree.splits for tree in trees}) == 700
     assert_same_rows(fitted.select(KEY, "label"), labeled_keys)
     rows = fitted.toPandas()
     assert pairwise_auc(rows.label, rows.prob) > 0.8
@@ -130,7 +144,7 @@ def test_the_final_model_fits_all_rows_with_lifted_defaults(spark, medium_tables
 
 
 def test_importance_ranks_every_kept_feature(spark, medium_tables, kept_features):
-    rows = training.feature_importance(spark, medium_tables, ONE_STAGE).toPandas()
+    rows = training.feature_importance(spark, medium_tables, FEW_ROUNDS).toPandas()
     rows = rows.set_index("feature")
     ranked = rows.sort_values(["importance", "feature"], ascending=[False, True])
     assert ranked.is_categorical.to_dict() == (kept_features == "categorical").to_dict()
@@ -151,14 +165,14 @@ def test_the_curve_ends_fifty_rounds_after_its_best(spark, medium_tables, tmp_pa
 
 
 def test_tuning_marks_the_highest_auc(spark, medium_tables, labeled_keys):
-    trials = training.tune_boosting_settings(spark, medium_tables, ONE_STAGE).toPandas()
+    trials = training.tune_boosting_settings(spark, medium_tables, FEW_ROUNDS).toPandas()
     assert len(trials.groupby(["tree_depth", "learning_rate"])) == trials.auc.nunique() == 4
     assert (trials.n_train + trials.n_validation == len(labeled_keys)).all()
     assert trials.auc[trials.is_best].tolist() == [trials.auc.max()] and trials.auc.min() > 0.75
 
 
 def test_ablation_leaves_out_one_group_at_a_time(spark, medium_tables, kept_features):
-    variants = training.feature_group_ablation(spark, medium_tables, ONE_STAGE).toPandas()
+    variants = training.feature_group_ablation(spark, medium_tables, FEW_ROUNDS).toPandas()
     variants = variants.set_index("variant")
     left_out = {"all": None, "no_derived": "derived", "no_categorical": "categorical"}
     sizes = {variant: (kept_features != kind).sum() for variant, kind in left_out.items()}
@@ -168,7 +182,7 @@ def test_ablation_leaves_out_one_group_at_a_time(spark, medium_tables, kept_feat
 
 
 def test_elimination_drops_the_weakest_until_fifteen_remain(spark, medium_tables, kept_features):
-    steps = training.eliminate_features_by_importance(spark, medium_tables, ONE_STAGE).toPandas()
+    steps = training.eliminate_features_by_importance(spark, medium_tables, FEW_ROUNDS).toPandas()
     remaining = set(kept_features.index)
     for _, step in steps.groupby("step_no"):
         assert set(step.feature) == remaining and step.auc.min() > 0.75
@@ -193,8 +207,38 @@ def test_a_saved_model_scores_each_customer_on_their_own(spark, medium_tables, m
     assert_same_rows(alone, scored.where(is_chosen))
 
 
+def test_effects_add_up_to_the_saved_models_log_odds(spark, medium_tables, model_dir, kept_features):
+    explained = prediction.explain_predictions(spark, medium_tables, model_dir)
+    scored = prediction.score_with_saved_model(spark, medium_tables, model_dir)
+    assert_same_rows(explained.select(KEY, "credit_score", "prob"), scored.drop("default"))
+    rows = explained.toPandas()
+    effects = rows.filter(like="_effect").rename(columns=lambda name: name.removesuffix("_effect"))
+    assert effects.shape[1] == 32 and set(effects.dropna(axis=1)) == set(kept_features.index)
+    assert np.allclose(rows.base_log_odds + effects.sum(axis=1), np.log(rows.prob / (1 - rows.prob)))
+    assert rows.base_log_odds.nunique() == 1 and not effects.num_bankruptcies.any()
+    greatest = effects.sort_index(axis=1).idxmax(axis=1).where(effects.max(axis=1) > 0, None)
+    assert rows.main_reason.tolist() == greatest.tolist() and rows.main_reason.nunique() >= 3
+    low, high = rows.credit_score < 620, rows.credit_score > 780
+    assert effects.credit_score[low].mean() > 0 > effects.credit_score[high].mean()
+
+
+def test_a_saved_model_scores_raw_files_into_one_file(spark, small_tables, model_dir, tmp_path):
+    write_folders(small_tables, tmp_path)
+    folders = [f"{tmp_path}/score/*", model_dir, f"{tmp_path}/out"]
+    cli.main(["score", *folders, "--raw", "--threshold=0.3", "--single-file"])
+    (file,) = tmp_path.glob("out/predictions/*/*.csv")
+
+    scored = prediction.score_files_with_saved_model(spark, small_tables, model_dir)
+    assert_same_rows(scored.select(KEY), load_and_merge_files(spark, small_tables, SCORE).select(KEY))
+    rows = scored.toPandas()
+    pd.testing.assert_frame_equal(rows.iloc[:, :3], pd.read_csv(file), check_dtype=False)
+    flagged = (rows.prob >= 0.3).sum()
+    summary = [len(rows), flagged, 100 * flagged / len(rows)]
+    assert flagged > 0 and (rows.iloc[:, 3:] == summary).all(axis=None)
+
+
 def test_a_batch_is_scored_whole_by_its_own_statistics(spark, medium_tables):
-    scored = prediction.score_batch(spark, medium_tables, ONE_STAGE, threshold=0.3)
+    scored = prediction.score_batch(spark, medium_tables, FEW_ROUNDS, threshold=0.3)
     batch = read_model_inputs(spark, medium_tables, SCORE).select(KEY, "credit_score")
     assert_same_rows(scored.select(KEY), batch.select(KEY))
     rows = scored.join(batch.dropna(), KEY).toPandas()
@@ -213,16 +257,12 @@ def test_the_command_line_trains_and_later_scores(spark, small_tables, tmp_path,
 
 
 def test_the_run_on_folders_equals_the_run_on_delivered_files(spark, small_tables, tmp_path):
-    for file in pq.read_table(f"{small_tables}/delivered_files.parquet").to_pylist():
-        folder = Path(tmp_path, file["bundle"], str(file["file_id"]))
-        folder.mkdir(parents=True)
-        content = file["file_bytes"].replace(b"defaulted", b"default")
-        (folder / file["file_name"]).write_bytes(content)
+    write_folders(small_tables, tmp_path)
     options = ["--rounds=25", "--learning-rate=0.04", "--depth=4", "--label=default"]
     cli.main(["run", f"{tmp_path}/train/*", f"{tmp_path}/score/*", f"{tmp_path}/out", *options])
 
     exported = read_predictions(spark, f"{tmp_path}/out/predictions")
-    from_table = prediction.train_and_score_from_files(spark, small_tables, ONE_STAGE)
+    from_table = prediction.train_and_score_from_files(spark, small_tables, FEW_ROUNDS)
     batch = load_and_merge_files(spark, small_tables, SCORE)
     assert_same_rows(exported, from_table)
     assert_same_rows(exported.select(KEY), batch.select(KEY))
