@@ -37,7 +37,7 @@ _LOCATOR = "struct<file string, row bigint>"
 _DOCUMENTS = f"{DOC_ID} bigint, {TEXT} string"
 _ARRIVALS = f"{DOC_ID} bigint, n_chars int, digest binary, locator {_LOCATOR}, seen_at timestamp"
 _SIGHTINGS = f"{_ARRIVALS}, first_id bigint, first_locator {_LOCATOR}"
-_CHECKED = f"{_SIGHTINGS}, class {_LOCATOR}"
+_CHECKED = f"{_SIGHTINGS}, content string"
 
 
 def normalized(text: Column | str = TEXT) -> Column:
@@ -78,6 +78,7 @@ class ExactDeduplicator:
         are all equal. Other columns of the source are not read, and no files give no rows.
         """
         checked = self._read(_CHECKED, self._checked.complete())
+        checked = checked.withColumn("class", F.struct("first_locator", "content"))
         claim = F.struct(-F.col("n_chars"), F.col(DOC_ID).isNull(), DOC_ID, "locator")
         groups = checked.groupBy("class").agg(F.min(claim).alias("best"), F.count("*").alias("size"))
         alone = F.col("size").isNull()
@@ -132,7 +133,7 @@ class ExactDeduplicator:
         self._run(sink, "state")
 
     def _check_hits(self) -> None:
-        """Give each new row its `class`: the locator of one row with the very same content."""
+        """Store the new rows. Only a hit that proves false keeps its `content`, to be grouped by."""
         done = max(self._checked.complete(), default=-1)
         pending = {n: folder for n, folder in self._sightings.complete().items() if n > done}
         if not pending:
@@ -141,25 +142,21 @@ class ExactDeduplicator:
         firsts = sightings.where("locator IS NULL").select("digest", "first_id", "first_locator")
         arrivals = sightings.where("locator IS NOT NULL").drop("first_id", "first_locator")
         matched = materialize(arrivals.join(lookup_table(firsts.distinct()), "digest"))
-        strays = self._false_hits(matched.where("locator != first_locator"))
-        checked = matched.join(lookup_table(strays), "locator", "left")
+        false_hits = lookup_table(self._false_hits(matched.where("locator != first_locator")))
         with self._checked.writing(max(pending)) as folder:
-            checked.withColumn("class", F.coalesce("class", "first_locator")).write.parquet(folder)
+            matched.join(false_hits, "locator", "left").write.parquet(folder)
 
     def _false_hits(self, hits: DataFrame) -> DataFrame:
-        """The hits whose bytes differ from their first document's, in classes by these bytes."""
+        """The `locator` and `content` of the hits whose bytes differ from their first document's."""
         wanted = hits.select(F.explode(F.array("locator", "first_locator")).alias("locator"))
         contents = materialize(self._fetch(lookup_table(wanted.distinct())))
-        links = hits.select("locator", "first_locator")
         firsts = contents.toDF("first_locator", "first_content")
-        differing = materialize(
-            contents.join(links, "locator")
+        return (
+            contents.join(hits.select("locator", "first_locator"), "locator")
             .join(firsts.hint("merge"), "first_locator")
             .where("content != first_content")
             .select("locator", "content")
         )
-        classes = differing.groupBy("content").agg(F.min("locator").alias("class"))
-        return differing.join(lookup_table(classes), "content").drop("content")
 
     def _fetch(self, locators: DataFrame) -> DataFrame:
         files = locators.select("locator.file").distinct().take(_MAX_NAMED_FILES + 1)
