@@ -4,7 +4,7 @@ Terms are words in lower case and their first letters, which stand in for stems
 Over all terms, cosine measures topic, and a few insults in a long text count for nothing. So, as is
 usual for nearest-neighbour text classifiers (Yang and Pedersen, ICML 1997), the vectors span only
 the terms that mark toxic examples significantly. One more dimension stands for the rest of the text
-and weighs as much as that many different words would together, so that a lone hit in a long text
+and weighs as much as that many ordinary words would together, so that a lone hit in a long text
 lies far from a string of insults.
 
 A text's neighbours vote with weights that fall with their distance. The vote becomes a probability
@@ -35,6 +35,9 @@ STEM_LENGTHS = range(3, 9)
 # The index goes to every executor, so fitting refuses one of more postings (about 40 MB).
 MAX_POSTINGS = 4_000_000
 
+# About how often two words of a text are the same, which sets the length of a text's count vector.
+_SAME_WORD_CHANCE = 0.002
+
 # Added to each distance, so that an identical neighbour has a finite weight.
 _DISTANCE_FLOOR = 0.1
 
@@ -245,7 +248,8 @@ def _unit_vectors(counts: SparseRows, idf: np.ndarray) -> SparseRows:
     lengths = np.diff(counts.offsets)
     kept = (lengths > 1)[counts.owners]
     terms, frequencies, owners = counts.terms[kept], counts.weights[kept], counts.owners[kept]
-    weights = np.where(terms == len(idf) - 1, np.sqrt(frequencies), frequencies) * idf[terms]
+    as_rest = np.sqrt(frequencies * (1 + _SAME_WORD_CHANCE * frequencies))
+    weights = np.where(terms == len(idf) - 1, as_rest, frequencies) * idf[terms]
     norms = np.sqrt(np.bincount(owners, weights**2))
     return SparseRows(offsets_of(lengths * (lengths > 1)), terms, weights / norms[owners])
 
