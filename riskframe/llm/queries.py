@@ -25,6 +25,35 @@ PAGE_RULES = (
     ("block", "com", "/de/"),
 )
 
+# Independent statements of two jobs in DuckDB's SQL, to check the jobs against.
+EXACT_DUPLICATES_SQL = r"""
+WITH contents AS (
+    SELECT doc_id, length(coalesce(text, '')) AS n_chars,
+           regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS content
+    FROM documents
+)
+SELECT doc_id,
+       first_value(doc_id) OVER (PARTITION BY content ORDER BY n_chars DESC, doc_id) AS keep_id,
+       count(*) OVER (PARTITION BY content) AS group_size,
+       doc_id = keep_id AS kept,
+       sha256(content) AS text_sha256
+FROM contents
+"""
+
+URL_VERDICTS_SQL = f"""
+WITH places AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+), rules(verdict, host, path) AS (VALUES {", ".join(map(str, PAGE_RULES))})
+SELECT page_id, p.host, p.path, r.host || r.path AS rule, coalesce(r.verdict, 'allow') AS verdict
+FROM places p
+LEFT JOIN rules r ON ends_with('.' || p.host, '.' || r.host) AND starts_with(p.path, r.path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """One of `documents`, `labels`, `pages` and `conversations`."""
