@@ -19,7 +19,7 @@ import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
 from riskframe.llm.characters import code_points, scramble
-from riskframe.llm.ragged import list_array, offsets_of, ranges
+from riskframe.llm.ragged import list_array, offsets_of, ranges, slices_by_size
 
 WORD_MARK = "▁"
 
@@ -33,6 +33,7 @@ _UNKNOWN_PENALTY = 10.0
 # One more than the largest code point. It ends every string, and no piece holds it.
 _END = 0x110000
 
+_CHARS_AT_ONCE = 100_000
 _REMEMBERED_PAIR_BITS = 21
 
 
@@ -106,7 +107,10 @@ class Lattice:
 
     def encode(self, strings: Sequence[str]) -> pa.ListArray:
         """The ids of each normalized string: a forward pass, then a backtrace from its end."""
-        paths = self.forward(strings)
+        parts = slices_by_size([len(string) + 1 for string in strings], _CHARS_AT_ONCE)
+        return pa.concat_arrays([self._backtrace(self.forward(strings[part])) for part in parts])
+
+    def _backtrace(self, paths: Paths) -> pa.ListArray:
         ends_piece = np.zeros(len(paths.points), bool)
         start, place = paths.offsets[:-1], paths.offsets[1:] - 1
         while len(place):

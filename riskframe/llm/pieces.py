@@ -10,7 +10,7 @@ backtraced on its own. A document of one chunk has no inner boundary and needs o
 import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import batched
+from itertools import batched, chain
 from typing import NamedTuple
 
 import numpy as np
@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from riskframe.llm.columns import DOC_ID, TEXT, text_or_empty, text_slices
+from riskframe.llm.columns import BATCH_BYTES, DOC_ID, TEXT, text_or_empty, text_slices
 from riskframe.llm.lattice import WORD_MARK, Lattice
-from riskframe.llm.ragged import list_array, offsets_of
+from riskframe.llm.ragged import list_array, offsets_of, slices_by_size
 from riskframe.llm.word_cache import WORD_BATCH_BYTES, WordCache, once_per_worker
 from riskframe.operators.lookups import lookup_table
 from riskframe.storage import read_bytes, store_table
@@ -35,7 +35,8 @@ _CHUNKS = f"{DOC_ID} bigint, row bigint, chunk bigint, {TEXT} string, start bigi
 _TRANSFERS = "row bigint, chunk bigint, weights array<double>, overhangs array<bigint>"
 _SHIFTS = "row bigint, chunk bigint, start_shift bigint, end_shift bigint"
 
-_CHUNKS_AT_ONCE = 64
+# A forward pass takes about this many characters, each once for every state that it starts in.
+_CHARS_AT_ONCE = 32_768
 
 _WORD_START = re.compile(r"(?<=[^ ]) ")
 
@@ -47,6 +48,14 @@ class _State(NamedTuple):
     overhang: int
 
 
+class _Chunk(NamedTuple):
+    """The chunk is `text[start:end]`; the rest of the text belongs to its neighbours."""
+
+    text: str
+    start: int
+    end: int
+
+
 class _Encoder:
     """The work on single chunks, as one Python worker does it."""
 
@@ -54,16 +63,20 @@ class _Encoder:
         self.lattice = Lattice(model)
         self._cache = WordCache(self.lattice.encode)
 
-    def transfer(self, text: str, start: int, end: int) -> tuple[np.ndarray, list[int]]:
-        """The matrix of the chunk `text[start:end]`, up to a constant, and its exits' overhangs."""
-        entries, exits = self._states(text, start), self._states(text, end)
-        short = self._without_middle(text, start, end)
-        strings = [short[start + entry.overhang :] for entry in entries]
-        paths = self.lattice.forward(strings, [entry.piece for entry in entries])
-        pieces, overhangs = np.array(exits).T
-        places = paths.offsets[1:, None] - 1 - (len(text) - end) + overhangs
-        matrix = np.where(paths.last[places] == pieces, paths.weight[places], -np.inf)
-        return matrix, overhangs.tolist()
+    def transfers(self, chunks: Sequence[_Chunk]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each chunk's matrix, and the overhangs of the states at its end."""
+        entries = [self._states(text, start) for text, start, _ in chunks]
+        strings = [
+            chunk.text[chunk.start + state.overhang :]
+            for chunk, states in zip(chunks, entries)
+            for state in states
+        ]
+        paths = self.lattice.forward(strings, [state.piece for state in chain(*entries)])
+        string_ends = np.split(paths.offsets[1:] - 1, np.cumsum([len(own) for own in entries]))
+        for (text, _, end), ends in zip(chunks, string_ends):
+            pieces, overhangs = np.array(self._states(text, end)).T
+            places = ends[:, None] - (len(text) - end) + overhangs
+            yield np.where(paths.last[places] == pieces, paths.weight[places], -np.inf), overhangs
 
     def backtrace(self, strings: list[str]) -> pa.ListArray:
         """The ids of normalized strings that begin and end between two pieces."""
@@ -71,6 +84,16 @@ class _Encoder:
             return self.lattice.encode(strings)
         return self._cache.encode(_split_before_spaces(strings))
 
+    def without_middle(self, chunk: _Chunk) -> _Chunk:
+        """Drop the whole words inside a chunk: all paths cross them alike, at the same weight."""
+        text, start, end = chunk
+        low, high = start + self.lattice.longest, max(0, end - self.lattice.longest)
+        first = _WORD_START.search(text, low, high)
+        if first is None or not self.lattice.words_stand_alone:
+            return chunk
+        last = len(text[: text.rindex(" ", low, high)].rstrip(" "))
+        return _Chunk(text[: first.start()] + text[last:], start, end - last + first.start())
+
     def _states(self, text: str, boundary: int) -> list[_State]:
         piece_ids, longest = self.lattice.piece_ids, self.lattice.longest
         states = [
@@ -83,15 +106,6 @@ class _Encoder:
             states.append(_State(self.lattice.unknown, 0))
         return states
 
-    def _without_middle(self, text: str, start: int, end: int) -> str:
-        """Drop the whole words inside a chunk: all paths cross them alike, at the same weight."""
-        low, high = start + self.lattice.longest, max(0, end - self.lattice.longest)
-        first = _WORD_START.search(text, low, high)
-        if first is None or not self.lattice.words_stand_alone:
-            return text
-        last = len(text[: text.rindex(" ", low, high)].rstrip(" "))
-        return text[: first.start()] + text[last:]
-
 
 def encode(documents: DataFrame, model_file: str, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     """One row of `doc_id` and `ids` per input row, with the ids that `sentencepiece` gives.
@@ -128,7 +142,8 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     decoder = once_per_worker(spark, _Decoder, read_bytes(spark, model_file))
 
     def decode_batch(ids: pa.Array) -> pa.Array:
-        return decoder().decode(ids)
+        parts = slices_by_size(ids.value_lengths().fill_null(0).to_numpy(), BATCH_BYTES)
+        return pa.concat_arrays([decoder().decode(ids[part]) for part in parts])
 
     return encoded.withColumn(TEXT, F.arrow_udf(decode_batch, "string")(IDS))
 
@@ -206,12 +221,12 @@ def _transfers(
     batches: Iterator[pa.RecordBatch], encoder: Callable[[], _Encoder]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, len(batch), _CHUNKS_AT_ONCE):
-            chunks = batch.slice(start, _CHUNKS_AT_ONCE)
-            arguments = chunks.select([TEXT, "start", "end"]).to_pylist()
-            matrices, overhangs = zip(*(encoder().transfer(**chunk) for chunk in arguments))
+        rows = zip(*batch.select(_Chunk._fields).columns)
+        chunks = [encoder().without_middle(_Chunk(*(cell.as_py() for cell in row))) for row in rows]
+        for part in slices_by_size([len(chunk.text) for chunk in chunks], _CHARS_AT_ONCE):
+            matrices, overhangs = zip(*encoder().transfers(chunks[part]))
             yield (
-                chunks.select(["row", "chunk"])
+                batch.select(["row", "chunk"])[part]
                 .append_column("weights", pa.array([matrix.ravel() for matrix in matrices]))
                 .append_column("overhangs", pa.array(overhangs))
             )

@@ -28,7 +28,7 @@ def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def slices_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+def slices_by_size(sizes: Sequence[int] | np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes add up to at most `limit`; a larger item stands alone."""
     offsets, start = offsets_of(sizes), 0
     while start < len(sizes):
