@@ -4,16 +4,22 @@ from collections import deque
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.columns import DOC_ID, TEXT, text_or_empty
+from riskframe.llm.characters import Characters, RollingHash, scramble
+from riskframe.llm.columns import DOC_ID, TEXT, map_texts, text_or_empty
+from riskframe.llm.ragged import list_array, offsets_of, ranges, runs
 from riskframe.storage import materialize
 
 LABEL = "label"
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
+_PHRASE_WORDS = 5
+_MARKS = 4
+
 _REMEMBERED_STEPS = 10
 
 
@@ -29,14 +35,29 @@ def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
 def labelled_texts(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """At most `limit` stored rows of `doc_id`, `text` and `label`, to fit a classifier on.
 
-    Labels other than 0 and 1 are ignored, as are those without a document. Copies of a text with
-    the same label count once, and so does an id that several documents share.
+    Labels other than 0 and 1 are ignored, as are those without a document. An id that several
+    documents share counts once.
     """
     known = labels.select(DOC_ID, F.col(LABEL).cast("int")).where(F.col(LABEL).isin(0, 1))
     texts = documents.select(DOC_ID, text_or_empty().alias(TEXT))
     chosen = texts.join(F.broadcast(bounded_sample(known, limit)), DOC_ID)
-    one_per_id = chosen.groupBy(DOC_ID, LABEL).agg(F.min(TEXT).alias(TEXT))
-    return materialize(one_per_id.groupBy(TEXT, LABEL).agg(F.min(DOC_ID).alias(DOC_ID)))
+    return materialize(chosen.groupBy(DOC_ID, LABEL).agg(F.min(TEXT).alias(TEXT)))
+
+
+def independent_examples(examples: DataFrame) -> DataFrame:
+    """`labelled_texts` without most of those that copy another one of their label, or nearly so.
+
+    A text that comes a thousand times is one piece of evidence. Counted each time, all its words
+    would seem to explain its label.
+    """
+    rank = F.struct(F.xxhash64(TEXT), DOC_ID).alias("rank")
+    marks = map_texts(TEXT, _likeness_marks, "array<bigint>").alias("marks")
+    marked = materialize(examples.select(DOC_ID, LABEL, rank, marks))
+    marked = marked.withColumn("mark", F.explode("marks"))
+    # Both broadcasts are bounded by the number of examples.
+    firsts = F.broadcast(marked.groupBy(LABEL, "mark").agg(F.min("rank").alias("first")))
+    later = marked.join(firsts, [LABEL, "mark"]).where("rank != first").select(DOC_ID, LABEL)
+    return examples.join(F.broadcast(materialize(later)), [DOC_ID, LABEL], "anti")
 
 
 def logistic(margins: np.ndarray) -> np.ndarray:
@@ -73,26 +94,46 @@ def minimize(objective: Objective, start: np.ndarray, max_steps: int = 200) -> n
     for _ in range(max_steps):
         step = -_apply_inverse_curvature(gradient, history)
         new_value, new_gradient = objective(point + step)
-        while new_value > value + 1e-4 * (gradient @ step) and np.abs(step).max() > 1e-12:
+        while new_value > value + 1e-4 * _dot(gradient, step) and np.abs(step).max() > 1e-12:
             step = step / 2
             new_value, new_gradient = objective(point + step)
         change = new_gradient - gradient
-        if value - new_value <= 1e-9 * max(1.0, abs(value)) or step @ change <= 0:
+        if value - new_value <= 1e-9 * max(1.0, abs(value)) or _dot(step, change) <= 0:
             break
         history.append((step, change))
         point, value, gradient = point + step, new_value, new_gradient
     return point
 
 
+def _likeness_marks(texts: list[str]) -> pa.Array:
+    """Per text, sums of two least phrase hashes. Texts that share most phrases share some mark."""
+    characters = Characters([text + " ." * _PHRASE_WORDS for text in texts])
+    starts, ends = runs(characters.translate(str.isspace) == 0)
+    n_words = characters.count_per_text(starts)
+    firsts = ranges(offsets_of(n_words)[:-1], n_words - _PHRASE_WORDS + 1)
+    hashes = RollingHash(characters.points).of(starts[firsts], ends[firsts + _PHRASE_WORDS - 1])
+    bounds, marks = offsets_of(n_words - _PHRASE_WORDS + 1)[:-1], []
+    for _ in range(2 * _MARKS):
+        hashes = scramble(hashes)
+        marks.append(np.minimum.reduceat(hashes, bounds))
+    pairs = np.column_stack(marks).reshape(-1, 2).sum(axis=1)
+    return list_array(np.arange(len(texts) + 1) * _MARKS, pairs.view(np.int64))
+
+
+def _dot(a: np.ndarray, b: np.ndarray) -> float:
+    """Not `a @ b`, for which NumPy wakes threads that cost more than they save."""
+    return float(np.sum(a * b))
+
+
 def _apply_inverse_curvature(gradient: np.ndarray, history: deque) -> np.ndarray:
     if not history:
         return gradient / max(1.0, np.linalg.norm(gradient))
     direction, shares = gradient.copy(), []
     for step, change in reversed(history):
-        shares.append(step @ direction / (step @ change))
+        shares.append(_dot(step, direction) / _dot(step, change))
         direction -= shares[-1] * change
     step, change = history[-1]
-    direction *= step @ change / (change @ change)
+    direction *= _dot(step, change) / _dot(change, change)
     for step, change in history:
-        direction += (shares.pop() - change @ direction / (step @ change)) * step
+        direction += (shares.pop() - _dot(change, direction) / _dot(step, change)) * step
     return direction

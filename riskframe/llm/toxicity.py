@@ -24,7 +24,13 @@ from pyspark.sql import functions as F
 from riskframe.llm.block_max import BlockMaxIndex, SparseRows
 from riskframe.llm.characters import Characters, RollingHash, repeats_within_text
 from riskframe.llm.columns import DOC_ID, TEXT, map_texts, text_slices, with_fields
-from riskframe.llm.learning import LABEL, fit_calibration, labelled_texts, logistic
+from riskframe.llm.learning import (
+    LABEL,
+    fit_calibration,
+    independent_examples,
+    labelled_texts,
+    logistic,
+)
 from riskframe.llm.ragged import list_array, offsets_of, owners_of, runs
 from riskframe.storage import materialize
 
@@ -91,7 +97,7 @@ class ToxicityModel:
         If no term is significant, every text scores about the toxic share of the examples. Without
         any example, nothing speaks against a text and it scores below `THRESHOLD`.
         """
-        examples = labelled_texts(documents, labels, settings.max_examples)
+        examples = independent_examples(labelled_texts(documents, labels, settings.max_examples))
         vocabulary = _select_terms(examples, settings)
         idf = _inverse_document_frequencies(documents, vocabulary)
         ids, toxic, counts = _collect_counts(examples, vocabulary)

@@ -43,7 +43,8 @@ def model(spark):
 def test_the_search_equals_brute_force_ties_included(n_indexed):
     chance = np.random.default_rng(n_indexed)
     indexed, queries = (
-        chance.integers(1, 4, (n, 30)) * (chance.random((n, 30)) < 0.08) / 4 for n in (n_indexed, 200)
+        chance.integers(1, 4, (n, 30)) * (chance.random((n, 30)) < 0.08) / 4
+        for n in (n_indexed, 200)
     )
     rows, scores = BlockMaxIndex.build(sparse(indexed), 30).search(sparse(queries), 7)
     for found, found_scores, exact in zip(rows, scores, queries @ indexed.T):
@@ -106,6 +107,16 @@ def test_the_examples_are_bounded(spark):
     assert 5 < len(ToxicityModel.fit(corpus, known, ToxicitySettings(max_examples=100)).labels) < 40
 
 
+def test_many_near_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(spark):
+    harmless = prose(500, 1000)
+    rows = [(n, text_of(n)) for n in range(300)]
+    rows += [(5 * n, f"{harmless} snarkface {n}") for n in range(100, 400)]
+    known = labels(spark, [(n, int(n % 5 == 0)) for n, _ in rows])
+    fitted = ToxicityModel.fit(documents(spark, rows), known, ToxicitySettings(max_terms=50))
+    batch = documents(spark, [(1, harmless), (2, text_of(305))])
+    assert [row.doc_id for row in fitted.drop_toxic(batch).collect()] == [1]
+
+
 def test_held_out_accuracy_on_the_corpus(spark, large_tables):
     scores = toxicity_scores(spark, large_tables).where("held_out")
     rows = scores.join(read_corpus_table(spark, large_tables, "labels"), "doc_id").toPandas()
