@@ -4,7 +4,7 @@ Sequences lie end to end in one array, and every step advances all of them at on
 background: a sequence is scored as if that tag stood before and after it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -15,52 +15,60 @@ BACKGROUND = 0
 
 
 def fit(
-    features: np.ndarray,
+    views: Sequence[np.ndarray],
+    traits: np.ndarray,
     tags: np.ndarray,
     lengths: np.ndarray,
-    shape: tuple[int, int],
     l2: float,
     margin: float = 0.0,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The weights by feature and tag, and the transitions, of the highest penalized likelihood.
+    """The weights by view, trait and tag, and the transitions, of the best penalized likelihood.
 
-    `features` holds the same number of feature ids for each token, where id 0 stands for none and
-    keeps the weight 0. `shape` is that of the weights. No sequence may be empty.
+    Each view gives every token a type, such as that of the token before it. Row `t` of `traits`
+    numbers the traits of type `t`; 0 stands for none and keeps the weight 0. No sequence is empty.
 
     While training, wrong tags on background tokens get a head start of `margin`, which the model
     learns to beat (Gimpel and Smith, "Softmax-Margin CRFs", 2010). It then raises few false alarms
     on text with far more background than its examples have.
     """
-    n_features, n_tags = shape
+    n_traits, n_tags = traits.max() + 1, tags.max() + 1
     observed = np.eye(n_tags)[tags]
     head_start = margin * np.outer(tags == BACKGROUND, np.arange(n_tags) != BACKGROUND)
     padded = np.insert(tags, offsets_of(lengths), BACKGROUND)
     observed_moves = np.zeros((n_tags, n_tags))
     np.add.at(observed_moves, (padded[:-1], padded[1:]), 1)
-    # Tokens with the same features have the same emissions, which are computed once.
-    distinct, which = np.unique(features, axis=0, return_inverse=True)
+
+    def unpack(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        transitions, weights = np.split(parameters.reshape(-1, n_tags), [n_tags])
+        return weights.reshape(len(views), n_traits, n_tags), transitions
+
+    def by_trait(by_token: np.ndarray, types: np.ndarray) -> np.ndarray:
+        by_type = _sum_rows(by_token, types, len(traits))
+        return sum(_sum_rows(by_type, column, n_traits) for column in traits.T)
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, transitions = np.split(parameters.reshape(-1, n_tags), [n_features])
-        emissions = sum(weights[column] for column in distinct.T)[which]
-        favoured = emissions + head_start
-        log_total, expected, expected_moves = forward_backward(favoured, transitions, lengths)
-        score = np.sum(observed * emissions) + np.sum(observed_moves * transitions)
-        surplus = _sum_rows(expected - observed, which, len(distinct))
-        by_feature = sum(_sum_rows(surplus, column, n_features) for column in distinct.T)
-        by_feature[0] = 0.0
-        gradient = np.vstack([by_feature, expected_moves - observed_moves]).ravel()
-        return log_total - score + l2 / 2 * parameters @ parameters, gradient + l2 * parameters
-
-    fitted = minimize(objective, np.zeros((n_features + n_tags) * n_tags), max_steps=60)
-    weights, transitions = np.split(fitted.reshape(-1, n_tags), [n_features])
-    return weights, transitions
+        weights, transitions = unpack(parameters)
+        scores = emissions_of(weights[:, traits].sum(axis=2), views)
+        log_total, expected, moves = forward_backward(scores + head_start, transitions, lengths)
+        loss = log_total - np.sum(observed * scores) - np.sum(observed_moves * transitions)
+        by_weight = np.array([by_trait(expected - observed, types) for types in views])
+        by_weight[:, 0] = 0.0
+        gradient = np.r_[(moves - observed_moves).ravel(), by_weight.ravel()]
+        return loss + l2 / 2 * np.sum(parameters**2), gradient + l2 * parameters
+
+    start = np.zeros((n_tags + len(views) * n_traits) * n_tags)
+    return unpack(minimize(objective, start, max_steps=60))
+
+
+def emissions_of(by_type: np.ndarray, views: Sequence[np.ndarray]) -> np.ndarray:
+    """Each token's score for each tag, given the summed weights by view, type and tag."""
+    return sum(table.take(types, axis=0) for table, types in zip(by_type, views))
 
 
 def forward_backward(
     emissions: np.ndarray, transitions: np.ndarray, lengths: np.ndarray
 ) -> tuple[float, np.ndarray, np.ndarray]:
-    """The summed log partition function, each token's tag probabilities, and expected transitions."""
+    """The log partition function, each token's tag probabilities, and the expected transitions."""
     peaks = emissions.max(axis=1, keepdims=True)
     local, moves = np.exp(emissions - peaks), np.exp(transitions)
     steps, last = list(_steps(lengths)), offsets_of(lengths)[1:] - 1

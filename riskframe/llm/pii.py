@@ -1,7 +1,7 @@
 """Finding and redacting personal data.
 
 Four kinds have a fixed syntax and are found by patterns with checks: `email`, `ip`, `card` and
-`phone`. A trained `SpanTagger` adds what only shape and context reveal, such as names and addresses.
+`phone`. A trained `SpanTagger` adds what only shape and context reveal, such as names.
 """
 
 import re
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.columns import TEXT, map_texts
-from riskframe.llm.span_tagger import Span, SpanTagger
+from riskframe.llm.span_tagger import Span, SpanTagger, is_checked_number
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 
@@ -53,7 +53,7 @@ def redact_personal_data(documents: DataFrame, tagger: SpanTagger) -> DataFrame:
 
 
 def pattern_spans(text: str) -> list[Span]:
-    """Per kind, the leftmost matches that do not overlap, without those that fail the kind's check."""
+    """Per kind, the leftmost matches that do not overlap, without those that fail its check."""
     checks = ("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)
     spans = list(_emails(text))
     for kind, pattern, is_valid in checks:
@@ -77,10 +77,7 @@ def _is_ip(match: str) -> bool:
 
 
 def _is_card(match: str) -> bool:
-    """13 to 19 digits that pass the Luhn check."""
-    digits = match.replace(" ", "").replace("-", "")
-    weighted = (int(digit) * (1 + place % 2) for place, digit in enumerate(reversed(digits)))
-    return 13 <= len(digits) <= 19 and sum(sum(divmod(value, 10)) for value in weighted) % 10 == 0
+    return is_checked_number(match.replace(" ", "").replace("-", ""))
 
 
 def _is_phone(match: str) -> bool:

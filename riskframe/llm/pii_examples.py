@@ -10,11 +10,12 @@ from random import Random
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.llm.columns import TEXT
-from riskframe.llm.span_tagger import SPANS, Span
+from riskframe.llm.span_tagger import SPANS, Span, is_checked_number
 from riskframe.operators.frames import small_table
 
-# In a form, [...] encloses the personal data and {a|b} is a choice. <N> is a name, <w> a word, <n> a
-# number, and <3d> three digits; likewise X for capitals, x small letters, h hex and a alphanumerics.
+# In a form, [...] encloses the personal data and {a|b} is a choice. <N> is a name, <w> a word, <n>
+# a number, <c> one with a valid check digit and <i> one with an invalid one. <3d> is three digits;
+# likewise X gives capitals, x small letters, h hex digits and a alphanumerics.
 FORMS = {
     "name": [
         "{Mr.|Mrs.|Ms.|Dr.|Prof.|Herr|Frau|Mme|Sr.|Sra.} [{<N>|<N> <N>}]",
@@ -38,9 +39,11 @@ FORMS = {
     "account": [
         "{IBAN |account ||}[{<2X><20d>|<2X><2d> <4d> <4d> <4d> <4d> <2d>|<2X><2d><4X><14d>}]",
         "{account|account number|card|card number} [{<10d>|<12d>|<16d>}]",
+        "{<i> |<n> |<n>.<n>.<n>.<n> |<3d>-<4d> ||}[<c>]{ <i>| <n>.<n>.<n>.<n>||}",
     ],
     "secret": [
         "{token|secret|password|api_key|key}{ =|:} {\"[<40h>]\"|'[<32a>]'|[<32h>]|[<24a>]}",
+        "{token|secret|api_key} = {\"[<40h>]\"|\"[<64h>]\"|\"[<48a>]\"|[<40a>]}",
         "{password|password is|password:|passphrase} [{<N><3d>|<w><2d>|<w>_<4d>}]",
     ],
     "spelled_email": [
@@ -63,7 +66,7 @@ LOOK_ALIKE_FORMS = [
     "{<2X>|<4X> <3X> <6X>|<5X>! <2X>!|<w> | <N> | <w>|<w>*** <N>%%%|(<w>)|\"<N> <w>\"|<w>: <N>}",
     "{<n>|<4d>|<n>%|$<n>.<2d>|<1d>.<2d>.<1d>|<n>,<3d>|<2d>:<2d>|<4d>-<4d>|<n> <N>|<4d> <N> <N>}",
     "{on |in |}{<2d>/<2d>/<4d>|<4d>-<2d>-<2d>|<2d>.<2d>.<4d>}",
-    "{order |item |number |||}{<6d>|<9d>|<10d>|<13d>|<16d>|<n> <n> <n>|<1X><2d>}",
+    "{order |item |number |||}{<6d>|<9d>|<10d>|<i>|<i>|<i> <i>|<n> <n> <n>|<1X><2d>}",
     "{<w> = <n>|<w> = \"<w>\"|<w>_<w>|commit <40h>|https://<w>.example/<w>/<n>|<w>.<w>}",
     "{name|call|key|token|account|card|number|password|born|address|signed|road|drive} <w>",
 ]
@@ -80,7 +83,7 @@ _ALPHABETS = {
 }
 
 
-def starter_examples(spark: SparkSession, count: int = 2_000, seed: int = 0) -> DataFrame:
+def starter_examples(spark: SparkSession, count: int = 3_000, seed: int = 0) -> DataFrame:
     """Rows of `text` and `spans`; a third of the sentences hold no personal data."""
     fields = ("kind", "start", "end")
     rows = [
@@ -93,7 +96,8 @@ def starter_examples(spark: SparkSession, count: int = 2_000, seed: int = 0) ->
 def made_up_sentences(count: int, seed: int) -> list[tuple[str, list[Span]]]:
     """Sentences with the spans of their personal data; the same ones for the same seed."""
     random, sentences = Random(seed), []
-    forms = [(kind, form) for kind, of_kind in FORMS.items() for form in of_kind]
+    # A form is drawn the more often, the more choices it has.
+    forms = [(kind, form) for kind in FORMS for form in FORMS[kind] for _ in form.split("|")]
     for number in range(count):
         kind, form = random.choice(forms) if number % 3 else ("", random.choice(LOOK_ALIKE_FORMS))
         parts = [*_context(random), form + random.choice(["", "", ".", ","]), *_context(random)]
@@ -119,6 +123,9 @@ def _fill(form: str, random: Random) -> str:
         size, kind = match.groups()
         if size:
             return "".join(random.choices(_ALPHABETS[kind], k=int(size)))
+        if kind in "ci":
+            numbers = iter(lambda: "".join(random.choices(string.digits, k=16)), None)
+            return next(n for n in numbers if is_checked_number(n) == (kind == "c"))
         word = "".join(random.choices(string.ascii_lowercase, k=round(random.triangular(1, 18, 3))))
         number = random.randrange(1, 10 ** random.randint(1, 4))
         return {"w": word, "N": random.choice(_ALPHABETS["X"]) + word, "n": str(number)}[kind]

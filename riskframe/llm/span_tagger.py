@@ -1,15 +1,15 @@
 """Tagging spans of text with a conditional random field over the shapes of words.
 
 A word is a run without white space. Its shape writes `X` for a capital, `x` for another letter and
-`d` for a digit, so `555-0142` is `ddd-dddd`. A word's features are forms of its own shape and of its
-neighbours', and whether these are cue words: those that often stand in or near a labelled span.
+`d` for a digit, so `555-0142` is `ddd-dddd`; the digits of a long number with a valid check digit
+are written `c`. A word's features are traits of its own shape and of its neighbours', and whether
+these are cue words: those that often stand in or near a labelled span.
 """
 
 import re
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -37,9 +37,13 @@ _NEIGHBOURS = range(-_REACH, _REACH + 1)
 # These are no part of a span or a cue word when they stand at its edge.
 _EDGE_PUNCTUATION = " .,;:!?\"'"
 
-_MIN_CUE_COUNT = 4
+_LONG_NUMBER = re.compile(b"d" * 13 + b"+")
+
+# Rarer cue words and traits would only let the model memorize its examples.
+_MIN_COUNT = 4
+
 _L2 = 0.05
-_FALSE_ALARM_MARGIN = 3.0
+_MARGIN = 3.0
 _WORDS_AT_ONCE = 2_048
 
 
@@ -48,7 +52,7 @@ class _Words:
 
     def __init__(self, texts: Sequence[str], cues: Sequence[str]) -> None:
         characters = Characters(texts)
-        shapes = characters.translate(_shape_of_character)
+        shapes = _shapes(characters)
         starts, ends = runs(shapes != ord(" "))
         self.lengths = characters.count_per_text(starts)
         self.text_of = owners_of(self.lengths)
@@ -66,8 +70,8 @@ class _Words:
         # Texts are padded with one more type, which stands for the lack of a neighbour.
         self.types.append(("", ""))
         self._places = np.arange(len(starts)) + _REACH * (self.text_of + 1)
-        self._padded = np.full(len(starts) + _REACH * (len(texts) + 1), len(distinct))
-        self._padded[self._places] = types
+        self.padded = np.full(len(starts) + _REACH * (len(texts) + 1), len(distinct))
+        self.padded[self._places] = types
 
     def traits_by_type(self, numbers: Mapping[str, int]) -> np.ndarray:
         """One row per type with the numbers of its traits; 0 for a trait that has none."""
@@ -75,12 +79,12 @@ class _Words:
 
     def neighbour_types(self, words: slice | np.ndarray = slice(None)) -> list[np.ndarray]:
         """For each of `_NEIGHBOURS`, the type of the word at that distance."""
-        return [self._padded[self._places[words] + distance] for distance in _NEIGHBOURS]
+        return [self.padded[self._places[words] + distance] for distance in _NEIGHBOURS]
 
 
 @dataclass(frozen=True)
 class SpanTagger:
-    """A fitted tagger. Tag 0 is outside any span; tags `2k + 1` and `2k + 2` begin and go on kind k.
+    """A fitted tagger. Tag 0 is outside any span, `2k + 1` begins kind k and `2k + 2` goes on.
 
     `weights[n, trait, tag]` is what a trait of the `n`-th neighbour adds. Unknown traits add 0.
     """
@@ -114,14 +118,10 @@ class SpanTagger:
 
         cues = _cue_words(words, tags)
         words = _Words(texts, cues)
-        names = sorted({trait for kind in words.types for trait in _traits(*kind) if trait})
-        traits, width = {name: n for n, name in enumerate(names, start=1)}, len(names) + 1
-        around = [words.traits_by_type(traits)[types] for types in words.neighbour_types()]
-        features = np.hstack([np.where(ids, n * width + ids, 0) for n, ids in enumerate(around)])
-        shape = len(_NEIGHBOURS) * width, 2 * len(kinds) + 1
-        lengths = words.lengths[words.lengths > 0]
-        weights, transitions = crf.fit(features, tags, lengths, shape, _L2, _FALSE_ALARM_MARGIN)
-        return cls(kinds, cues, traits, weights.reshape(len(_NEIGHBOURS), width, -1), transitions)
+        traits = {name: n for n, name in enumerate(_frequent_traits(words), start=1)}
+        described = words.neighbour_types(), words.traits_by_type(traits)
+        fitted = crf.fit(*described, tags, words.lengths[words.lengths > 0], _L2, _MARGIN)
+        return cls(kinds, cues, traits, *fitted)
 
     def tag(self, texts: Sequence[str]) -> list[list[Span]]:
         """The spans on the best path through each whole text."""
@@ -151,7 +151,7 @@ class SpanTagger:
         by_type = self.weights[:, words.traits_by_type(self.traits)].sum(axis=2)
 
         def emissions(which: slice | np.ndarray) -> np.ndarray:
-            return sum(map(partial(np.take, axis=0), by_type, words.neighbour_types(which)))
+            return crf.emissions_of(by_type, words.neighbour_types(which))
 
         gains = np.empty(len(words.starts))
         for start in range(0, len(gains), _WORDS_AT_ONCE):
@@ -161,10 +161,25 @@ class SpanTagger:
         return doubtful, emissions(doubtful)
 
 
+def is_checked_number(digits: Sequence[str]) -> bool:
+    """Whether these are 13 to 19 digits that pass the Luhn check, as those of a payment card do."""
+    weighted = (int(digit) * (1 + place % 2) for place, digit in enumerate(reversed(digits)))
+    return 13 <= len(digits) <= 19 and sum(sum(divmod(value, 10)) for value in weighted) % 10 == 0
+
+
+def _shapes(characters: Characters) -> np.ndarray:
+    shapes = characters.translate(_shape_of_character)
+    for number in _LONG_NUMBER.finditer(shapes.tobytes()):
+        digits = slice(*number.span())
+        if is_checked_number(list(map(chr, characters.points[digits]))):
+            shapes[digits] = ord("c")
+    return shapes
+
+
 def _shape_of_character(character: str) -> int:
     if character.isalpha():
         return ord("X" if character.isupper() else "x")
-    if character.isdigit():
+    if character.isdecimal():
         return ord("d")
     return _lower_ascii_character(character)
 
@@ -206,10 +221,17 @@ def _tags_of(words: _Words, spans: Sequence[Sequence[Span]], kinds: list[str]) -
 def _cue_words(words: _Words, tags: np.ndarray) -> list[str]:
     near_span = np.convolve(tags, np.ones(len(_NEIGHBOURS)))[_REACH:-_REACH] > 0
     counts = Counter(words.spellings.filter(near_span).to_pylist())
-    frequent = (word for word, count in counts.items() if count >= _MIN_CUE_COUNT)
+    frequent = (word for word, count in counts.items() if count >= _MIN_COUNT)
     return sorted(word for word in frequent if re.match("[a-z]{2}", word))
 
 
+def _frequent_traits(words: _Words) -> list[str]:
+    counts = Counter()
+    for word_type, count in zip(words.types, np.bincount(words.padded).tolist()):
+        counts.update(dict.fromkeys(_traits(*word_type), count))
+    return sorted(trait for trait, count in counts.items() if trait and count >= _MIN_COUNT)
+
+
 def _without_edges(text: str, start: int, end: int) -> tuple[int, int]:
     span = text[start:end]
     return end - len(span.lstrip(_EDGE_PUNCTUATION)), start + len(span.rstrip(_EDGE_PUNCTUATION))

@@ -106,6 +106,12 @@ def test_the_tagger_adds_to_the_patterns_and_both_are_redacted(spark, tagger):
     assert_same_rows(pii.redact_personal_data(table, tagger), expected)
 
 
+def test_a_card_that_the_pattern_loses_beside_another_number_is_tagged(spark, tagger):
+    table = documents(spark, [(1, "we saw 1111111111111111 4242424242424242 there")])
+    redacted = pii.redact_personal_data(table, tagger).first().text
+    assert redacted == "we saw 1111111111111111 [ACCOUNT] there"
+
+
 def test_overlapping_spans_are_redacted_once(spark, tagger):
     table = documents(spark, [(1, "see 10.0.0.1@example.org now")])
     assert pii.redact_personal_data(table, tagger).first().text == "see [EMAIL] now"
