@@ -9,7 +9,7 @@ room for only few distinct fingerprints. A bucket yields a spanning forest of it
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice, repeat
+from itertools import chain, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +40,8 @@ def simhash(text: Column | str = TEXT, shingle_words: int = SHINGLE_WORDS) -> Co
     """The fingerprint of a whole text, as the bits of a long.
 
     Words lie between ASCII white space and have A to Z in lower case. Every `shingle_words` of them
-    in a row, joined by spaces, are hashed by XXH64; fewer words are one shingle. A bit is 1 if it is
-    set in more than half of the hashes. A text without words, such as null, has fingerprint 0.
+    in a row, joined by spaces, are hashed by XXH64; fewer words are one shingle. A bit is 1 if it
+    is set in over half of the hashes. A text without words, such as null, has fingerprint 0.
     """
     return map_texts(text, partial(_fingerprints, shingle_words=shingle_words), "bigint")
 
@@ -72,7 +72,7 @@ def drop_near_duplicates(
         F.col(DOC_ID).alias("id"),
         F.xxhash64(text_or_empty()).alias("content"),
     )
-    hashed = documents.select(identity.alias(name), simhash(TEXT, shingle_words).alias("fingerprint"))
+    hashed = documents.select(identity, simhash(TEXT, shingle_words)).toDF(name, "fingerprint")
     contested = materialize(
         _with_group_minimum(store_table(hashed), F.col(name), radius)
         .groupBy(name, (F.col(name) == F.col("least")).alias("wins"))
@@ -120,16 +120,19 @@ def _with_group_minimum(hashed: DataFrame, value: Column, radius: int) -> DataFr
 
 def _split_buckets(members: DataFrame, masks: list[int], radius: int) -> DataFrame:
     """Each fingerprint in `radius + 1` buckets, which each fix one more part of its free bits."""
-    finer = []
-    for mask in masks:
-        free = [bit for bit in range(BITS) if not mask >> bit & 1]
-        for part in range(radius + 1):
-            added = sum(1 << bit for bit in free[part :: radius + 1])
-            finer.append((mask, mask | int(np.uint64(added).view(np.int64))))
-    table = small_table(members.sparkSession, finer, "mask bigint, finer bigint")
-    key = F.col("fingerprint").bitwiseAND(F.col("finer"))
-    split = members.join(F.broadcast(table), "mask")
-    return split.select(F.col("finer").alias("mask"), key.alias("key"), "fingerprint")
+    table = F.create_map(*chain(*[(_long(mask), _finer_masks(mask, radius)) for mask in masks]))
+    split = members.withColumn("mask", F.explode(table[F.col("mask")]))
+    key = F.col("fingerprint").bitwiseAND(F.col("mask"))
+    return split.select("mask", key.alias("key"), "fingerprint")
+
+
+def _finer_masks(mask: int, radius: int) -> Column:
+    free = [1 << bit for bit in range(BITS) if not mask >> bit & 1]
+    return F.array(*[_long(mask | sum(free[part :: radius + 1])) for part in range(radius + 1)])
+
+
+def _long(bits: int) -> Column:
+    return F.lit((bits + 2 ** (BITS - 1)) % 2**BITS - 2 ** (BITS - 1)).cast("bigint")
 
 
 def _link_buckets(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
@@ -145,7 +148,7 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """The sorted rows as matrices. A batch's last bucket may go on, so it waits for the next."""
     waiting = np.empty((0, len(_BUCKET) + 1), np.int64)
     for batch in batches:
-        rows = np.vstack([waiting, np.column_stack([column.to_numpy() for column in batch.columns])])
+        rows = np.vstack([waiting, np.column_stack(batch.columns)])
         complete, waiting = np.split(rows, _bucket_starts(rows)[-1:])
         if len(complete):
             yield complete

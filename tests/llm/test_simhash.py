@@ -41,7 +41,8 @@ def clustered_fingerprints(count, seed):
 
 @pytest.mark.parametrize("radius", [0, 1, 2, 3, 4, 7])
 def test_bit_sliced_counters_equal_counting_bits(radius):
-    values = np.random.default_rng(0).choice(clustered_fingerprints(400, radius), 500).view(np.uint64)
+    distinct = clustered_fingerprints(400, radius).view(np.uint64)
+    values = np.random.default_rng(0).choice(distinct, 500)
     bounds = [0, 1, 64, 70, 333, 500]
     ends = np.repeat(bounds[1:], np.diff(bounds))
     expected = [a + first_reachable(values[a:b], radius) for a, b in zip(bounds, bounds[1:])]
