@@ -1,10 +1,10 @@
 """Best-fit decreasing for any number of items, from the counts of their lengths alone.
 
 Items go from longest to shortest, each into the tightest open bin that holds it, which a segment
-tree over the remaining capacities finds in logarithmic time (Ding et al., "Fewer Truncations Improve
-Language Modeling", ICML 2024). Equally long items treat equally full bins alike, so one search
-places a whole run of them. The plan is therefore that of one global pass over all items, while its
-size depends only on the capacity.
+tree over the remaining capacities finds in logarithmic time (Ding et al., "Fewer Truncations
+Improve Language Modeling", ICML 2024). Equally long items treat equally full bins alike, so one
+search places a whole run of them. The plan is therefore that of one global pass over all items,
+while its size depends only on the capacity.
 """
 
 from collections.abc import Mapping

@@ -1,6 +1,6 @@
 """Hamming distances of 64-bit fingerprints, 64 at a time, in bit-sliced form.
 
-A block of 64 fingerprints is stored vertically: word `b` holds bit `b` of each of them. One XOR then
+A block of 64 fingerprints is stored vertically: word `b` holds bit `b` of each. One XOR then
 compares a bit of a query with a whole block, and the 64 distances are counted in carry-save form:
 one word holds their ones, the next their twos, and so on. A block is abandoned as soon as all its
 distances exceed the radius.

@@ -34,7 +34,7 @@ class Said:
 
 @dataclass(frozen=True)
 class Messages:
-    """A turn for each element of the list `within`, or else for the record, which has a `number`."""
+    """A turn for each element of the list `within`, or else for the record, with its `number`."""
 
     role: str
     text: str
@@ -70,20 +70,18 @@ class Layout:
 
 
 _SYSTEM_PROMPT = Said(SYSTEM, ("system",))
+_SPEAKERS = {"human": USER, "gpt": ASSISTANT, "model": ASSISTANT}
 
 LAYOUTS = (
     Layout("messages", (_SYSTEM_PROMPT, Messages("role", "content", "messages")), ("messages",)),
     Layout(
         "speakers",
-        (
-            _SYSTEM_PROMPT,
-            Messages("from", "value", "conversations", role_names={"human": USER, "gpt": ASSISTANT}),
-        ),
+        (_SYSTEM_PROMPT, Messages("from", "value", "conversations", role_names=_SPEAKERS)),
         ("conversations",),
     ),
     Layout(
         "parts",
-        (Messages("role", "parts[].text", "contents", role_names={"model": ASSISTANT}),),
+        (Messages("role", "parts[].text", "contents", role_names=_SPEAKERS),),
         ("contents",),
     ),
     Layout(

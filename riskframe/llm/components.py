@@ -9,7 +9,7 @@ from riskframe.storage import materialize
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
-    """For links between numbers `a` and `b`: each `node` that reaches a smaller one, and its `root`.
+    """For links from `a` to `b`: each `node` that reaches a smaller one, and the least as `root`.
 
     The number of passes grows with the logarithm of a component's size. A node's neighbours are
     never gathered: their minimum is aggregated, and joined back in a way that splits hot nodes.

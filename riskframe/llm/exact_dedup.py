@@ -71,16 +71,19 @@ class ExactDeduplicator:
         return self
 
     def decisions(self) -> DataFrame:
-        """One row per document seen: `doc_id`, `keep_id`, `group_size`, `kept`, `digest`, `locator`.
+        """One row per document seen: `doc_id`, `keep_id`, `group_size` and `kept`.
+
+        Its `digest` and `locator` follow, and `first_id`, which later runs never change.
 
         Of equal texts, the one with the most code points stays, then that with the smallest id,
         where null comes last. Of repeated rows exactly one is `kept`. Null, empty and blank texts
         are all equal. Other columns of the source are not read, and no files give no rows.
         """
         checked = self._read(_CHECKED, self._checked.complete())
-        checked = checked.withColumn("class", F.struct("first_locator", "content"))
+        checked = checked.withColumn("class", F.struct("digest", "content"))
         claim = F.struct(-F.col("n_chars"), F.col(DOC_ID).isNull(), DOC_ID, "locator")
-        groups = checked.groupBy("class").agg(F.min(claim).alias("best"), F.count("*").alias("size"))
+        best, size = F.min(claim).alias("best"), F.count("*").alias("size")
+        groups = checked.groupBy("class").agg(best, size)
         alone = F.col("size").isNull()
         return checked.join(lookup_table(groups.where("size > 1")), "class", "left").select(
             DOC_ID,
@@ -89,6 +92,7 @@ class ExactDeduplicator:
             (alone | (F.col("best.locator") == F.col("locator"))).alias("kept"),
             "digest",
             "locator",
+            "first_id",
         )
 
     @property
@@ -133,7 +137,7 @@ class ExactDeduplicator:
         self._run(sink, "state")
 
     def _check_hits(self) -> None:
-        """Store the new rows. Only a hit that proves false keeps its `content`, to be grouped by."""
+        """Store the new rows. A hit that proves false keeps its `content`, which sets it apart."""
         done = max(self._checked.complete(), default=-1)
         pending = {n: folder for n, folder in self._sightings.complete().items() if n > done}
         if not pending:
@@ -147,7 +151,7 @@ class ExactDeduplicator:
             matched.join(false_hits, "locator", "left").write.parquet(folder)
 
     def _false_hits(self, hits: DataFrame) -> DataFrame:
-        """The `locator` and `content` of the hits whose bytes differ from their first document's."""
+        """The `locator` and `content` of hits whose bytes differ from their first document's."""
         wanted = hits.select(F.explode(F.array("locator", "first_locator")).alias("locator"))
         contents = materialize(self._fetch(lookup_table(wanted.distinct())))
         firsts = contents.toDF("first_locator", "first_content")

@@ -40,7 +40,7 @@ _REMEMBERED_PAIR_BITS = 21
 class Paths(NamedTuple):
     """For every place in every string, the weight and last piece of the best path that ends there.
 
-    String `s` has the places from `offsets[s]`, before its first character, to `offsets[s + 1] - 1`.
+    String `s` starts at the place `offsets[s]` and ends at `offsets[s + 1] - 1`.
     """
 
     offsets: np.ndarray

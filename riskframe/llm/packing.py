@@ -51,18 +51,18 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame
     """Add `sequence_id` and `offset`, gapless from 0, to rows with a `length` of 1 to `capacity`.
 
     All pieces are packed as one set, however they are partitioned: only the count of each length
-    is collected. Equally long pieces, repeated rows too, are interchangeable and placed in the
-    order of their content's hash. Any other length, or a null one, is an error.
+    is collected. Equally long pieces, repeated rows too, are interchangeable, so which of them
+    gets which place is left open. Any other length, or a null one, is an error.
     """
     row = unused_name(pieces, "_row")
     pieces = pieces.drop("sequence_id", "offset")
-    identity = F.struct(F.xxhash64("*").alias("hash"), F.monotonically_increasing_id().alias("id"))
-    stored = store_table(pieces.withColumn(row, identity))
+    stored = store_table(pieces.withColumn(row, F.monotonically_increasing_id()))
     lengths = stored.select(F.col(row).alias("row"), "length")
-    counts = dict(lengths.groupBy("length").count().limit(capacity + 1).collect())
+    checked = F.when(F.col("length").between(1, capacity), F.col("length"))
+    counts = dict(lengths.groupBy(checked).count().collect())
     placed = _place(_rank_within_length(lengths, counts), plan_runs(counts, capacity))
-    places = lookup_table(placed.select(F.col("row.id").alias(f"{row}id"), "sequence_id", "offset"))
-    return stored.join(places, stored[row]["id"] == places[0]).drop(row).drop(places[0])
+    places = placed.select(F.col("row").alias(row), "sequence_id", "offset")
+    return stored.join(lookup_table(places), row).drop(row)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -83,11 +83,12 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 def _rank_within_length(lengths: DataFrame, counts: dict[int, int]) -> DataFrame:
     """Add `rank`. A frequent length is cut into parts, each well below a shuffle partition."""
     spark = lengths.sparkSession
-    part_size = 1 + sum(counts.values()) // (4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    part_size = 1 + sum(counts.values()) // (4 * n_partitions)
     parts = [(length, 1 + count // part_size) for length, count in counts.items()]
-    parted = lengths.join(F.broadcast(small_table(spark, parts, "length bigint, n bigint")), "length")
-    # Parts are ranges of the hash, so the ranks do not depend on how many there are.
-    part = F.floor((F.col("row.hash") / 2.0**64 + 0.5) * F.col("n"))
+    parts = small_table(spark, parts, "length bigint, n bigint")
+    parted = lengths.join(F.broadcast(parts), "length")
+    part = F.pmod(F.xxhash64("row"), "n")
     parted = parted.select("row", "length", part.alias("part"), F.lit(1).alias("pieces"))
     ranked = totals_across_parts(parted, ["length"], ["part"], "row", ["pieces"])
     return ranked.select("row", "length", F.col("pieces_before").alias("rank"))

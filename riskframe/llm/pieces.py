@@ -208,7 +208,8 @@ def _cut(
             owners, chunks = [], []
             for owner, text in enumerate(map(lattice.normalize, batch[TEXT][part].to_pylist())):
                 for chunk, start in enumerate(range(0, max(1, len(text)), chunk_chars)):
-                    first, end = max(0, start - lattice.longest), min(len(text), start + chunk_chars)
+                    first = max(0, start - lattice.longest)
+                    end = min(len(text), start + chunk_chars)
                     seen = text[first : end + lattice.longest]
                     owners.append(part.start + owner)
                     chunks.append((chunk, seen, start - first, end - first))

@@ -145,7 +145,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
+    """Where each piece of a document lies in the packed sequences, with a checksum of its ids."""
     tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
     cut = packing.cut_into_pieces(read_corpus_table(spark, data_dir), tokenizer)
     return packing.pack_pieces(cut.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))

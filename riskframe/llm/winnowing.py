@@ -29,7 +29,7 @@ _FINGERPRINT = "struct<hashes array<bigint>, positions array<int>>"
 
 
 def fingerprint(text: Column | str, k: int = GRAM, window: int = WINDOW) -> Column:
-    """The kept `hashes` of a whole text, and the `positions` in code points where their grams start.
+    """The kept `hashes` of a whole text, and their grams' start `positions` in code points.
 
     A null or empty text has none. A text shorter than `k` is one gram, and one with fewer than
     `window` grams is one window.

@@ -64,7 +64,8 @@ def test_each_layout_gives_the_same_canonical_turns(spark):
 def test_optional_fields_add_turns_and_unknown_records_are_reported(spark):
     known = {"system": "S", "instruction": "Do", "context": "this", "response": None}
     with_gaps = {"messages": [{"role": "user"}, None]}
-    parsed = records(spark, known, with_gaps, {"title": "x"}, {"prompt": "Q", "answer": "A"}, "{", None)
+    mixed = {"prompt": "Q", "answer": "A"}
+    parsed = records(spark, known, with_gaps, {"title": "x"}, mixed, "{", None)
     assert_same_rows(
         canonical_turns(parsed),
         [(0, 0, "system", "S"), (0, 1, "user", "Do\n\nthis"), (1, 0, "user", ""), (1, 1, "", "")],

@@ -22,9 +22,8 @@ def test_state_outlives_a_run_and_colliding_digests_merge_nothing(spark, tmp_pat
         return ExactDeduplicator(spark, source, work_dir, digest).update().decisions()
 
     first = deliver((5, "a b"), (3, "a\tb"), (4, "cd"), (9, "xyz"))
-    assert_same_rows(
-        first.select(DECISION), [(5, 3, 2, False), (3, 3, 2, True), (4, 4, 1, True), (9, 9, 1, True)]
-    )
+    expected = [(5, 3, 2, False), (3, 3, 2, True), (4, 4, 1, True), (9, 9, 1, True)]
+    assert_same_rows(first.select(DECISION), expected)
     later = deliver((7, " a\r\nb\x0b\x0c"), (8, "cd"), (1, "ef"), (2, "a b"))
     expected = [(5, 7, 3, False), (3, 7, 3, False), (7, 7, 3, True), (4, 4, 2, True)]
     expected += [(8, 4, 2, False), (9, 9, 1, True), (1, 1, 1, True), (2, 2, 1, True)]

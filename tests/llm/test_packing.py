@@ -54,9 +54,10 @@ def gapless_sizes(places):
 def test_runs_equal_placing_item_by_item(case):
     capacity, lengths = case[0], case[1] * 3 + case[1][::2]
     places = [
-        (run.first_bin + n // run.per_bin, run.first_offset + n % run.per_bin * run.length, run.length)
+        (run.first_bin + step, run.first_offset + place * run.length, run.length)
         for run in plan_runs(Counter(lengths), capacity)
-        for n in range(run.n_bins * run.per_bin)
+        for step in range(run.n_bins)
+        for place in range(run.per_bin)
     ]
     assert gapless_sizes(places) == item_by_item(lengths, capacity)
 
@@ -80,7 +81,8 @@ def test_odd_rows_are_cut_as_the_tokenizer_encodes_them(spark, name):
 def test_repeated_pieces_and_a_hot_length_are_packed_as_one_set(spark):
     lengths = [3] * 300 + [n % 10 + 1 for n in range(200)]
     rows = [(None, length, bytes([length]) * 4 * length, "theirs", 0) for length in lengths]
-    table = small_table(spark, rows, "doc_id long, length long, ids binary, _row string, offset int")
+    schema = "doc_id long, length long, ids binary, _row string, offset int"
+    table = small_table(spark, rows, schema)
     packed = pack_pieces(table.repartition(5), 10).where("_row = 'theirs'")
     places = packed.select("sequence_id", "offset", "length").collect()
     assert gapless_sizes(places) == item_by_item(lengths, 10)

@@ -1,5 +1,4 @@
 import re
-from functools import reduce
 
 import pytest
 
@@ -35,6 +34,6 @@ def test_every_stage_takes_effect(spark, medium_tables):
 def test_odd_rows_pass_all_stages(spark, tmp_path, rows, first_pieces):
     spark.sql("SELECT 5L AS doc_id, int(NULL) AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
     table = documents(spark, rows, "score", "locator", "fingerprint", "spans", "length", "n_chars")
-    stages = [stage for _, stage in corpus_pipeline.STAGES]
-    packed = reduce(lambda docs, stage: store_table(stage(spark, docs, str(tmp_path))), stages, table)
-    assert packed.where("piece = 0").count() == first_pieces
+    for _, stage in corpus_pipeline.STAGES:
+        table = store_table(stage(spark, table, str(tmp_path)))
+    assert table.where("piece = 0").count() == first_pieces

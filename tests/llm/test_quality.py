@@ -19,7 +19,8 @@ def text_of(number):
 @pytest.fixture(scope="module")
 def model(spark):
     pairs = [(a, b) for a in range(60) for b in range(60) if a % 10 < b % 10]
-    pairs = small_table(spark, [*pairs, (None, 1), (1, 999), (3, 3)], "winner_id long, loser_id long")
+    pairs += [(None, 1), (1, 999), (3, 3)]
+    pairs = small_table(spark, pairs, "winner_id long, loser_id long")
     return QualityModel.from_pairs(documents(spark, [(n, text_of(n)) for n in range(60)]), pairs)
 
 

@@ -6,36 +6,36 @@ from riskframe.operators.frames import small_table
 from tests.helpers import assert_same_rows
 
 RULES = [
-    ("allow", "example", "/"),
-    ("block", "Shop.example", "/cart"),
-    ("allow", "shop.example", "/cart/help"),
+    ("allow", "test", "/"),
+    ("block", "Shop.test", "/cart"),
+    ("allow", "shop.test", "/cart/help"),
     ("block", "*casino*", None),
     ("block", None, "/*/*.exe$"),
-    ("allow", "tie.example", "/a"),
-    ("block", "tie.example", "/a"),
-    ("block", "tie.example", "/a"),
-    ("block", "odd.example", "/(a+)[\\E"),
-    ("maybe", "example", "/longer-but-ignored"),
+    ("allow", "tie.test", "/a"),
+    ("block", "tie.test", "/a"),
+    ("block", "tie.test", "/a"),
+    ("block", "odd.test", "/(a+)[\\E"),
+    ("maybe", "test", "/longer-but-ignored"),
     (None, None, None),
 ]
 
 LONG_PATH = "/cart" + "/x" * 200_000
 
 JUDGED = [
-    ("https://WWW.Shop.EXAMPLE/carts?q=1", "www.shop.example", "/carts", "shop.example/cart", "block"),
-    ("http://shop.example/cart/help#a", "shop.example", "/cart/help", "shop.example/cart/help", "allow"),
-    ("http://myshop.example/cart", "myshop.example", "/cart", "example/", "allow"),
-    ("http://shop.example/Cart", "shop.example", "/Cart", "example/", "allow"),
-    ("http://a.example/longer-but-ignored", "a.example", "/longer-but-ignored", "example/", "allow"),
-    ("http://a.test/shop.example/cart", "a.test", "/shop.example/cart", None, "allow"),
-    ("http://a.example?to=http://b.test/", "a.example", "", None, "allow"),
-    ("ftp://bestcasinos.test", "bestcasinos.test", "", "*casino*", "block"),
-    ("http://É.test/a/b.exe", "É.test", "/a/b.exe", "/*/*.exe$", "block"),
-    ("http://a.test/a/b.exe.txt", "a.test", "/a/b.exe.txt", None, "allow"),
-    ("http://tie.example/a", "tie.example", "/a", "tie.example/a", "block"),
-    ("http://odd.example/(a+)[\\E\n", "odd.example", "/(a+)[\\E\n", "odd.example/(a+)[\\E", "block"),
-    (f"http://shop.example{LONG_PATH}", "shop.example", LONG_PATH, "shop.example/cart", "block"),
-    ("shop.example/cart", "", "", None, "allow"),
+    ("https://WWW.Shop.TEST/carts?q=1", "www.shop.test", "/carts", "shop.test/cart", "block"),
+    ("http://shop.test/cart/help#a", "shop.test", "/cart/help", "shop.test/cart/help", "allow"),
+    ("http://myshop.test/cart", "myshop.test", "/cart", "test/", "allow"),
+    ("http://shop.test/Cart", "shop.test", "/Cart", "test/", "allow"),
+    ("http://a.test/longer-but-ignored", "a.test", "/longer-but-ignored", "test/", "allow"),
+    ("http://a.invalid/shop.test/cart", "a.invalid", "/shop.test/cart", None, "allow"),
+    ("http://a.test?to=http://b.invalid/", "a.test", "", None, "allow"),
+    ("ftp://bestcasinos.invalid", "bestcasinos.invalid", "", "*casino*", "block"),
+    ("http://É.invalid/a/b.exe", "É.invalid", "/a/b.exe", "/*/*.exe$", "block"),
+    ("http://a.invalid/a/b.exe.txt", "a.invalid", "/a/b.exe.txt", None, "allow"),
+    ("http://tie.test/a", "tie.test", "/a", "tie.test/a", "block"),
+    ("http://odd.test/(a+)[\\E\n", "odd.test", "/(a+)[\\E\n", "odd.test/(a+)[\\E", "block"),
+    (f"http://shop.test{LONG_PATH}", "shop.test", LONG_PATH, "shop.test/cart", "block"),
+    ("shop.test/cart", "", "", None, "allow"),
     ("", "", "", None, "allow"),
     (None, "", "", None, "allow"),
 ]
@@ -51,14 +51,15 @@ def test_the_longest_fitting_rule_decides(spark, monkeypatch, broadcast_bytes):
 
 
 def test_a_rule_is_fetched_only_by_its_rarest_token(spark):
-    places = [(f"site{n}.example", "/news/today") for n in range(50)] + [("site1.example", "/ads/")]
-    rules = [("block", f"site{n}.example", "/news/") for n in range(50)] + [("block", "example", "/ads/")]
-    fetched = candidates(small_table(spark, places, "host string, path string"), rule_table(spark, rules))
+    places = [(f"site{n}.test", "/news/today") for n in range(50)] + [("site1.test", "/ads/")]
+    places = small_table(spark, places, "host string, path string")
+    rules = [("block", f"site{n}.test", "/news/") for n in range(50)] + [("block", "test", "/ads/")]
+    fetched = candidates(places, rule_table(spark, rules))
     expected = [(f"site{n}",) for n in [*range(50), 1]] + [("ads",)]
     assert_same_rows(fetched.select("token"), expected)
 
 
 def test_no_rules_give_the_default_and_no_pages_no_rows(spark):
-    pages = small_table(spark, [("http://a.example/",)], "url string")
+    pages = small_table(spark, [("http://a.test/",)], "url string")
     assert judge_urls(pages, rule_table(spark, []), default="block").first().verdict == "block"
     assert judge_urls(pages.limit(0), rule_table(spark, RULES)).count() == 0

@@ -48,8 +48,8 @@ def test_a_hash_depends_on_its_gram_alone():
 @given(st.text(min_size=12, max_size=12), st.lists(st.text(), min_size=4, max_size=4))
 def test_a_long_enough_shared_passage_is_always_found_at_its_place(passage, around):
     first, second = (
-        {(value, place - len(before)) for value, place in zip(*winnow(before + passage + after, 5, 8))}
-        for before, after in (around[:2], around[2:])
+        {(value, place - len(head)) for value, place in zip(*winnow(head + passage + tail, 5, 8))}
+        for head, tail in (around[:2], around[2:])
     )
     assert any(0 <= place < 8 for _, place in first & second)
 
