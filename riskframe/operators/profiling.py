@@ -1,5 +1,6 @@
 """Data quality reports. All of them aggregate before they shuffle."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -54,9 +55,12 @@ def coverage(sources: Sequence[DataFrame], key: str, by: Sequence[str]) -> DataF
     )
 
 
-def class_balance(rows: DataFrame, label: str, key: str) -> DataFrame:
-    """Rows, their percentage and distinct keys for both classes and for unknown labels."""
-    per_key = rows.groupBy(known_label(F.col(label)).alias("class"), key).count()
+def class_balance(sources: Sequence[DataFrame], label: str, key: str) -> DataFrame:
+    """Rows, their percentage and distinct keys per class, unknown labels too, in the sources' join.
+
+    The join is never made: a key's rows are the product of its counts. One source has the label.
+    """
+    per_key = _joined_rows_per_class(sources, label, key)
     lines = []
     for value, name in (*CLASS_NAMES.items(), (None, UNKNOWN_CLASS)):
         in_class = F.col("class").eqNullSafe(value)
@@ -170,3 +174,19 @@ def _commonest(value: Column, count: Column) -> tuple[Column, Column]:
     """Aggregates for the commonest non-null value, the smallest on a tie, and for its count."""
     top = F.min(F.when(value.isNotNull(), F.struct((-count).alias("rank"), value.alias("value"))))
     return top["value"], F.coalesce(-top["rank"], F.lit(0))
+
+
+def _joined_rows_per_class(sources: Sequence[DataFrame], label: str, key: str) -> DataFrame:
+    (labeled,) = (source for source in sources if label in source.columns)
+    classes = (*CLASS_NAMES, None)
+    by_class = [labeled.where(known_label(F.col(label)).eqNullSafe(value)) for value in classes]
+    others = [source for source in sources if source is not labeled]
+    counted = rows_per_key([part.select(key) for part in (*by_class, *others)], [key])
+    counts = [F.col("counts")[n] for n in range(len(classes) + len(others))]
+    own, partners = counts[: len(classes)], counts[len(classes) :]
+    # Rows without a key match nothing, and a key without a labeled row is of unknown class.
+    is_alone, one = F.isnull(key), F.lit(1)
+    factor = F.when(is_alone, one).otherwise(math.prod(F.greatest(n, one) for n in partners))
+    own[-1] += F.when(is_alone, sum(partners)).otherwise((sum(own) == 0).cast("int"))
+    lines = [F.struct(F.lit(value).cast("int"), n * factor) for value, n in zip(classes, own)]
+    return counted.select(key, F.inline(F.array(*lines)).alias("class", "count")).where("count > 0")

@@ -47,7 +47,7 @@ def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Defaults, non-defaults and unlabeled rows in the joined training data."""
-    return profiling.class_balance(read_wide(spark, data_dir, [LABEL], TRAIN), LABEL, KEY)
+    return profiling.class_balance(read_sources(spark, data_dir, TRAIN), LABEL, KEY)
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
