@@ -109,7 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="riskframe", description="Predict loan defaults.")
     add_command = parser.add_subparsers(required=True).add_parser
 
-    run = add_command("run", parents=[fitting, files, export], help="train and score from raw files")
+    run = add_command("run", parents=[fitting, files, export], help="train and score raw files")
     run.add_argument("train_dir", help="folder of labeled source files")
     run.add_argument("score_dir", help="folder of the source files to score")
     run.add_argument("output_dir", help="gets the predictions, report, model and quarantine")

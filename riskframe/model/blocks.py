@@ -16,12 +16,12 @@ from riskframe.storage import materialize
 
 BLOCK_ROWS = 131_072
 
-# Every shard ships histograms of a fixed size, so shards grow in both number and size with the data.
+# Every shard ships histograms of a fixed size, so shards grow in number and size with the data.
 _ROWS_PER_SQUARED_SHARD = 8_000
 _MAX_ROWS_PER_SHARD = 2_000_000
 
-# Rows that fit one block take less room than their histograms. So instead of the rows, the trees are
-# dealt out: into lanes, each of which has a copy of the block.
+# Rows that fit one block take less room than their histograms. So the trees are dealt out instead
+# of the rows: into lanes, each of which has a copy of the block.
 _ROWS_PER_LANE = 20_000
 
 _TYPES = {"bins": np.uint8, "label": np.int8, "weight": np.float64, "margin": np.float64}
@@ -58,7 +58,7 @@ class Blocks:
     def of(
         cls, rows: DataFrame, n_rows: int, borders: list[list[float]], margin: float
     ) -> "Blocks":
-        """Lay out distinct rows by their content alone, so that any cluster grows the same trees."""
+        """Lay out distinct rows by content alone, so that any cluster grows the same trees."""
         if n_rows <= BLOCK_ROWS:
             n_shards, n_lanes = 1, 2 + n_rows // _ROWS_PER_LANE
         else:
@@ -91,7 +91,7 @@ def read_blocks(batches: Iterable[pa.RecordBatch], trees: Sequence[Tree]) -> Ite
 
 
 def _as_row(block: Block, lane: int) -> pa.RecordBatch:
-    row = {name: [array.astype(kind).tobytes()] for (name, kind), array in zip(_TYPES.items(), block)}
+    row = {name: [array.astype(_TYPES[name]).tobytes()] for name, array in block._asdict().items()}
     return pa.record_batch(row | {"lane": [lane]})
 
 
@@ -103,10 +103,10 @@ def _add(batches: Iterator[pa.RecordBatch], trees: Sequence[Tree]) -> Iterator[p
 def _pack(
     batches: Iterator[pa.RecordBatch], borders: list[list[float]], margin: float, n_lanes: int
 ) -> Iterator[pa.RecordBatch]:
-    columns = [
-        (to_bins(feature_matrix(b["features"]), borders), np.array(b["label"]), np.array(b["weight"]))
-        for b in batches
-    ]
+    columns = []
+    for batch in batches:
+        bins = to_bins(feature_matrix(batch["features"]), borders)
+        columns.append((bins, np.array(batch["label"]), np.array(batch["weight"])))
     if columns:
         bins, label, weight = map(np.hstack, zip(*columns))
         for start in range(0, len(label), BLOCK_ROWS):

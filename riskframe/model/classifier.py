@@ -55,7 +55,7 @@ class DefaultModel:
         weighted = encoder.transform_out_of_part(labeled, LABEL, part)
         example = _vector(features, encoder).alias("features"), F.col(LABEL).alias("label")
         if validation is not None:
-            validation = encoder.transform(validation.where(F.col(LABEL).isin(0, 1))).select(*example)
+            validation = encoder.transform(validation).select(*example).where("label IN (0, 1)")
         examples = weighted.select(*example, F.col(_WEIGHT).alias("weight"))
         booster = Booster.fit(examples, len(features), settings, validation)
         if not booster.trees and not training.isEmpty():

@@ -26,7 +26,7 @@ _TREES_BETWEEN_CHECKPOINTS = 200
 
 
 def grow_trees(blocks: Blocks, settings: BoostingSettings) -> Iterator[list[Tree]]:
-    """After each pass, all trees that have settled so far. The last list has one for every round."""
+    """After each pass, the trees that have settled; in the end, one for every round."""
     trees: list[Tree] = []
     saplings: deque[_Sapling] = deque()
     n_settled = 0
@@ -40,9 +40,10 @@ def grow_trees(blocks: Blocks, settings: BoostingSettings) -> Iterator[list[Tree
 
         shapes = list(dict.fromkeys(sapling.splits for sapling in growing))
         by_leaf, gains = sum_gradients(blocks, trees, n_settled, shapes, settings)
-        refitted = [_fitted(t.splits, sums, settings) for t, sums in zip(trees[n_settled:], by_leaf)]
-        n_final = _count_final(trees[n_settled:], refitted)
-        trees[n_settled:], n_settled = refitted, n_settled + n_final
+        unsettled = trees[n_settled:]
+        refitted = [_fitted(tree.splits, sums, settings) for tree, sums in zip(unsettled, by_leaf)]
+        trees[n_settled:] = refitted
+        n_settled += _count_final(unsettled, refitted)
         for sapling in growing:
             sapling.add_level(gains[shapes.index(sapling.splits)])
         while saplings and saplings[0].is_grown:

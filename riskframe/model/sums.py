@@ -49,7 +49,8 @@ class _Pass:
         """Where one block holds all rows, nothing is left to add up, and no histogram travels."""
         for batch in batches:
             for block, lane in zip(read_blocks([batch], self.settled), batch["lane"].to_pylist()):
-                done = {slot: self._finish(slot, sums) for slot, sums in self._sum_block(block, lane)}
+                slots = self._sum_block(block, lane)
+                done = {slot: self._finish(slot, sums) for slot, sums in slots}
                 if done:
                     yield pa.record_batch({"slot": list(done), "sums": list(done.values())})
 
@@ -106,7 +107,8 @@ def sum_gradients(
     A tree's sums are taken after all trees before it, and the gains after all `trees`.
     """
     trees = [tree._replace(cover=None) for tree in trees]
-    work = _Pass(trees[blocks.n_trees : n_settled], trees[n_settled:], growing, settings, blocks.n_lanes)
+    settled, unsettled = trees[blocks.n_trees : n_settled], trees[n_settled:]
+    work = _Pass(settled, unsettled, growing, settings, blocks.n_lanes)
     if blocks.n_shards == 1:
         finished = blocks.table.mapInArrow(work.finish_lone_block, _SUMS)
     else:
@@ -114,11 +116,12 @@ def sum_gradients(
         partials = partials.withColumn("group", F.spark_partition_id())
         while n_groups > FAN_IN:
             n_groups = -(-n_groups // FAN_IN)
-            grouped = partials.withColumn("group", F.col("group") % n_groups).groupBy("slot", "group")
+            partials = partials.withColumn("group", F.col("group") % n_groups)
+            grouped = partials.groupBy("slot", "group")
             partials = grouped.applyInArrow(lambda rows: work.add(rows), partials.schema)
         finished = partials.groupBy("slot").applyInArrow(lambda rows: work.finish(rows), _SUMS)
     results = finished.toArrow().sort_by("slot")["sums"].to_pylist()
-    by_leaf, gains = results[: len(work.unsettled)], results[len(work.unsettled) :]
+    by_leaf, gains = results[: len(unsettled)], results[len(unsettled) :]
     return (
         [np.frombuffer(sums, np.complex128) for sums in by_leaf],
         [np.frombuffer(table, np.float32).reshape(-1, settings.bins) for table in gains],

@@ -26,8 +26,8 @@ class Tree(NamedTuple):
         # The floor gives a mean also to a branch that no training row took.
         cover, means = self.cover + 1e-12, []
         for known in range(len(self.splits) + 1):
-            totals = [np.reshape(a, (-1, 2**known)).sum(axis=0) for a in (cover * self.values, cover)]
-            means.append(np.resize(totals[0] / totals[1], len(cover)))
+            values, weights = self.values.reshape(-1, 2**known), cover.reshape(-1, 2**known)
+            means.append(np.tile(np.average(values, axis=0, weights=weights), len(values)))
         return float(means[0][0]), np.diff(means, axis=0)
 
 
@@ -50,6 +50,6 @@ def choose_borders(sample: np.ndarray, n_bins: int) -> list[float]:
 
 
 def to_bins(features: np.ndarray, borders: list[list[float]]) -> np.ndarray:
-    """For rows of features, one line per feature with the number of its borders below each value."""
+    """One line per feature, with the number of its borders below each row's value."""
     bins = [np.searchsorted(cuts, values) for cuts, values in zip(borders, features.T)]
     return np.array(bins, np.uint8).reshape(len(borders), len(features))

@@ -1,8 +1,8 @@
 """Isotonic calibration: the never-decreasing mapping from scores to observed default rates.
 
 Neighbouring scores whose rates are out of order are pooled until none are. The result is the same
-whichever are pooled first. So tasks pool within ranges of scores, and only the few pools that remain
-of a group meet in one task.
+whichever are pooled first. So tasks pool within ranges of scores, and only the few pools that
+remain of a group meet in one task.
 """
 
 from collections.abc import Sequence
@@ -29,7 +29,8 @@ def fit_isotonic(scores: DataFrame, label: str, by: Sequence[str]) -> DataFrame:
     points = materialize(
         scores.where(F.col(label).isin(0, 1))
         .groupBy(*by, F.col("prob").alias("low"))
-        .agg(F.max("prob").alias("high"), F.count("*").alias("n_rows"), F.sum(label).alias("n_defaults"))
+        .agg(F.count("*").alias("n_rows"), F.sum(label).alias("n_defaults"))
+        .withColumn("high", F.col("low"))
     )
     ranged = with_range(points, "low", cut_points(points, "low"))
     within_ranges = ranged.groupBy(*by, RANGE).applyInArrow(_pool_violators, ranged.schema)
@@ -72,13 +73,14 @@ def _stretches(mapping: DataFrame, by: Sequence[str]) -> DataFrame:
         F.coalesce(F.lead(value).over(ordered) - value, F.lit(0.0)).alias("step"),
     )
     both = F.stack(F.lit(2), "low", "high", F.lit(0.0), "high", "next_low", "step")
-    return pools.select(*by, "_value", both.alias("_from", "_until", "_rise")).where("_from < _until")
+    stretches = pools.select(*by, "_value", both.alias("_from", "_until", "_rise"))
+    return stretches.where("_from < _until")
 
 
 def _pool_violators(pools: pa.Table) -> pa.Table:
     pools, merged = pools.sort_by("low"), []
-    for first, counts in enumerate(zip(*pools.select(["n_rows", "n_defaults"]).to_pydict().values())):
-        rows, defaults = counts
+    counts = zip(pools["n_rows"].to_pylist(), pools["n_defaults"].to_pylist())
+    for first, (rows, defaults) in enumerate(counts):
         while merged and merged[-1][2] * rows >= defaults * merged[-1][1]:
             first, earlier_rows, earlier_defaults = merged.pop()
             rows, defaults = rows + earlier_rows, defaults + earlier_defaults

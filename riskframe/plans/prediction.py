@@ -207,7 +207,7 @@ def _score_and_summarize(
     spark, folder = batch.sparkSession, f"{output_dir}/predictions"
     predictions = Scorer.load(spark, model_dir).score(batch, threshold=threshold)
     exported, summary = _export(predictions, folder, single_file), read_summary(spark, folder)
-    kinds = {"n_scored": "bigint", "n_predicted_defaults": "bigint", "pct_predicted_defaults": "double"}
+    kinds = dict.fromkeys(summary, "bigint") | {"pct_predicted_defaults": "double"}
     return exported.withColumns({name: F.lit(summary[name]).cast(kinds[name]) for name in kinds})
 
 

@@ -67,7 +67,7 @@ def record_rows(
 
     def rows(values: pa.Array, damage: str | None = None) -> pa.RecordBatch:
         repeated = file.take(pa.repeat(0, len(values))).append_column("values", values)
-        return repeated.append_column("damage", pa.repeat(pa.scalar(damage, pa.string()), len(values)))
+        return repeated.append_column("damage", pa.repeat(damage, len(values)).cast(pa.string()))
 
     no_record, is_empty = pa.nulls(1, _values_type(declared)), True
     try:
@@ -87,7 +87,7 @@ def single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def xml_records(stream: pa.NativeFile, row_tag: str | None) -> Iterator[Record]:
-    """The root's children with that tag, or with any; their attributes and children are the fields."""
+    """The root's children with that tag, or any; their attributes and children are fields."""
     open_elements = []
     for event, element in _xml_events(stream, ("start", "end")):
         if event == "start":
@@ -210,8 +210,8 @@ def _cells(row: ElementTree.Element, shared_strings: Sequence[str]) -> dict[int,
             if tag == "is":
                 cells[position] = _text(content)
             elif tag == "v" and content.text and cell.get("t") != "e":
-                is_shared = cell.get("t") == "s"
-                cells[position] = _shared(shared_strings, content.text) if is_shared else content.text
+                is_shared, text = cell.get("t") == "s", content.text
+                cells[position] = _shared(shared_strings, text) if is_shared else text
     return cells
 
 

@@ -74,7 +74,8 @@ def decode_records(files: DataFrame, sources: Sequence[Source], declared: bool =
     with_tokens = [s.file_name for s in sources if s.file_format in _FORMATS_WITH_TOKENS]
 
     def is_value(_: Column, text: Column) -> Column:
-        return text.isNotNull() & ~(F.col("file_name").isin(with_tokens) & text.isin(*MISSING_TOKENS))
+        is_token = F.col("file_name").isin(with_tokens) & text.isin(*MISSING_TOKENS)
+        return text.isNotNull() & ~is_token
 
     return records.withColumn("values", F.map_filter("values", is_value))
 
@@ -181,7 +182,8 @@ def _csv_records(files: DataFrame, sources: dict[str, Source], declared: bool) -
     files = files.withColumn("_header", _csv_fields(F.get("_lines", 0)))
     names = _declared_names(sources) if declared else F.array_distinct("_header")
     positions = F.transform(names, lambda name: F.array_position("_header", name))
-    files = files.withColumns({"_names": names, "_positions": positions, "_width": F.size("_header")})
+    width = F.size("_header")
+    files = files.withColumns({"_names": names, "_positions": positions, "_width": width})
     rows = _one_row_per_line(files, F.slice("_lines", 2, F.size("_lines")))
     rows = rows.withColumn("_fields", _evaluated_once(_csv_fields(F.col("_line"))))
     values = F.transform("_positions", lambda place: F.get("_fields", place.cast("int") - 1))

@@ -83,7 +83,8 @@ def test_without_noise_each_level_takes_the_best_split_of_all_features(spark):
             for f, borders in enumerate(booster.borders)
             for cut, border in enumerate(borders)
         }
-        assert split == max(options, key=lambda s: newton_step(options[s], labels, 1, margins, 6)[1])
+        gains = {s: newton_step(options[s], labels, 1, margins, 6.0)[1] for s in options}
+        assert split == max(gains, key=gains.get)
         leaves = options[split]
 
 

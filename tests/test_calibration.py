@@ -19,7 +19,7 @@ def isotonic_by_definition(sizes, defaults):
 
 def test_new_scores_are_interpolated_and_held_at_the_ends(spark):
     fitted = [("a", 0, 0.1, 0.0), ("a", 1, 0.2, 0.5), ("a", 0, 0.3, 0.5), ("a", 1, 0.4, 1.0)]
-    new = [("a", None, 0.0, 0.0), ("a", 7, 0.15, 0.25), ("a", None, 0.25, 0.5), ("a", None, 1.0, 1.0)]
+    new = [("a", None, 0.0, 0.0), ("a", 7, 0.15, 0.25), ("a", 7, 0.25, 0.5), ("a", None, 1.0, 1.0)]
     others = [("unfitted", None, 0.5, None), (None, 1, 1.0, 0.5), (None, 0, 1.0, 0.5)]
     rows = fitted + new + others
     scores = small_table(spark, [row[:3] for row in rows], "model string, y int, prob double")

@@ -183,15 +183,16 @@ def test_parquet_files_read_alike_at_every_size(spark, tmp_path, padding_bytes):
     folder.mkdir(parents=True)
     padding = [np.random.default_rng(n).bytes(padding_bytes) for n in range(3)]
     for name, accounts in {"wide": [7, 2**40, None], "text": ["7", "many", None]}.items():
-        table = pa.table({"padding": padding, "customer_number": [1, 2, 3], "num_accounts": accounts})
-        pq.write_table(table, folder / name, row_group_size=1)
+        columns = {"padding": padding, "customer_number": [1, 2, 3], "num_accounts": accounts}
+        pq.write_table(pa.table(columns), folder / name, row_group_size=1)
     content = (folder / "wide").read_bytes()
     (folder / "truncated").write_bytes(content[:-9])
     page = pq.read_metadata(folder / "wide").row_group(2).column(1).data_page_offset
     (folder / "bad last group").write_bytes(content[:page] + b"\xff" * 20 + content[page + 20 :])
 
     records = folders.read_folder(spark, str(folder.parent), [schema.CREDIT_HISTORY])
-    rows = files.source_rows(records, schema.CREDIT_HISTORY).select("customer_number", "num_accounts")
+    rows = files.source_rows(records, schema.CREDIT_HISTORY)
+    rows = rows.select("customer_number", "num_accounts")
     assert_same_rows(rows, [(1, 7), (2, None), (3, None)] * 2)
     names = [path.rpartition("/")[2] for path in unreadable_files(records)]
     assert names == ["bad%20last%20group", "truncated"]

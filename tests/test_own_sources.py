@@ -25,7 +25,8 @@ CUSTOMERS = [(n, n % 10, "ABC"[n % 3], int(n % 10 == 0 or n % 3 == 0)) for n in
 
 
 def test_every_field_is_found_counted_and_typed(spark, tmp_path):
-    lines = '{"cust_num": 1, "a b": "00120", "Pay": "$5", "pay": NaN}\nbroken\n{"pay": 2, "no": null}'
+    lines = '{"cust_num": 1, "a b": "00120", "Pay": "$5", "pay": NaN}\nbroken\n'
+    lines += '{"pay": 2, "no": null}'
     contents = [
         ("financial_ratios.jsonl", lines.encode()),
         ("geographic_data.xml", b'<r><a id="1"><zip>NA</zip></a><b><zip> 1e3 </zip></b></r>'),
@@ -53,13 +54,15 @@ def test_every_field_is_found_counted_and_typed(spark, tmp_path):
             ("flag", 1, 1, 1, 0, "text"),
         ],
     )
-    stored = spark.read.parquet(f"{Versions(spark, f'{tmp_path}/out').latest()}/train/financial_ratios")
+    tables = Versions(spark, f"{tmp_path}/out").latest()
+    stored = spark.read.parquet(f"{tables}/train/financial_ratios")
     assert stored.columns == ["Pay", "a_b", "cust_num", "pay_"]
     assert_same_rows(stored, [("$5", 120.0, 1, None), (None, None, None, 2.0)])
 
 
 def test_tables_and_raw_files_train_one_model(spark, tmp_path):
-    rows = "".join(f'<line who="{n}"><own-savings>{s}</own-savings></line>' for n, s, *_ in CUSTOMERS)
+    line = '<line who="{}"><own-savings>{}</own-savings></line>'
+    rows = "".join(line.format(*customer) for customer in CUSTOMERS)
     (tmp_path / "bank.xml").write_text(f"<bank>{rows}</bank>")
     table = small_table(spark, CUSTOMERS, "client int, secret int, region string, bad int")
     sources = [OwnSource(f"{tmp_path}/bank.xml", "who"), OwnSource(table, "client")]

@@ -207,14 +207,15 @@ def test_a_saved_model_scores_each_customer_on_their_own(spark, medium_tables, m
     assert_same_rows(alone, scored.where(is_chosen))
 
 
-def test_effects_add_up_to_the_saved_models_log_odds(spark, medium_tables, model_dir, kept_features):
+def test_effects_add_up_to_the_log_odds(spark, medium_tables, model_dir, kept_features):
     explained = prediction.explain_predictions(spark, medium_tables, model_dir)
     scored = prediction.score_with_saved_model(spark, medium_tables, model_dir)
     assert_same_rows(explained.select(KEY, "credit_score", "prob"), scored.drop("default"))
     rows = explained.toPandas()
     effects = rows.filter(like="_effect").rename(columns=lambda name: name.removesuffix("_effect"))
     assert effects.shape[1] == 32 and set(effects.dropna(axis=1)) == set(kept_features.index)
-    assert np.allclose(rows.base_log_odds + effects.sum(axis=1), np.log(rows.prob / (1 - rows.prob)))
+    log_odds = np.log(rows.prob / (1 - rows.prob))
+    assert np.allclose(rows.base_log_odds + effects.sum(axis=1), log_odds)
     assert rows.base_log_odds.nunique() == 1 and not effects.num_bankruptcies.any()
     greatest = effects.sort_index(axis=1).idxmax(axis=1).where(effects.max(axis=1) > 0, None)
     assert rows.main_reason.tolist() == greatest.tolist() and rows.main_reason.nunique() >= 3
@@ -229,7 +230,8 @@ def test_a_saved_model_scores_raw_files_into_one_file(spark, small_tables, model
     (file,) = tmp_path.glob("out/predictions/*/*.csv")
 
     scored = prediction.score_files_with_saved_model(spark, small_tables, model_dir)
-    assert_same_rows(scored.select(KEY), load_and_merge_files(spark, small_tables, SCORE).select(KEY))
+    batch = load_and_merge_files(spark, small_tables, SCORE)
+    assert_same_rows(scored.select(KEY), batch.select(KEY))
     rows = scored.toPandas()
     pd.testing.assert_frame_equal(rows.iloc[:, :3], pd.read_csv(file), check_dtype=False)
     flagged = (rows.prob >= 0.3).sum()
