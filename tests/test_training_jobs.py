@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from riskframe import cli
 from riskframe.model import validation
 from riskframe.model.scorer import Scorer
+from riskframe.model.training import quality_report
 from riskframe.operators.sampling import fold_of_key
 from riskframe.plans import prediction, training
 from riskframe.plans.ingestion import load_and_merge_files
@@ -61,6 +62,24 @@ def fold_quality(out_of_fold):
     }
 
 
+def quality_lines(out_of_fold):
+    cells = np.bincount(2 * out_of_fold.label + out_of_fold.pred, minlength=4).reshape(2, 2)
+    support, predicted = cells.sum(axis=1), cells.sum(axis=0)
+    precision, recall = cells.diagonal() / np.maximum(1, predicted), cells.diagonal() / support
+    f1 = 2 * cells.diagonal() / (support + predicted)
+    expected = {
+        "rows": dict(zip("01", support)),
+        "confusion": dict(zip(["tn", "fp", "fn", "tp"], cells.ravel())),
+    }
+    for metric, folds in zip(["auc", "accuracy"], zip(*fold_quality(out_of_fold).values())):
+        expected[metric] = dict(zip("12345", folds), mean=np.mean(folds), std=np.std(folds))
+    expected["auc"]["pooled"] = pairwise_auc(out_of_fold.label, out_of_fold.prob)
+    for metric, classes in {"precision": precision, "recall": recall, "f1": f1}.items():
+        weighted = np.average(classes, weights=support)
+        expected[metric] = dict(zip("01", classes), macro=classes.mean(), weighted=weighted)
+    return [(metric, item, float(v)) for metric in expected for item, v in expected[metric].items()]
+
+
 def test_cross_validation_at_the_default_settings(spark, medium_tables, labeled_keys):
     predictions = training.cross_validate(spark, medium_tables)
     assert_same_rows(predictions.select(KEY, "label"), labeled_keys)
@@ -70,6 +89,7 @@ def test_cross_validation_at_the_default_settings(spark, medium_tables, labeled_
     assert 0.78 < pairwise_auc(rows.label, rows.prob) < 0.95
     assert all(auc > 0.75 for auc, _ in fold_quality(rows).values())
     assert (rows[rows.label == 1].groupby("fold").pred.sum() > 5).all()
+    assert_same_rows(quality_report(predictions), quality_lines(rows))
 
 
 def test_resuming_gives_the_result_of_an_uninterrupted_run(spark, medium_tables, out_of_fold):
@@ -111,24 +131,10 @@ def test_the_report_describes_the_out_of_fold_predictions(
     spark, medium_tables, out_of_fold, kept_features, tmp_path
 ):
     lines = training.train_and_evaluate(spark, medium_tables, FEW_ROUNDS, str(tmp_path))
-    cells = pd.crosstab(out_of_fold.label, out_of_fold.pred).to_numpy()
-    support = cells.sum(axis=1)
-    precision, recall = cells.diagonal() / cells.sum(axis=0), cells.diagonal() / support
-    f1 = 2 * precision * recall / (precision + recall)
     model = Scorer.load(spark, str(tmp_path)).model
-    expected = {
-        "features": {"all": len(kept_features), "categorical": 6},
-        "rows": dict(zip("01", support)),
-        "confusion": dict(zip(["tn", "fp", "fn", "tp"], cells.ravel())),
-        "importance": pd.Series(model.importance).nlargest(15).to_dict(),
-    }
-    for metric, folds in zip(["auc", "accuracy"], zip(*fold_quality(out_of_fold).values())):
-        expected[metric] = dict(zip("12345", folds), mean=np.mean(folds), std=np.std(folds))
-    expected["auc"]["pooled"] = pairwise_auc(out_of_fold.label, out_of_fold.prob)
-    for metric, classes in {"precision": precision, "recall": recall, "f1": f1}.items():
-        weighted = np.average(classes, weights=support)
-        expected[metric] = dict(zip("01", classes), macro=classes.mean(), weighted=weighted)
-    assert_same_rows(lines, [(m, i, float(v)) for m in expected for i, v in expected[m].items()])
+    features = [("features", "all", float(len(kept_features))), ("features", "categorical", 6.0)]
+    top = [("importance", *line) for line in pd.Series(model.importance).nlargest(15).items()]
+    assert_same_rows(lines, features + top + quality_lines(out_of_fold))
 
 
 def test_the_final_model_fits_all_rows_with_700_distinct_trees(
