@@ -96,6 +96,10 @@ class Versions:
         """Whether that version is complete; this looks into no other."""
         return bool(self._find(f"{number:08d}-*"))
 
+    def folder(self, number: int) -> str:
+        """The folder of one complete version."""
+        return self._find(f"{number:08d}-*")[number]
+
     def latest(self) -> str:
         """The folder of the newest complete version."""
         versions = self.complete()

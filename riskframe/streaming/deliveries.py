@@ -78,16 +78,18 @@ def stream_score_deliveries(
             save_final_model(spark, data_dir, model_dir)
     scorer = Scorer.load(spark, model_dir)
     batches = Versions(spark, f"{folder}/batches")
+    landings = UpsertTable(spark, f"{folder}/landings", ["delivery_id", "batch_id"])
     predictions = UpsertTable(spark, f"{folder}/predictions", ["delivery_id"])
 
     def rescore(files: DataFrame, batch_id: int) -> None:
         if not batches.has(batch_id):
             with batches.writing(batch_id) as path:
                 read_records(files).write.parquet(f"{path}/records")
-                landed = files.select("delivery_id", F.lit(batch_id).alias("batch_id")).distinct()
-                landed.write.parquet(f"{path}/deliveries")
         if not predictions.versions.has(batch_id):
-            wide = join_records(_records_of_touched_deliveries(batches, batch_id), ["delivery_id"])
+            landed = files.select("delivery_id", F.lit(batch_id).alias("batch_id")).distinct()
+            landings.upsert(landed, batch_id)
+            records = _records_of_touched_deliveries(batches, landings.read(), batch_id)
+            wide = join_records(records, ["delivery_id"])
             scored = scorer.score(wide, ["delivery_id", KEY, "credit_score"], threshold)
             predictions.upsert(scored, batch_id)
 
@@ -113,12 +115,12 @@ def _write_tables(records: DataFrame, folder: str) -> None:
         records.unpersist()
 
 
-def _records_of_touched_deliveries(batches: Versions, batch_id: int) -> DataFrame:
+def _records_of_touched_deliveries(
+    batches: Versions, landed: DataFrame, batch_id: int
+) -> DataFrame:
     """All records of the deliveries in one batch, read from only those batches that hold any."""
-    read, folders = batches.spark.read, batches.complete()
-    landed = read.parquet(*[f"{folder}/deliveries" for folder in folders.values()])
     touched = lookup_table(landed.where(F.col("batch_id") == batch_id).select("delivery_id"))
     holders = landed.join(touched, "delivery_id", "semi").select("batch_id").distinct().collect()
     numbers = {batch_id, *(holder.batch_id for holder in holders)}
-    records = read.parquet(*[f"{folders[number]}/records" for number in numbers])
+    records = batches.spark.read.parquet(*[f"{batches.folder(n)}/records" for n in numbers])
     return materialize(records.join(touched, "delivery_id", "semi"))
