@@ -1,5 +1,5 @@
 """Operators that turn raw text into training data for language models.
 
-Operators on documents take a DataFrame with `doc_id` and `text`. A null text counts as empty. Other
-columns pass through, except that an output column replaces an input column of the same name.
+Operators on documents take a DataFrame with `doc_id` and `text`. A null text counts as empty. Where
+an operator adds a column, that replaces an input column of the same name.
 """

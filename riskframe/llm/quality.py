@@ -110,16 +110,18 @@ class QualityModel:
         By default the share is that of bad rows which a model fitted on labels expects among these.
         """
         scored = store_table(documents.select(DOC_ID, self.strength().alias("strength")))
-        if reject_share is None:
-            reject_share = self._expected_bad_share(scored)
-        quantile = exact_quantiles(scored, ["strength"], {"cut": reject_share}).first()
-        lead = F.col("strength") - (quantile.cut if quantile else 0.0)
+        lead = F.col("strength") - self._cut(scored, reject_share)
         score = sigmoid(lead + math.log(threshold / (1 - threshold)))
         # Rounding must not move a score to the other side of the threshold.
         kept, rejected = F.lit(threshold), F.lit(math.nextafter(threshold, 0))
         score = F.when(lead >= 0, F.greatest(score, kept)).otherwise(F.least(score, rejected))
         return scored.withColumns({"score": score, "keep": lead >= 0})
 
+    def drop_worst(self, documents: DataFrame, reject_share: float | None = None) -> DataFrame:
+        """The rows that `score` keeps, unchanged. They are read twice and never shuffled."""
+        scored = store_table(documents.select(self.strength().alias("strength")))
+        return documents.where(self.strength() >= self._cut(scored, reject_share))
+
     @classmethod
     def _fit(cls, features: np.ndarray, winners: np.ndarray, losers: np.ndarray) -> "QualityModel":
         features = features if len(features) else text_features([""])
@@ -136,6 +138,11 @@ class QualityModel:
     def _strength_array(self, texts: list[str]) -> pa.Array:
         return pa.array(self._strengths(text_features(texts)))
 
+    def _cut(self, scored: DataFrame, reject_share: float | None) -> float:
+        share = self._expected_bad_share(scored) if reject_share is None else reject_share
+        quantile = exact_quantiles(scored, ["strength"], {"cut": share}).first()
+        return quantile.cut if quantile else 0.0
+
     def _expected_bad_share(self, scored: DataFrame) -> float:
         if self.calibration is None:
             raise ValueError("A model fitted on pairs alone needs a reject_share")

@@ -46,6 +46,7 @@ def test_unseen_texts_are_ranked_and_cut_at_the_exact_quantile(spark, model):
     assert rows.strength.rank().corr(rows.doc_id % 10) < -0.98
     assert (rows.keep == (rows.strength >= rows.strength.quantile(0.3))).all()
     assert (rows.keep == (rows.score >= THRESHOLD)).all() and rows.keep.sum() == 70
+    assert set(model.drop_worst(table, 0.3).toPandas().doc_id) == set(rows.doc_id[rows.keep])
     with pytest.raises(ValueError, match="reject_share"):
         model.score(table)
 
