@@ -5,7 +5,6 @@ size; tasks sort only a range, and the few range totals carry the result across
 estimates, but they only balance the work: results are exact wherever they fall.
 """
 
-import json
 import math
 from collections.abc import Mapping, Sequence
 
@@ -14,7 +13,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from riskframe.operators.frames import union_all
+from riskframe.operators.frames import small_table, union_all
 from riskframe.storage import materialize
 
 RANGE = "_range"
@@ -69,10 +68,9 @@ def with_range_by_column(values: DataFrame, cuts: Mapping[str, Sequence[float]])
     """
     steps = max(map(len, cuts.values())).bit_length()
     padded = [cut for own in cuts.values() for cut in [*own, *[math.nan] * (2**steps - len(own))]]
-    # One JSON text, which the optimizer folds, is cheaper to hand over than many literals.
-    table = F.from_json(F.lit(json.dumps(padded)), "array<double>")
-    names = F.from_json(F.lit(json.dumps(list(cuts))), "array<string>")
-    first = (F.array_position(names, F.col("column_name")).cast("int") - 1) * 2**steps
+    # As a subquery rather than a literal, the array stays out of the plan, which is printed often.
+    table = small_table(values.sparkSession, [[padded]], "cuts array<double>").scalar()
+    first = (F.array_position(F.lit(list(cuts)), F.col("column_name")).cast("int") - 1) * 2**steps
     values, place = values.withColumn(RANGE, first), F.col(RANGE)
     for step in (2**n for n in reversed(range(steps))):
         is_beyond = F.get(table, place + step - 1) <= F.col("value")
