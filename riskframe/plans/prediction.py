@@ -11,10 +11,11 @@ from riskframe.functions.features import DERIVED_FEATURES
 from riskframe.model.scorer import Scorer
 from riskframe.model.settings import DEFAULT_SETTINGS, BoostingSettings
 from riskframe.model.training import train
+from riskframe.operators.frames import union_all
 from riskframe.operators.preprocessing import DEFAULT_RULES, FeatureRules
 from riskframe.operators.sampling import N_FOLDS
 from riskframe.schema import BUNDLE, FEATURES, KEY, LABEL, SCORE, SOURCES, TRAIN, Source
-from riskframe.sources.files import join_records, read_records, store_records
+from riskframe.sources.files import absent_files, join_records, read_records, store_records
 from riskframe.sources.folders import read_folder
 from riskframe.sources.predictions import read_predictions, read_summary, write_predictions
 from riskframe.sources.tables import DELIVERED_FILES, HOLDOUT_SCORES, read_model_inputs, read_table
@@ -87,7 +88,10 @@ def score_files_with_saved_model(
     model_dir = model_dir or _new_saved_model(spark, data_dir)
     output_dir = output_dir or new_folder(spark, "scoring")
     files = read_table(spark, data_dir, DELIVERED_FILES).where(F.col(BUNDLE) == SCORE)
-    batch = join_records(store_records(read_records(files), f"{output_dir}/quarantine"))
+    arrived = files.agg(*[F.count_if(F.col("file_name") == s.file_name) for s in SOURCES]).first()
+    absent = absent_files(spark, (source for source, n in zip(SOURCES, arrived) if not n))
+    records = store_records(union_all([read_records(files), absent]), f"{output_dir}/quarantine")
+    batch = join_records(records)
     return _score_and_summarize(batch, model_dir, output_dir, threshold, single_file=True)
 
 

@@ -11,14 +11,14 @@ The input is a table of whole files with `file_name` and `file_bytes`. Its other
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.numbers import parse_double, parse_money, parse_whole
-from riskframe.operators.frames import union_all
+from riskframe.operators.frames import small_table, union_all
 from riskframe.operators.joins import outer_join
 from riskframe.schema import KEY, MONEY, SOURCES, Source
 from riskframe.sources import decoders
@@ -105,6 +105,12 @@ def run_decoder(files: DataFrame, decoder: Callable, consumed: str, declared: bo
     return rows.withColumnRenamed("damage", "reason")
 
 
+def absent_files(spark: SparkSession, sources: Iterable[Source]) -> DataFrame:
+    """For each source of which no file came, the record of one unreadable file."""
+    rows = [(source.file_name, UNREADABLE, "absent") for source in sources]
+    return small_table(spark, rows, "file_name string, status string, reason string")
+
+
 def store_records(records: DataFrame, quarantine_dir: str | None = None) -> DataFrame:
     """The records, decoded once and stored by source; `quarantine_dir` lists the bad ones."""
     spark = records.sparkSession

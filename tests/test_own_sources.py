@@ -64,10 +64,10 @@ def test_tables_and_raw_files_train_one_model(spark, tmp_path):
     line = '<line who="{}"><own-savings>{}</own-savings></line>'
     rows = "".join(line.format(*customer) for customer in CUSTOMERS)
     (tmp_path / "bank.xml").write_text(f"<bank>{rows}</bank>")
-    table = small_table(spark, CUSTOMERS, "client int, secret int, region string, bad int")
+    table = small_table(spark, CUSTOMERS, "client int, secret int, fold string, bad int")
     sources = [OwnSource(f"{tmp_path}/bank.xml", "who"), OwnSource(table, "client")]
     scorer, report = train_on_sources(spark, sources, "bad", ["secret"], 2, settings=FEW_ROUNDS)
-    assert scorer.model.features == ["own_savings", "region"]
+    assert scorer.model.features == ["own_savings", "fold_"]
     assert min(scorer.model.importance.values()) > 5
     aucs = dict(report.where("metric = 'auc'").select("item", "value").collect())
     assert set(aucs) == {"1", "2", "mean", "std", "pooled"} and aucs["mean"] > 0.99
