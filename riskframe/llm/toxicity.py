@@ -133,9 +133,9 @@ class ToxicityModel:
         return _unit_vectors(_count_terms(texts, self.vocabulary), self.idf)
 
     def _verdict(self) -> Column:
-        return map_texts(TEXT, self._judge, _VERDICT)
+        return map_texts(TEXT, self._score_texts, _VERDICT)
 
-    def _judge(self, texts: list[str]) -> pa.Array:
+    def _score_texts(self, texts: list[str]) -> pa.Array:
         rows, cosines = self.index.search(self.vectors(texts), self.neighbours)
         found, labels = cosines > 0, np.zeros(rows.shape, np.int32)
         labels[found] = self.labels[rows[found]]
