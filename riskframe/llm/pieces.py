@@ -7,7 +7,9 @@ matrices multiply associatively, which settles the state at each boundary, and t
 backtraced on its own. A document of one chunk has no inner boundary and needs only that last step.
 """
 
+import json
 import re
+from base64 import b64encode
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import batched, chain
@@ -15,12 +17,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from riskframe.llm.columns import BATCH_BYTES, DOC_ID, TEXT, text_or_empty, text_slices
+from riskframe.llm.columns import DOC_ID, TEXT, text_or_empty, text_slices
 from riskframe.llm.lattice import WORD_MARK, Lattice
 from riskframe.llm.ragged import list_array, offsets_of, slices_by_size
 from riskframe.llm.word_cache import WORD_BATCH_BYTES, WordCache, once_per_worker
@@ -40,6 +41,13 @@ _CHARS_AT_ONCE = 32_768
 
 _WORD_START = re.compile(r"(?<=[^ ]) ")
 
+# The byte sequences that are well-formed UTF-8.
+_UTF_8 = (
+    r"[\x00-\x7F]|[\xC2-\xDF][\x80-\xBF]"
+    r"|(?:\xE0[\xA0-\xBF]|[\xE1-\xEC\xEE\xEF][\x80-\xBF]|\xED[\x80-\x9F])[\x80-\xBF]"
+    r"|(?:\xF0[\x90-\xBF]|[\xF1-\xF3][\x80-\xBF]|\xF4[\x80-\x8F])[\x80-\xBF]{2}"
+)
+
 
 class _State(NamedTuple):
     """A piece that covers the character before a boundary, and by how much it hangs over."""
@@ -136,16 +144,19 @@ def encode(documents: DataFrame, model_file: str, chunk_chars: int = CHUNK_CHARS
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     """Add `text`, decoded from `ids`. Null or no ids give an empty text; null ids are skipped.
 
-    Decoding undoes encoding up to the model's normalization, which reads U+2581 as a space.
+    Decoding undoes encoding up to the model's normalization, which reads U+2581 as a space. Each
+    byte piece that is not part of a whole character becomes a replacement character.
     """
-    spark = encoded.sparkSession
-    decoder = once_per_worker(spark, _Decoder, read_bytes(spark, model_file))
-
-    def decode_batch(ids: pa.Array) -> pa.Array:
-        parts = slices_by_size(ids.value_lengths().fill_null(0).to_numpy(), BATCH_BYTES)
-        return pa.concat_arrays([decoder().decode(ids[part]) for part in parts])
-
-    return encoded.withColumn(TEXT, F.arrow_udf(decode_batch, "string")(IDS))
+    processor = SentencePieceProcessor(model_proto=read_bytes(encoded.sparkSession, model_file))
+    spellings = [b64encode(_spelling(processor, n)).decode() for n in range(len(processor))]
+    # One JSON text, which the optimizer folds, is cheaper to hand over than many literals.
+    table = F.from_json(F.lit(json.dumps(spellings)), "array<binary>").cast("array<string>")
+    joined = F.coalesce(F.array_join(F.transform(IDS, lambda n: table[n]), ""), F.lit(""))
+    text = F.when(F.is_valid_utf8(TEXT), F.col(TEXT)).otherwise(_replace_stray_bytes(F.col(TEXT)))
+    if processor.normalize("a").startswith(WORD_MARK):
+        text = F.regexp_replace(text, rf"\A{WORD_MARK}", "")
+    text = F.replace(text, F.lit(WORD_MARK), F.lit(" "))
+    return encoded.withColumn(TEXT, joined).withColumn(TEXT, text)
 
 
 def max_plus(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -273,35 +284,17 @@ def _split_before_spaces(strings: list[str]) -> pa.ListArray:
     return list_array(np.searchsorted(offsets, bounds), words)
 
 
-class _Decoder:
-    """Joins the bytes of whole batches of ids in Arrow."""
+def _spelling(processor: SentencePieceProcessor, number: int) -> bytes:
+    piece = processor.id_to_piece(number)
+    if processor.is_byte(number):
+        return bytes.fromhex(piece.removeprefix("<0x").removesuffix(">"))
+    is_special = processor.is_control(number) or processor.is_unknown(number)
+    return (processor.decode([number]) if is_special else piece).encode()
 
-    def __init__(self, model: bytes) -> None:
-        self._processor = SentencePieceProcessor(model_proto=model)
-        self._spellings = [self._spelling(n) for n in range(len(self._processor))]
-        self._table = pa.array(self._spellings, pa.binary())
-
-    def decode(self, rows: pa.ListArray) -> pa.Array:
-        """The text of each list of ids."""
-        ids, offsets = rows.flatten(), offsets_of(rows.value_lengths().fill_null(0).to_numpy())
-        joined = pc.binary_join(list_array(offsets, self._table.take(ids)), b"").to_pylist()
-        spans = zip(joined, offsets, offsets[1:])
-        return pa.array([self._text(raw, ids[start:end]) for raw, start, end in spans], pa.string())
-
-    def _text(self, raw: bytes | None, ids: pa.Array) -> str:
-        """The library decides how a text begins, and decodes all that is not plain UTF-8."""
-        if raw:
-            first = ids[0].as_py()
-            try:
-                return self._processor.decode([first]) + raw[len(self._spellings[first]) :].decode()
-            except UnicodeDecodeError:
-                pass
-        return self._processor.decode(ids.drop_null().to_pylist()) or ""
-
-    def _spelling(self, number: int) -> bytes | None:
-        piece = self._processor.id_to_piece(number)
-        if self._processor.is_byte(number):
-            return bytes.fromhex(piece[3:5])
-        if self._processor.is_control(number) or self._processor.is_unknown(number):
-            return None
-        return piece.replace(WORD_MARK, " ").encode()
+
+def _replace_stray_bytes(text: Column) -> Column:
+    """Read as Latin-1, each byte is a character that a regular expression can see."""
+    replacement = "\N{REPLACEMENT CHARACTER}".encode().decode("latin-1")
+    by_byte = F.decode(text.cast("binary"), "ISO-8859-1")
+    mended = F.regexp_replace(by_byte, rf"\G((?:{_UTF_8})*+)[\x80-\xFF]", f"$1{replacement}")
+    return F.encode(mended, "ISO-8859-1").cast("string")
