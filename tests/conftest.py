@@ -13,7 +13,8 @@ from tests.odd_tables import write_odd_tables
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     settings = {
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving time shows whether timestamps are left as they are stored.
         "spark.sql.session.timeZone": "America/New_York",
