@@ -46,7 +46,7 @@ class ChatTemplate:
         controls = self.controls
         leads = {control[:1] for control in controls} | {"\\"}
         if any(len(c) < 2 or c[0] == "\\" or leads & set(c[1:]) for c in controls):
-            raise ValueError("The first character of a control string may stand inside none")
+            raise ValueError("Control strings must start with characters found inside none")
 
     @property
     def controls(self) -> tuple[str, ...]:

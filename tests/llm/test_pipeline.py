@@ -6,12 +6,14 @@ import corpus_pipeline
 from riskframe.llm.pii import pattern_spans
 from riskframe.llm.queries import read_corpus_table
 from riskframe.llm.simhash import near_duplicate_groups
+from riskframe.operators.frames import union_all
 from riskframe.storage import store_table
-from tests.llm.corpora import ODD_ROWS, documents
+from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents
 
 
 def test_every_stage_takes_effect(spark, medium_tables):
-    tables = [read_corpus_table(spark, medium_tables)]
+    corpus = read_corpus_table(spark, medium_tables)
+    tables = [union_all([corpus, documents(spark, [(-2, LONG_TEXT), (-1, LONG_TEXT + " end")])])]
     for _, stage in corpus_pipeline.STAGES:
         tables.append(store_table(stage(spark, tables[-1], medium_tables)))
     assert all(table.dtypes == tables[0].dtypes for table in tables[:-1])
