@@ -15,6 +15,8 @@ from riskframe.operators.lookups import join_null_safe, join_side, store_and_mea
 # A key whose join gives more rows than this is split into cells that each give about this many.
 CELL_ROWS = 4096
 
+_CELL = ["_cell", "_holders"]
+
 
 def outer_join(
     sources: Sequence[DataFrame],
@@ -39,11 +41,7 @@ def outer_join(
     if size == 0:
         joined = _gather(stacked, group, records)
     else:
-        grids = join_side(grids, size)
-        ordinary = join_null_safe(stacked, grids, group, "anti")
-        dealt = _deal_into_cells(join_null_safe(stacked, grids, group, "inner"))
-        dealt = dealt.select(*stacked.columns, "_cell", "_holders")
-        cells = _gather(union_all([ordinary, dealt]), [*group, "_cell", "_holders"], records)
+        cells = _gather(_split_hot_groups(stacked, group, grids, size), [*group, *_CELL], records)
         # A cell that happened to get no row from a source that holds its key has nothing to emit.
         joined = cells.where("_holders IS NULL OR _holders = size(array_distinct(_rows._source))")
 
@@ -113,7 +111,7 @@ def _hot_grids(counted: DataFrame) -> DataFrame:
     """For each hot group, a grid of cells with one axis per source.
 
     `_axes` holds the lengths of the axes. Cells are numbered like the digits of a number: a step
-    along an axis adds its entry in `_strides`. `_holders` counts the sources that have rows.
+    along an axis adds its entry in `_strides`. `_holders` counts the `_sources` that have rows.
     """
     # The sources with repeats share a cell's rows evenly; the largest gets what the others leave.
     per_cell = {
@@ -125,7 +123,8 @@ def _hot_grids(counted: DataFrame) -> DataFrame:
         "_axes": "transform(counts, (n, i) -> greatest(ceil(n / if(i = largest, rest, even)), 1))",
         "_strides": f"transform(_axes, (axis, i) -> {_product('slice(_axes, 1, i)')})",
         "_cells": _product("_axes"),
-        "_holders": "size(filter(counts, n -> n > 0))",
+        "_sources": "filter(sequence(0, size(counts) - 1), i -> counts[i] > 0)",
+        "_holders": "size(_sources)",
     }
     hot = counted.where(f"array_max(counts) > 1 AND fan_out > {CELL_ROWS}")
     for name, sql in (per_cell | grid).items():
@@ -133,6 +132,19 @@ def _hot_grids(counted: DataFrame) -> DataFrame:
     return hot.drop("counts", "fan_out", *per_cell)
 
 
+def _split_hot_groups(
+    stacked: DataFrame, group: Sequence[str], grids: DataFrame, size: int
+) -> DataFrame:
+    """Add `_CELL`, null outside the hot groups. Sources without any hot group pass untouched."""
+    holders = grids.select(F.explode("_sources")).distinct().collect()
+    is_affected, grids = F.col("_source").isin([n for (n,) in holders]), join_side(grids, size)
+    affected = stacked.where(is_affected)
+    ordinary = join_null_safe(affected, grids, group, "anti")
+    dealt = _deal_into_cells(join_null_safe(affected, grids, group, "inner"))
+    hot = dealt.select(*stacked.columns, *_CELL)
+    return union_all([stacked.where(~is_affected), ordinary, hot])
+
+
 def _deal_into_cells(rows: DataFrame) -> DataFrame:
     """Add `_cell` to the rows of hot groups, which have their group's grid.
 

@@ -14,7 +14,7 @@ _BYTES_PER_FIELD = 16
 
 
 def total_bytes(table: DataFrame, where: Column | None = None) -> Column:
-    """An aggregate for about how much memory the rows take. They may hold no arrays or maps."""
+    """An aggregate for about how much memory the rows take. Any arrays must be short."""
     sizes = (_bytes(F.col(field.name), field.dataType) for field in table.schema)
     row = sum(sizes, F.lit(0).cast("bigint"))
     return F.coalesce(F.sum(row if where is None else F.when(where, row)), F.lit(0))
