@@ -99,9 +99,10 @@ def test_a_dropped_column_still_drops_its_other_partner(spark):
 
 
 def test_a_column_without_finite_quartiles_is_repaired_instead_of_clipped(spark):
-    rows = doubles(spark, credit_score=[1, 3, INF, INF, INF, None], defaulted=[0, 1, 0, 1, 0, 1])
+    scores = [1, 3, INF, INF, INF, None]
+    rows = doubles(spark, customer_id=range(6), credit_score=scores, defaulted=[0, 1] * 3)
     _, table = preprocess(rows)
-    assert [row.credit_score for row in table.collect()] == [1, 3, 2, 2, 2, 2]
+    assert [row.credit_score for row in table.sort("customer_id").collect()] == [1, 3, 2, 2, 2, 2]
 
 
 def test_weak_features_are_left_out_of_the_table(spark, small_tables):

@@ -133,7 +133,8 @@ def test_the_report_describes_the_out_of_fold_predictions(
     lines = training.train_and_evaluate(spark, medium_tables, FEW_ROUNDS, str(tmp_path))
     model = Scorer.load(spark, str(tmp_path)).model
     features = [("features", "all", float(len(kept_features))), ("features", "categorical", 6.0)]
-    top = [("importance", *line) for line in pd.Series(model.importance).nlargest(15).items()]
+    by_name = pd.Series(model.importance).sort_index()
+    top = [("importance", *line) for line in by_name.nlargest(15).items()]
     assert_same_rows(lines, features + top + quality_lines(out_of_fold))
 
 
