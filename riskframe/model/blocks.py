@@ -40,7 +40,7 @@ class Block(NamedTuple):
         """The block with these trees added to its margins."""
         margin = self.margin.copy()
         for tree in trees:
-            margin += tree.values.take(leaves_of(tree.splits, self.bins))
+            margin += tree.values_at(leaves_of(tree.splits, self.bins))
         return self._replace(margin=margin)
 
 

@@ -66,7 +66,8 @@ class Booster:
         held_out = Blocks.of(rows.where("NOT is_training"), n_held_out, borders, base_margin)
         curve, best = [], 1
         for trees in growth:
-            if len(trees) >= min(settings.rounds, best + settings.patience):
+            # A look at the curve costs more than the few trees that a late look grows in vain.
+            if len(trees) >= min(settings.rounds, len(curve) + 2 * settings.patience):
                 curve += auc_by_round(held_out, trees, len(curve))
                 best = best_round(curve, settings.patience)
                 if len(curve) >= best + settings.patience:
@@ -89,7 +90,7 @@ class Booster:
             bins = to_bins(feature_matrix(rows), self.borders)
             margin = np.full(len(rows), self.base_margin)
             for tree in self.trees:
-                margin += tree.values[leaves_of(tree.splits, bins)]
+                margin += tree.values_at(leaves_of(tree.splits, bins))
             return pa.array(1 / (1 + np.exp(-margin)))
 
         return F.arrow_udf(predict, "double")(features)

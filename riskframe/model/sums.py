@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from riskframe.model.blocks import Block, Blocks, read_blocks
+from riskframe.model.histograms import histograms
 from riskframe.model.settings import BoostingSettings
 from riskframe.model.trees import Splits, Tree, leaves_of
 
@@ -76,11 +77,11 @@ class _Pass:
                 by_leaf = np.zeros(len(tree.values), np.complex128)
                 np.add.at(by_leaf, leaves, _gradients(block, margin))
                 yield slot, by_leaf
-            margin += tree.values.take(leaves)
+            margin += tree.values_at(leaves)
         gradients = _gradients(block, margin).astype(np.complex64)
-        for slot, splits in enumerate(self.growing, start=len(self.unsettled)):
-            if slot % self.n_lanes == lane:
-                yield slot, _histogram(block.bins, gradients, splits, self.settings.bins)
+        slots = enumerate(self.growing, start=len(self.unsettled))
+        own = {slot: splits for slot, splits in slots if slot % self.n_lanes == lane}
+        yield from histograms(block.bins, gradients, own, self.settings.bins)
 
     def _finish(self, slot: int, sums: np.ndarray) -> bytes:
         if slot < len(self.unsettled):
@@ -138,11 +139,3 @@ def _gradients(block: Block, margin: np.ndarray) -> np.ndarray:
     gradients.real = block.weight * (block.label - prob)
     gradients.imag = block.weight * prob * (1 - prob)
     return gradients
-
-
-def _histogram(bins: np.ndarray, gradients: np.ndarray, splits: Splits, n_bins: int) -> np.ndarray:
-    first_cells, cells = leaves_of(splits, bins) * n_bins, np.empty(len(gradients), np.intp)
-    histogram = np.zeros((len(bins), 2 ** len(splits) * n_bins), gradients.dtype)
-    for sums, feature_bins in zip(histogram, bins):
-        np.add.at(sums, np.add(first_cells, feature_bins, out=cells), gradients)
-    return histogram

@@ -18,6 +18,11 @@ class Tree(NamedTuple):
     values: np.ndarray
     cover: np.ndarray
 
+    def values_at(self, leaves: np.ndarray) -> np.ndarray:
+        """What the tree adds for rows in these leaves."""
+        # All leaves exist; this mode only spares the check of that, which costs more than the rest.
+        return self.values.take(leaves, mode="wrap")
+
     def effects(self) -> tuple[float, np.ndarray]:
         """The tree's mean value, and per split and leaf how far that answer moves the mean.
 
@@ -33,9 +38,10 @@ class Tree(NamedTuple):
 
 def leaves_of(splits: Splits, bins: np.ndarray) -> np.ndarray:
     """The leaf of each row. `bins` has one line per feature."""
-    leaves = np.zeros(bins.shape[1], np.uint16)
+    leaves = np.zeros(bins.shape[1], np.min_scalar_type(2 ** len(splits) - 1))
     for feature, highest_left in reversed(splits):
-        leaves += leaves + (bins[feature] > highest_left)
+        leaves += leaves
+        leaves += (bins[feature] > highest_left).view(np.uint8)
     return leaves.astype(np.intp)
 
 

@@ -8,6 +8,7 @@ from riskframe.model import blocks, curves, sums
 from riskframe.model.blocks import Blocks
 from riskframe.model.boosting import Booster
 from riskframe.model.classifier import DefaultModel
+from riskframe.model.histograms import histograms
 from riskframe.model.settings import DEFAULT_SETTINGS, BoostingSettings
 from riskframe.model.trees import Tree
 from riskframe.operators.frames import small_table
@@ -88,6 +89,23 @@ def test_without_noise_each_level_takes_the_best_split_of_all_features(spark):
         leaves = options[split]
 
 
+@pytest.mark.parametrize("n_bins", [4, 256])
+def test_trees_that_share_a_scan_get_the_histograms_of_their_own_splits(n_bins):
+    chance = np.random.default_rng(n_bins)
+    bins = chance.integers(0, n_bins, (5, 2000)).astype(np.uint8)
+    gradients = (chance.integers(-9, 9, 2000) + 1j).astype(np.complex64)
+    options = [(feature, cut * n_bins // 4) for feature in range(5) for cut in range(3)]
+    depths = [0, 1, 1, 2, 3, 4, 4, 7, 8, 9, 11]
+    trees = dict(enumerate(tuple(options[n] for n in chance.permutation(15)[:d]) for d in depths))
+    found = dict(histograms(bins, gradients, trees, n_bins))
+    for key, splits in trees.items():
+        leaves = sum((bins[f] > cut) * 2**level for level, (f, cut) in enumerate(splits))
+        expected = np.zeros((5, 2 ** len(splits), n_bins), np.complex64)
+        for feature in range(5):
+            np.add.at(expected[feature], (leaves, bins[feature]), gradients)
+        assert np.array_equal(found[key], expected)
+
+
 @pytest.mark.parametrize("rows_per_range", [curves.ROWS_PER_RANGE, 50])
 def test_the_curve_is_the_exact_auc_of_each_shorter_model(spark, monkeypatch, rows_per_range):
     monkeypatch.setattr(curves, "ROWS_PER_RANGE", rows_per_range)
