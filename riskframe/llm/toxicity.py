@@ -32,6 +32,7 @@ from riskframe.llm.learning import (
     logistic,
 )
 from riskframe.llm.ragged import list_array, offsets_of, owners_of, runs
+from riskframe.operators.lookups import lookup_table
 from riskframe.storage import materialize
 
 THRESHOLD = 0.5
@@ -164,14 +165,17 @@ def _hash_terms(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(owners), np.concatenate(hashes).view(np.int64), n_words
 
 
-def _distinct_terms(examples: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row of `term` and `label` for each term of each example."""
+def _held_terms(examples: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each `term` of each example, and a second one, marked `again`, if it recurs."""
     for batch in examples:
         for part in text_slices(batch[TEXT]):
             owners, hashes, _ = _hash_terms(batch[TEXT][part].to_pylist())
-            first = ~repeats_within_text(owners, hashes.view(np.uint64))
-            labels = batch[LABEL][part].take(owners[first])
-            yield pa.record_batch({"term": hashes[first], LABEL: labels})
+            for again in (False, True):
+                later = repeats_within_text(owners, hashes.view(np.uint64))
+                labels = batch[LABEL][part].take(owners[~later])
+                marks = pa.repeat(again, len(labels))
+                yield pa.record_batch({"term": hashes[~later], "again": marks, LABEL: labels})
+                owners, hashes = owners[later], hashes[later]
 
 
 def _count_terms(texts: list[str], vocabulary: np.ndarray) -> SparseRows:
@@ -198,7 +202,21 @@ def _term_counts(vocabulary: np.ndarray) -> Column:
 
 
 def _select_terms(examples: DataFrame, settings: ToxicitySettings) -> np.ndarray:
-    """The hashes of the terms that toxic examples hold more often than chance explains."""
+    """The hashes of the terms that toxic examples hold more often than chance explains.
+
+    The insults of a language with few examples vanish beside those of the others. So a second
+    search looks only at the examples that hold none of the terms found first.
+    """
+    common = _significant_terms(examples, settings, settings.max_terms)
+    if not 0 < len(common) < settings.max_terms:
+        return common
+    explained = examples.where(F.size(_term_counts(common)["terms"]) > 1).select(DOC_ID, LABEL)
+    others = examples.join(lookup_table(explained), [DOC_ID, LABEL], "anti")
+    return np.r_[common, _significant_terms(others, settings, settings.max_terms - len(common))]
+
+
+def _significant_terms(examples: DataFrame, settings: ToxicitySettings, limit: int) -> np.ndarray:
+    """The best terms first. What tells may be that a text holds one, or holds it repeatedly."""
     sizes = dict(examples.groupBy(LABEL).count().collect())
     n_toxic, n_clean = F.lit(float(sizes.get(1, 0))), F.lit(float(sizes.get(0, 0)))
     toxic, clean = F.col("toxic"), F.col("clean")
@@ -208,13 +226,15 @@ def _select_terms(examples: DataFrame, settings: ToxicitySettings) -> np.ndarray
         - _log_likelihood(n_toxic, n_clean)
     )
     best = (
-        examples.mapInArrow(_distinct_terms, f"term bigint, {LABEL} int")
-        .groupBy("term")
+        examples.mapInArrow(_held_terms, f"term bigint, again boolean, {LABEL} int")
+        .groupBy("term", "again")
         .agg(F.sum(LABEL).alias("toxic"), F.sum(1 - F.col(LABEL)).alias("clean"))
         .where((toxic * n_clean > clean * n_toxic) & (significance >= settings.min_significance))
         .where(toxic >= settings.min_precision * (toxic + clean))
-        .orderBy(significance.desc(), "term")
-        .limit(settings.max_terms)
+        .groupBy("term")
+        .agg(F.max(significance).alias("significance"))
+        .orderBy(F.desc("significance"), "term")
+        .limit(limit)
     )
     return np.array([row.term for row in best.collect()], np.int64)
 

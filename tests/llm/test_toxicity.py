@@ -117,6 +117,18 @@ def test_many_near_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(spar
     assert [row.doc_id for row in fitted.drop_toxic(batch).collect()] == [1]
 
 
+def test_rare_insults_and_words_that_insult_only_when_repeated_are_learned(spark):
+    rows = [(n, text_of(n), int(n % 5 == 0)) for n in range(300)]
+    rows += [(n, prose(50, n) + " wuzzlebonk", 1) for n in range(300, 304)]
+    rows += [(n, prose(50, n) + " qvorp" * 4, 1) for n in range(310, 316)]
+    rows += [(n, prose(400, n) + " qvorp", 0) for n in range(320, 330)]
+    corpus = documents(spark, [(n, text) for n, text, _ in rows])
+    fitted = ToxicityModel.fit(corpus, labels(spark, [(n, label) for n, _, label in rows]))
+    endings = [(50, " wuzzlebonk"), (50, " qvorp" * 4), (400, " qvorp"), (50, "")]
+    batch = [(n, prose(words, 900 + n) + ending) for n, (words, ending) in enumerate(endings)]
+    assert {row.doc_id for row in fitted.drop_toxic(documents(spark, batch)).collect()} == {2, 3}
+
+
 def test_held_out_accuracy_on_the_corpus(spark, large_tables):
     scores = toxicity_scores(spark, large_tables).where("held_out")
     rows = scores.join(read_corpus_table(spark, large_tables, "labels"), "doc_id").toPandas()
