@@ -11,9 +11,11 @@ A text's neighbours vote with weights that fall with their distance. The vote be
 by a logistic curve, fitted on how each example is voted on by the other examples.
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.block_max import BlockMaxIndex, SparseRows
 from riskframe.llm.characters import Characters, RollingHash, repeats_within_text
-from riskframe.llm.columns import DOC_ID, TEXT, map_texts, text_slices, with_fields
+from riskframe.llm.columns import BATCH_BYTES, DOC_ID, TEXT, map_texts, text_slices, with_fields
 from riskframe.llm.learning import (
     LABEL,
     fit_calibration,
@@ -31,7 +33,7 @@ from riskframe.llm.learning import (
     labelled_texts,
     logistic,
 )
-from riskframe.llm.ragged import list_array, offsets_of, owners_of, runs
+from riskframe.llm.ragged import list_array, offsets_of, owners_of, runs, slices_by_size
 from riskframe.operators.lookups import lookup_table
 from riskframe.storage import materialize
 
@@ -48,6 +50,8 @@ _SAME_WORD_CHANCE = 0.002
 # Added to each distance, so that an identical neighbour has a finite weight.
 _DISTANCE_FLOOR = 0.1
 
+_PASSAGE = re.compile(rf"(?s).{{1,{BATCH_BYTES}}}[^\W_]*")
+
 _COUNTS = "struct<terms array<int>, counts array<int>>"
 _VERDICT = (
     "struct<score double, evidence array<struct<doc_id bigint, label int, similarity double>>>"
@@ -180,17 +184,28 @@ def _held_terms(examples: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _count_terms(texts: list[str], vocabulary: np.ndarray) -> SparseRows:
     """How often each text holds each term. One more term, always there, counts all its words."""
-    owners, hashes, n_words = _hash_terms(texts)
-    places = pc.index_in(hashes, pa.array(vocabulary)).fill_null(-1).to_numpy()
-    known, width = places >= 0, len(vocabulary) + 1
+    width, n_words = len(vocabulary) + 1, np.zeros(len(texts), np.int64)
     row_starts = np.arange(len(texts) + 1) * width
-    cells = np.r_[row_starts[owners[known]] + places[known], row_starts[1:] - 1]
-    cells, counts = np.unique(cells, return_counts=True)
+    hits = [row_starts[1:] - 1]
+    for text_of, passages in _passage_batches(texts):
+        owners, hashes, lengths = _hash_terms(passages)
+        places = pc.index_in(hashes, pa.array(vocabulary)).fill_null(-1).to_numpy()
+        hits.append(row_starts[text_of[owners[places >= 0]]] + places[places >= 0])
+        np.add.at(n_words, text_of, lengths)
+    cells, counts = np.unique(np.concatenate(hits), return_counts=True)
     offsets = np.searchsorted(cells, row_starts)
     counts[offsets[1:] - 1] = n_words
     return SparseRows(offsets, (cells % width).astype(np.int32), counts.astype(np.int32))
 
 
+def _passage_batches(texts: list[str]) -> Iterator[tuple[np.ndarray, list[str]]]:
+    """Small batches of passages, with each one's text. A long text is cut between two words."""
+    by_text = [_PASSAGE.findall(text) if len(text) > BATCH_BYTES else [text] for text in texts]
+    passages, text_of = list(chain(*by_text)), owners_of([len(own) for own in by_text])
+    for part in slices_by_size([len(passage) for passage in passages], BATCH_BYTES):
+        yield text_of[part], passages[part]
+
+
 def _list_counts(texts: list[str], vocabulary: np.ndarray) -> pa.Array:
     offsets, terms, counts = _count_terms(texts, vocabulary)
     fields = [list_array(offsets, terms), list_array(offsets, counts)]

@@ -1,10 +1,12 @@
 """The insults in this module are made-up words."""
 
+import tracemalloc
 from random import Random
 
 import numpy as np
 import pytest
 
+from riskframe.llm import toxicity
 from riskframe.llm.block_max import BLOCK_SIZE, BlockMaxIndex, SparseRows
 from riskframe.llm.queries import read_corpus_table, toxicity_scores
 from riskframe.llm.ragged import offsets_of
@@ -95,6 +97,17 @@ def test_odd_rows_are_scored_whole_and_kept(spark, model):
     assert model.score(table.limit(0)).count() == 0
 
 
+def test_a_giant_text_gets_its_whole_vector_in_little_memory(model, monkeypatch):
+    texts = ["", " ".join(text_of(n) for n in range(100)) * 80, text_of(5)]
+    tracemalloc.start()
+    in_passages = model.vectors(texts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 10 * len(texts[1])
+    monkeypatch.setattr(toxicity, "BATCH_BYTES", 2 * len(texts[1]))
+    assert all(map(np.array_equal, in_passages, model.vectors(texts)))
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []])
 def test_without_labels_nothing_is_toxic(spark, rows):
     unfitted = ToxicityModel.fit(documents(spark, rows), labels(spark, []))
