@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.model.trees import Tree, leaves_of, to_bins
+from riskframe.session import own_cores
 from riskframe.storage import materialize
 
 BLOCK_ROWS = 131_072
@@ -21,7 +22,8 @@ _ROWS_PER_SQUARED_SHARD = 8_000
 _MAX_ROWS_PER_SHARD = 2_000_000
 
 # Rows that fit one block take less room than their histograms. So the trees are dealt out instead
-# of the rows: into lanes, each of which has a copy of the block.
+# of the rows: into lanes, each of which has a copy of the block. Every lane applies all earlier
+# trees, so more lanes than cores would only repeat that work.
 _ROWS_PER_LANE = 20_000
 
 _TYPES = {"bins": np.uint8, "label": np.int8, "weight": np.float64, "margin": np.float64}
@@ -60,7 +62,7 @@ class Blocks:
     ) -> "Blocks":
         """Lay out distinct rows by content alone, so that any cluster grows the same trees."""
         if n_rows <= BLOCK_ROWS:
-            n_shards, n_lanes = 1, 2 + n_rows // _ROWS_PER_LANE
+            n_shards, n_lanes = 1, min(2 + n_rows // _ROWS_PER_LANE, own_cores(rows.sparkSession))
         else:
             balanced = math.isqrt(n_rows // _ROWS_PER_SQUARED_SHARD)
             n_shards, n_lanes = max(4, balanced, math.ceil(n_rows / _MAX_ROWS_PER_SHARD)), 1

@@ -15,10 +15,17 @@ _MAX_SHARED_SPLITS = 8
 
 
 def histograms(
-    bins: np.ndarray, gradients: np.ndarray, trees: Mapping[int, Splits], n_bins: int
+    bins: np.ndarray,
+    gradients: np.ndarray,
+    trees: Mapping[int, Splits],
+    n_bins: int,
+    scans: slice = slice(None),
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """Each tree's key, with its sums by feature, leaf and bin. No tree may repeat a split."""
-    for all_splits, keys in _share_scans(trees):
+    """Each tree's key, with its sums by feature, leaf and bin. No tree may repeat a split.
+
+    Tasks with the same rows can divide the `scans`, which changes no sum, not even its rounding.
+    """
+    for all_splits, keys in _share_scans(trees)[scans]:
         shared = _scan(bins, gradients, all_splits, n_bins)
         for key in keys:
             yield key, _merge_leaves(shared, all_splits, trees[key])

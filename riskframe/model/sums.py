@@ -79,9 +79,9 @@ class _Pass:
                 yield slot, by_leaf
             margin += tree.values_at(leaves)
         gradients = _gradients(block, margin).astype(np.complex64)
-        slots = enumerate(self.growing, start=len(self.unsettled))
-        own = {slot: splits for slot, splits in slots if slot % self.n_lanes == lane}
-        yield from histograms(block.bins, gradients, own, self.settings.bins)
+        slots = dict(enumerate(self.growing, start=len(self.unsettled)))
+        own = slice(lane, None, self.n_lanes)
+        yield from histograms(block.bins, gradients, slots, self.settings.bins, own)
 
     def _finish(self, slot: int, sums: np.ndarray) -> bytes:
         if slot < len(self.unsettled):

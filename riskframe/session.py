@@ -1,7 +1,9 @@
 """Session settings, and running independent Spark actions side by side."""
 
+import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -21,6 +23,9 @@ RECOMMENDED_SETTINGS = {
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# A property of each thread: how many actions run side by side, its own included.
+_SHARERS = "riskframe.concurrentActions"
+
 
 def session_builder() -> SparkSession.Builder:
     """A session builder with the recommended settings; the master is left to the caller."""
@@ -29,6 +34,22 @@ def session_builder() -> SparkSession.Builder:
 
 def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Call `action` on each item in threads, so that their Spark jobs share the cluster."""
+    items = list(items)
+    sharers = _sharers(spark) * min(len(items), MAX_CONCURRENT_ACTIONS)
+
+    def run(item: Any) -> Any:
+        spark.sparkContext.setLocalProperty(_SHARERS, str(sharers))
+        return action(item)
+
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(run), item) for item in items]
         return [future.result() for future in futures]
+
+
+def own_cores(spark: SparkSession) -> int:
+    """The cluster's cores, or within `concurrently` this action's share of them, rounded up."""
+    return math.ceil(spark.sparkContext.defaultParallelism / _sharers(spark))
+
+
+def _sharers(spark: SparkSession) -> int:
+    return int(spark.sparkContext.getLocalProperty(_SHARERS) or 1)

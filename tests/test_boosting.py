@@ -12,6 +12,7 @@ from riskframe.model.histograms import histograms
 from riskframe.model.settings import DEFAULT_SETTINGS, BoostingSettings
 from riskframe.model.trees import Tree
 from riskframe.operators.frames import small_table
+from riskframe.session import MAX_CONCURRENT_ACTIONS, concurrently, own_cores
 from tests.helpers import pairwise_auc, rows_of
 
 QUICK = BoostingSettings(7, learning_rate=0.4, depth=3, trees_per_batch=3)
@@ -154,6 +155,17 @@ def test_the_model_does_not_depend_on_the_partitioning(spark):
     assert probabilities(first, rows).tolist() == probabilities(second, rows).tolist()
 
 
+def test_a_model_fitted_beside_others_in_fewer_tasks_is_the_same(spark):
+    rows = noisy_examples(spark, 5)
+
+    def fit_first(number):
+        return own_cores(spark) if number else Booster.fit(rows, 3, QUICK)
+
+    crowded, *cores = concurrently(spark, fit_first, range(MAX_CONCURRENT_ACTIONS))
+    assert set(cores) == {-(-own_cores(spark) // MAX_CONCURRENT_ACTIONS)}
+    assert probabilities(crowded, rows).tolist() == probabilities(fit_first(0), rows).tolist()
+
+
 def test_many_shards_and_blocks_give_the_model_of_one_block(spark, monkeypatch):
     rows, validation = noisy_examples(spark, 5), noisy_examples(spark, 6)
     whole = Booster.fit(rows, 3, QUICK, validation)
