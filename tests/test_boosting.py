@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskframe.model import blocks, curves, sums
+from riskframe.model import blocks, curves, fixed_point, sums
 from riskframe.model.blocks import Blocks
 from riskframe.model.boosting import Booster
 from riskframe.model.classifier import DefaultModel
@@ -119,6 +119,18 @@ def test_the_curve_is_the_exact_auc_of_each_shorter_model(spark, monkeypatch, ro
         assert booster.curve[rounds - 1] == pytest.approx(pairwise_auc(labels, scores))
 
 
+@pytest.mark.parametrize("rare_label", [0, 1])
+def test_the_curve_of_a_small_class_shuffles_no_scores(spark, monkeypatch, rare_label):
+    monkeypatch.setattr(curves, "tallies", lambda *_: pytest.fail("The scores were shuffled"))
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 50)
+    features, is_rare = noisy_arrays(6)
+    labels = is_rare == rare_label
+    validation = examples(spark, features, labels, np.ones(900))
+    booster = Booster.fit(noisy_examples(spark, 5), 3, replace(QUICK, rounds=1), validation)
+    scores = probabilities(booster, validation)
+    assert booster.curve == [pytest.approx(pairwise_auc(labels, scores))]
+
+
 def test_the_curve_shuffles_no_empty_range(spark, monkeypatch):
     monkeypatch.setattr(curves, "ROWS_PER_RANGE", 5)
     held_out = Blocks.of(noisy_examples(spark, 6), 900, [[0.5], [], []], 0.0)
@@ -176,6 +188,32 @@ def test_many_shards_and_blocks_give_the_model_of_one_block(spark, monkeypatch):
     assert probabilities(sharded, rows) == pytest.approx(probabilities(whole, rows))
 
 
+def test_more_shards_than_cores_ship_one_set_of_histograms_per_core(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 20)
+    monkeypatch.setattr(blocks, "_MAX_ROWS_PER_SHARD", 45)
+    monkeypatch.setattr(blocks, "own_cores", lambda _: 2)
+    stored = Blocks.of(noisy_examples(spark, 5), 900, [[0.5]] * 3, 0.0)
+    assert (stored.n_shards, stored.table.rdd.getNumPartitions()) == (20, 2)
+    work = sums._Pass([], [], [()], QUICK, 1, leaf_unit=0.25, histogram_unit=0.25)
+    shipped = stored.table.mapInArrow(work.sum_shards, "slot bigint, sums binary").collect()
+    curvatures = [fixed_point.unpack(row.sums)[1::2].sum() for row in shipped]
+    assert len(curvatures) == 2 and sum(curvatures) == 3 * 900
+
+
+def test_shards_give_the_very_same_model_on_any_number_of_cores(spark, monkeypatch):
+    rows, found = noisy_examples(spark, 5), []
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 50)
+    for cores in (1, 3):
+        monkeypatch.setattr(blocks, "own_cores", lambda _, cores=cores: cores)
+        found.append(probabilities(Booster.fit(rows, 3, QUICK), rows).tolist())
+    assert found[0] == found[1]
+
+
+@pytest.mark.parametrize("units", [[0, 0], [1, -1, 127, -129], [2**62, -(2**62), 0, 5]])
+def test_packed_sums_come_back_exactly(units):
+    assert fixed_point.unpack(fixed_point.pack(np.array(units))).tolist() == units
+
+
 def test_a_telling_category_of_ten_rows_changes_the_probability(spark):
     number = F.col("id")
     table = spark.range(1010).select(
