@@ -10,7 +10,7 @@ from riskframe.plans.cleaning import approx_clip_and_fill
 from riskframe.plans.profiles import approx_fences_and_medians
 from riskframe.schema import NUMERIC_COLUMNS, TRAIN
 from riskframe.sources.tables import read_table, read_wide
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, physical_plan
 
 INF, NAN = math.inf, math.nan
 
@@ -64,6 +64,15 @@ def test_columns_of_different_scales_each_get_small_ranges(spark):
     assert (last[ranges.RANGE] == np.searchsorted(cuts["x35"], last.value, "right")).all()
 
 
+def test_quantiles_of_many_columns_make_no_row_per_value(spark):
+    columns = {f"x{n}": F.round(F.randn(10 * n) * n, n % 3) for n in range(36)}
+    rows = spark.range(5000).withColumns(columns).drop("id")
+    found = quantiles.exact_quantiles(rows, list(columns), quantiles.QUARTILES)
+    assert "Expand" not in physical_plan(found)
+    quartiles = rows.toPandas().quantile([0.25, 0.5, 0.75])
+    assert_same_rows(found, [(name, 5000, *quartiles[name]) for name in columns])
+
+
 def test_no_rows_give_no_quantiles(spark):
     empty = small_table(spark, [], "x int")
     assert quantiles.exact_quantiles(empty, ["x"], quantiles.MEDIAN).isEmpty()
