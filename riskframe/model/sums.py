@@ -32,6 +32,9 @@ _HISTOGRAM_ERROR = 1e-5
 _LEAF_BITS = 61
 _HISTOGRAM_BITS = 14
 
+# The temporary arrays of so many rows stay in the processor's caches.
+_CHUNK_ROWS = 16_000
+
 _SUMS = "slot bigint, sums binary"
 
 
@@ -152,7 +155,12 @@ def _total(partials: pa.Table) -> np.ndarray:
 
 
 def _gradients(block: Block, margin: np.ndarray) -> np.ndarray:
-    prob, gradients = 0.5 + 0.5 * np.tanh(margin / 2), np.empty(len(margin), np.complex128)
-    gradients.real = block.weight * (block.label - prob)
-    gradients.imag = block.weight * prob * (1 - prob)
+    gradients = np.empty(len(margin), np.complex128)
+    for start in range(0, len(margin), _CHUNK_ROWS):
+        rows = slice(start, start + _CHUNK_ROWS)
+        # Infinite odds against give a probability of 0, as they should.
+        with np.errstate(over="ignore"):
+            prob = 1 / (1 + np.exp(-margin[rows]))
+        np.multiply(block.weight[rows], block.label[rows] - prob, out=gradients.real[rows])
+        np.multiply(block.weight[rows] * prob, 1 - prob, out=gradients.imag[rows])
     return gradients

@@ -1,3 +1,4 @@
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -107,6 +108,19 @@ def test_trees_that_share_a_scan_get_the_histograms_of_their_own_splits(n_bins):
         assert np.array_equal(found[key], expected)
 
 
+def test_a_scan_of_many_rows_needs_no_copy_of_their_gradients():
+    n_rows, chance = 500_000, np.random.default_rng(0)
+    bins, labels = chance.integers(0, 4, (2, n_rows), np.uint8), chance.integers(0, 2, n_rows)
+    block = blocks.Block(bins, labels, np.ones(n_rows), np.zeros(n_rows))
+    tracemalloc.start()
+    gradients = sums._gradients(block, block.margin)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 1.2 * gradients.nbytes
+    ((_, found),) = histograms(bins, gradients, {0: ()}, 4)
+    assert found[1, 0].tolist() == [gradients[bins[1] == number].sum() for number in range(4)]
+
+
 @pytest.mark.parametrize("rows_per_range", [curves.ROWS_PER_RANGE, 50])
 def test_the_curve_is_the_exact_auc_of_each_shorter_model(spark, monkeypatch, rows_per_range):
     monkeypatch.setattr(curves, "ROWS_PER_RANGE", rows_per_range)
