@@ -7,6 +7,7 @@ from a bounded sample that places the bins, and a small validation class that is
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -95,18 +96,23 @@ class Booster:
     def effects(self, features: Column | str) -> Column:
         """The mean log-odds, then what each feature adds to them; together the row's log-odds."""
 
-        def explain(rows: pa.Array) -> pa.Array:
+        def explain(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return self.effects_by_batch(batches)
+
+        return F.arrow_udf(explain, "array<double>")(features)
+
+    def effects_by_batch(self, batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+        """Within a task: the `effects` of batches of feature lists. Each tree is analysed once."""
+        by_tree = [tree.effects() for tree in self.trees]
+        for rows in batches:
             bins = to_bins(feature_matrix(rows), self.borders)
             sums = np.zeros((1 + len(bins), len(rows)))
-            sums[0] = self.base_margin
-            for tree in self.trees:
-                (mean, by_split), leaves = tree.effects(), leaves_of(tree.splits, bins)
-                sums[0] += mean
+            sums[0] = sum((mean for mean, _ in by_tree), self.base_margin)
+            for tree, (_, by_split) in zip(self.trees, by_tree):
+                leaves = leaves_of(tree.splits, bins)
                 for (feature, _), by_leaf in zip(tree.splits, by_split):
-                    sums[1 + feature] += by_leaf[leaves]
-            return pa.ListArray.from_arrays(range(0, sums.size + 1, len(sums)), sums.T.ravel())
-
-        return F.arrow_udf(explain, "array<double>")(features)
+                    sums[1 + feature] += by_leaf.take(leaves, mode="wrap")
+            yield pa.ListArray.from_arrays(range(0, sums.size + 1, len(sums)), sums.T.ravel())
 
     def gain_by_feature(self) -> np.ndarray:
         """In proportion to the loss that each feature's splits saved, in the trees in use."""

@@ -2,6 +2,7 @@ import tracemalloc
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -241,6 +242,15 @@ def test_a_telling_category_of_ten_rows_changes_the_probability(spark):
     assert prob["rare"] > 2 * prob["never seen"]
 
 
+def test_a_task_analyses_each_tree_once_for_all_its_batches(monkeypatch):
+    analysed, analyse = [], Tree.effects
+    monkeypatch.setattr(Tree, "effects", lambda tree: analysed.append(tree) or analyse(tree))
+    booster = Booster(0.5, [[0.0]], [Tree(((0, 0),), np.array([-1.0, 3.0]), np.ones(2))], [])
+    found = booster.effects_by_batch([pa.array([[-2.0]]), pa.array([[2.0]])])
+    assert [n.as_py() for batch in found for n in batch[0]] == pytest.approx([1.5, -2, 1.5, 2])
+    assert len(analysed) == 1
+
+
 def test_settings_are_checked():
     with pytest.raises(ValueError, match="learning_rate"):
         BoostingSettings(learning_rate=0)
