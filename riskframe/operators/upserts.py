@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.operators.lookups import join_null_safe, lookup_table
+from riskframe.operators.lookups import SparseLookup
 from riskframe.storage import Versions, materialize
 
 VERSION = "version"
@@ -42,9 +42,10 @@ class UpsertTable:
             return version
         rows = rows.withColumn(VERSION, F.lit(version).cast("bigint"))
         if version > 0 and version % self.full_copy_every == 0:
-            rows = self._overlay(self.read(), materialize(rows))
+            changes = materialize(rows)
+            rows = self._unchanged(self.read(), changes).unionByName(changes)
         with self.versions.writing(version) as folder:
-            rows.write.parquet(folder)
+            rows.write.parquet(folder, compression="zstd")
         return version
 
     def read(self) -> DataFrame:
@@ -56,9 +57,16 @@ class UpsertTable:
         full_copy = newest - newest % self.full_copy_every
         rows = self.spark.read.parquet(folders[full_copy])
         later = [folders[number] for number in range(full_copy + 1, newest + 1)]
-        return self._overlay(rows, self.spark.read.parquet(*later)) if later else rows
+        if not later:
+            return rows
+        if later[:-1]:
+            rows = rows.unionByName(self.spark.read.parquet(*later[:-1]))
+        # Nothing can have replaced the newest rows, so they take part in no join.
+        unchanged = self._unchanged(rows, self.spark.read.parquet(*later))
+        return unchanged.unionByName(self.spark.read.parquet(later[-1]))
 
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        newest = lookup_table(changes.groupBy(*self.keys).agg(F.max(VERSION).alias("_newest")))
-        marked = join_null_safe(rows.unionByName(changes), newest, self.keys, "left")
+    def _unchanged(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        """The rows for whose keys `changes` has no later version."""
+        newest = changes.groupBy(*self.keys).agg(F.max(VERSION).alias("_newest"))
+        marked = SparseLookup.of(newest, self.keys).left_join(rows)
         return marked.where(F.col(VERSION) == F.coalesce("_newest", VERSION)).drop("_newest")

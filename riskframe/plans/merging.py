@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskframe.operators.cleaning import drop_nans, parse_numbers
 from riskframe.operators.frames import union_all
 from riskframe.operators.joins import join_latest, latest_per_key, outer_join
-from riskframe.operators.lookups import lookup_table
+from riskframe.operators.lookups import SparseLookup
 from riskframe.operators.upserts import VERSION, UpsertTable
 from riskframe.plans.ingestion import scan_source
 from riskframe.schema import BUNDLE, CREDIT_HISTORY, CUSTOMER, EXTRACTED_AT, KEY
@@ -87,11 +87,9 @@ def upsert_delivered_credit_history(
 def _rows_of_touched_customers(sources: Sequence[DataFrame], is_new: Column) -> list[DataFrame]:
     """Each source's new rows, and its older rows of customers who have a new row anywhere."""
     touched = union_all(source.where(is_new).select(CUSTOMER) for source in sources).dropna()
-    touched = lookup_table(touched.distinct().withColumn("touched", F.lit(True)))
-    return [
-        source.join(touched, CUSTOMER, "left").where(is_new | F.col("touched")).drop("touched")
-        for source in sources
-    ]
+    touched = SparseLookup.of(touched.distinct().withColumn("touched", F.lit(True)), CUSTOMER)
+    older = (touched.left_join(source.where(~is_new)).where("touched") for source in sources)
+    return [s.where(is_new).unionByName(rows.drop("touched")) for s, rows in zip(sources, older)]
 
 
 def _join_for_storage(sources: Sequence[DataFrame]) -> DataFrame:

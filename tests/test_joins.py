@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from riskframe.operators import joins, lookups
 from riskframe.operators.frames import small_table
+from riskframe.operators.upserts import UpsertTable
 from tests.helpers import assert_same_rows, physical_plan, spark_settings
 
 
@@ -137,3 +138,24 @@ def test_a_large_lookup_is_not_broadcast_and_its_hot_key_is_split(spark, monkeyp
         joined = lookups.join_null_safe(rows, table, ["k"], "left")
         assert joined.toArrow().num_rows == 90_000
     assert "SortMergeJoin(skew=true)" in physical_plan(joined)
+
+
+def test_a_large_sparse_lookup_equals_a_left_join(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 1000)
+    rows = spark.range(4000).selectExpr("nullif(id div 2, 0) AS k", "id")
+    table = rows.where("id % 20 < 2").withColumnRenamed("id", "x")
+    joined = lookups.SparseLookup.of(table, ["k"]).left_join(rows)
+    assert_same_rows(joined, lookups.join_null_safe(rows, table, ["k"], "left"))
+
+
+def test_rows_that_a_large_upsert_leaves_alone_are_read_without_a_shuffle(
+    spark, monkeypatch, tmp_path
+):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 1000)
+    table = UpsertTable(spark, str(tmp_path), ["id"])
+    table.upsert(spark.range(5000, numPartitions=1))
+    table.upsert(spark.range(4500, 5500))
+    assert_same_rows(table.read(), [(key, int(key >= 4500)) for key in range(5500)])
+    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tasks = table.read().groupBy(F.spark_partition_id()).count().collect()
+    assert max(task["count"] for task in tasks) > 0.9 * 4500
