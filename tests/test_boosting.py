@@ -1,5 +1,7 @@
+import time
 import tracemalloc
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -215,6 +217,23 @@ def test_more_shards_than_cores_ship_one_set_of_histograms_per_core(spark, monke
     assert len(curvatures) == 2 and sum(curvatures) == 3 * 900
 
 
+def test_a_pass_over_shards_leaves_no_shuffle_files_behind(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(sums, "FAN_IN", 2)
+    stored = Blocks.of(noisy_examples(spark, 5), 900, [[0.5]] * 3, 0.0)
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {file for root in disk.localDirsString() for file in Path(root).rglob("shuffle_*")}
+
+    before = shuffle_files()
+    _, (gains,) = sums.sum_gradients(stored, [], 0, [()], QUICK)
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert gains.argmax() == 0 and not shuffle_files() - before
+
+
 def test_shards_give_the_very_same_model_on_any_number_of_cores(spark, monkeypatch):
     rows, found = noisy_examples(spark, 5), []
     monkeypatch.setattr(blocks, "BLOCK_ROWS", 50)
