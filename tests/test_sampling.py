@@ -3,10 +3,19 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from riskframe.model.experiments import Experiment
 from riskframe.operators import sampling
 from riskframe.operators.frames import small_table
 from riskframe.plans.training import stratified_folds
-from tests.helpers import assert_same_rows, assert_stratified, rows_of, run_sql, spark_settings
+from riskframe.schema import LABEL
+from tests.helpers import (
+    assert_same_rows,
+    assert_stratified,
+    physical_plan,
+    rows_of,
+    run_sql,
+    spark_settings,
+)
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +57,13 @@ def test_application_folds_do_not_follow_the_key_order(spark, odd_tables):
     assert (frame.fold.diff() % 5).value_counts(normalize=True).max() < 0.3
 
 
+def test_stored_folds_are_read_by_column(labeled):
+    table = labeled.withColumnRenamed("label", LABEL)
+    held_out = Experiment.on(table, ["a", "b"]).validation
+    assert_same_rows(held_out, sampling.assign_folds(table, LABEL).where("fold = 1"))
+    assert "ReadSchema: struct<a:int,fold:int>" in physical_plan(held_out.select("a"))
+
+
 def test_a_keys_fold_is_its_non_negative_remainder(spark):
     keys = small_table(spark, [(0,), (9,), (-1,), (None,)], "k bigint")
     folds = keys.select(sampling.fold_of_key(F.col("k")))
