@@ -6,7 +6,7 @@ cannot split a hot key in a full outer join. So the sources are stacked and grou
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.operators.frames import union_all
@@ -43,11 +43,11 @@ def outer_join(
     else:
         cells = _gather(_split_hot_groups(stacked, group, grids, size), [*group, *_CELL], records)
         # A cell that happened to get no row from a source that holds its key has nothing to emit.
-        joined = cells.where("_holders IS NULL OR _holders = size(array_distinct(_rows._source))")
+        joined = cells.where("_holders IS NULL OR _holders = size(array_remove(_counts, 0L))")
 
-    joined = joined.withColumns({name: F.array_compact(f"_rows.{name}") for name in records})
     for name in records:
-        joined = joined.withColumn(name, F.explode_outer(name))
+        joined = joined.withColumn(f"{name}_partner", F.explode_outer(f"{name}_partners"))
+    joined = joined.withColumns({name: F.coalesce(name, f"{name}_partner") for name in records})
     return joined.select(*keys, *[f"{name}.*" for name in records])
 
 
@@ -102,9 +102,19 @@ def _product(array: str) -> str:
 
 
 def _gather(stacked: DataFrame, bounded_group: Sequence[str], records: Sequence[str]) -> DataFrame:
-    # Repartitioning first moves the partial aggregate, which shrinks nothing, behind the shuffle.
-    groups = stacked.repartition(*bounded_group).groupBy(*bounded_group)
-    return groups.agg(F.collect_list(F.struct("_source", *records)).alias("_rows"))
+    """The rows of each group's largest source, with the `<record>_partners` of all the others.
+
+    These windows share one sort. An aggregate of lists would sort, and spill, all rows twice.
+    """
+    group, source = Window.partitionBy(*bounded_group), F.col("_source")
+    counts = F.array(*[F.count_if(source == index).over(group) for index in range(len(records))])
+    leads = F.expr("_source = array_position(_counts, array_max(_counts)) - 1")
+    partners = {
+        f"{name}_partners": F.collect_list(F.when(~F.col("_leads"), F.col(name))).over(group)
+        for name in records
+    }
+    counted = stacked.withColumn("_counts", counts).withColumn("_leads", leads)
+    return counted.withColumns(partners).where("_leads")
 
 
 def _hot_grids(counted: DataFrame) -> DataFrame:

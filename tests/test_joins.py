@@ -94,6 +94,12 @@ def test_six_sources_are_joined_with_one_shuffle(spark):
     assert physical_plan(joined).count("Exchange") == 1
 
 
+def test_the_shuffled_rows_are_sorted_once_and_never_aggregated(spark):
+    joined = joins.outer_join(tables(spark, [[(1, n), (2, n)] for n in range(6)]), "k")
+    plan = physical_plan(joined)
+    assert plan.count("Sort [") == 1 and "Aggregate" not in plan
+
+
 def test_only_the_rows_of_hot_keys_are_sorted(spark):
     keys = spark.range(30_000).selectExpr("if(id < 9000, -1, id) AS k", "id AS x")
     joined = joins.outer_join([keys, keys.where("k > 0")], "k")
