@@ -23,6 +23,9 @@ MISSING_LOAN_TYPE = "nan"
 
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x10000))))
 
+# Text that Spark's own `initcap` capitalizes rightly, at a fraction of the cost.
+_PLAIN_WORDS = r"\A[A-Za-z ]*+\z"
+
 
 def strip(text: Column) -> Column:
     """`text` without surrounding Unicode white space; `trim` leaves tabs and no-break spaces."""
@@ -32,10 +35,11 @@ def strip(text: Column) -> Column:
 def title_case(text: Column) -> Column:
     """Stripped text in which every run of letters is capitalized, as in "High-School"."""
     runs = F.regexp_extract_all(strip(text), F.lit(r"\p{L}+|\P{L}+"), 0)
-    return F.array_join(
+    by_run = F.array_join(
         F.transform(runs, lambda run: F.when(run.rlike(r"\p{L}"), _capitalize(run)).otherwise(run)),
         "",
     )
+    return F.when(text.rlike(_PLAIN_WORDS), F.initcap(F.trim(text))).otherwise(by_run)
 
 
 def loan_type(text: Column, rewrites: Sequence[tuple[str, str]] = LOAN_TYPE_REWRITES) -> Column:

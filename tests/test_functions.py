@@ -89,6 +89,12 @@ def test_title_case_agrees_with_python(spark, values):
     assert apply(spark, text.title_case, [*values, None]) == [*expected, None]
 
 
+def test_plain_words_are_capitalized_without_being_taken_apart(spark, monkeypatch):
+    monkeypatch.setattr(text, "_capitalize", lambda _: F.lit("?"))
+    plain = ["", "  ", "phD", " HIGH  school ", "a i"]
+    assert_maps(spark, text.title_case, {v: v.strip().title() for v in plain} | {"a-b": "?-?"})
+
+
 def test_long_texts_are_processed_whole(spark):
     long = "aB" + " " * 200_000 + "cD-" * 20_000
     assert apply(spark, text.title_case, [f" {long} "]) == [long.title()]
