@@ -2,9 +2,12 @@
 
 A scan of the rows costs about the same for 2 leaves as for 256. So shallow trees share one scan: it
 sums by the answers to all their splits, and each tree then adds up the cells it cannot tell apart.
+On many rows, features share a scan in the same way: it sums by the combinations of their bins.
 """
 
+import math
 from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 
@@ -13,6 +16,26 @@ from riskframe.model.trees import Splits, leaves_of
 # With more splits, one feature's cells no longer fit the processor's fast caches.
 _MAX_SHARED_SPLITS = 8
 
+# On fewer rows, adding up a bundle's cells costs about as much as sharing the scan saves.
+_MIN_BUNDLED_ROWS = 150_000
+_MAX_COMBINATIONS = 1024
+
+# A few leaves hold most rows. Bundles have cells only for those, and one set for all others, so
+# that cell numbers fit two bytes and a further split costs little.
+_CROWDED_LEAVES = 63
+_MAX_BUNDLED_SPLITS = 9
+
+# The cell numbers of so many rows stay in the processor's caches.
+_CHUNK_ROWS = 32_000
+
+
+class _Bundle(NamedTuple):
+    """Features with their numbers of bins, and the number of each row's combination of bins."""
+
+    features: list[int]
+    sizes: list[int]
+    combinations: np.ndarray
+
 
 def histograms(
     bins: np.ndarray,
@@ -25,18 +48,24 @@ def histograms(
 
     Tasks with the same rows can divide the `scans`, which changes no sum, not even its rounding.
     """
-    for all_splits, keys in _share_scans(trees)[scans]:
-        shared = _scan(bins, gradients, all_splits, n_bins)
+    bundles = _bundle_features(bins) if len(gradients) >= _MIN_BUNDLED_ROWS else []
+    is_bundled = 0 < len(bundles) < len(bins)
+    max_splits = _MAX_BUNDLED_SPLITS if is_bundled else _MAX_SHARED_SPLITS
+    for all_splits, keys in _share_scans(trees, max_splits)[scans]:
+        if is_bundled:
+            shared = _scan_bundles(bins, bundles, gradients, all_splits, n_bins)
+        else:
+            shared = _scan(bins, gradients, all_splits, n_bins)
         for key in keys:
             yield key, _merge_leaves(shared, all_splits, trees[key])
 
 
-def _share_scans(trees: Mapping[int, Splits]) -> list[tuple[Splits, list[int]]]:
+def _share_scans(trees: Mapping[int, Splits], max_splits: int) -> list[tuple[Splits, list[int]]]:
     """The splits and trees of each scan. From the deepest on, a tree joins the first with room."""
     scans: list[tuple[set, list[int]]] = []
     for key in sorted(trees, key=lambda key: -len(trees[key])):
         for splits, keys in scans:
-            if len(splits.union(trees[key])) <= _MAX_SHARED_SPLITS:
+            if len(splits.union(trees[key])) <= max_splits:
                 splits.update(trees[key])
                 keys.append(key)
                 break
@@ -54,6 +83,48 @@ def _scan(bins: np.ndarray, gradients: np.ndarray, splits: Splits, n_bins: int)
     return histogram.reshape(len(bins), -1, n_bins)
 
 
+def _bundle_features(bins: np.ndarray) -> list[_Bundle]:
+    """From the one with the most bins on, a feature joins the first bundle with room."""
+    all_sizes, groups = bins.max(axis=1).astype(int) + 1, []
+    for feature in np.argsort(-all_sizes, kind="stable").tolist():
+        for features in groups:
+            if all_sizes[[*features, feature]].prod() <= _MAX_COMBINATIONS:
+                features.append(feature)
+                break
+        else:
+            groups.append([feature])
+    bundles = []
+    for features in groups:
+        sizes, combinations = all_sizes[features].tolist(), np.zeros(bins.shape[1], np.uint16)
+        for feature, size in zip(features, sizes):
+            combinations = combinations * size + bins[feature]
+        bundles.append(_Bundle(features, sizes, combinations))
+    return bundles
+
+
+def _scan_bundles(
+    bins: np.ndarray, bundles: list[_Bundle], gradients: np.ndarray, splits: Splits, n_bins: int
+) -> np.ndarray:
+    """Like `_scan`, which is left with only the rows outside the most crowded leaves."""
+    leaves, overflow = leaves_of(splits, bins), _CROWDED_LEAVES * _MAX_COMBINATIONS
+    crowded = np.argsort(-np.bincount(leaves), kind="stable")[:_CROWDED_LEAVES]
+    by_leaf = np.full(2 ** len(splits), overflow, np.uint16)
+    by_leaf[crowded] = np.arange(len(crowded)) * _MAX_COMBINATIONS
+    first_cells = by_leaf.take(leaves, mode="wrap")
+    rest = np.flatnonzero(first_cells == overflow)
+    histogram = _scan(bins.take(rest, axis=1), gradients[rest], splits, n_bins)
+    for features, sizes, combinations in bundles:
+        sums = np.zeros(overflow + _MAX_COMBINATIONS, gradients.dtype)
+        for start in range(0, len(gradients), _CHUNK_ROWS):
+            rows = slice(start, start + _CHUNK_ROWS)
+            np.add.at(sums, first_cells[rows] + combinations[rows], gradients[rows])
+        used = sums.reshape(-1, _MAX_COMBINATIONS)[: len(crowded), : math.prod(sizes)]
+        for place, (feature, size) in enumerate(zip(features, sizes)):
+            cells = used.reshape(len(crowded), math.prod(sizes[:place]), size, -1)
+            histogram[feature, crowded, :size] = np.einsum("labc->lb", cells)
+    return histogram
+
+
 def _merge_leaves(shared: np.ndarray, all_splits: Splits, splits: Splits) -> np.ndarray:
     """The histogram of a tree that makes only some of `all_splits`."""
     n_features, _, n_bins = shared.shape
