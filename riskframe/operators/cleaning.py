@@ -34,7 +34,12 @@ def drop_nans(rows: DataFrame) -> DataFrame:
 def parse_numbers(rows: DataFrame, money: Sequence[str] = MONEY_COLUMNS) -> DataFrame:
     """Turn money text into amounts and NaN into null. Parsed rows pass through unchanged."""
     unparsed = [name for name in columns_of_type(rows, StringType) if name in money]
-    return drop_nans(rows).withColumns({name: parse_money(F.col(name)) for name in unparsed})
+    if not unparsed:
+        return drop_nans(rows)
+    # One loop over all amounts: a parser for each column is more code than the JVM compiles well.
+    parsed = drop_nans(rows).withColumn("_amounts", F.transform(F.array(*unparsed), parse_money))
+    amounts = {name: F.get("_amounts", number) for number, name in enumerate(unparsed)}
+    return parsed.withColumns(amounts).drop("_amounts")
 
 
 def normalize_categories(rows: DataFrame) -> DataFrame:
