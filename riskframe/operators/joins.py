@@ -6,7 +6,7 @@ cannot split a hot key in a full outer join. So the sources are stacked and grou
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.operators.frames import union_all
@@ -15,6 +15,9 @@ from riskframe.operators.lookups import join_null_safe, join_side, store_and_mea
 # A key whose join gives more rows than this is split into cells that each give about this many.
 CELL_ROWS = 4096
 
+# Up to this many hot groups are listed in a filter.
+_MAX_LISTED_GROUPS = 500
+
 _CELL = ["_cell", "_holders"]
 
 
@@ -35,7 +38,8 @@ def outer_join(
     # Giving each source its own group for null keys keeps those rows from meeting.
     apart = F.when(F.isnull(key) & F.lit(not match_null_keys), F.col("_source")).otherwise(-1)
     stacked = _stack(_suffix_clashes(sources, keys), keys).withColumn("_apart", apart)
-    group, records = [*keys, "_apart"], _record_columns(sources)
+    # A sort is fast only if its first column tells most rows apart.
+    group, records = [key, *within, "_apart"], _record_columns(sources)
 
     grids, size = store_and_measure(_hot_grids(_count_by_source(stacked, group, len(sources))))
     if size == 0:
@@ -147,14 +151,21 @@ def _split_hot_groups(
 ) -> DataFrame:
     """Add `_CELL`, null outside the hot groups. Sources without any hot group pass untouched."""
     holders = grids.select(F.explode("_sources")).distinct().collect()
-    is_affected, grids = F.col("_source").isin([n for (n,) in holders]), join_side(grids, size)
+    is_affected = F.col("_source").isin([n for (n,) in holders])
+    may_be_hot, grids = _may_be_hot(grids, group), join_side(grids, size)
     affected = stacked.where(is_affected)
     ordinary = join_null_safe(affected, grids, group, "anti")
-    dealt = _deal_into_cells(join_null_safe(affected, grids, group, "inner"))
+    dealt = _deal_into_cells(join_null_safe(affected.where(may_be_hot), grids, group, "inner"))
     hot = dealt.select(*stacked.columns, *_CELL)
     return union_all([stacked.where(~is_affected), ordinary, hot])
 
 
+def _may_be_hot(grids: DataFrame, group: Sequence[str]) -> Column:
+    """True for all rows of hot groups. Unlike a join, it applies before a source is parsed."""
+    hashes = [number for (number,) in grids.select(F.xxhash64(*group)).take(_MAX_LISTED_GROUPS + 1)]
+    return F.xxhash64(*group).isin(hashes) if len(hashes) <= _MAX_LISTED_GROUPS else F.lit(True)
+
+
 def _deal_into_cells(rows: DataFrame) -> DataFrame:
     """Add `_cell` to the rows of hot groups, which have their group's grid.
 
@@ -167,7 +178,8 @@ def _deal_into_cells(rows: DataFrame) -> DataFrame:
     position = f"pmod(xxhash64(monotonically_increasing_id()), {length})"
     cell = f"(_copy div {stride} * {length} + _position) * {stride} + _copy % {stride}"
     return (
-        rows.sortWithinPartitions(content)
+        rows.withColumn("_content", content)
+        .sortWithinPartitions("_content")
         .withColumn("_position", F.expr(position))
         .withColumn("_copy", F.expr(f"explode(sequence(0, _cells div {length} - 1))"))
         .withColumn("_cell", F.expr(cell))
