@@ -1,4 +1,5 @@
 import math
+import re
 
 import numpy as np
 import pytest
@@ -73,6 +74,15 @@ def test_quantiles_of_many_columns_make_no_row_per_value(spark):
     assert_same_rows(found, [(name, 5000, *quartiles[name]) for name in columns])
 
 
+def test_all_columns_are_tallied_from_one_array(spark):
+    rows = spark.range(9).selectExpr("nullif(id % 2, 0) g", "id x", "nullif(-id, -8) y")
+    cuts = {"x": [2.0, 4.0, 5.0, 7.0], "y": [-3.0]}
+    tallies = quantiles._tally(rows.coalesce(1), ["g"], cuts)
+    assert re.search(r"MapInArrow .*?\((.*?)\)", physical_plan(tallies))[1].count("#") == 2
+    of_x = [(None, n, 1, "x") for n in range(5)] + [(1, n, 1, "x") for n in (0, 1, 3, 4)]
+    assert_same_rows(tallies, of_x + [(g, n, 2, "y") for g in (None, 1) for n in (0, 1)])
+
+
 def test_no_rows_give_no_quantiles(spark):
     empty = small_table(spark, [], "x int")
     assert quantiles.exact_quantiles(empty, ["x"], quantiles.MEDIAN).isEmpty()
