@@ -1,14 +1,17 @@
 """Data quality reports. All of them aggregate before they shuffle."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.numbers import finite, known_label, parse_money
 from riskframe.operators.encoding import categories
-from riskframe.operators.frames import numeric_values
+from riskframe.operators.frames import numeric_array, numeric_matrix, small_table
 from riskframe.operators.joins import rows_per_key
 from riskframe.operators.metrics import CLASS_NAMES
 from riskframe.operators.quantiles import MEDIAN, QUARTILES, exact_quantiles, with_fences
@@ -93,18 +96,22 @@ def profile_gaps(
 
 def profile_outliers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column of materialized rows: its quartiles, its fences and the values beyond them."""
-    one_per_column = with_fences(exact_quantiles(rows, columns, QUARTILES))
-    value, bounds = F.col("value"), ["q1", "q3", "lower_fence", "upper_fence"]
+    bounds, counts = ["q1", "q3", "lower_fence", "upper_fence"], ["n_values", "n_below", "n_above"]
+    quartiles = with_fences(exact_quantiles(rows, columns, QUARTILES))
+    quartiles = quartiles.select("column_name", *bounds)
+    found = quartiles.collect()
+    fences = {line.column_name: (line.lower_fence, line.upper_fence) for line in found}
+    lower, upper = np.array([fences.get(name, (None, None)) for name in columns], float).T
+    by_batch = rows.select(numeric_array(columns).alias("values")).mapInArrow(
+        partial(_count_outliers, columns=list(columns), lower=lower, upper=upper),
+        "column_name string, n_values bigint, n_below bigint, n_above bigint",
+    )
+    one_per_column = small_table(rows.sparkSession, found, quartiles.schema.toDDL())
     return (
-        numeric_values(rows, columns)
+        by_batch.groupBy("column_name")
+        .agg(*[F.sum(name).alias(name) for name in counts])
         .join(F.broadcast(one_per_column), "column_name", "left")
-        .groupBy("column_name")
-        .agg(
-            F.count(value).alias("n_values"),
-            *[F.first(name).alias(name) for name in bounds],
-            F.count_if(value < F.col("lower_fence") - _FENCE_TOLERANCE).alias("n_below"),
-            F.count_if(value > F.col("upper_fence") + _FENCE_TOLERANCE).alias("n_above"),
-        )
+        .select("column_name", "n_values", *bounds, "n_below", "n_above")
     )
 
 
@@ -166,6 +173,24 @@ def estimate_categories(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _count_outliers(
+    batches: Iterator[pa.RecordBatch], columns: list[str], lower: np.ndarray, upper: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Counts per batch and column. A missing fence is NaN; as in Spark, a NaN value is greatest."""
+    for batch in batches:
+        values = numeric_matrix(batch["values"])
+        is_given = np.asarray(batch["values"].flatten().is_valid()).reshape(values.shape)
+        is_above = is_given & ~(values <= upper + _FENCE_TOLERANCE) & ~np.isnan(upper)
+        yield pa.record_batch(
+            {
+                "column_name": columns,
+                "n_values": is_given.sum(axis=0),
+                "n_below": (values < lower - _FENCE_TOLERANCE).sum(axis=0),
+                "n_above": is_above.sum(axis=0),
+            }
+        )
+
+
 def _sum_if(condition: Column, count: Column) -> Column:
     return F.coalesce(F.sum(F.when(condition, count)), F.lit(0))
 
