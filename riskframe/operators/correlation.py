@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.numbers import finite
+from riskframe.operators.frames import numeric_array, numeric_matrix
 
 _SUMS = ("n", "a", "b", "aa", "bb", "ab")
 
@@ -41,8 +42,13 @@ def pair_sums(
 
     part = F.lit(0) if part is None else part
     sum_fields = ", ".join(f"{name} double" for name in _SUMS)
-    return rows.select(part.alias("_part"), *columns).mapInArrow(
-        partial(_sums_by_batch, shift=shift), f"part int, col_a string, col_b string, {sum_fields}"
+    # A lambda keeps the projection out of whole-stage code, in which many cleaned columns would
+    # make one method that is too long for the JVM to compile.
+    nothing = F.transform(numeric_array([]), lambda value: value)
+    values = F.concat(numeric_array(columns), nothing)
+    return rows.select(part.alias("part"), values.alias("values")).mapInArrow(
+        partial(_sums_by_batch, names=np.array(columns, str), shift=shift),
+        f"part int, col_a string, col_b string, {sum_fields}",
     )
 
 
@@ -61,14 +67,13 @@ def correlations(sums: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def _sums_by_batch(
-    batches: Iterator[pa.RecordBatch], shift: np.ndarray
+    batches: Iterator[pa.RecordBatch], names: np.ndarray, shift: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """The sums of each pair over the rows that have both values. The first column is the part."""
+    """Per part, the sums of each pair over the rows that have both values."""
     a, b = np.triu_indices(len(shift), k=1)
     for batch in batches:
-        parts, *columns = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
-        names = np.array(batch.schema.names[1:])
-        centred = np.column_stack(columns).astype(float) - shift
+        parts = batch["part"].to_numpy(zero_copy_only=False)
+        centred = numeric_matrix(batch["values"]) - shift
         for part in np.unique(parts):
             in_part = centred[parts == part]
             seen = np.isfinite(in_part).astype(float)
