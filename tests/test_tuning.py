@@ -2,7 +2,7 @@ from dataclasses import replace
 
 import pytest
 
-from riskframe.model.blocks import Blocks
+from riskframe.model import boosting
 from riskframe.model.classifier import DefaultModel
 from riskframe.model.experiments import Experiment
 from riskframe.model.settings import BoostingSettings
@@ -18,11 +18,11 @@ def table(spark):
 
 
 def test_tuning_bins_the_rows_once_and_gives_the_aucs_of_separate_fits(table, monkeypatch):
-    stored, store = [], Blocks.of
-    monkeypatch.setattr(Blocks, "of", lambda *given: stored.append(given) or store(*given))
+    calls, borders = [], boosting._borders
+    monkeypatch.setattr(boosting, "_borders", lambda *given: calls.append(1) or borders(*given))
     experiment = Experiment(table.where("id < 450"), table.where("id >= 450"), ["x", "y"], QUICK)
     found = experiment.tune([1, 3], [0.3]).collect()
-    assert len(stored) == 1 and found[0].auc != found[1].auc
+    assert len(calls) == 1 and found[0].auc != found[1].auc
     for line in found:
         settings = replace(QUICK, depth=line.tree_depth, learning_rate=line.learning_rate)
         assert line.auc == pytest.approx(replace(experiment, settings=settings).trial()[1])
