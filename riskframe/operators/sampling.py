@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.operators.lookups import join_side
 from riskframe.operators.ranges import (
     RANGE,
     cut_points,
@@ -10,11 +11,19 @@ from riskframe.operators.ranges import (
     totals_across_parts,
     with_range,
 )
-from riskframe.storage import store_table
+from riskframe.storage import materialize, store_table
 
 N_FOLDS = 5
 SEED = 42
 
+# Rows of so few columns cost less to sort than their folds cost to hand back.
+_MAX_SORTED_COLUMNS = 8
+
+# The folds of a file's successive rows are packed into words, and those into pages.
+_WORD_BITS = 63
+_PAGE_WORDS = 128
+_PAGE_BYTES = 8 * _PAGE_WORDS + 64
+
 
 def assign_folds(
     rows: DataFrame, label: str, n_folds: int = N_FOLDS, seed: int = SEED
@@ -22,27 +31,18 @@ def assign_folds(
     """Add `fold`, from 1, such that each label's folds differ in size by at most one row.
 
     Rows are dealt out in the order of a seeded hash of their content, so the result does not depend
-    on how the input is ordered or partitioned.
+    on how the input is ordered or partitioned. Of wide rows only the hashes are sorted, and the
+    folds go back to the stored rows as a few bits each.
     """
     # The hash skips nulls, so it is also told where they are.
     gaps = [F.isnull(name) for name in rows.columns]
-    shuffled = rows.withColumn("_hash", F.xxhash64(F.lit(seed), *rows.columns, *gaps))
-    # Copies of a row share a hash but are interchangeable: any split of them gives the same folds.
-    spread = F.pmod(F.monotonically_increasing_id(), range_count(rows))
-    shuffled = store_table(shuffled.withColumn("_spread", spread))
-    cuts = cut_points(shuffled, "_hash")
-    may_be_hot = F.col("_hash").cast("double").isin(cuts)
-    parts = with_range(shuffled, "_hash", cuts).withColumns(
-        {
-            "_spread": F.when(may_be_hot, F.col("_spread")).otherwise(range_count(rows)),
-            "_rows": F.lit(1),
-        }
-    )
-    ranked = totals_across_parts(parts, [label], [RANGE, "_spread"], "_hash", ["_rows"])
-    # Defaults are dealt from the last fold down, so the classes' leftover rows do not pile up.
-    rank = F.col("_rows_before")
-    turn = F.when(F.col(label) == 1, -1 - rank).otherwise(rank)
-    return ranked.select(*rows.columns, (F.pmod(turn, n_folds) + 1).cast("int").alias("fold"))
+    stored = store_table(rows.withColumn("_hash", F.xxhash64(F.lit(seed), *rows.columns, *gaps)))
+    place = stored.metadataColumn("_metadata")
+    placed = stored.withColumns({"_file": F.xxhash64(place.file_name), "_line": place.row_index})
+    dealt = _deal(placed, label, n_folds)
+    if len(rows.columns) > _MAX_SORTED_COLUMNS:
+        dealt = _hand_back(dealt.select("_order._file", "_order._line", "_fold"), placed, n_folds)
+    return dealt.select(*rows.columns, F.col("_fold").cast("int").alias("fold"))
 
 
 def fold_of_key(key: Column, n_folds: int = N_FOLDS) -> Column:
@@ -65,3 +65,47 @@ def with_class_weights(rows: DataFrame, label: str, name: str = "weight") -> Dat
     class_rows = F.when(F.col(label) == 0, sizes[0]).otherwise(sizes[1]).cast("bigint")
     weight = F.sqrt(F.try_divide(F.lit(max(sizes)), class_rows))
     return labeled.withColumns({"class_rows": class_rows, name: weight})
+
+
+def _deal(placed: DataFrame, label: str, n_folds: int) -> DataFrame:
+    """Add `_fold`, and the `_order` in which each label's rows got theirs."""
+    cuts, n_ranges = cut_points(placed, "_hash"), range_count(placed)
+    # Copies of a row share a hash but are interchangeable: any split of them gives the same folds.
+    may_be_hot = F.col("_hash").cast("double").isin(cuts)
+    parts = with_range(placed, "_hash", cuts).withColumns(
+        {
+            "_spread": F.when(may_be_hot, F.col("_line") % n_ranges).otherwise(n_ranges),
+            "_order": F.struct("_hash", "_file", "_line"),
+            "_rows": F.lit(1),
+        }
+    )
+    ranked = totals_across_parts(parts, [label], [RANGE, "_spread"], "_order", ["_rows"])
+    # Defaults are dealt from the last fold down, so the classes' leftover rows do not pile up.
+    rank = F.col("_rows_before")
+    turn = F.when(F.col(label) == 1, -1 - rank).otherwise(rank)
+    return ranked.withColumn("_fold", F.pmod(turn, n_folds) + 1)
+
+
+def _hand_back(folds: DataFrame, placed: DataFrame, n_folds: int) -> DataFrame:
+    """Add to each row the `_fold` that `folds` has for its `_file` and `_line`.
+
+    The rows are shuffled only if even the packed folds are too large to broadcast.
+    """
+    n_bits = n_folds.bit_length()
+    per_word = _WORD_BITS // n_bits
+    address = {
+        "_page": F.expr(f"_line div {per_word * _PAGE_WORDS}"),
+        "_word": F.expr(f"int(_line div {per_word} % {_PAGE_WORDS})"),
+        "_shift": F.expr(f"int(_line % {per_word} * {n_bits})"),
+    }
+    pages = materialize(
+        folds.withColumns(address)
+        .repartition("_file", "_page")
+        .groupBy("_file", "_page", "_word")
+        .agg(F.expr("bit_or(shiftleft(_fold, _shift)) AS _bits"))
+        .groupBy("_file", "_page")
+        .agg(F.expr("sort_array(collect_list(struct(_word, _bits)))._bits AS _words"))
+    )
+    lookup = join_side(pages, pages.count() * _PAGE_BYTES)
+    fold = F.expr(f"shiftright(_words[_word], _shift) % {2**n_bits}")
+    return placed.withColumns(address).join(lookup, ["_file", "_page"]).withColumn("_fold", fold)
