@@ -6,12 +6,14 @@ On many rows, features share a scan in the same way: it sums by the combinations
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections import Counter
+from collections.abc import Collection, Iterator, Mapping
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 
-from riskframe.model.trees import Splits, leaves_of
+from riskframe.model.trees import Splits, leaves_of, narrow_leaves_of
 
 # With more splits, one feature's cells no longer fit the processor's fast caches.
 _MAX_SHARED_SPLITS = 8
@@ -20,13 +22,15 @@ _MAX_SHARED_SPLITS = 8
 _MIN_BUNDLED_ROWS = 150_000
 _MAX_COMBINATIONS = 1024
 
-# A few leaves hold most rows. Bundles have cells only for those, and one set for all others, so
-# that cell numbers fit two bytes and a further split costs little.
-_CROWDED_LEAVES = 63
-_MAX_BUNDLED_SPLITS = 9
+# The splits of a scan cut the features' space into boxes, of which a few hold most rows. Bundles
+# have cells only for those, and one set for all others, so that cell numbers fit two bytes and a
+# further split costs little.
+_CROWDED_BOXES = 63
+_MIN_CROWDED_ROWS = 500
+_MAX_BOXES = 640
 
 # The cell numbers of so many rows stay in the processor's caches.
-_CHUNK_ROWS = 32_000
+_CHUNK_ROWS = 16_000
 
 
 class _Bundle(NamedTuple):
@@ -49,15 +53,17 @@ def histograms(
     Tasks with the same rows can divide the `scans`, which changes no sum, not even its rounding.
     """
     bundles = _bundle_features(bins) if len(gradients) >= _MIN_BUNDLED_ROWS else []
-    is_bundled = 0 < len(bundles) < len(bins)
-    max_splits = _MAX_BUNDLED_SPLITS if is_bundled else _MAX_SHARED_SPLITS
-    for all_splits, keys in _share_scans(trees, max_splits)[scans]:
-        if is_bundled:
-            shared = _scan_bundles(bins, bundles, gradients, all_splits, n_bins)
-        else:
-            shared = _scan(bins, gradients, all_splits, n_bins)
-        for key in keys:
-            yield key, _merge_leaves(shared, all_splits, trees[key])
+    if 0 < len(bundles) < len(bins):
+        for all_splits, keys in _share_boxes(trees)[scans]:
+            shared, corners = _scan_bundles(bins, bundles, gradients, all_splits, n_bins)
+            for key in keys:
+                yield key, _merge_boxes(shared, corners, trees[key])
+    else:
+        for all_splits, keys in _share_scans(trees, _MAX_SHARED_SPLITS)[scans]:
+            leaves = narrow_leaves_of(all_splits, bins)
+            shared = _scan(bins, gradients, leaves, 2 ** len(all_splits), n_bins)
+            for key in keys:
+                yield key, _merge_leaves(shared, all_splits, trees[key])
 
 
 def _share_scans(trees: Mapping[int, Splits], max_splits: int) -> list[tuple[Splits, list[int]]]:
@@ -74,9 +80,48 @@ def _share_scans(trees: Mapping[int, Splits], max_splits: int) -> list[tuple[Spl
     return [(tuple(sorted(splits)), keys) for splits, keys in scans]
 
 
-def _scan(bins: np.ndarray, gradients: np.ndarray, splits: Splits, n_bins: int) -> np.ndarray:
-    n_cells = 2 ** len(splits) * n_bins
-    first_cells = (leaves_of(splits, bins) * n_bins).astype(np.min_scalar_type(n_cells))
+def _share_boxes(trees: Mapping[int, Splits]) -> list[tuple[Splits, list[int]]]:
+    """Like `_share_scans`, but a tree joins the scan whose boxes it multiplies the least."""
+    scans: list[tuple[set, list[int]]] = []
+    for key in sorted(trees, key=lambda key: -_count_boxes(trees[key])):
+        growth = {
+            number: n_boxes / _count_boxes(splits)
+            for number, (splits, _) in enumerate(scans)
+            if (n_boxes := _count_boxes(splits.union(trees[key]))) <= _MAX_BOXES
+        }
+        if not growth:
+            scans.append((set(), []))
+        splits, keys = scans[min(growth, key=growth.get, default=-1)]
+        splits.update(trees[key])
+        keys.append(key)
+    return [(tuple(sorted(splits)), keys) for splits, keys in scans]
+
+
+def _count_boxes(splits: Collection[tuple[int, int]]) -> int:
+    return math.prod(n + 1 for n in Counter(feature for feature, _ in splits).values())
+
+
+def _boxes_of(splits: Splits, bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's box between sorted splits, and each box's corner: its lowest bin by feature."""
+    n_boxes = stride = _count_boxes(splits)
+    boxes = np.zeros(bins.shape[1], np.uint8)
+    corners = np.zeros((len(bins), n_boxes), int)
+    for feature, own in groupby(splits, lambda split: split[0]):
+        cuts = [cut for _, cut in own]
+        stride //= len(cuts) + 1
+        corners[feature] = np.r_[-1, cuts][np.arange(n_boxes) // stride % (len(cuts) + 1)] + 1
+        boxes = np.multiply(boxes, len(cuts) + 1, dtype=np.min_scalar_type(n_boxes // stride))
+        for cut in cuts:
+            boxes += (bins[feature] > cut).view(np.uint8)
+    return boxes, corners
+
+
+def _scan(
+    bins: np.ndarray, gradients: np.ndarray, groups: np.ndarray, n_groups: int, n_bins: int
+) -> np.ndarray:
+    """The sums by feature, group of rows and bin."""
+    n_cells = n_groups * n_bins
+    first_cells = groups.astype(np.min_scalar_type(n_cells)) * n_bins
     histogram = np.zeros((len(bins), n_cells), gradients.dtype)
     for sums, feature_bins in zip(histogram, bins):
         np.add.at(sums, first_cells + feature_bins, gradients)
@@ -104,25 +149,43 @@ def _bundle_features(bins: np.ndarray) -> list[_Bundle]:
 
 def _scan_bundles(
     bins: np.ndarray, bundles: list[_Bundle], gradients: np.ndarray, splits: Splits, n_bins: int
-) -> np.ndarray:
-    """Like `_scan`, which is left with only the rows outside the most crowded leaves."""
-    leaves, overflow = leaves_of(splits, bins), _CROWDED_LEAVES * _MAX_COMBINATIONS
-    crowded = np.argsort(-np.bincount(leaves), kind="stable")[:_CROWDED_LEAVES]
-    by_leaf = np.full(2 ** len(splits), overflow, np.uint16)
-    by_leaf[crowded] = np.arange(len(crowded)) * _MAX_COMBINATIONS
-    first_cells = by_leaf.take(leaves, mode="wrap")
+) -> tuple[np.ndarray, np.ndarray]:
+    """For the boxes that hold rows: the sums by box, feature and bin, and the corners.
+
+    `_scan` is left with only the rows outside the most crowded boxes.
+    """
+    boxes, corners = _boxes_of(splits, bins)
+    chunks = [slice(start, start + _CHUNK_ROWS) for start in range(0, len(boxes), _CHUNK_ROWS)]
+    counts = sum(np.bincount(boxes[rows], minlength=corners.shape[1]) for rows in chunks)
+    order = np.argsort(-counts, kind="stable")
+    filled, ranks = order[: np.count_nonzero(counts)], order.argsort()
+    n_crowded = min(int(np.count_nonzero(counts >= _MIN_CROWDED_ROWS)), _CROWDED_BOXES)
+    overflow = n_crowded * _MAX_COMBINATIONS
+    by_box = np.minimum(ranks * _MAX_COMBINATIONS, overflow).astype(np.uint16)
+    first_cells = np.concatenate([by_box.take(boxes[rows], mode="wrap") for rows in chunks])
     rest = np.flatnonzero(first_cells == overflow)
-    histogram = _scan(bins.take(rest, axis=1), gradients[rest], splits, n_bins)
+    sparse = bins.take(rest, axis=1, mode="wrap"), gradients[rest], ranks[boxes[rest]]
+    histogram = _scan(*sparse, len(filled), n_bins).transpose(1, 0, 2).copy()
     for features, sizes, combinations in bundles:
         sums = np.zeros(overflow + _MAX_COMBINATIONS, gradients.dtype)
-        for start in range(0, len(gradients), _CHUNK_ROWS):
-            rows = slice(start, start + _CHUNK_ROWS)
-            np.add.at(sums, first_cells[rows] + combinations[rows], gradients[rows])
-        used = sums.reshape(-1, _MAX_COMBINATIONS)[: len(crowded), : math.prod(sizes)]
-        for place, (feature, size) in enumerate(zip(features, sizes)):
-            cells = used.reshape(len(crowded), math.prod(sizes[:place]), size, -1)
-            histogram[feature, crowded, :size] = np.einsum("labc->lb", cells)
-    return histogram
+        for rows in chunks:
+            cells = (first_cells[rows] + combinations[rows]).astype(np.intp)
+            np.add.at(sums, cells, gradients[rows])
+        used = sums.reshape(-1, _MAX_COMBINATIONS)[:n_crowded, : math.prod(sizes)]
+        for feature, size in zip(features, sizes):
+            used = used.reshape(n_crowded, size, used.shape[1] // size)
+            histogram[:n_crowded, feature, :size] = np.einsum("lbc->lb", used)
+            used = used.sum(axis=1)
+    return histogram, corners[:, filled]
+
+
+def _merge_boxes(shared: np.ndarray, corners: np.ndarray, splits: Splits) -> np.ndarray:
+    """The histogram of a tree whose leaves are made up of the boxes with these `corners`."""
+    merged = np.zeros((2 ** len(splits), *shared.shape[1:]), shared.dtype)
+    by_leaf = list(merged)
+    for leaf, sums in zip(leaves_of(splits, corners).tolist(), shared):
+        by_leaf[leaf] += sums
+    return merged.transpose(1, 0, 2)
 
 
 def _merge_leaves(shared: np.ndarray, all_splits: Splits, splits: Splits) -> np.ndarray:

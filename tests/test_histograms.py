@@ -39,3 +39,39 @@ def test_many_rows_are_scanned_once_for_every_two_features(monkeypatch):
         patch.setattr(np, "add", SimpleNamespace(at=counted))
         list(histograms(bins, gradients, {0: ((0, 9), (3, 20))}, 32))
     assert sum(scanned) == 3 * N_ROWS
+
+
+def test_trees_that_cut_the_same_features_elsewhere_share_one_scan(monkeypatch):
+    bins, gradients = rows_with([32] * 4)
+    trees = {n: ((0, 2 * n + 1), (1, 29 - 2 * n), (0, 29 - 2 * n)) for n in range(7)}
+    scanned, add_at = [], np.add.at
+
+    def counted(sums, cells, values):
+        scanned.append(len(cells))
+        add_at(sums, cells, values)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(np, "add", SimpleNamespace(at=counted))
+        found = dict(histograms(bins, gradients, trees, 32))
+    # One scan reads all rows once per pair of features, and those of sparse boxes once per feature.
+    all_splits = {split for splits in trees.values() for split in splits}
+    boxes = sum((bins[f] > cut) * 2**n for n, (f, cut) in enumerate(all_splits))
+    n_sparse = np.sort(np.unique(boxes, return_counts=True)[1])[:-63].sum()
+    assert sum(scanned) == 2 * N_ROWS + 4 * n_sparse
+    for key, splits in trees.items():
+        leaves = sum((bins[f] > cut) * 2**level for level, (f, cut) in enumerate(splits))
+        expected = np.zeros((4, 8, 32), np.complex64)
+        for sums, feature_bins in zip(expected, bins):
+            np.add.at(sums, (leaves, feature_bins), gradients)
+        assert np.array_equal(found[key], expected)
+
+
+@pytest.mark.parametrize("depth", [8, 11])
+def test_evenly_filled_leaves_get_their_histograms(depth):
+    bins, gradients = rows_with([32] * 11)
+    ((_, found),) = histograms(bins, gradients, {0: tuple((f, 15) for f in range(depth))}, 32)
+    leaves = sum((bins[f] > 15) * 2**f for f in range(depth))
+    expected = np.zeros((11, 2**depth, 32), np.complex64)
+    for sums, feature_bins in zip(expected, bins):
+        np.add.at(sums, (leaves, feature_bins), gradients)
+    assert np.array_equal(found, expected)
