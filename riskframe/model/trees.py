@@ -1,5 +1,6 @@
 """Symmetric trees: all nodes of a level make the same split, so a leaf is a row of answers."""
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -62,5 +63,10 @@ def choose_borders(sample: np.ndarray, n_bins: int) -> list[float]:
 
 def to_bins(features: np.ndarray, borders: list[list[float]]) -> np.ndarray:
     """One line per feature, with the number of its borders below each row's value."""
-    bins = [np.searchsorted(cuts, values) for cuts, values in zip(borders, features.T)]
-    return np.array(bins, np.uint8).reshape(len(borders), len(features))
+    bins = np.empty((len(borders), len(features)), np.uint8)
+    for line, cuts, values in zip(bins, borders, map(np.ascontiguousarray, features.T)):
+        # Comparing with every border is faster than a search. Counting down puts NaN last.
+        line[:] = len(cuts)
+        for cut in cuts:
+            line -= 1 if math.isnan(cut) else (values <= np.float64(cut)).view(np.uint8)
+    return bins
